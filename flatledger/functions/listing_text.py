@@ -7,8 +7,7 @@ from flatledger import schemas
 
 ColumnOrName = Column | str
 
-# The wording of the site's cards. In Java patterns \d and \s are ASCII only, and (?d) lets a dot
-# match everything but a line feed.
+# The wording of the site's cards, as words and patterns. \d and \s are ASCII only.
 APARTMENT_WORD = "апартаменты"
 STUDIO_WORD = "студия"
 AREA_PATTERN = r"([\d\s]+[.,]?\d*)\s*м²"
@@ -17,7 +16,7 @@ FLOORS_PATTERN = r"(\d+)/(\d+)\s*(?:этаж|эт\.)"
 OKRUG_PATTERN = r"([А-Яа-я]+АО)"
 DISTRICT_PATTERN = r"(р-н\s?[^,]+)"
 DISTRICT_PREFIX = r"^р-н\s*"
-STATION_PATTERN = r"(?d)^(.*?)\d+\s+минут"
+STATION_PATTERN = r"^(.*?)\d+\s+минут"
 MINUTES_PATTERN = r"(\d+)\s+минут"
 WALK_WORD = "пешком"
 TRANSPORT_WORD = "транс"
@@ -28,7 +27,8 @@ _CAPITALS = "".join(chr(letter) for letter in range(ord("А"), ord("Я") + 1))
 
 
 def _group(text: ColumnOrName, pattern: str, number: int = 1) -> Column:
-    return F.nullif(F.regexp_extract(text, pattern, number), F.lit(""))
+    # With (?d) a dot matches everything but a line feed.
+    return F.nullif(F.regexp_extract(text, f"(?d){pattern}", number), F.lit(""))
 
 
 def _mentions(text: ColumnOrName, word: str) -> Column:

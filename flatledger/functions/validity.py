@@ -1,6 +1,6 @@
 """When a version of the price history is valid. The expressions read `effective_from` and `effective_to`."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 from flatledger.schemas import OPEN_END
 
 
+def dates_between(first: date, last: date) -> list[date]:
+    return [first + timedelta(offset) for offset in range((last - first).days + 1)]
+
+
 def open_end() -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{OPEN_END}'")
 

@@ -44,11 +44,11 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NULL").select(*schemas.LOADED_LINES.names)
+    return keep_where(checked, F.isnull("reason")).select(*schemas.LOADED_LINES.names)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
-    return checked.where("reason IS NOT NULL").select(*schemas.QUARANTINED_LINES.names)
+    return keep_where(checked, F.isnotnull("reason")).select(*schemas.QUARANTINED_LINES.names)
 
 
 def schema_drift(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """The five input tables, read from `<folder>/<name>.parquet` with their declared columns."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from flatledger import schemas
 
@@ -17,8 +18,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The table's files as a stream, whether it is a single file or a folder that keeps growing."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The table as a stream, whether it is a single file or a folder that keeps growing."""
     # A file stream takes a plain path for a folder; a pattern may match a file as well.
-    return reader.parquet(f"{folder}/{name}.{{parquet}}")
+    return stream_files(spark, f"{folder}/{name}.{{parquet}}", INPUT_SCHEMAS[name])
+
+
+def stream_files(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = 10_000) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
