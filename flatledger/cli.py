@@ -36,8 +36,9 @@ def command(function: Callable) -> Callable:
 
 
 @command
-def night(lake: Lake, pages: str, day: date, from_start: bool = False):
-    """Run one night from crawled pages to marts and model; a rerun goes on where the last one ended."""
+def night(lake: Lake, pages: str, day: date | None = None, from_start: bool = False):
+    """Run one night, by default today's, from crawled pages to marts and model; a rerun goes on where it ended."""
+    day = day or nightly.city_date()
     records = nightly.run_night(lake, _parquet(lake, pages, schemas.SEARCH_PAGES), day, from_start)
     _show(records)
     if failed := [name for name, record in records.items() if not record["passed"]]:
@@ -95,9 +96,12 @@ def clean(lake: Lake, days: list[date], strict: bool = False, plain_spaces: bool
 
 
 @command
-def seed(lake: Lake, history: str):
-    """Take over a price history from Parquet files."""
-    lake.history.seed(_parquet(lake, history, schemas.HISTORY))
+def seed(lake: Lake, history: str, from_database: bool = False):
+    """Take over a price history from Parquet files, or from a table of the configured relational database."""
+    if from_database:
+        lake.history.seed(Database.from_settings(lake.spark).read(history, split_by="id"))
+    else:
+        lake.history.seed(_parquet(lake, history, schemas.HISTORY))
 
 
 @command
@@ -151,9 +155,13 @@ def upsert_flats(lake: Lake):
 
 
 @command
-def export(lake: Lake, table: str = "history_flats"):
-    """Copy the history to the configured relational database."""
-    warehouse.export_history(lake.history.read(), Database.from_settings(lake.spark), table)
+def export(lake: Lake, what: Literal["history", "marts"]):
+    """Copy the history or the four marts to the configured relational database."""
+    database = Database.from_settings(lake.spark)
+    if what == "history":
+        warehouse.export_table(lake.history.read(), database, "history_flats")
+    else:
+        warehouse.export_marts(lake, database)
 
 
 @command
@@ -278,7 +286,9 @@ def _option(parameter: inspect.Parameter) -> dict:
     if get_origin(kind) is Literal:
         return option | {"choices": get_args(kind)}
     item = (*get_args(kind), kind)[0]
-    return option | {"type": date.fromisoformat if item is date else item, "nargs": "+" if get_origin(kind) is list else None}
+    if get_origin(kind) is list:
+        option["nargs"] = "+"
+    return option | {"type": date.fromisoformat if item is date else item}
 
 
 def _parquet(lake: Lake, path: str, schema: StructType) -> DataFrame:
@@ -290,5 +300,8 @@ def _ready_stage(lake: Lake) -> DataFrame:
 
 
 def _show(report):
-    print(json.dumps(report, ensure_ascii=False, default=lambda value: asdict(value) if is_dataclass(value) else str(value)))
+    def plain(value):
+        return asdict(value) if is_dataclass(value) else str(value)
+
+    print(json.dumps(report, ensure_ascii=False, default=plain))
     return report

@@ -16,20 +16,22 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas
 
-# Unicode reserves these two code points for a program's internal use.
-_OPEN, _CLOSE = "﷐", "﷑"
+# Two control characters that HTML forbids. Java matches a class of spelled-out ASCII characters by
+# table lookup, about twice as fast as one with `\s` or a higher code point in it.
+_OPEN, _CLOSE = "\x0e", "\x0f"
+_BLANK = r" \t\n\r\f"
 # How deep elements of one name may nest inside a wanted element.
 _MAX_NESTING = 64
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = (
     r"(?is)<(?:!--.*?(?:-->|\z)"
-    rf"|(script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1\s*>|\z)"
+    rf"|(script|style)(?=[{_BLANK}/>]){_TAG_BODY}.*?(?:</\1\s*>|\z)"
     rf"|(/?[a-z]{_TAG_BODY})(?:>|\z)"
     r"|[!?][^>]*+>?)"
 )
-_NAME_END = rf"(?=[\s/={_CLOSE}])"
-_VALUE = rf"""(?>"[^"{_CLOSE}]*+"|'[^'{_CLOSE}]*+'|[^\s{_CLOSE}]*+)"""
+_NAME_END = rf"(?=[{_BLANK}/={_CLOSE}])"
+_VALUE = rf"""(?>"[^"{_CLOSE}]*+"|'[^'{_CLOSE}]*+'|[^{_BLANK}{_CLOSE}]*+)"""
 _SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
@@ -97,15 +99,15 @@ def decoded(column: str, strip_pieces: bool = False) -> Column:
 
 
 def _up_to_attribute(tag: str, attribute: str) -> str:
-    other = rf"(?!(?i:{attribute}){_NAME_END})[^\s/={_CLOSE}]++(?:\s*+=\s*+{_VALUE})?+"
-    return rf"{_OPEN}(?i:{tag}){_NAME_END}(?:[\s/]++|{other})*+"
+    other = rf"(?!(?i:{attribute}){_NAME_END})[^{_BLANK}/={_CLOSE}]++(?:\s*+=\s*+{_VALUE})?+"
+    return rf"{_OPEN}(?i:{tag}){_NAME_END}(?:[{_BLANK}/]++|{other})*+"
 
 
 def _start_tag(selector: Selector) -> str:
     if selector.attribute is None:
         return rf"{_OPEN}(?i:{selector.tag}){_NAME_END}"
     value = re.escape(selector.value)
-    assignment = rf"""(?i:{selector.attribute})\s*+=\s*+(?:"{value}"|'{value}'|{value}(?=[\s{_CLOSE}]))"""
+    assignment = rf"""(?i:{selector.attribute})\s*+=\s*+(?:"{value}"|'{value}'|{value}(?=[{_BLANK}{_CLOSE}]))"""
     return _up_to_attribute(selector.tag, selector.attribute) + assignment
 
 

@@ -31,12 +31,14 @@ def feature_drift(dataset: DataFrame, snapshot: DataFrame) -> DataFrame:
     binned = ", ".join(
         f"'{name}', string({f'floor({name} / {width})' if width else name})" for name, width in BIN_WIDTHS.items()
     )
-    per_feature = "OVER (PARTITION BY feature)"
+    shares = [
+        f"({side} + 0.5D) / sum({side} + 0.5D) OVER (PARTITION BY feature) AS {side}_share" for side in ("old", "new")
+    ]
     indexes = (
         sides.selectExpr(f"stack({len(BIN_WIDTHS)}, {binned}) AS (feature, bin)", "is_new")
         .groupBy("feature", "bin")
         .agg(F.expr("count_if(NOT is_new) AS old"), F.expr("count_if(is_new) AS new"))
-        .selectExpr("*", *(f"({side} + 0.5D) / sum({side} + 0.5D) {per_feature} AS {side}_share" for side in ("old", "new")))
+        .selectExpr("*", *shares)
         .groupBy("feature")
         .agg(
             F.expr("sum(old) AS old_rows"),

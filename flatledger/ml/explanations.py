@@ -44,12 +44,12 @@ def explain(model: PriceModel, flats: DataFrame) -> DataFrame:
     roubles = {name: f"percent * credits[{index}]" for index, name in enumerate(FEATURES)}
     roubles["okrug"] += " + okrug_level - base_value"
     roubles["district"] += f" + district_level - okrug_level + percent * credits[{len(FEATURES)}]"
-    strongest = f"greatest({', '.join(f'struct(abs(from_{name}) AS size, {name!r} AS name)' for name in FEATURES)}).name"
+    sizes = ", ".join(f"struct(abs(from_{name}) AS size, '{name}' AS name)" for name in FEATURES)
     return (
         model.predict_from_inputs(model.levels.inputs(flats))
         .withColumns({"credits": credit(vector_to_array(F.col("features"))), "base_value": F.lit(model.levels.overall)})
         .selectExpr("flat_hash", "predicted", "base_value", *(f"{sql} AS from_{name}" for name, sql in roubles.items()))
-        .withColumn("strongest_feature", F.expr(strongest))
+        .withColumn("strongest_feature", F.expr(f"greatest({sizes}).name"))
     )
 
 
@@ -81,7 +81,8 @@ def _path_credits(forest: list[Tree], points: np.ndarray) -> np.ndarray:
         while (splitting := tree["left"][nodes] >= 0).any():
             rows, nodes = rows[splitting], nodes[splitting]
             asked = tree["feature"][nodes]
-            children = np.where(points[rows, asked] <= tree["threshold"][nodes], tree["left"][nodes], tree["right"][nodes])
+            goes_left = points[rows, asked] <= tree["threshold"][nodes]
+            children = np.where(goes_left, tree["left"][nodes], tree["right"][nodes])
             credits[rows, asked] += tree["value"][children] - tree["value"][nodes]
             nodes = children
     return credits

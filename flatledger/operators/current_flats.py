@@ -22,7 +22,11 @@ def upsert(flats: DataFrame, snapshots: DataFrame, latest_day: date) -> DataFram
     """Fold in snapshots that `flats` hasn't seen yet, in any order. Flats seen on `latest_day` are listed."""
     known = flats.selectExpr("flat_hash", f"{_STATE} AS state", "first_seen", "snapshots", "last_snapshot")
     seen = snapshots.selectExpr(
-        "flat_hash", f"{_STATE} AS state", "parsed_at AS first_seen", "1L AS snapshots", "snapshot_date AS last_snapshot"
+        "flat_hash",
+        f"{_STATE} AS state",
+        "parsed_at AS first_seen",
+        "1L AS snapshots",
+        "snapshot_date AS last_snapshot",
     )
     folded = (
         known.unionByName(seen)

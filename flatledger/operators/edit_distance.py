@@ -19,8 +19,13 @@ SMALL_BLOCK = 16
 _TILE_ROWS = 1_000
 
 
-def similar_pairs(rows: DataFrame, block: Sequence[str], key: str, text: str, max_distance: int) -> DataFrame:
-    """Pairs of rows of one block as structs `a` and `b`, the lower `key` first, with their Levenshtein `distance`."""
+def similar_pairs(
+    rows: DataFrame, block: Sequence[str], key: str, text: str, max_distance: int, provided: str = "true"
+) -> DataFrame:
+    """Pairs of rows of one block as structs `a` and `b`, the lower `key` first, with their Levenshtein `distance`.
+
+    `provided` is a further condition on `a` and `b`, tried before the costly distance.
+    """
     blocked = rows.select(F.struct(*block).alias("block"), F.struct("*").alias("row"))
     sizes = blocked.groupBy("block").agg(F.expr("count(*) AS size")).where("size > 1")
     members = materialize(join_on_keys(blocked, sizes, ["block"]))
@@ -34,7 +39,7 @@ def similar_pairs(rows: DataFrame, block: Sequence[str], key: str, text: str, ma
     right = signed.selectExpr("block", "bigram", f"pmod(xxhash64(row.{key}), tiles) AS tile", "row AS b")
     return (
         left.join(right, ["block", "bigram", "tile"])
-        .where(f"a.{key} < b.{key}")
+        .where(f"a.{key} < b.{key} AND ({provided})")
         .select("a", "b", F.levenshtein(f"a.{text}", f"b.{text}", max_distance).alias("distance"))
         .where("distance >= 0")
         .distinct()

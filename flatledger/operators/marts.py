@@ -122,6 +122,9 @@ def _daily_levels(changes: DataFrame, keys: Sequence[str], amounts: Sequence[str
     """Turn changes on some days into levels on every day on which the first amount is above 0."""
     by_day = Window.partitionBy(*keys).orderBy("day")
     levels = changes.select(
-        *keys, "day", F.lead("day").over(by_day).alias("until"), *(F.sum(name).over(by_day).alias(name) for name in amounts)
+        *keys,
+        "day",
+        F.lead("day").over(by_day).alias("until"),
+        *(F.sum(name).over(by_day).alias(name) for name in amounts),
     )
     return levels.where(f"{amounts[0]} > 0").selectExpr(*keys, "explode(sequence(day, until - 1)) AS day", *amounts)

@@ -30,14 +30,15 @@ _STRETCH = [*_SEARCH, "stretch"]
 
 def price_bands(raw: DataFrame, page_limits: Sequence[int] = (MAX_PAGES,)) -> DataFrame:
     """One plan per page limit: the bands of each room count. Equal prices are never split, so a band may not fit."""
-    parsed = raw.select(listing_text.rooms_count("title").alias("rooms_count"), listing_text.price("price").alias("price"))
+    parsed = raw.withColumns({"rooms_count": listing_text.rooms_count("title"), "price": listing_text.price("price")})
     known = keep_where(parsed, F.expr("rooms_count IS NOT NULL AND price IS NOT NULL"))
     prices = materialize(known.groupBy("rooms_count", "price").agg(F.count("*").alias("listings")))
     plans = F.explode(F.lit(sorted(set(page_limits))))
 
     ordered = OrderedGroups.of(prices, ["rooms_count"], ["price"])
     if ordered.segmented is None:
-        stretches = prices.selectExpr("*", "0 AS stretch", "0 AS room", "0 AS bands_before").withColumn("max_pages", plans)
+        whole = prices.selectExpr("*", "0 AS stretch", "0 AS room", "0 AS bands_before")
+        stretches = whole.withColumn("max_pages", plans)
     else:
         stretch = F.expr(f"position DIV {max_group_rows(raw.sparkSession)}")
         numbered = ordered.scan(position=sum_before("1")).rows().withColumn("stretch", stretch).drop("position")
@@ -48,14 +49,17 @@ def price_bands(raw: DataFrame, page_limits: Sequence[int] = (MAX_PAGES,)) -> Da
         _cut, "max_pages int, rooms_count int, band_no int, min_price long, max_price long, listings long"
     )
     bands = pieces.groupBy(*_SEARCH, "band_no").agg(
-        F.expr("min(min_price) AS min_price"), F.expr("max(max_price) AS max_price"), F.expr("sum(listings) AS listings")
+        F.expr("min(min_price) AS min_price"),
+        F.expr("max(max_price) AS max_price"),
+        F.expr("sum(listings) AS listings"),
     )
     return bands.withColumn("fits", F.expr(f"listings <= {CARDS_PER_PAGE} * max_pages"))
 
 
 def _starting_states(stretches: DataFrame) -> DataFrame:
     key = "max_pages int, rooms_count int, stretch long"
-    outcomes = stretches.groupBy(*_STRETCH).applyInPandas(_outcomes, f"{key}, room_left array<long>, opened array<long>")
+    tables = "room_left array<long>, opened array<long>"
+    outcomes = stretches.groupBy(*_STRETCH).applyInPandas(_outcomes, f"{key}, {tables}")
     return outcomes.groupBy(*_SEARCH).applyInPandas(_chain, f"{key}, room long, bands_before long")
 
 

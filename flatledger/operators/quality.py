@@ -157,6 +157,19 @@ def refuse_any(offenders: DataFrame, problem: str) -> None:
         raise QualityError(f"{problem}, such as {example.asDict()}")
 
 
+def with_required(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same rows, but computing them fails if one of these columns is null. It costs no pass of its own."""
+    empty = ", ".join(f"IF({name} IS NULL, '{name}', NULL)" for name in columns)
+    return rows.where(f"assert_true(coalesce({empty}) IS NULL, coalesce({empty}) || ' must not be null') IS NULL")
+
+
+def with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The same rows, but computing them fails if the key is null or not unique."""
+    listed = ", ".join(key)
+    counted = with_required(rows, key).withColumn("_copies", F.expr(f"count(*) OVER (PARTITION BY {listed})"))
+    return counted.where(f"assert_true(_copies = 1, 'the key ({listed}) is not unique') IS NULL").drop("_copies")
+
+
 def _failed_rules(rules: Sequence[Rule]) -> str:
     names = [f"IF({rule.holds}, NULL, '{rule.metric}')" for rule in rules if rule.severity == "fail"]
     return f"array_compact(array({', '.join([*names, 'string(NULL)'])}))"

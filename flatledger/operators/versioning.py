@@ -131,7 +131,10 @@ def change_set(history: DataFrame, stage: DataFrame) -> DataFrame:
         offers.join(known, "flat_hash", "left")
         .where("on_offer IS NOT TRUE")
         .selectExpr(
-            "flat_hash", "IF(on_offer IS NULL, 'new', 'returned') AS change_type", "new_price", "parsed_at AS changed_at"
+            "flat_hash",
+            "IF(on_offer IS NULL, 'new', 'returned') AS change_type",
+            "new_price",
+            "parsed_at AS changed_at",
         )
     )
     return closings.unionByName(openings, allowMissingColumns=True)

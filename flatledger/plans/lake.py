@@ -49,7 +49,7 @@ class Lake:
 
     valuations = _day_folders("ml/valuations", schemas.VALUATIONS)
 
-    line_inbox = _day_folders("inbox/lines", schemas.schema(snapshot_date=schemas.DATE, **schemas.columns_of(schemas.RAW_LINES)))
+    line_inbox = _day_folders("inbox/lines", schemas.DELIVERED_LINES)
     snapshot_inbox = _day_folders("inbox/snapshots", schemas.SILVER)
     live_cards = _table("live/raw_listings", schemas.CARDS, "crawl_date")
     live_silver = _table("live/silver_flats", schemas.CONTENDERS, "snapshot_date")

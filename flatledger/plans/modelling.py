@@ -54,6 +54,7 @@ def train_model(
     A model that fails the gate is stored too, for a look at what went wrong, but is not marked ready.
     Without training flats there is no model.
     """
+    settings = settings or Settings()
     dataset = read_dataset(spark, dataset_path)
     model = PriceModel.fit(dataset.where(features.IS_TRAINING), settings)
     attempt, mae, mape, passed = None, None, None, False
@@ -65,7 +66,7 @@ def train_model(
         judged = errors.withColumn("passed", F.expr(evaluation.PASSES_GATE))
         (mae, mape, passed), _ = in_parallel(spark, judged.first, lambda: model.save(f"{model_path}/{attempt}"))
     report = TrainingReport(mae, mape, dataset.count(), passed)
-    record = {"attempt": attempt, "ready": passed, "metrics": asdict(report), "settings": asdict(settings or Settings())}
+    record = {"attempt": attempt, "ready": passed, "metrics": asdict(report), "settings": asdict(settings)}
     _training_log(spark, model_path).append(record)
     return model, report
 

@@ -1,8 +1,8 @@
 """One night end to end, and catching up on nights that were missed."""
 
-from collections.abc import Callable
-from dataclasses import asdict
-from datetime import date
+from dataclasses import asdict, dataclass
+from datetime import date, datetime
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
@@ -13,6 +13,17 @@ from flatledger.plans import mart_refresh, modelling, raw_layer, silver_layer, w
 from flatledger.plans.lake import Lake
 from flatledger.runtime import in_parallel
 
+# The stages of a night in their order. Those named together don't depend on each other and run side by side.
+STAGES = (("raw",), ("silver",), ("stage",), ("merge",), ("marts", "model"))
+
+# Crawls are dated by the city's calendar, wherever the job runs.
+CITY_ZONE = ZoneInfo("Europe/Moscow")
+
+
+def city_date(moment: datetime | None = None) -> date:
+    """The run date of a crawl that starts at this moment, by default now."""
+    return (moment or datetime.now(CITY_ZONE)).astimezone(CITY_ZONE).date()
+
 
 def run_night(lake: Lake, pages: DataFrame, run_date: date, from_start: bool = False) -> dict[str, dict]:
     """Take a night's pages through every layer to the marts and the model, and return each stage's record.
@@ -24,23 +35,22 @@ def run_night(lake: Lake, pages: DataFrame, run_date: date, from_start: bool = F
     log = lake.journal(f"runs/{run_date}")
     records = {} if from_start else log.read()
     night = _Night(lake, pages, run_date)
-    for name, stage in night.stages().items():
-        if not records.get(name, {}).get("passed"):
-            records[name] = stage()
+    for stages in STAGES:
+        if due := [name for name in stages if not records.get(name, {}).get("passed")]:
+            records |= zip(due, in_parallel(lake.spark, *(getattr(night, name) for name in due)), strict=True)
             log.append(records)
-        if not records[name]["passed"]:
+        if not all(records[name]["passed"] for name in stages):
             break
     return log.read()
 
 
+@dataclass(frozen=True)
 class _Night:
-    def __init__(self, lake: Lake, pages: DataFrame, day: date):
-        self.lake = lake
-        self.pages = pages
-        self.day = day
+    """One method per stage, each returning the stage's record."""
 
-    def stages(self) -> dict[str, Callable[[], dict]]:
-        return {stage.__name__: stage for stage in (self.raw, self.silver, self.stage, self.merge, self.marts, self.model)}
+    lake: Lake
+    pages: DataFrame
+    day: date
 
     def raw(self) -> dict:
         return _record(*raw_layer.ingest_pages(self.lake, self.pages, [self.day]))

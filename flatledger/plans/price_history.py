@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas
 from flatledger.operators import history_care, versioning
-from flatledger.operators.quality import QualityError
+from flatledger.operators.quality import QualityError, with_required
 from flatledger.operators.versioning import Snapshot
 from flatledger.runtime import in_parallel
 from flatledger.sources.versioned_table import Version, VersionedTable
@@ -48,7 +48,8 @@ class PriceHistory:
     def read(self, version: Version | None = None) -> DataFrame:
         """All versions. A filter on `is_active` leaves the other folders unread."""
         version = version or self.table.version()
-        active, closed = (self.table.read([flag], version).withColumn("is_active", F.lit(flag)) for flag in (True, False))
+        active = self.table.read([True], version).withColumn("is_active", F.lit(True))
+        closed = self.table.read([False], version).withColumn("is_active", F.lit(False))
         return active.unionByName(closed)
 
     def merged_days(self, version: Version | None = None) -> dict[date, MergeReport]:
@@ -67,7 +68,8 @@ class PriceHistory:
 
     def seed(self, history: DataFrame) -> None:
         """Take over a history that was kept elsewhere, in place of whatever is stored."""
-        self._replace(self.table.conform(history), merged={}, skipped={})
+        required = [name for name in schemas.HISTORY.names if name not in schemas.OPTIONAL_COLUMNS]
+        self._replace(with_required(self.table.conform(history), required), merged={}, skipped={})
 
     def merge(self, stage: DataFrame, calendar: Sequence[Snapshot] | None = None) -> dict[date, MergeReport]:
         """Merge the days of `stage`, or only those of `calendar`, and publish them together.

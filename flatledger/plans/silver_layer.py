@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from flatledger.operators import cleaning, quality
-from flatledger.operators.keyed import on_days
+from flatledger.operators.keyed import first_per_key, on_days
 from flatledger.operators.quality import Verdict
 from flatledger.plans.lake import Lake
 from flatledger.plans.raw_layer import mark_passing, raw_days
@@ -40,6 +40,5 @@ def log_quality(lake: Lake, days: Sequence[date], raw: DataFrame, silver: DataFr
     results = quality.rule_results(quality.raw_profile(raw), "raw", quality.RAW_RULES).unionByName(
         quality.rule_results(quality.silver_profile(silver, raw), "silver", quality.SILVER_RULES)
     )
-    log = lake.quality_results
-    others = log.read(days).join(results, ["run_date", "layer", "metric"], "left_anti")
-    log.replace_slices(others.unionByName(results), days)
+    both = results.selectExpr("*", "0 AS age").unionByName(lake.quality_results.read(days).selectExpr("*", "1 AS age"))
+    lake.quality_results.replace_slices(first_per_key(both, ["run_date", "layer", "metric"], ["age"]), days)

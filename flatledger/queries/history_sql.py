@@ -73,7 +73,8 @@ GROUP BY snapshot_date, total_in_stage"""
 _COMPARED = "flat_hash, link, price, effective_from, effective_to, is_active"
 _NOT_SECOND_DAY = "snapshot_date NOT IN (SELECT DISTINCT snapshot_date FROM silver_flats ORDER BY 1 LIMIT 1 OFFSET 1)"
 LATE_DAY_CORRECTIONS = f"""
-WITH flawed AS ({_final(history_states(_NOT_SECOND_DAY), _COMPARED)}), repaired AS ({_final(history_states(), _COMPARED)})
+WITH flawed AS ({_final(history_states(_NOT_SECOND_DAY), _COMPARED)}),
+     repaired AS ({_final(history_states(), _COMPARED)})
 SELECT 'remove' AS action, * FROM (FROM flawed EXCEPT ALL FROM repaired)
 UNION ALL
 SELECT 'add', * FROM (FROM repaired EXCEPT ALL FROM flawed)"""
@@ -170,7 +171,7 @@ SELECT snapshot_date, s.flat_hash, s.price, snapshot_date - 30 AS as_of_date, h.
        IF(h.price > 0, 100 * (s.price::HUGEINT - h.price) / h.price, NULL) AS change_percent
 FROM silver_flats s
 LEFT JOIN history_flats h
-  ON h.flat_hash = s.flat_hash AND effective_from::DATE <= snapshot_date - 30 AND snapshot_date - 30 < effective_to::DATE
+  ON h.flat_hash = s.flat_hash AND snapshot_date - 30 BETWEEN effective_from::DATE AND effective_to::DATE - 1
 QUALIFY row_number() OVER (PARTITION BY snapshot_date, s.flat_hash ORDER BY effective_from DESC, h.id DESC) = 1"""
 
 CURRENT_FLATS = """

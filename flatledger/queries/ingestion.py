@@ -27,7 +27,7 @@ def crawl_coverage(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def crawl_price_bands(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The next crawl's searches, planned from the latest day for the site's page limit and for a quick crawl of 5 pages."""
+    """The next crawl's searches, planned from the latest day for the site's page limit and for one of 5 pages."""
     latest = last_snapshot(read_table(spark, sf_dir, "raw_listings"))
     return price_bands.price_bands(latest, page_limits=(price_bands.MAX_PAGES, 5))
 

@@ -6,7 +6,8 @@ PRICE_BANDS = f"""
 WITH RECURSIVE prices AS MATERIALIZED (
     SELECT rooms_count, price, count(*) AS listings, row_number() OVER (PARTITION BY rooms_count ORDER BY price) AS step
     FROM ({TYPED_LISTINGS})
-    WHERE snapshot_date = (SELECT max(snapshot_date) FROM raw_listings) AND rooms_count IS NOT NULL AND price IS NOT NULL
+    WHERE snapshot_date = (SELECT max(snapshot_date) FROM raw_listings)
+      AND rooms_count IS NOT NULL AND price IS NOT NULL
     GROUP BY rooms_count, price
 ), walk AS (
     SELECT unnest([60, 5]) AS max_pages, *, 1 AS band_no, listings AS filled FROM prices WHERE step = 1

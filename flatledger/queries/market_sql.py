@@ -111,12 +111,14 @@ WITH spells AS (
     SELECT * FROM ({SPELLS}) WHERE started_on != (SELECT min(effective_from)::DATE FROM history_flats)
 ), lengths AS (
     SELECT rooms_count, days_listed,
-           (SELECT count(*) FROM spells o WHERE o.rooms_count = s.rooms_count AND o.days_listed >= s.days_listed) AS at_risk,
+           (SELECT count(*) FROM spells o
+            WHERE o.rooms_count = s.rooms_count AND o.days_listed >= s.days_listed) AS at_risk,
            count(ended_on) AS removed, count(*) - count(ended_on) AS censored
     FROM spells s
     GROUP BY rooms_count, days_listed
 )
-SELECT *, product(1 - removed / at_risk) OVER (PARTITION BY rooms_count ORDER BY days_listed) AS survival FROM lengths"""
+SELECT *, product(1 - removed / at_risk) OVER (PARTITION BY rooms_count ORDER BY days_listed) AS survival
+FROM lengths"""
 
 MISPRICED_FLATS = f"""
 WITH compared AS (
@@ -169,7 +171,7 @@ WITH flats AS (
     SELECT *, lower(regexp_replace(address, '{ADDRESS_NOISE}', '', 'g')) AS spelling,
            regexp_replace(address, '\D', '', 'g') AS digits,
            -- This Levenshtein distance counts bytes, so the Cyrillic letters are moved into ASCII.
-           array_to_string([IF(letter >= 'а', chr(unicode(letter) - 1007), letter) FOR letter IN split(spelling, '')], '')
+           array_to_string([IF(one >= 'а', chr(unicode(one) - 1007), one) FOR one IN split(spelling, '')], '')
                AS narrow
     FROM silver_flats WHERE snapshot_date = (SELECT max(snapshot_date) FROM silver_flats)
 )

@@ -5,7 +5,8 @@ from flatledger.queries.history_sql import HISTORY_AFTER_ALL_MERGES, TIMELINE
 from flatledger.queries.quality_sql import RAW_GATE, SILVER_GATE
 
 RATE = "IF(area > 0, 100 * price::HUGEINT / (100 * area)::BIGINT, NULL)"
-REPORT_DATES = "SELECT unnest(generate_series(DATE '2025-08-18', DATE '2025-12-16', INTERVAL 1 DAY))::DATE AS report_date"
+REPORT_DATES = """
+SELECT unnest(generate_series(DATE '2025-08-18', DATE '2025-12-16', INTERVAL 1 DAY))::DATE AS report_date"""
 ALIVE = "effective_from::DATE <= report_date AND report_date < effective_to::DATE"
 
 
@@ -14,13 +15,15 @@ def rounded_quotient(dividend: str, divisor: str) -> str:
     return f"(sign({dividend}) * ((2 * abs(({dividend})::HUGEINT) + {divisor}) // (2 * ({divisor})::HUGEINT)))"
 
 
-DROP_PERCENT = f"({rounded_quotient('10000 * (old_price::HUGEINT - new_price)', 'old_price')}::INT * 0.01)::DECIMAL(6, 2)"
+_DROP_IN_BASIS_POINTS = rounded_quotient("10000 * (old_price::HUGEINT - new_price)", "old_price")
+DROP_PERCENT = f"({_DROP_IN_BASIS_POINTS}::INT * 0.01)::DECIMAL(6, 2)"
 _MEAN_PRICE = f"{rounded_quotient('sum(price)', 'count(*)')}::BIGINT AS avg_price"
 _RATES = f"""round(round(favg({RATE}), 6))::BIGINT AS avg_price_per_meter,
        round_even(round(median({RATE}), 6), 0)::BIGINT AS median_price_per_meter"""
 
 DISTRICT_CURRENT = f"""
-SELECT okrug, district, count(*) AS total_flats, {_MEAN_PRICE}, {_RATES}, min(price) AS min_price, max(price) AS max_price
+SELECT okrug, district, count(*) AS total_flats, {_MEAN_PRICE}, {_RATES},
+       min(price) AS min_price, max(price) AS max_price
 FROM history_flats WHERE is_active
 GROUP BY ALL"""
 
@@ -59,7 +62,9 @@ WHERE district IS NOT NULL AND {ALIVE}
 GROUP BY ALL"""
 
 
-DISTRICTS_ON_LAST_DATE = district_days("(SELECT *, max(effective_from::DATE) OVER () AS report_date FROM history_flats)")
+DISTRICTS_ON_LAST_DATE = district_days(
+    "(SELECT *, max(effective_from::DATE) OVER () AS report_date FROM history_flats)"
+)
 
 DISTRICTS_ON_ALL_DATES = district_days(f"history_flats JOIN ({REPORT_DATES}) ON {ALIVE}")
 

@@ -65,7 +65,8 @@ WITH sides AS (
            (new + 0.5) / (sum(new) OVER bins + 0.5 * count(*) OVER bins) AS new_share
     FROM counted WINDOW bins AS (PARTITION BY feature)
 )
-SELECT feature, coalesce(sum(old), 0)::BIGINT AS old_rows, coalesce(sum(new), 0)::BIGINT AS new_rows, count(old) AS bins,
+SELECT feature, coalesce(sum(old), 0)::BIGINT AS old_rows, coalesce(sum(new), 0)::BIGINT AS new_rows,
+       count(old) AS bins,
        coalesce(sum((new_share - old_share) * ln(new_share / old_share)), 0) AS psi, psi > 0.2 AS drifted
 FROM (SELECT unnest(['okrug', 'district', 'rooms_count', 'is_apartament', 'is_high_rise', 'area', 'metro_min',
                      'price_per_meter']) AS feature)

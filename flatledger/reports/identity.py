@@ -27,17 +27,15 @@ def respelled_pairs(snapshot: DataFrame, max_distance: int = 4) -> DataFrame:
         # Areas within a square metre of each other meet in the cell of the larger one's whole metres.
         F.expr("explode(array(floor(area), floor(area) + 1)) AS cell"),
     )
-    return (
-        similar_pairs(flats, [*same, "digits", "cell"], "flat_hash", "spelling", max_distance)
-        .where("abs(a.area - b.area) <= 1 AND a.cell = floor(greatest(a.area, b.area))")
-        .selectExpr(
-            "a.flat_hash AS flat_hash_a",
-            "b.flat_hash AS flat_hash_b",
-            "distance",
-            "CAST(abs(a.area - b.area) AS DECIMAL(10, 2)) AS area_gap",
-            "a.price AS price_a",
-            "b.price AS price_b",
-        )
+    close_in_area = "abs(a.area - b.area) <= 1 AND a.cell = floor(greatest(a.area, b.area))"
+    pairs = similar_pairs(flats, [*same, "digits", "cell"], "flat_hash", "spelling", max_distance, close_in_area)
+    return pairs.selectExpr(
+        "a.flat_hash AS flat_hash_a",
+        "b.flat_hash AS flat_hash_b",
+        "distance",
+        "CAST(abs(a.area - b.area) AS DECIMAL(10, 2)) AS area_gap",
+        "a.price AS price_a",
+        "b.price AS price_b",
     )
 
 

@@ -115,8 +115,9 @@ def trimmed_district_rates(history: DataFrame, deviations: float = 3) -> DataFra
     start = rates.groupBy(*DISTRICT).agg(*figures).selectExpr("*", "kept_flats AS total_flats", "0 AS rounds")
     districts = materialize(start)
     while changing := districts.where(has_outliers).count():
-        limits = districts.where(has_outliers).selectExpr(*DISTRICT, "total_flats", "rounds + 1 AS rounds", "low", "high")
-        remaining = join_on_keys(rates, broadcast_if_small(limits, changing), DISTRICT).where("rate BETWEEN low AND high")
+        limits = districts.where(has_outliers).withColumn("rounds", F.expr("rounds + 1"))
+        limited = join_on_keys(rates, broadcast_if_small(limits, changing), DISTRICT)
+        remaining = limited.where("rate BETWEEN low AND high")
         trimmed = remaining.groupBy(*DISTRICT, "total_flats", "rounds").agg(*figures)
         districts = materialize(districts.where(f"NOT ({has_outliers})").unionByName(trimmed))
     return districts.select(*DISTRICT, "total_flats", "kept_flats", "rounds", "mean_rate", "min_rate", "max_rate")

@@ -32,6 +32,9 @@ METRO_TYPES = ("walk", "transport")
 # The longest texts that the warehouse stores, in code points.
 MAX_LENGTHS = {"title": 100, "city": 50, "district": 100, "metro_name": 100}
 
+# The only columns of the history that may be null.
+OPTIONAL_COLUMNS = ("district", "metro_name", "metro_min", "metro_type")
+
 # The end of a version that is still open.
 OPEN_END = "9999-12-31 23:59:59"
 
@@ -47,6 +50,7 @@ def columns_of(table: StructType, without: tuple[str, ...] = ()) -> dict[str, Da
 SEARCH_PAGES = schema(page_id=LONG, crawl_date=DATE, search_url=TEXT, page_no=INT, fetched_at=TIME, html=TEXT)
 
 RAW_LINES = schema(line_id=LONG, file_path=TEXT, line_text=TEXT)
+DELIVERED_LINES = schema(snapshot_date=DATE, **columns_of(RAW_LINES))
 QUARANTINED_LINES = schema(**columns_of(RAW_LINES), reason=TEXT)
 
 RAW_RECORD = schema(

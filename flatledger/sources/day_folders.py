@@ -13,6 +13,8 @@ from flatledger.sources.files import Files
 
 READY = "_READY"
 _ANY_DAY = "year=*/month=*/day=*"
+# A task writes one file per day. With more days than this its files get so small that a shuffle by day pays.
+_MAX_DAYS_PER_TASK = 16
 _WRITE_OPTIONS = {
     "parquet": {},
     "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false"},
@@ -70,8 +72,7 @@ class DayFolders:
             "lpad(month(snapshot_date), 2, '0') AS month",
             "lpad(day(snapshot_date), 2, '0') AS day",
         )
-        if len(days) > 1:
-            # Otherwise every task writes a small file into every day. Large days are still split.
+        if len(days) > _MAX_DAYS_PER_TASK:
             foldered = foldered.hint("rebalance", "year", "month", "day")
         writer = self._writer(foldered).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("year", "month", "day").save(self.path)

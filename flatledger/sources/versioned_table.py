@@ -100,8 +100,7 @@ class VersionedTable:
     def replace_slices(self, rows: DataFrame, slices: Sequence, **notes) -> None:
         """Make `rows` the content of exactly these slices; one without rows is cleared, all others stay."""
         current = self.version()
-        rows = self.conform(rows)
-        written = self.write(rows.hint("rebalance", self.slice_by) if len(slices) > 1 else rows)
+        written = self.write(self.conform(rows))
         if strays := written.keys() - {_slice_name(value) for value in slices}:
             raise ValueError(f"rows of {sorted(strays)} lie outside the slices to replace")
         self.publish(current.followed_by(written, slices, **notes))

@@ -51,9 +51,8 @@ def alert_on_price_drops(lake: Lake, min_drop: int = money.MIN_DROP) -> None:
     def compare(snapshots: DataFrame, days: list[date]) -> None:
         if not (days := days_after_mark(lake.last_prices, days)):
             return
-        arrived = on_days(snapshots, days).select("snapshot_date", "flat_hash", "price", "link", "district")
         # The known price has no date and so comes first. A flat has one more row per day at most.
-        prices = arrived.unionByName(lake.last_prices.read(), allowMissingColumns=True)
+        prices = on_days(snapshots, days).unionByName(lake.last_prices.read(), allowMissingColumns=True)
         if days_after_mark(lake.price_drop_alerts, days):
             old_price = "lag(price) OVER (PARTITION BY flat_hash ORDER BY snapshot_date) AS old_price"
             drops = prices.selectExpr("*", old_price, "price AS new_price").where(money.is_price_drop(min_drop))
@@ -61,7 +60,8 @@ def alert_on_price_drops(lake: Lake, min_drop: int = money.MIN_DROP) -> None:
         latest = F.expr(f"max_by(price, coalesce(snapshot_date, DATE '{date.min}')) AS price")
         lake.last_prices.replace(prices.groupBy("flat_hash").agg(latest), through=days[-1])
 
-    drain_whole_days(lake.snapshot_inbox, lake.checkpoint_path("price_drops"), compare)
+    columns = ["flat_hash", "price", "link", "district"]
+    drain_whole_days(lake.snapshot_inbox, columns, lake.checkpoint_path("price_drops"), compare)
 
 
 def _tallies(raw: DataFrame, window: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Running a stream over what has arrived, and handing over whole days through an inbox."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -23,8 +23,10 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def drain_whole_days(inbox: DayFolders, checkpoint: str, handle: Callable[[DataFrame, list[date]], None]) -> None:
-    """Like `drain`, but `handle` gets the rows of complete days only, and those days in ascending order.
+def drain_whole_days(
+    inbox: DayFolders, columns: Sequence[str], checkpoint: str, handle: Callable[[DataFrame, list[date]], None]
+) -> None:
+    """Like `drain`, but `handle` gets these columns of complete days only, and the days in ascending order.
 
     Each day's rows are counted against its ready mark. Where storage showed only some of a day's files,
     the day is read anew from its folder; it then comes once more with the remaining files.
@@ -39,14 +41,14 @@ def drain_whole_days(inbox: DayFolders, checkpoint: str, handle: Callable[[DataF
                 raise DayNotReadyError(f"{unmarked[0]} is still being delivered")
             rows = batch
             if partial := {day for day in arrived if arrived[day] != announced[day]}:
-                rows = on_days(batch, arrived.keys() - partial).unionByName(inbox.read(partial))
+                rows = on_days(batch, arrived.keys() - partial).unionByName(inbox.read(partial).select(batch.columns))
             if arrived:
                 handle(rows, list(arrived))
         finally:
             batch.unpersist()
 
     if inbox.days():
-        drain(inbox.read_stream(), checkpoint, complete)
+        drain(inbox.read_stream().select("snapshot_date", *columns), checkpoint, complete)
 
 
 def days_after_mark(table: VersionedTable, days: list[date]) -> list[date]:

@@ -4,34 +4,40 @@ The history records its merged days together with their versions, so a batch tha
 a stop merges only what is still missing.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatledger import schemas
 from flatledger.operators import cleaning, json_lines, staging, versioning
 from flatledger.operators.keyed import on_days
 from flatledger.plans.lake import Lake
 from flatledger.plans.mart_refresh import refresh_district_history
+from flatledger.plans.warehouse import merge_waiting_days
 from flatledger.runtime import materialize
 from flatledger.streaming.arrivals import days_after_mark, drain_whole_days
 
 
 def follow_snapshots(lake: Lake, with_district_history: bool = False) -> None:
-    """Merge each cleaned snapshot in the lake's inbox exactly once, one day after another.
+    """Merge each cleaned snapshot in the lake's inbox exactly once, in the order of days.
 
     With `with_district_history`, each day's slice of the time-series mart is written right after its
     merge. The mart keeps its own mark of how far it has come, so a stop between the two loses no slice.
     """
 
-    def chart(day: date) -> None:
-        if with_district_history and days_after_mark(lake.district_history, [day]):
-            refresh_district_history(lake, lake.history.read(), [day], through=day)
+    def merge(snapshots: DataFrame, days: list[date]) -> None:
+        stage = staging.stageable(snapshots)
+        calendar = versioning.snapshot_calendar(stage)
+        if not with_district_history:
+            lake.history.merge(stage, calendar)
+            return
+        for day in days:
+            lake.history.merge(stage, [snapshot for snapshot in calendar if snapshot.day == day])
+            if days_after_mark(lake.district_history, [day]):
+                refresh_district_history(lake, lake.history.read(), [day], through=day)
 
-    drain_whole_days(
-        lake.snapshot_inbox, lake.checkpoint_path("snapshots"), lambda rows, days: _merge_each(lake, rows, days, chart)
-    )
+    drain_whole_days(lake.snapshot_inbox, schemas.STAGE.names, lake.checkpoint_path("snapshots"), merge)
 
 
 def follow_lines(lake: Lake) -> None:
@@ -43,9 +49,9 @@ def follow_lines(lake: Lake) -> None:
             faulty = json_lines.bad_lines(on_days(checked, unseen, "delivered_on"))
             lake.line_quarantine.append(faulty, through=unseen[-1])
         lake.silver.replace(cleaning.clean(json_lines.good_lines(checked)), days)
-        _merge_each(lake, lake.silver.read(days), days)
+        merge_waiting_days(lake, lake.silver.read(days))
 
-    drain_whole_days(lake.line_inbox, lake.checkpoint_path("lines"), load)
+    drain_whole_days(lake.line_inbox, schemas.RAW_LINES.names, lake.checkpoint_path("lines"), load)
 
 
 def by_delivery_day(lines: DataFrame) -> DataFrame:
@@ -53,13 +59,3 @@ def by_delivery_day(lines: DataFrame) -> DataFrame:
     day = json_lines.day_in_path("file_path")
     earliest = lines.select("file_path").distinct().select(F.min(day)).first()[0]
     return lines.withColumn("snapshot_date", F.coalesce(day, F.lit(earliest or date.today())))
-
-
-def _merge_each(
-    lake: Lake, silver: DataFrame, days: list[date], then: Callable[[date], None] = lambda day: None
-) -> None:
-    stage = staging.stageable(silver)
-    calendar = versioning.snapshot_calendar(stage)
-    for day in days:
-        lake.history.merge(stage, [snapshot for snapshot in calendar if snapshot.day == day])
-        then(day)

@@ -27,7 +27,7 @@ ODD_TEXTS = {
         "99999999999-комн. квартира, 54 м², 99999999999/99999999999 этаж",
         "2-комн. квартира,\n54 м²",
     ],
-    "price": [None, "", "по запросу", "от 12\xa0300\xa0000 ₽", "2 715 000 ₽", "2 715 001 ₽", "9" * 19, "0" * 25 + "7000000"],
+    "price": [None, "", "по запросу", "от 12\xa0300\xa0000 ₽", "2 715 000", "2 715 001", "9" * 19, f"{7_000_000:032}"],
     "address": [
         "",
         "Ветрополь",
@@ -65,7 +65,8 @@ ODD_PAGES = [
        <ARTICLE class=top DATA-NAME = 'CardComponent'><a name="top" title="4 > 3 href='no'"></a>
        <a class=go href='/flat/7654321/?a=1&amp;b="2"'>…</a>
        <span data-mark="OfferTitle">Лозунг</span><span data-mark=OfferSubtitle></span>
-       <span data-mark="MainPriceNote">торг</span><span data-mark="MainPrice"><span>7&nbsp;000</span> 000<!-- --> &#8381;</span>
+       <span data-mark="MainPriceNote">торг</span>
+       <span data-mark="MainPrice"><span>7&nbsp;000</span> 000<!-- --> &#8381;</span>
        <a data-name="GeoLabel"> А &amp;amp; Б </a><a data-name="GeoLabel"></a><a data-name="GeoLabel">&numero; 5</a>
        <div data-name="SpecialGeo"><div><div>Пар</div>ковая</div><br><div>3 < 4</div></div>
        <div data-name="Description">\n<p>&nbsp;Раз <b> два</b>  три </p> <!-- x --> и<!-- --> всё </div></ARTICLE>
@@ -165,7 +166,8 @@ def _raw_listings(chance: random.Random) -> list[dict]:
     rows += [listing(number, 3, title="Без цифр") for number in range(5)]
     for _ in range(90):
         seen = night(2, chance.choice([0, 299.999999, 300, -82_000]))
-        rows.append(listing(1, 2, id=chance.choice([None, 1, 2]), price=f"{chance.randint(90, 120)}00000", parsed_at=seen))
+        ad, price = chance.choice([None, 1, 2]), f"{chance.randint(90, 120)}00000"
+        rows.append(listing(1, 2, id=ad, price=price, parsed_at=seen))
     chance.shuffle(rows)
     return rows
 

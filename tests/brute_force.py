@@ -71,7 +71,7 @@ def cards_of(pages: list[dict]) -> list[dict]:
     rows = []
     for page in sorted(pages, key=lambda page: page["page_id"]):
         for position, card in enumerate(document(page["html"]).find_all("article", name="CardComponent"), 1):
-            link = first(anchor.attributes["href"] or "" for anchor in card.find_all("a") if "href" in anchor.attributes)
+            link = first(found.attributes["href"] or "" for found in card.find_all("a") if "href" in found.attributes)
             descriptions = card.find_all("div", name="Description")
             rows.append(
                 {

@@ -100,7 +100,8 @@ def card(row: dict) -> str:
 
 def page(page_id: int, markup: str | None, on: int = 1, **changes) -> dict:
     place = {"search_url": "https://listings.example/search?saved=1", "page_no": page_id}
-    return {"page_id": page_id, "crawl_date": day(on), "fetched_at": night(on, page_id), "html": markup} | place | changes
+    fetched = {"page_id": page_id, "crawl_date": day(on), "fetched_at": night(on, page_id), "html": markup}
+    return fetched | place | changes
 
 
 def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:

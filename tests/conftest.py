@@ -26,7 +26,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def splitting_spark(spark):
-    """A session in which nine rows already make a large group, so that small tests take the paths meant for huge ones."""
+    """A session in which nine rows make a large group, so that small tests take the paths meant for huge ones."""
     session = spark.newSession()
     session.conf.set(MAX_GROUP_ROWS, "8")
     session.conf.set("spark.sql.shuffle.partitions", "2")

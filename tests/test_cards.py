@@ -76,7 +76,8 @@ def test_coverage_of_every_search_and_date(spark, folder):
 def test_random_well_nested_markup(spark):
     chance = random.Random(3)
     wanted = [cards.CARD, cards.TITLE, cards.SUBTITLE, cards.PRICE, cards.ADDRESS_PART, cards.METRO, cards.DESCRIPTION]
-    texts = [" раз ", "два\n", "&nbsp;", "&lt;div&gt;", "1 < 2", "<!-- </div> -->", "<br>", "$1\\", "<script></div></script>"]
+    texts = [" раз ", "два\n", "&nbsp;", "&lt;div&gt;", "1 < 2", "<!-- </div> -->", "<br>", "$1\\"]
+    texts.append("<script></div></script>")
 
     def markup(depth: int) -> str:
         if depth == 0 or chance.random() < 0.25:
@@ -86,14 +87,16 @@ def test_random_well_nested_markup(spark):
         attributes = " ".join(chance.sample([mark, 'title="a > b"', "hidden", f'href="/{depth}234567?a&amp;b"'], 3))
         return f"<{selector.tag} {attributes}>{''.join(markup(depth - 1) for _ in range(3))}</{selector.tag}>"
 
-    pages = [page(number, f'<article data-name="CardComponent">{markup(5)}</article>{markup(4)}') for number in range(150)]
+    documents = [f'<article data-name="CardComponent">{markup(5)}</article>{markup(4)}' for _ in range(150)]
+    pages = [page(number, document) for number, document in enumerate(documents)]
     assert_same_rows(cards.extract_cards(frame(spark, pages, schemas.SEARCH_PAGES)), brute_force.cards_of(pages))
 
 
 def test_broken_and_huge_pages_do_not_stop_the_job(spark):
     # Deliberately corrupted markup, made up for the test.
     sound, long_text = card(listing()), "слово & " * 100_000 + "конец"
-    broken = ["<!--", "<script>", '<a href="' + "<a " * 20_000, "<div>" * 20_000, "<a " + "x=y " * 20_000, "&#" + "9" * 5000]
+    broken = ["<!--", "<script>", "&#" + "9" * 5000]
+    broken += ['<a href="' + "<a " * 20_000, "<div>" * 20_000, "<a " + "x=y " * 20_000]
     start = '<article data-name="CardComponent"><div data-name="Description">'
     found = extracted(spark, card(listing(description=long_text)), *(sound + start + tail for tail in broken))
     assert found[0]["description"] == long_text
@@ -101,5 +104,6 @@ def test_broken_and_huge_pages_do_not_stop_the_job(spark):
 
 
 def test_query_parameters_that_look_like_entities_stay(spark):
-    [found] = extracted(spark, '<article data-name="CardComponent"><a href="/?a&copy=1&region=2&amp;b&#61;"></a></article>')
+    link = '<a href="/?a&copy=1&region=2&amp;b&#61;"></a>'
+    [found] = extracted(spark, f'<article data-name="CardComponent">{link}</article>')
     assert found["link"] == "/?a&copy=1&region=2&b="

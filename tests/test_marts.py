@@ -31,7 +31,8 @@ def test_means_round_half_away_from_zero_and_medians_half_to_even(spark):
 
 
 def test_a_station_needs_more_than_twenty_flats_and_a_walk(spark):
-    rows = [version(0, "a", metro_name="twenty")] * 20 + [version(0, "a", metro_name="by bus", metro_type="transport")] * 21
+    rows = [version(0, "a", metro_name="twenty")] * 20
+    rows += [version(0, "a", metro_name="by bus", metro_type="transport")] * 21
     rows += [version(0, "a", metro_name="enough", metro_min=minutes) for minutes in [701] + [700] * 7 + [None] * 13]
     mart = marts.metro_current(history_of(spark, rows)).select("metro_name", "total_flats", "avg_walking_min")
     assert mart.collect() == [("enough", 21, Decimal("700.13"))]

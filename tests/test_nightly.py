@@ -66,7 +66,7 @@ def test_a_rerun_goes_on_after_the_last_finished_stage(spark, lake, monkeypatch)
 def test_a_backfill_records_every_day_and_may_be_split(spark, lake, awkward_folder, tmp_path):
     raw = frame(spark, table_rows(awkward_folder, "raw_listings"), schemas.RAW)
     nightly.backfill(lake, day(1), day(9), raw)
-    assert {on: report.passed for on, report in lake.history.merged_days().items()} == {day(on): True for on in (1, 4, 6)}
+    assert [on for on, report in lake.history.merged_days().items() if report.passed] == [day(1), day(4), day(6)]
     assert lake.history.skipped_days() == {day(2): ["unique_ids_rate"], day(3): ["silver_count", "percent_removed"]}
 
     split = Lake(spark, str(tmp_path / "split"))
@@ -82,7 +82,8 @@ def test_the_command_line_runs_the_stages_one_by_one(spark, lake, tmp_path, caps
         return cli.main([*words, "--root", lake.root])
 
     folder = write_tables(tmp_path, search_pages=[crawl(1), crawl(2, price="11 000 000 ₽"), crawl(3, price=None)])
-    assert run("ingest", "--pages", f"{folder}/search_pages.parquet", "--days", *(str(day(on)) for on in (1, 2, 3))) == 1
+    days = [str(day(on)) for on in (1, 2, 3)]
+    assert run("ingest", "--pages", f"{folder}/search_pages.parquet", "--days", *days) == 1
     assert "2025-12-19 fails the rule on valid_prices_rate" in capsys.readouterr().err
     assert run("marts") == 1
     assert run("clean", "--days", "2025-12-17", "2025-12-18", "--keep-rejects") == 0

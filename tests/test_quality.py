@@ -41,7 +41,8 @@ def test_silver_rules_pass_at_their_limit_and_warnings_never_fail(spark):
     days = quality.gate(quality.silver_profile(silver, raw), quality.SILVER_RULES).orderBy("snapshot_date").collect()
     failures = [None, "silver_count", "percent_removed", "okrugs", "min_area", "min_price", None, None]
     assert [(row.failed_rule, row.passed) for row in days] == [(rule, rule is None) for rule in failures]
-    assert [(row.warn_districts, row.warn_area) for row in days] == [(False, False)] * 6 + [(True, False), (False, True)]
+    warnings = [(False, False)] * 6 + [(True, False), (False, True)]
+    assert [(row.warn_districts, row.warn_area) for row in days] == warnings
 
 
 def test_failing_days_are_written_but_not_marked_ready(spark, lake):
@@ -54,7 +55,8 @@ def test_failing_days_are_written_but_not_marked_ready(spark, lake):
         silver_layer.clean_days(lake, days, strict=True)
     assert lake.silver.days() == []
     counts = [verdict.metrics for verdict in silver_layer.clean_days(lake, days)]
-    assert [(one["raw_count"], one["silver_count"], one["removed"]) for one in counts] == [(1, 1, 0), (2, 1, 1), (1, 0, 1)]
+    reported = [(one["raw_count"], one["silver_count"], one["removed"]) for one in counts]
+    assert reported == [(1, 1, 0), (2, 1, 1), (1, 0, 1)]
     assert lake.silver.ready_days() == [day(1)]
     with pytest.raises(QualityError, match="not marked ready"):
         warehouse.load_stage(lake, day(2))

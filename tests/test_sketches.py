@@ -91,7 +91,8 @@ def test_ranks_stay_close_in_large_groups(many_versions):
     history = records(many_versions)
     check_quantiles(sketches.price_quantiles(many_versions), history)
     for last in (1, 16, 21):
-        check_medians(sketches.district_medians(many_versions, day(1), day(last)), history, dates_between(day(1), day(last)))
+        medians = sketches.district_medians(many_versions, day(1), day(last))
+        check_medians(medians, history, dates_between(day(1), day(last)))
 
 
 def test_many_ads_are_counted_closely_and_repeats_change_nothing(spark):
@@ -105,6 +106,7 @@ def test_many_ads_are_counted_closely_and_repeats_change_nothing(spark):
 
 
 def test_frequent_addresses_stand_out_among_many_rare_ones(spark):
-    address = "CASE WHEN id % 500 = 0 THEN 'just enough' WHEN id % 1010 = 1 THEN 'too few' WHEN id % 3 = 0 THEN 'estate'"
-    raw = spark.range(0, 200_000, 1, 4).selectExpr(f"{address} ELSE string(id) END AS address")
+    address = """CASE WHEN id % 500 = 0 THEN 'just enough' WHEN id % 1010 = 1 THEN 'too few'
+                      WHEN id % 3 = 0 THEN 'estate' ELSE string(id) END AS address"""
+    raw = spark.range(0, 200_000, 1, 4).selectExpr(address)
     check_addresses(sketches.frequent_addresses(raw), records(raw))

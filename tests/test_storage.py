@@ -113,8 +113,21 @@ def test_the_history_survives_a_relational_database(spark):
         version(-5, "a", 2**63 - 1, district="", title="хвост  ", effective_from=night(0, 0.000001)),
         version(9, "b", end=1, district=None, metro_min=None, address="🏠" * 40_000),
     ]
-    warehouse.export_history(frame(spark, [version(1, "old")], schemas.HISTORY), database, "round_trip")
-    assert_same_rows(warehouse.export_history(frame(spark, rows, schemas.HISTORY), database, "round_trip"), rows)
+    warehouse.export_table(frame(spark, [version(1, "old")], schemas.HISTORY), database, "versions")
+    warehouse.export_table(frame(spark, rows, schemas.HISTORY), database, "versions")
+    assert_same_rows(database.read("versions", split_by="id"), rows)
+
+
+def test_an_export_with_rows_inserted_twice_starts_over(spark, monkeypatch):
+    replace_rows, copies = Database.replace_rows, iter([2, 1])
+
+    def insert_copies(database, table, rows):
+        replace_rows(database, table, rows.union(rows) if next(copies) == 2 else rows)
+
+    monkeypatch.setattr(Database, "replace_rows", insert_copies)
+    database, history = Database.from_settings(spark), frame(spark, [version(1, "a")], schemas.HISTORY)
+    warehouse.export_table(history, database, "retried")
+    assert_same_rows(database.read("retried"), history)
 
 
 def test_credentials_come_from_settings_and_are_not_shown(spark, monkeypatch):
