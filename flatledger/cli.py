@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, is_dataclass
@@ -191,9 +192,11 @@ def tune(lake: Lake, day: date):
 
 
 @command
-def train(spark: SparkSession, dataset: str, model: str):
-    """Train, gate and store the price model."""
-    if not _show(modelling.train_model(spark, dataset, model)[1]).passed:
+def train(lake: Lake, day: date, dataset: str | None = None, model: str | None = None):
+    """Train, gate and store this day's price model; other dataset and model paths than the lake's may be named."""
+    paths = dataset or lake.dataset_path(day), model or lake.model_path(day)
+    _, report = modelling.train_model(lake.spark, *paths, modelling.chosen_settings(lake))
+    if not _show(report).passed:
         raise QualityError("the model failed its gate")
 
 
@@ -247,6 +250,8 @@ def query(spark: SparkSession, name: Literal[*QUERIES], tables: str, output: str
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     job = COMMANDS[options.pop("command")]
     spark = SparkSession.getActiveSession() or build_session()
     try:

@@ -1,6 +1,11 @@
-"""When a version of the price history is valid. The expressions read `effective_from` and `effective_to`."""
+"""When a version of the price history is valid. The expressions read `effective_from` and `effective_to`.
 
+A version is alive from the date on which it opens until the day before the date on which it closes.
+"""
+
+from collections.abc import Sequence
 from datetime import date, timedelta
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,32 +17,34 @@ def dates_between(first: date, last: date) -> list[date]:
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]
 
 
+def date_array(dates: Sequence[date]) -> Column:
+    listed = ", ".join(f"DATE '{day}'" for day in dates)
+    return F.expr(f"CAST(array({listed}) AS ARRAY<DATE>)")
+
+
 def open_end() -> Column:
     return F.expr(f"TIMESTAMP_NTZ '{OPEN_END}'")
 
 
 def end_of(day: date) -> Column:
     """The day's last microsecond. Comparing a bare timestamp with it lets Parquet skip row groups."""
-    return F.expr(f"TIMESTAMP_NTZ '{day.isoformat()} 23:59:59.999999'")
-
+    return F.expr(f"TIMESTAMP_NTZ '{day} 23:59:59.999999'")
 
-def alive_between(first: date, last: date) -> Column:
-    """Whether the version is alive on any of these dates.
 
-    It is alive from the date on which it opens until the day before the date on which it closes.
-    """
-    overlaps = (F.col("effective_from") <= end_of(last)) & (F.col("effective_to") > end_of(first))
+def alive_during(dates: Sequence[date]) -> Column:
+    """Whether the version is alive on any day from the first of these dates to the last."""
+    if not dates:
+        return F.lit(False)
+    overlaps = (F.col("effective_from") <= end_of(max(dates))) & (F.col("effective_to") > end_of(min(dates)))
     return overlaps & F.expr("date(effective_from) < date(effective_to)")
 
 
-def alive_on(day: date) -> Column:
-    return alive_between(day, day)
+def alive_span(dates: Sequence[date]) -> dict[str, Column]:
+    """On which of these distinct, ascending dates the version is alive: on `dates[start:stop]`."""
+    runs = [[day for _, day in run] for _, run in groupby(enumerate(dates), lambda pair: pair[1].toordinal() - pair[0])]
 
+    def dates_before(moment: str) -> Column:
+        per_run = [f"least(greatest(datediff(date({moment}), DATE '{run[0]}'), 0), {len(run)})" for run in runs]
+        return F.expr(" + ".join(per_run) or "0")
 
-def alive_days(first: date, last: date) -> dict[str, Column]:
-    """The days of the range on which the version is alive, counted from `first`: `start` <= day < `stop`."""
-    origin = f"DATE '{first.isoformat()}'"
-    return {
-        "start": F.expr(f"greatest(datediff(date(effective_from), {origin}), 0)"),
-        "stop": F.expr(f"least(datediff(date(effective_to), {origin}), {(last - first).days + 1})"),
-    }
+    return {"start": dates_before("effective_from"), "stop": dates_before("effective_to")}

@@ -1,11 +1,12 @@
 """Listing cards out of crawled result pages, and what the pages tell about the crawl itself."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatledger import schemas
 from flatledger.functions import listing_text, markup
 from flatledger.functions.markup import Selector
+from flatledger.functions.validity import date_array
 from flatledger.operators.keyed import distinct_days, first_per_key, join_on_keys, keep_where
 from flatledger.runtime import materialize, spread
 
@@ -103,13 +104,13 @@ def crawl_coverage(pages: DataFrame) -> DataFrame:
                     WHEN max_by(has_next, page_no) THEN 'cut_short' ELSE 'complete' END AS status"""
         ),
     )
-    dates = F.lit(distinct_days(pages, "crawl_date")).cast("array<date>")
+    dates = date_array(distinct_days(pages, "crawl_date"))
     expected = pages.select("search_url").distinct().withColumn("crawl_date", F.explode(dates))
     return expected.join(crawled, search, "left").fillna({"page_count": 0, "card_count": 0, "status": "missing"})
 
 
 def _page_facts(pages: DataFrame) -> DataFrame:
-    def inside(selector: Selector):
+    def inside(selector: Selector) -> Column:
         return F.array_join(markup.elements("page", selector), "")
 
     parts = {

@@ -49,7 +49,9 @@ def similar_pairs(
 def _rarest_bigrams(members: DataFrame, key: str, text: str, count: int) -> DataFrame:
     # Every text also holds the empty bigram, through which texts too short to share a real one meet.
     bigrams = f"array_union(regexp_extract_all(row.{text}, '(?s)(?=(..)).', 1), array(''))"
-    held = members.selectExpr("block", "row", f"row.{key} AS holder", f"explode({bigrams}) AS bigram")
+    # The members lie grouped by block; a crowded one is spread out before its rows multiply.
+    holders = members.withColumn("holder", F.col("row")[key]).repartition("holder")
+    held = holders.selectExpr("block", "row", "holder", f"explode({bigrams}) AS bigram")
     frequencies = held.groupBy("block", "bigram").agg(F.expr("count(*) AS holders"))
     ranked = join_on_keys(held, frequencies, ["block", "bigram"])
     rarest = top_per_key(ranked, ["block", "holder"], ["holders", "bigram"], count)

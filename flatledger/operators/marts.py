@@ -4,14 +4,14 @@ Mean prices per square metre are means of the flats' own rates, not total price
 Medians are exact. Means round half away from zero and medians half to even.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions import money
-from flatledger.functions.validity import alive_between, alive_days, alive_on
+from flatledger.functions.validity import alive_during, alive_span, date_array
 from flatledger.operators.keyed import broadcast_if_small, join_on_keys
 from flatledger.operators.ordered_groups import previous, timelines
 from flatledger.operators.quantiles import aggregate_with_quantiles, quantiles_from_bins, value_bin, wanted_bins
@@ -60,17 +60,15 @@ def price_drops(history: DataFrame, min_drop: int = money.MIN_DROP) -> DataFrame
     )
 
 
-def district_history(history: DataFrame, first: date, last: date | None = None) -> DataFrame:
-    """Supply and prices per district as they were on one report date, or on each from `first` to `last`.
+def district_history(history: DataFrame, report_dates: Iterable[date]) -> DataFrame:
+    """Supply and prices per district as they were on each report date.
 
     Versions without a district are left out, because the mart's key needs one.
     """
-    located = history.where("district IS NOT NULL")
-    if last is None or last == first:
-        days = _price_levels(located.where(alive_on(first)), DISTRICT).withColumn("report_date", F.lit(first))
-    else:
-        days = _sweep(located, first, last).withColumn("report_date", F.date_add(F.lit(first), "day"))
-    return days.select("report_date", *DISTRICT, "total_flats", *_RATES)
+    dates = sorted(set(report_dates))
+    alive = history.where("district IS NOT NULL").where(alive_during(dates))
+    days = _sweep(alive, dates) if len(dates) > 1 else _price_levels(alive, DISTRICT).withColumn("day", F.lit(0))
+    return days.select(F.get(date_array(dates), "day").alias("report_date"), *DISTRICT, "total_flats", *_RATES)
 
 
 def _price_levels(versions: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
@@ -84,18 +82,15 @@ def _with_rounded_rates(groups: DataFrame) -> DataFrame:
     return groups.withColumns(dict(zip(_RATES, (mean, money.whole_median_rate("median_rate")), strict=True)))
 
 
-def _sweep(history: DataFrame, first: date, last: date) -> DataFrame:
-    """Price levels per district and `day` of a range, without copying each version to each of its days.
+def _sweep(versions: DataFrame, dates: Sequence[date]) -> DataFrame:
+    """Price levels per district and `day`, a position in `dates`, without copying each version to each of its days.
 
     A version adds to its district's histogram of rates on its first day and is taken out after its
     last. Running sums of these changes give every day's totals and histogram, and so the bin of the
     day's median. Only the few versions in that bin are then matched with the day.
     """
-    spans = (
-        history.where(alive_between(first, last))
-        .withColumns({**alive_days(first, last), "value": money.rate(), "decimal_rate": money.decimal_rate()})
-        .withColumn("bin", value_bin("value"))
-    )
+    rates = {"value": money.rate(), "decimal_rate": money.decimal_rate(), "bin": value_bin(money.rate())}
+    spans = versions.withColumns(alive_span(dates) | rates)
     changes = materialize(
         spans.selectExpr(
             *DISTRICT, "bin", "stack(2, start, 1, decimal_rate, stop, -1, -decimal_rate) AS (day, flats, rate)"

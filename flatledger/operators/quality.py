@@ -1,5 +1,6 @@
 """Quality gates. A layer is profiled in one pass per day; rules over that profile give the verdict."""
 
+import logging
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -7,6 +8,10 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatledger.operators.keyed import on_days
+
+_LOG = logging.getLogger(__name__)
+
 
 class QualityError(Exception):
     """Data failed a check that must hold before it may go on."""
@@ -66,6 +71,7 @@ class Verdict:
     day: date
     rows: int
     failed_rules: list[str]
+    warnings: list[str]
     metrics: dict
 
     @property
@@ -114,7 +120,7 @@ def gate(profile: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in rules
         if rule.severity == "warn"
     ]
-    judged = profile.selectExpr("*", f"get({_failed_rules(rules)}, 0) AS failed_rule")
+    judged = profile.selectExpr("*", f"get({_broken(rules)}, 0) AS failed_rule")
     return judged.selectExpr("*", "failed_rule IS NULL AS passed", *warnings)
 
 
@@ -133,14 +139,15 @@ def rule_results(profile: DataFrame, layer: str, rules: Sequence[Rule]) -> DataF
 def verdicts(profile: DataFrame, rules: Sequence[Rule], days: Iterable[date]) -> list[Verdict]:
     """Run the gate for these days. A day without rows fails the first rule."""
     days = sorted(set(days))
-    judged = profile.where(profile.snapshot_date.isin(days)).selectExpr("*", f"{_failed_rules(rules)} AS failed_rules")
     size = rules[0].metric
-    found = {}
-    for row in judged.collect():
-        metrics = row.asDict()
-        day, failed_rules = metrics.pop("snapshot_date"), metrics.pop("failed_rules")
-        found[day] = Verdict(day, metrics[size], failed_rules, metrics)
-    return [found.get(day, Verdict(day, 0, [size], {size: 0})) for day in days]
+    metrics = f"struct({', '.join(profile.drop('snapshot_date').columns)})"
+    judged = on_days(profile, days).selectExpr("snapshot_date", size, _broken(rules), _broken(rules, "warn"), metrics)
+    decisions = {day: Verdict(day, 0, [size], [], {size: 0}) for day in days}
+    decisions |= {row[0]: Verdict(*row[:-1], row[-1].asDict()) for row in judged.collect()}
+    for verdict in decisions.values():
+        level = logging.WARNING if verdict.failed_rules or verdict.warnings else logging.INFO
+        _LOG.log(level, "%s: failed rules %s, warnings %s", verdict.day, verdict.failed_rules, verdict.warnings)
+    return list(decisions.values())
 
 
 def enforce(decisions: Iterable[Verdict]) -> None:
@@ -170,6 +177,6 @@ def with_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return counted.where(f"assert_true(_copies = 1, 'the key ({listed}) is not unique') IS NULL").drop("_copies")
 
 
-def _failed_rules(rules: Sequence[Rule]) -> str:
-    names = [f"IF({rule.holds}, NULL, '{rule.metric}')" for rule in rules if rule.severity == "fail"]
+def _broken(rules: Sequence[Rule], severity: str = "fail") -> str:
+    names = [f"IF({rule.holds}, NULL, '{rule.metric}')" for rule in rules if rule.severity == severity]
     return f"array_compact(array({', '.join([*names, 'string(NULL)'])}))"

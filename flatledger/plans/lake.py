@@ -47,6 +47,7 @@ class Lake:
     price_drops = _table("gold/dm_price_drops", schemas.PRICE_DROPS)
     district_history = _table("gold/dm_district_history", schemas.DISTRICT_HISTORY, "report_date")
 
+    split_dataset = _table("ml/split", schemas.SPLIT_DATASET, "split")
     valuations = _day_folders("ml/valuations", schemas.VALUATIONS)
 
     line_inbox = _day_folders("inbox/lines", schemas.DELIVERED_LINES)

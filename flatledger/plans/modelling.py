@@ -39,11 +39,10 @@ def read_dataset(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.DATASET).parquet(path)
 
 
-def write_split(dataset: DataFrame, folder: str) -> DataFrame:
-    """Write the training and the test flats apart, as `split=train` and `split=test`, and return both as stored."""
-    split = features.with_split(dataset)
-    split.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("split").parquet(folder)
-    return dataset.sparkSession.read.schema(split.schema).parquet(folder)
+def write_split(lake: Lake, dataset: DataFrame) -> DataFrame:
+    """Store the training and the test flats apart, as the slices 'train' and 'test', and return both."""
+    lake.split_dataset.replace(features.with_split(dataset))
+    return lake.split_dataset.read()
 
 
 def train_model(

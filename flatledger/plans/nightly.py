@@ -97,9 +97,10 @@ def backfill(lake: Lake, first: date, last: date, raw: DataFrame | None = None)
     if they had run one by one. It records every day as merged or skipped, and no recorded day runs again.
     """
     history = lake.history
-    raw = lake.raw.read(day for day in lake.raw.days() if first <= day <= last) if raw is None else raw
+    crawled = lake.raw.days() if raw is None else distinct_days(raw)
     recorded = history.merged_days().keys() | history.skipped_days().keys()
-    waiting = [day for day in distinct_days(raw) if first <= day <= last and day not in recorded]
+    waiting = [day for day in crawled if first <= day <= last and day not in recorded]
+    raw = raw_layer.raw_days(lake, waiting, raw)
 
     raw_verdicts = quality.verdicts(quality.raw_profile(raw), quality.RAW_RULES, waiting)
     silver_verdicts = silver_layer.clean_days(lake, _passing(raw_verdicts), raw)

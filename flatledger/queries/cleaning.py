@@ -7,6 +7,7 @@ from flatledger.operators import cleaning
 from flatledger.operators.keyed import distinct_days
 from flatledger.plans import silver_layer
 from flatledger.queries.common import new_lake
+from flatledger.reports import parsing_losses
 from flatledger.runtime import spread
 from flatledger.sources.tables import read_table
 
@@ -72,5 +73,20 @@ def strict_cast_failures(spark: SparkSession, sf_dir: str) -> DataFrame:
     return cleaning.cast_failures(read_table(spark, sf_dir, "raw_listings"))
 
 
+def flats_lost_to_odd_spaces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The flats that cleaning would keep if it read no-break spaces as plain ones."""
+    return parsing_losses.flats_lost_to_odd_spaces(read_table(spark, sf_dir, "raw_listings"))
+
+
+def misread_stations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The stations whose last digit is taken for part of the minutes, and by how much that inflates them."""
+    return parsing_losses.misread_stations(read_table(spark, sf_dir, "raw_listings"))
+
+
+def midnight_rollovers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per day, how many rows and flats are affected by clock times from after midnight."""
+    return parsing_losses.midnight_rollovers(read_table(spark, sf_dir, "raw_listings"))
+
+
 def _texts(spark: SparkSession, sf_dir: str, *columns: str) -> DataFrame:
     return spread(read_table(spark, sf_dir, "raw_listings").selectExpr("snapshot_date", "id", *columns))

@@ -99,3 +99,36 @@ FROM typed, LATERAL (VALUES
     ('metro_min', metro, minute_digits IS NOT NULL AND metro_min IS NULL)
 ) AS checks (field, source_text, failed)
 WHERE failed"""
+
+_USABLE = f"SELECT * FROM ({_JUDGED_LISTINGS}) WHERE fault IS NULL"
+_PLAIN_SPACES = ", ".join(rf"regexp_replace({name}, '\p{{Zs}}', ' ', 'g') AS {name}" for name in ("title", "address"))
+
+FLATS_LOST_TO_ODD_SPACES = f"""
+WITH kept AS ({_USABLE}), respaced AS (SELECT * REPLACE ({_PLAIN_SPACES}) FROM raw_listings)
+SELECT snapshot_date, flat_hash, count(*) AS ads, min(link) AS link, min(price) AS min_price
+FROM (WITH raw_listings AS (FROM respaced) {_USABLE}) ANTI JOIN kept USING (snapshot_date, flat_hash)
+GROUP BY snapshot_date, flat_hash"""
+
+MISREAD_STATIONS = rf"""
+WITH named AS (
+    SELECT *, [part[4:] FOR part IN string_split(address, ', ') IF part SIMILAR TO 'м\. [^,]*\d'][1] AS station,
+           metro[length(station) + 1:] AS rest, try_cast({_found("rest", text.MINUTES_PATTERN)} AS INT) AS true_min
+    FROM ({TYPED_LISTINGS})
+)
+SELECT station, metro_name AS read_as, count(*) AS listings, avg(metro_min) AS avg_minutes_read,
+       avg(true_min) AS avg_minutes_meant
+FROM named
+WHERE starts_with(metro, station) AND metro_min != true_min
+GROUP BY ALL"""
+
+MIDNIGHT_ROLLOVERS = f"""
+WITH usable AS (
+    SELECT *, parsed_at::TIME < '12:00' AS is_late,
+           bool_or(parsed_at::TIME < '12:00') OVER (PARTITION BY snapshot_date, flat_hash) AS has_late
+    FROM ({_OUTCOMES}) WHERE fault IS NULL
+)
+SELECT snapshot_date, count(*) AS usable_rows, count(*) FILTER (is_late) AS rows_after_midnight,
+       count(*) FILTER (outcome = 'kept') AS flats, count(*) FILTER (outcome = 'kept' AND is_late) AS flats_dated_early,
+       count(*) FILTER (outcome = 'kept' AND has_late AND NOT is_late) AS flats_with_stale_row
+FROM usable
+GROUP BY ALL"""

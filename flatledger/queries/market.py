@@ -4,6 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from flatledger.functions.validity import dates_between
 from flatledger.operators import marts
 from flatledger.operators.keyed import distinct_days
 from flatledger.plans import raw_layer
@@ -38,7 +39,8 @@ def district_price_trend(
     spark: SparkSession, sf_dir: str, first: date = FIRST_REPORT_DATE, last: date = LAST_REPORT_DATE
 ) -> DataFrame:
     """Each district's daily median with its weekly change, its 7-day mean and its rank."""
-    return market.district_trend(marts.district_history(read_table(spark, sf_dir, "history_flats"), first, last))
+    history = read_table(spark, sf_dir, "history_flats")
+    return market.district_trend(marts.district_history(history, dates_between(first, last)))
 
 
 def top_price_drops_by_district(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,7 +116,7 @@ def approx_district_history(
     spark: SparkSession, sf_dir: str, first: date = FIRST_REPORT_DATE, last: date = LAST_REPORT_DATE
 ) -> DataFrame:
     """Each district's approximate median price per square metre on every date from `first` to `last`."""
-    return sketches.district_medians(read_table(spark, sf_dir, "history_flats"), first, last)
+    return sketches.district_medians(read_table(spark, sf_dir, "history_flats"), dates_between(first, last))
 
 
 def approx_distinct_ads(spark: SparkSession, sf_dir: str) -> DataFrame:

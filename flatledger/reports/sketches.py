@@ -1,12 +1,13 @@
 """Quick answers from mergeable summaries of bounded size. No input row is shuffled for any of them."""
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.functions import money
-from flatledger.functions.validity import alive_between, alive_days
+from flatledger.functions.validity import alive_during, alive_span, date_array
 from flatledger.operators.marts import DISTRICT
 
 PERCENTILES = (5, 25, 50, 75, 95)
@@ -32,16 +33,16 @@ def price_quantiles(history: DataFrame, percentiles: tuple[int, ...] = PERCENTIL
     return groups.select("*", each).select("level", "okrug", "percentile", "total_flats", "price_per_meter")
 
 
-def district_medians(history: DataFrame, first: date, last: date) -> DataFrame:
-    """Each district's exact supply and approximate median rate on every date of a range.
+def district_medians(history: DataFrame, report_dates: Iterable[date]) -> DataFrame:
+    """Each district's exact supply and approximate median rate on each report date.
 
     The dates are covered by aligned blocks of 1, 2, 4, ... days. A version goes into the sketches of
     the few blocks that tile its life instead of into each of its days, and a date merges the one block
     of each length that contains it.
     """
-    days = (last - first).days + 1
+    dates = sorted(set(report_dates))
     blocks = []
-    for width in (2**power for power in range(days.bit_length())):
+    for width in (2**power for power in range(max(len(dates), 1).bit_length())):
         # The blocks of this width from `low` up to `high` lie within the life. Only an odd one at either end
         # is not covered by a wider block.
         low, high = f"((start + {width - 1}) DIV {width})", f"(stop DIV {width})"
@@ -50,19 +51,16 @@ def district_medians(history: DataFrame, first: date, last: date) -> DataFrame:
             f"{width}, IF({low} < {high} AND {high} & 1 = 1, ({high} - 1) * {width}, NULL)",
         ]
     sketches = (
-        history.where(alive_between(first, last))
+        history.where(alive_during(dates))
         .where("area > 0 AND district IS NOT NULL")
-        .withColumns({**alive_days(first, last), "rate": money.rate()})
+        .withColumns({**alive_span(dates), "rate": money.rate()})
         .selectExpr(*DISTRICT, "rate", f"stack({len(blocks)}, {', '.join(blocks)}) AS (width, first_day)")
         .where("first_day IS NOT NULL")
         .groupBy(*DISTRICT, "width", "first_day")
         .agg(F.kll_sketch_agg_double("rate", _KLL_SIZE).alias("sketch"))
     )
-    dated = (
-        sketches.repartition(*DISTRICT)
-        .withColumn("day", F.expr("explode(sequence(first_day, first_day + width - 1))"))
-        .withColumn("report_date", F.date_add(F.lit(first), F.expr("int(day)")))
-    )
+    covered = F.slice(date_array(dates), F.expr("int(first_day) + 1"), "width")
+    dated = sketches.repartition(*DISTRICT).withColumn("report_date", F.explode(covered))
     merged = dated.groupBy("report_date", *DISTRICT).agg(F.kll_merge_agg_double("sketch", _KLL_SIZE).alias("sketch"))
     return merged.selectExpr(
         "report_date",

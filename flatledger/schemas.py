@@ -225,6 +225,7 @@ DATASET = schema(
     area_per_room=DOUBLE,
     is_high_rise=FLAG,
 )
+SPLIT_DATASET = schema(**columns_of(DATASET), split=TEXT, fold=INT)
 VALUATIONS = schema(
     snapshot_date=DATE,
     flat_hash=TEXT,

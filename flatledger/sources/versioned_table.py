@@ -5,6 +5,7 @@ current folders is added to its journal. Readers therefore never meet half a wri
 the table that it is replacing, and former versions stay readable. A table has one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
@@ -15,7 +16,8 @@ from pyspark.sql.types import StructType
 from flatledger.runtime import small_frame
 from flatledger.sources.files import Files, Journal
 
-WHOLE = "all"
+_LOG = logging.getLogger(__name__)
+_WHOLE = "all"
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ def _slice_name(value: object) -> str:
 
 
 class VersionedTable:
-    """A table with declared columns. `slice_by` names a date or flag column whose values are replaced apart."""
+    """A table with declared columns. `slice_by` names a column of dates, flags or plain words that are kept apart."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, slice_by: str | None = None):
         self.spark = spark
@@ -76,7 +78,7 @@ class VersionedTable:
         target = f"{self.path}/{folder}"
         if self.slice_by is None:
             rows.write.parquet(target)
-            return {WHOLE: folder}
+            return {_WHOLE: folder}
         rows.selectExpr("*", f"string({self.slice_by}) AS slice").write.partitionBy("slice").parquet(target)
         return {name.removeprefix("slice="): f"{folder}/{name}" for name in self._files.glob(target, "slice=*")}
 
@@ -84,6 +86,7 @@ class VersionedTable:
         """Make `version` current. Fails if the table has changed since the version that it follows."""
         entry = {"columns": self.schema.simpleString(), "folders": version.folders, "notes": version.notes}
         self._journal.append(entry, after=version.number - 1)
+        _LOG.info("published version %d of %s", version.number, self.path)
 
     def create_if_absent(self) -> None:
         if self._journal.last_number() == 0:

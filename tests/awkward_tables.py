@@ -143,8 +143,8 @@ _HOT_FLAT = key("hot")
 _FLATS = [key(number) for number in range(90)]
 
 
-def awkward_tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     raw = _raw_listings(chance)
     return {
         "raw_listings": raw,
@@ -163,6 +163,8 @@ def _raw_listings(chance: random.Random) -> list[dict]:
         for number in chance.sample(range(1, 40), 30)
     ]
     rows += [listing(1, 2, **{name: value}) for name, values in ODD_TEXTS.items() for value in values]
+    rows += [listing(50, 2, title="1-комн. квартира, 40\u2009м², 5/9\xa0этаж")] * 2
+    rows += [listing(51, 2, address="ЦАО, м. Цех 7, 1", metro=f"Цех 7{rest} минут") for rest in ("5", "12", " 3", "")]
     rows += [listing(number, 3, title="Без цифр") for number in range(5)]
     for _ in range(90):
         seen = night(2, chance.choice([0, 299.999999, 300, -82_000]))

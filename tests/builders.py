@@ -104,6 +104,11 @@ def page(page_id: int, markup: str | None, on: int = 1, **changes) -> dict:
     return fetched | place | changes
 
 
+def crawl(on: int, **changes) -> dict:
+    """One page with the thirty listings of a night."""
+    return page(on, "".join(card(listing(number, on, **changes)) for number in range(30)), on)
+
+
 def arrow_table(rows: list[dict], schema: StructType) -> pa.Table:
     return pa.Table.from_pylist(rows, to_arrow_schema(schema))
 

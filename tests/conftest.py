@@ -13,7 +13,7 @@ from tests.builders import write_tables
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # A zone far from the machine's and with daylight saving shows any timestamp that gets shifted.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -30,6 +30,9 @@ STATEMENTS = {
     "silver_reject_summary": cleaning_sql.REJECT_SUMMARY,
     "duplicate_listing_groups": cleaning_sql.DUPLICATE_GROUPS,
     "strict_cast_failures": cleaning_sql.CAST_FAILURES,
+    "flats_lost_to_odd_spaces": cleaning_sql.FLATS_LOST_TO_ODD_SPACES,
+    "misread_stations": cleaning_sql.MISREAD_STATIONS,
+    "midnight_rollovers": cleaning_sql.MIDNIGHT_ROLLOVERS,
     "raw_quality_gate": quality_sql.RAW_GATE,
     "silver_quality_gate": quality_sql.SILVER_GATE,
     "quality_results_log": quality_sql.QUALITY_LOG,
@@ -145,6 +148,10 @@ def test_empty_tables(on_empty, empty_folder, name):
     assert_same_rows(result_of(on_empty, name), run_sql(empty_folder, STATEMENTS[name]) if name in STATEMENTS else [])
 
 
+def test_no_result_depends_on_blocks_that_only_an_executor_holds(spark, on_awkward):
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
 def test_the_comparison_notices_values_and_repeats():
     rows = [{"a": 1, "b": 0.1}, {"a": None, "b": 0.2}]
     assert not differences(rows, [rows[1], {"a": 1, "b": 0.1 + 1e-16}])

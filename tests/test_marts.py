@@ -3,8 +3,11 @@ from decimal import Decimal
 from flatledger import schemas
 from flatledger.operators import marts
 from flatledger.plans import mart_refresh
+from flatledger.queries.marts_sql import DISTRICTS_ON_ALL_DATES
 from flatledger.reports import pricing
+from flatledger.sources.tables import read_table
 from tests.builders import day, frame, version
+from tests.comparison import assert_same_rows, records, run_sql
 
 
 def history_of(spark, rows: list[dict]):
@@ -62,6 +65,12 @@ def test_report_dates_are_replaced_alone_and_cleared_when_empty(spark, lake):
     assert lake.district_history.read().where("updated_at IS NULL").isEmpty()
 
 
+def test_scattered_report_dates_equal_those_of_the_full_range(spark, awkward_folder):
+    dates = [day(on) for on in (-120, -90, -89, -88, -30, 0)]
+    expected = [row for row in records(run_sql(awkward_folder, DISTRICTS_ON_ALL_DATES)) if row["report_date"] in dates]
+    assert_same_rows(marts.district_history(read_table(spark, awkward_folder, "history_flats"), dates * 2), expected)
+
+
 def test_a_refresh_leaves_nothing_of_the_last_one(spark, lake):
     rows = [version(0, "a", 20_000_000, end=1), version(0, "a", start=1)]
     assert mart_refresh.refresh_current_marts(lake, history_of(spark, rows)).where("row_count = 1").count() == 2

@@ -1,20 +1,16 @@
-import json
+from datetime import UTC, datetime
 
 import pytest
 
-from flatledger import cli, schemas
+from flatledger import schemas
 from flatledger.plans import mart_refresh, nightly
 from flatledger.plans.lake import Lake
 from flatledger.queries import cleaning_sql, history_sql, marts, marts_sql
 from tests import brute_force
-from tests.builders import arrow_table, card, day, frame, listing, page, version, write_tables
+from tests.builders import arrow_table, crawl, day, frame, version, write_tables
 from tests.comparison import assert_same_rows, records, run_sql, table_rows
 
 
-def crawl(on: int, **changes) -> dict:
-    return page(on, "".join(card(listing(number, on, **changes)) for number in range(30)), on)
-
-
 def test_a_night_gives_the_districts_of_the_merged_history(spark, sample_folder):
     pages = table_rows(sample_folder, "search_pages")
     run_date = min(row["crawl_date"] for row in pages)
@@ -77,20 +73,6 @@ def test_a_backfill_records_every_day_and_may_be_split(spark, lake, awkward_fold
     assert_same_rows(*(each.district_history.read().drop("updated_at") for each in (split, lake)))
 
 
-def test_the_command_line_runs_the_stages_one_by_one(spark, lake, tmp_path, capsys):
-    def run(*words: str) -> int:
-        return cli.main([*words, "--root", lake.root])
-
-    folder = write_tables(tmp_path, search_pages=[crawl(1), crawl(2, price="11 000 000 ₽"), crawl(3, price=None)])
-    days = [str(day(on)) for on in (1, 2, 3)]
-    assert run("ingest", "--pages", f"{folder}/search_pages.parquet", "--days", *days) == 1
-    assert "2025-12-19 fails the rule on valid_prices_rate" in capsys.readouterr().err
-    assert run("marts") == 1
-    assert run("clean", "--days", "2025-12-17", "2025-12-18", "--keep-rejects") == 0
-    assert run("merge", "--max-shrink-percent", "25") == 0
-    capsys.readouterr()
-    assert run("marts") == 0
-    assert [total["flats"] for total in json.loads(capsys.readouterr().out)] == [30, 30, 30]
-
-    assert cli.main(["query", "--name", "crawl_coverage", "--tables", folder, "--output", f"{folder}/coverage"]) == 0
-    assert spark.read.parquet(f"{folder}/coverage").count() == 3
+def test_a_crawl_is_dated_by_the_citys_calendar():
+    assert nightly.city_date(datetime(2025, 12, 17, 20, 59, tzinfo=UTC)) == day(1)
+    assert nightly.city_date(datetime(2025, 12, 17, 21, 0, tzinfo=UTC)) == day(2)

@@ -45,6 +45,33 @@ def test_silver_rules_pass_at_their_limit_and_warnings_never_fail(spark):
     assert [(row.warn_districts, row.warn_area) for row in days] == warnings
 
 
+def test_verdicts_carry_warnings_and_log_them(spark, caplog):
+    silver = frame(spark, [sighting("a", 1, 10**9, area=Decimal(2000))], schemas.SILVER)
+    profile = quality.silver_profile(silver, frame(spark, [listing()], schemas.RAW))
+    [verdict] = quality.verdicts(profile, quality.SILVER_RULES, [day(1)])
+    assert verdict.passed and verdict.warnings == ["max_area"]
+    assert "warnings ['max_area']" in caplog.text
+
+
+def test_null_and_repeated_keys_fail_a_write(spark, lake):
+    rows = frame(spark, [version(1, "a"), version(2, "a", district=None)], schemas.HISTORY)
+    assert quality.with_key(rows, ["id"]).count() == 2
+    for key, complaint in [("flat_hash", "not unique"), ("district", "district must not be null")]:
+        with pytest.raises(Exception, match=complaint):
+            quality.with_key(rows, ["okrug", key]).count()
+    with pytest.raises(Exception, match="price must not be null"):
+        lake.history.seed(frame(spark, [version(1, "a", None)], schemas.HISTORY))
+    assert not lake.history.is_ready()
+
+
+def test_logging_a_day_again_updates_its_rows_only(spark, lake):
+    for days, copies in [([day(1), day(2)], 1), ([day(2)], 3)]:
+        raw = frame(spark, [listing(1, 1), listing(1, 2)] * copies, schemas.RAW)
+        silver_layer.log_quality(lake, days, raw, frame(spark, [], schemas.SILVER))
+    logged = lake.quality_results.read().where("metric = 'total_rows'").select("run_date", "value")
+    assert sorted(logged.collect()) == [(day(1), 1), (day(2), 3)]
+
+
 def test_failing_days_are_written_but_not_marked_ready(spark, lake):
     rows = [listing(1, 1), listing(1, 2), listing(1, 2), listing(1, 3, price="по запросу")]
     days = [day(1), day(2), day(3)]

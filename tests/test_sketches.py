@@ -90,9 +90,8 @@ def test_the_queries_keep_their_error_bounds(spark, folder):
 def test_ranks_stay_close_in_large_groups(many_versions):
     history = records(many_versions)
     check_quantiles(sketches.price_quantiles(many_versions), history)
-    for last in (1, 16, 21):
-        medians = sketches.district_medians(many_versions, day(1), day(last))
-        check_medians(medians, history, dates_between(day(1), day(last)))
+    for dates in ([day(1)], dates_between(day(1), day(16)), [day(on) for on in (-9, 1, 2, 3, 8, 21)]):
+        check_medians(sketches.district_medians(many_versions, dates), history, dates)
 
 
 def test_many_ads_are_counted_closely_and_repeats_change_nothing(spark):
