@@ -49,6 +49,7 @@ def shrinkage(silver: DataFrame, history: DataFrame, max_percent: float = MAX_SH
         .groupBy("snapshot_date")
         .agg(F.expr("sum(count) AS flats"), F.expr("max(struct(seen_before, count)) AS nearest"))
     )
+    # One row per day is left, so a single window can hold them all.
     by_date = "OVER (ORDER BY snapshot_date)"
     compared = days.selectExpr(
         "snapshot_date",

@@ -5,7 +5,9 @@ first that lacks the flat, at the time of the snapshot's last sighting. Any numb
 merged in one pass, with the same result as merging them one by one.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date, datetime
 from typing import NamedTuple
 
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from flatledger import schemas
 from flatledger.functions.validity import open_end
 from flatledger.operators.keyed import join_on_keys
+from flatledger.operators.quality import QualityError
 from flatledger.runtime import small_frame
 
 # Columns that tell which snapshot opened and closed a version, and whether its flat was 'missing' or 'changed'.
@@ -30,10 +33,28 @@ class Snapshot(NamedTuple):
     last_seen: datetime
 
 
+@dataclass(frozen=True)
+class MergeReport:
+    """What merging one day did. It passed if the active versions then equalled the stage rows in number."""
+
+    total_in_stage: int
+    closed_missing: int
+    closed_changed: int
+    inserted: int
+    active_after_merge: int
+    total_in_history: int
+    passed: bool
+
+
 def snapshot_calendar(snapshots: DataFrame) -> list[Snapshot]:
-    """The days that have rows, ascending."""
-    days = snapshots.groupBy("snapshot_date").agg(F.count("*"), F.max("parsed_at"))
-    return sorted(Snapshot(*row) for row in days.collect())
+    """The days that have rows, ascending. A day that holds a flat twice would corrupt the history and is refused."""
+    days = snapshots.groupBy("snapshot_date").agg(F.count("*"), F.count_distinct("flat_hash"), F.max("parsed_at"))
+    calendar = []
+    for day, rows, flats, last_seen in sorted(days.collect()):
+        if flats != rows:
+            raise QualityError(f"the snapshot of {day} has {rows} rows for {flats} flats")
+        calendar.append(Snapshot(day, rows, last_seen))
+    return calendar
 
 
 def build_versions(
@@ -78,33 +99,23 @@ def merge_snapshots(active: DataFrame, stage: DataFrame, calendar: Sequence[Snap
     return _with_validity(merged).selectExpr(*schemas.HISTORY.names, *MERGE_MARKS)
 
 
-def reconcile(merged: DataFrame, stage_counts: dict[date, int], untouched: int = 0) -> DataFrame:
-    """Per day, what its merge closed and opened, and whether the active versions then equal the stage rows.
+def reconcile(merged: DataFrame, stage_counts: Mapping[date, int], untouched: int = 0) -> dict[date, MergeReport]:
+    """Count what each day's merge closed and opened, and hold the active versions against its stage rows.
 
     `merged` comes from `merge_snapshots`; `untouched` is the number of versions closed before it.
     """
-    # Versions that were active before have no opening day: they add up in a first row without a date.
-    events = merged.selectExpr(
-        "stack(2, opened_on, 'opened', closed_on, closed_as) AS (snapshot_date, event)", "0L AS staged"
-    )
-    stage_schema = schemas.schema(snapshot_date=schemas.DATE, staged=schemas.LONG)
-    days = (
-        events.unionByName(small_frame(merged.sparkSession, stage_counts.items(), stage_schema), True)
-        .groupBy("snapshot_date")
-        .agg(
-            F.expr("sum(staged) AS total_in_stage"),
-            F.expr("count_if(event = 'missing') AS closed_missing"),
-            F.expr("count_if(event = 'changed') AS closed_changed"),
-            F.expr("count_if(event = 'opened') AS inserted"),
-        )
-    )
-    running = days.selectExpr(
-        "*",
-        "sum(inserted - closed_missing - closed_changed) OVER (ORDER BY snapshot_date) AS active_after_merge",
-        f"{untouched:d} + sum(inserted) OVER (ORDER BY snapshot_date) AS total_in_history",
-    )
-    passed = F.expr("total_in_stage > 0 AND total_in_stage = active_after_merge")
-    return running.where("snapshot_date IS NOT NULL").withColumn("passed", passed)
+    events = merged.selectExpr("stack(2, opened_on, 'opened', closed_on, closed_as) AS (day, event)")
+    counts = Counter({(day, event): count for day, event, count in events.groupBy("day", "event").count().collect()})
+    # The versions that were active before have no opening day.
+    active = counts[None, "opened"]
+    total = active + untouched
+    reports = {}
+    for day, staged in sorted(stage_counts.items()):
+        missing, changed, opened = (counts[day, event] for event in ("missing", "changed", "opened"))
+        active += opened - missing - changed
+        total += opened
+        reports[day] = MergeReport(staged, missing, changed, opened, active, total, passed=0 < staged == active)
+    return reports
 
 
 def change_set(history: DataFrame, stage: DataFrame) -> DataFrame:

@@ -30,7 +30,8 @@ def run_night(lake: Lake, pages: DataFrame, run_date: date, from_start: bool = F
 
     A record holds the stage's counts and whether it `passed`. The run ends at the first stage that
     doesn't. Records are stored as the run goes, and a rerun passes over the stages that have passed,
-    unless `from_start` says that the pages have changed.
+    unless `from_start` says that the pages have changed. Even then a day is merged only once; to merge
+    it anew, roll the history back first.
     """
     log = lake.journal(f"runs/{run_date}")
     records = {} if from_start else log.read()

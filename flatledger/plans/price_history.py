@@ -6,7 +6,7 @@ the record of their days are published in one step, so no stop can lose a day or
 """
 
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from flatledger import schemas
 from flatledger.operators import history_care, versioning
 from flatledger.operators.quality import QualityError, with_required
-from flatledger.operators.versioning import Snapshot
+from flatledger.operators.versioning import MergeReport, Snapshot
 from flatledger.runtime import in_parallel
 from flatledger.sources.versioned_table import Version, VersionedTable
 
@@ -27,19 +27,6 @@ class LateSnapshotError(Exception):
     """A snapshot is older than the last merged one and can't simply be merged on top."""
 
 
-@dataclass(frozen=True)
-class MergeReport:
-    """What merging one day did. It passed if the active versions then equalled the stage rows in number."""
-
-    total_in_stage: int
-    closed_missing: int
-    closed_changed: int
-    inserted: int
-    active_after_merge: int
-    total_in_history: int
-    passed: bool
-
-
 class PriceHistory:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -129,8 +116,11 @@ class PriceHistory:
         The former state stays readable, and the later days can be merged anew.
         """
         current = self.table.version()
-        kept = {str(day): asdict(report) for day, report in self.merged_days(current).items() if day <= cut_date}
-        self._replace(history_care.rolled_back(self.read(current), cut_date), merged=kept)
+        kept = {
+            record: {day: entry for day, entry in current.notes.get(record, {}).items() if day <= str(cut_date)}
+            for record in ("merged", "skipped")
+        }
+        self._replace(history_care.rolled_back(self.read(current), cut_date), **kept)
         return self.table.scan(self.table.version().all_folders, schemas.schema(**_COLUMNS, reopened=schemas.FLAG))
 
     def corrections_since(self, earlier: Version) -> DataFrame:
@@ -159,14 +149,15 @@ class PriceHistory:
 
         # The counts come from the written files, so they check what readers will get.
         stored = self.table.scan(written.values(), _MERGE_RESULT)
-        days = versioning.reconcile(stored, {snapshot.day: snapshot.rows for snapshot in calendar}, closed)
-        counts, (highest_id,) = in_parallel(self.spark, days.collect, stored.select(F.max("id")).first)
-        reports = {str(day): MergeReport(*report) for day, *report in sorted(counts)}
+        staged = {snapshot.day: snapshot.rows for snapshot in calendar}
+        reports, (highest_id,) = in_parallel(
+            self.spark, lambda: versioning.reconcile(stored, staged, closed), stored.select(F.max("id")).first
+        )
         return base.followed_by(
             written,
             replaced=[True],
             built_on=base.number,
-            merged=base.notes.get("merged", {}) | {day: asdict(report) for day, report in reports.items()},
+            merged=base.notes.get("merged", {}) | {str(day): asdict(report) for day, report in reports.items()},
             last_id=max(last_id, highest_id or 0),
             closed=closed + sum(report.closed_missing + report.closed_changed for report in reports.values()),
             ready=not reports or reports[max(reports)].passed,

@@ -24,11 +24,12 @@ def respelled_pairs(snapshot: DataFrame, max_distance: int = 4) -> DataFrame:
         "area",
         listing_text.digits("address").alias("digits"),
         listing_text.normalised_address("address").alias("spelling"),
-        # Areas within a square metre of each other meet in the cell of the larger one's whole metres.
-        F.expr("explode(array(floor(area), floor(area) + 1)) AS cell"),
+        F.expr("bigint(floor(area)) AS metres"),
     )
-    close_in_area = "abs(a.area - b.area) <= 1 AND a.cell = floor(greatest(a.area, b.area))"
-    pairs = similar_pairs(flats, [*same, "digits", "cell"], "flat_hash", "spelling", max_distance, close_in_area)
+    # Areas within a square metre of each other meet in the cell of the larger one's whole metres.
+    cells = flats.withColumn("cell", F.expr("explode(array(metres, metres + 1))"))
+    close_in_area = "a.cell = greatest(a.metres, b.metres) AND abs(a.area - b.area) <= 1"
+    pairs = similar_pairs(cells, [*same, "digits", "cell"], "flat_hash", "spelling", max_distance, close_in_area)
     return pairs.selectExpr(
         "a.flat_hash AS flat_hash_a",
         "b.flat_hash AS flat_hash_b",

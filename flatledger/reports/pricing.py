@@ -36,7 +36,8 @@ def comparable_flats(history: DataFrame, count: int = 5) -> DataFrame:
 
     No pairs of flats are formed. Flats of one area have the same nearest peers but for themselves, so
     one list of `count` + 1 is made per distinct area. It draws on the lowest ids of that area and of
-    the `count` areas on either side.
+    the `count` areas on either side. Areas come in hundredths of a square metre, so their number
+    doesn't grow with that of the flats.
     """
     offers = _offers(history).select("id", "price", *PEERS, "area", "rate")
     size = [*PEERS, "area"]

@@ -79,6 +79,7 @@ def ad_sketches(raw: DataFrame) -> DataFrame:
 
 def distinct_ads(sketches: DataFrame) -> DataFrame:
     """From the daily summaries alone: the different ads of each day, of the week up to it, and of all days so far."""
+    # There is one row per day, so a single window can hold them all.
     by_date = Window.orderBy(F.unix_date("snapshot_date"))
     spans = {"day_ads": 0, "week_ads": -6, "total_ads": Window.unboundedPreceding}
     union = F.theta_union_agg("ads", _THETA_LOG_SIZE)

@@ -112,6 +112,16 @@ STAGE = schema(**columns_of(FLAT), parsed_at=TIME)
 STAGE_QUARANTINE = schema(**columns_of(SILVER), rule=TEXT, bad_value=TEXT)
 HISTORY = schema(id=LONG, **columns_of(FLAT), effective_from=TIME, effective_to=TIME, is_active=FLAG)
 
+MERGE_REPORTS = schema(
+    snapshot_date=DATE,
+    total_in_stage=LONG,
+    closed_missing=LONG,
+    closed_changed=LONG,
+    inserted=LONG,
+    active_after_merge=LONG,
+    total_in_history=LONG,
+    passed=FLAG,
+)
 CURRENT_FLATS = schema(
     flat_hash=TEXT,
     link=TEXT,

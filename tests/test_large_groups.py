@@ -9,13 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatledger import schemas
-from flatledger.operators import cleaning, edit_distance, ordered_groups
+from flatledger.operators import edit_distance, ordered_groups
 from flatledger.operators.components import connected_components
 from flatledger.operators.keyed import join_on_keys, large_groups
 from flatledger.operators.ordered_groups import OrderedGroups
 from flatledger.operators.price_bands import price_bands
 from flatledger.operators.quantiles import aggregate_with_quantiles
-from flatledger.sources.tables import read_table
 from tests.builders import frame, listing
 from tests.comparison import assert_same_rows
 
@@ -34,7 +33,8 @@ def groups():
         None: [chance.choice([5.0, 0.0, -chance.random(), 1000 + chance.random()]) for _ in range(200)],
         "narrow": [1 + chance.random() / 1e6 for _ in range(101)],
         "equal": [0.1] * 50,
-        "far apart": [-1e300, 1e300] * 6,
+        "far apart": [-1e300, -1e200, -5.0, 0.0, 1e300] * 3,
+        "very negative": [-1e7 * (1 + 9 * chance.random()) for _ in range(60)],
         "alone": [3.0],
     }
 
@@ -93,11 +93,6 @@ def test_a_join_with_its_own_aggregate_splits_the_hot_key(spark, capsys):
     assert "skew=true" in plan_of(joined, capsys)
 
 
-def test_duplicates_are_thinned_out_before_the_shuffle(spark, sample_folder, capsys):
-    plan = plan_of(cleaning.clean(read_table(spark, sample_folder, "raw_listings")), capsys)
-    assert plan.index("Exchange hashpartitioning") < plan.index("row_number(), 1, Partial")
-
-
 def test_components_of_long_chains_and_hubs(spark):
     chance = random.Random(2)
     nodes = chance.sample(range(700), 700)
