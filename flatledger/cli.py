@@ -212,7 +212,7 @@ def deliver(lake: Lake, kind: Literal["snapshots", "lines"], source: str):
     if kind == "snapshots":
         arrivals.deliver(lake.snapshot_inbox, _parquet(lake, source, schemas.SILVER))
     else:
-        arrivals.deliver(lake.line_inbox, history_feed.by_delivery_day(read_lines(lake.spark, source)))
+        history_feed.deliver_lines(lake, read_lines(lake.spark, source))
 
 
 @command

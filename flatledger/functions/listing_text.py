@@ -1,5 +1,7 @@
 """Typed values out of the free texts of a listing. Anything unreadable becomes null, never an error."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,9 +29,14 @@ ADDRESS_NOISE = r"[^А-я0-9]+"
 _CAPITALS = "".join(chr(letter) for letter in range(ord("А"), ord("Я") + 1))
 
 
-def _group(text: ColumnOrName, pattern: str, number: int = 1) -> Column:
-    # With (?d) a dot matches everything but a line feed.
-    return F.nullif(F.regexp_extract(text, f"(?d){pattern}", number), F.lit(""))
+def _group(text: ColumnOrName, pattern: str, number: int = 1, run: str | None = None) -> Column:
+    """A group of the leftmost match, in which a dot matches all but a line feed; null if it is empty or missing.
+
+    If the pattern begins with a `run` of some characters, that match begins where the run does. Saying
+    so keeps Java from trying again at each of them, which takes hours on a long run of blanks.
+    """
+    prefix = f"(?d)(?<!{run})" if run else "(?d)"
+    return F.nullif(F.regexp_extract(text, prefix + pattern, number), F.lit(""))
 
 
 def _mentions(text: ColumnOrName, word: str) -> Column:
@@ -51,7 +58,7 @@ def is_studio(title: ColumnOrName) -> Column:
 
 def area_text(title: ColumnOrName) -> Column:
     """The number before 'м²', without white space and with a dot for a decimal comma."""
-    return F.replace(F.regexp_replace(_group(title, AREA_PATTERN), r"\s+", ""), F.lit(","), F.lit("."))
+    return F.translate(_group(title, AREA_PATTERN, run=r"[\d\s]"), f",{string.whitespace}", ".")
 
 
 def area(title: ColumnOrName) -> Column:
@@ -68,15 +75,15 @@ def rooms_count(title: ColumnOrName) -> Column:
 
 
 def floor_text(title: ColumnOrName) -> Column:
-    return _group(title, FLOORS_PATTERN, 1)
+    return _group(title, FLOORS_PATTERN, 1, run=r"\d")
 
 
 def total_floors_text(title: ColumnOrName) -> Column:
-    return _group(title, FLOORS_PATTERN, 2)
+    return _group(title, FLOORS_PATTERN, 2, run=r"\d")
 
 
 def minutes_text(metro: ColumnOrName) -> Column:
-    return _group(metro, MINUTES_PATTERN)
+    return _group(metro, MINUTES_PATTERN, run=r"\d")
 
 
 def price(text: ColumnOrName) -> Column:
@@ -122,7 +129,7 @@ def title_fields(title: ColumnOrName = "title") -> dict[str, Column]:
 
 def address_fields(address: ColumnOrName = "address") -> dict[str, Column]:
     """City, okrug and district. The outer okrugs have no stable districts and stand in for their own."""
-    okrug = _group(address, OKRUG_PATTERN)
+    okrug = _group(address, OKRUG_PATTERN, run="[А-я]")
     is_outer = F.coalesce(okrug.isin(*schemas.OUTER_OKRUGS), F.lit(False))
     named_district = F.regexp_replace(_group(address, DISTRICT_PATTERN), DISTRICT_PREFIX, "")
     return {

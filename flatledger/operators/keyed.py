@@ -21,7 +21,7 @@ def max_group_rows(spark: SparkSession) -> int:
 
 
 def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys of groups that are too large for one task.
+    """The keys of groups that are too large for one task, with their approximate `group_rows`.
 
     Sizes are estimated, so that next to nothing is shuffled: a group above the limit is all but
     certain to be listed, and so are some of half its size. The answer picks a plan, never a result.
@@ -30,7 +30,8 @@ def large_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     fraction = min(1.0, _PROBES_PER_FULL_GROUP / limit)
     enough = limit if fraction == 1.0 else _PROBES_PER_FULL_GROUP // 2
     probes = rows.select(*keys).sample(fraction, seed=1)
-    return probes.groupBy(*keys).count().where(f"count > {enough}").drop("count")
+    frequent = probes.groupBy(*keys).count().where(f"count > {enough}")
+    return frequent.selectExpr(*keys, f"count / {fraction}D AS group_rows")
 
 
 def broadcast_if_small(stored: DataFrame, count: int | None = None) -> DataFrame:

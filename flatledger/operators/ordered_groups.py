@@ -8,13 +8,14 @@ to know about the others is carried in from one summary row per segment.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from flatledger.operators.keyed import broadcast_if_small, join_on_keys, large_groups
+from flatledger.operators.keyed import broadcast_if_small, join_on_keys, large_groups, max_group_rows
 from flatledger.runtime import materialize
 
 _SEGMENT = "_segment"
+_SEGMENTS_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -95,9 +96,10 @@ class OrderedGroups:
         large = large_groups(rows, keys)
         if large.isEmpty():
             return cls(keys, order, rows, None)
-        large = broadcast_if_small(materialize(large))
-        # Several segments per task even out the hashing of segments to tasks.
-        segments = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        large = materialize(large)
+        large_keys, large_rows = large.selectExpr("count(*)", "coalesce(sum(group_rows), 0)").first()
+        large = broadcast_if_small(large.select(*keys), large_keys)
+        segments = _segment_count(rows.sparkSession, large_rows)
         ranged = join_on_keys(rows, large, keys, "left_semi").repartitionByRange(segments, *keys, *order)
         # Range boundaries are drawn anew in every run of a plan, so the segment numbers are stored.
         segmented = materialize(ranged.withColumn(_SEGMENT, F.spark_partition_id()))
@@ -139,6 +141,12 @@ class OrderedGroups:
         return join_on_keys(self.segmented, carries, segment).withColumns(answers).drop("_carried")
 
 
+def _segment_count(spark: SparkSession, rows: float) -> int:
+    """Several segments for each task that the rows can keep busy, which evens out their hashing to tasks."""
+    tasks = min(int(rows // max_group_rows(spark)) + 1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return _SEGMENTS_PER_TASK * tasks
+
+
 def timelines(history: DataFrame, *columns: str) -> OrderedGroups:
     """Each flat's versions in the order in which they opened, with these further columns."""
     versions = history.selectExpr("flat_hash", "effective_from", "id", *columns)

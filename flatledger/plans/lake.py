@@ -76,5 +76,8 @@ class Lake:
     def model_path(self, run_date: date) -> str:
         return self.path(f"ml/models/model_{run_date}")
 
+    def stray_lines_path(self) -> str:
+        return self.path("inbox/stray_lines")
+
     def checkpoint_path(self, stream: str) -> str:
         return self.path(f"checkpoints/{stream}")

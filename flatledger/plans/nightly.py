@@ -6,7 +6,7 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
-from flatledger.operators import quality, staging
+from flatledger.operators import quality
 from flatledger.operators.keyed import distinct_days
 from flatledger.operators.quality import Verdict
 from flatledger.plans import mart_refresh, modelling, raw_layer, silver_layer, warehouse
@@ -105,7 +105,8 @@ def backfill(lake: Lake, first: date, last: date, raw: DataFrame | None = None)
 
     raw_verdicts = quality.verdicts(quality.raw_profile(raw), quality.RAW_RULES, waiting)
     silver_verdicts = silver_layer.clean_days(lake, _passing(raw_verdicts), raw)
-    merged = history.merge(staging.stageable(lake.silver.read(_passing(silver_verdicts))))
+    sound = _passing(silver_verdicts)
+    merged = history.merge(*warehouse.stage_days(lake, lake.silver.read(sound), sound))
 
     failed = {verdict.day: verdict.failed_rules for verdict in (*raw_verdicts, *silver_verdicts)}
     history.record_skipped({day: failed[day] or ["total_in_stage"] for day in waiting if day not in merged})

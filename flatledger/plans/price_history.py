@@ -5,8 +5,9 @@ folder of newly closed ones; all that was closed before is neither read nor writ
 the record of their days are published in one step, so no stop can lose a day or apply it twice.
 """
 
+import logging
 from collections.abc import Sequence
-from dataclasses import asdict, replace
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas
 from flatledger.operators import history_care, versioning
+from flatledger.operators.keyed import on_days
 from flatledger.operators.quality import QualityError, with_required
 from flatledger.operators.versioning import MergeReport, Snapshot
 from flatledger.runtime import in_parallel
 from flatledger.sources.versioned_table import Version, VersionedTable
 
+_LOG = logging.getLogger(__name__)
 _COLUMNS = schemas.columns_of(schemas.HISTORY)
 _MERGE_RESULT = schemas.schema(id=schemas.LONG, **versioning.MERGE_MARKS)
 
@@ -27,7 +30,21 @@ class LateSnapshotError(Exception):
     """A snapshot is older than the last merged one and can't simply be merged on top."""
 
 
+@dataclass(frozen=True)
+class _Notes:
+    """What is published with each state. Days are ISO texts; `built_on` numbers the state before the last merge."""
+
+    merged: dict[str, dict] = field(default_factory=dict)
+    skipped: dict[str, list[str]] = field(default_factory=dict)
+    last_id: int = 0
+    closed_versions: int = 0
+    built_on: int | None = None
+    ready: bool = False
+
+
 class PriceHistory:
+    """The history stored at `path`. Every change publishes a new state and leaves the former ones readable."""
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.table = VersionedTable(spark, path, schemas.HISTORY, slice_by="is_active")
@@ -40,18 +57,18 @@ class PriceHistory:
         return active.unionByName(closed)
 
     def merged_days(self, version: Version | None = None) -> dict[date, MergeReport]:
-        reports = (version or self.table.version()).notes.get("merged", {})
+        reports = self._notes(version).merged
         return {date.fromisoformat(day): MergeReport(**report) for day, report in sorted(reports.items())}
 
     def skipped_days(self) -> dict[date, list[str]]:
         """The days that were left out and have not been merged since, each with the rules that it failed."""
-        notes = self.table.version().notes
-        skipped = sorted(notes.get("skipped", {}).items())
-        return {date.fromisoformat(day): rules for day, rules in skipped if day not in notes.get("merged", {})}
+        notes = self._notes()
+        still_out = sorted(notes.skipped.keys() - notes.merged.keys())
+        return {date.fromisoformat(day): notes.skipped[day] for day in still_out}
 
     def is_ready(self) -> bool:
         """Whether marts may be built: the history exists and its last merge, if any, passed."""
-        return self.table.version().notes.get("ready", False)
+        return self._notes().ready
 
     def seed(self, history: DataFrame) -> None:
         """Take over a history that was kept elsewhere, in place of whatever is stored."""
@@ -89,12 +106,12 @@ class PriceHistory:
         if day in merged:
             return
         while any(other > day for other in self.merged_days(base)):
-            if base.notes["built_on"] is None:
+            if (parent := self._notes(base).built_on) is None:
                 raise LateSnapshotError(f"no state from before {day} is left; rebuild the history instead")
-            base = self.table.version(base.notes["built_on"])
+            base = self.table.version(parent)
 
         again = merged.keys() - self.merged_days(base).keys()
-        calendar = versioning.snapshot_calendar(stage.where(stage.snapshot_date.isin([day, *again])))
+        calendar = versioning.snapshot_calendar(on_days(stage, [day, *again]))
         present = {snapshot.day for snapshot in calendar}
         if lacking := again - present:
             raise LateSnapshotError(f"the snapshot of {min(lacking)} is needed to take in {day}")
@@ -116,11 +133,12 @@ class PriceHistory:
         The former state stays readable, and the later days can be merged anew.
         """
         current = self.table.version()
-        kept = {
-            record: {day: entry for day, entry in current.notes.get(record, {}).items() if day <= str(cut_date)}
-            for record in ("merged", "skipped")
-        }
-        self._replace(history_care.rolled_back(self.read(current), cut_date), **kept)
+        notes = self._notes(current)
+        self._replace(
+            history_care.rolled_back(self.read(current), cut_date),
+            merged={day: report for day, report in notes.merged.items() if day <= str(cut_date)},
+            skipped={day: rules for day, rules in notes.skipped.items() if day <= str(cut_date)},
+        )
         return self.table.scan(self.table.version().all_folders, schemas.schema(**_COLUMNS, reopened=schemas.FLAG))
 
     def corrections_since(self, earlier: Version) -> DataFrame:
@@ -130,40 +148,48 @@ class PriceHistory:
 
     def record_skipped(self, failed_rules: dict[date, list[str]]) -> None:
         current = self.table.version()
-        before = current.notes.get("skipped", {})
+        before = self._notes(current).skipped
         skipped = before | {str(day): rules for day, rules in failed_rules.items()}
         if skipped != before:
             self.table.publish(current.followed_by({}, skipped=skipped))
 
-    def _replace(self, history: DataFrame, **notes) -> None:
+    def _notes(self, version: Version | None = None) -> _Notes:
+        return _Notes(**(version or self.table.version()).notes)
+
+    def _replace(self, history: DataFrame, merged: dict, skipped: dict) -> None:
         current = self.table.version()
         written = self.table.write(history)
         stored = self.table.scan(written.values(), schemas.HISTORY)
-        last_id, closed = stored.selectExpr("coalesce(max(id), 0)", "count_if(NOT is_active)").first()
-        notes |= {"last_id": max(last_id, current.notes.get("last_id", 0)), "closed": closed}
-        self.table.publish(current.followed_by(written, current.folders, built_on=None, ready=True, **notes))
+        highest_id, closed = stored.selectExpr("coalesce(max(id), 0)", "count_if(NOT is_active)").first()
+        notes = _Notes(merged, skipped, max(highest_id, self._notes(current).last_id), closed, ready=True)
+        self.table.publish(current.followed_by(written, current.folders, **asdict(notes)))
 
     def _merge_onto(self, base: Version, stage: DataFrame, calendar: Sequence[Snapshot]) -> Version:
-        last_id, closed = base.notes.get("last_id", 0), base.notes.get("closed", 0)
-        written = self.table.write(versioning.merge_snapshots(self.table.read([True], base), stage, calendar, last_id))
+        before, active = self._notes(base), self.table.read([True], base)
+        written = self.table.write(versioning.merge_snapshots(active, stage, calendar, before.last_id))
 
         # The counts come from the written files, so they check what readers will get.
         stored = self.table.scan(written.values(), _MERGE_RESULT)
         staged = {snapshot.day: snapshot.rows for snapshot in calendar}
         reports, (highest_id,) = in_parallel(
-            self.spark, lambda: versioning.reconcile(stored, staged, closed), stored.select(F.max("id")).first
+            self.spark,
+            lambda: versioning.reconcile(stored, staged, before.closed_versions),
+            stored.selectExpr("coalesce(max(id), 0)").first,
         )
+        for day, report in reports.items():
+            _LOG.log(logging.INFO if report.passed else logging.WARNING, "%s: %s", day, report)
+        closed = sum(report.closed_missing + report.closed_changed for report in reports.values())
         return base.followed_by(
             written,
             replaced=[True],
+            merged=before.merged | {str(day): asdict(report) for day, report in reports.items()},
+            last_id=max(before.last_id, highest_id),
+            closed_versions=before.closed_versions + closed,
             built_on=base.number,
-            merged=base.notes.get("merged", {}) | {str(day): asdict(report) for day, report in reports.items()},
-            last_id=max(last_id, highest_id or 0),
-            closed=closed + sum(report.closed_missing + report.closed_changed for report in reports.values()),
             ready=not reports or reports[max(reports)].passed,
         )
 
     def _publish_instead(self, current: Version, draft: Version) -> None:
         """Publish a draft that was built on an earlier state than the current one."""
-        notes = draft.notes | {"skipped": current.notes.get("skipped", {})}
-        self.table.publish(replace(draft, number=current.number + 1, notes=notes))
+        notes = draft.notes | {"skipped": self._notes(current).skipped}
+        self.table.publish(Version(current.number + 1, draft.folders, notes))

@@ -39,9 +39,9 @@ def stream_district_mart(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stream_files_to_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The history that grows from nothing as each day's raw JSON lines arrive and are cleaned and merged."""
-    lake = new_lake(spark)
-    lines = history_feed.by_delivery_day(read_table(spark, sf_dir, "raw_lines"))
-    replay(lake.line_inbox, lines, lambda: history_feed.follow_lines(lake))
+    lake, lines = new_lake(spark), read_table(spark, sf_dir, "raw_lines")
+    history_feed.deliver_stray_lines(lake, lines)
+    replay(lake.line_inbox, history_feed.dated_lines(lines), lambda: history_feed.follow_lines(lake))
     return lake.history.read().drop("id")
 
 

@@ -16,10 +16,6 @@ from pyspark.sql.types import StructType
 _BYTES_PER_SPLIT = 2 * 1024 * 1024
 
 
-def runs_on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which outlives any executor.
 
@@ -28,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
-        if not runs_on_one_machine(spark):
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="flatledger-")
     if context.getCheckpointDir() is None:

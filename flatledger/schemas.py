@@ -109,7 +109,7 @@ FLAT = schema(
     metro_type=TEXT,
 )
 STAGE = schema(**columns_of(FLAT), parsed_at=TIME)
-STAGE_QUARANTINE = schema(**columns_of(SILVER), rule=TEXT, bad_value=TEXT)
+STAGE_QUARANTINE = schema(snapshot_date=DATE, **columns_of(STAGE), rule=TEXT, bad_value=TEXT)
 HISTORY = schema(id=LONG, **columns_of(FLAT), effective_from=TIME, effective_to=TIME, is_active=FLAG)
 
 MERGE_REPORTS = schema(

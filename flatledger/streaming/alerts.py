@@ -10,7 +10,7 @@ from flatledger.operators.keyed import on_days
 from flatledger.operators.point_in_time import last_versions
 from flatledger.operators.quality import FILLED_COUNTS, RAW_RULES
 from flatledger.plans.lake import Lake
-from flatledger.streaming.arrivals import days_after_mark, drain, drain_whole_days
+from flatledger.streaming.arrivals import days_after_mark, drain, drain_whole_days, has_taken_batch
 
 _WINDOW = ["snapshot_date", "window_start"]
 _WATCHED_FIELDS = ("valid_prices", "valid_addresses")
@@ -25,9 +25,9 @@ def monitor_crawl(lake: Lake, raw: DataFrame, window: str = "5 minutes") -> Data
     tallies, windows = lake.crawl_tallies, lake.crawl_windows
 
     def count(batch: DataFrame, batch_no: int) -> None:
-        current = tallies.version()
-        if current.notes.get("batch", -1) >= batch_no:
+        if has_taken_batch(tallies, batch_no):
             return
+        current = tallies.version()
         written = tallies.write(_tallies(batch, window))
         with_batch = current.followed_by(written, batch=batch_no)
         # The tallies are published last: until then a repeated batch does everything again.

@@ -51,6 +51,11 @@ def drain_whole_days(
         drain(inbox.read_stream().select("snapshot_date", *columns), checkpoint, complete)
 
 
+def has_taken_batch(table: VersionedTable, batch_no: int) -> bool:
+    """Whether a table holds this batch already, if its writes note the number of their `batch`."""
+    return table.version().notes.get("batch", -1) >= batch_no
+
+
 def days_after_mark(table: VersionedTable, days: list[date]) -> list[date]:
     """The days that a table has yet to take in, if its writes note the day `through` which they reach."""
     through = date.fromisoformat(table.version().notes.get("through", str(date.min)))

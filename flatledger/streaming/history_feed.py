@@ -7,16 +7,15 @@ a stop merges only what is still missing.
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from flatledger import schemas
-from flatledger.operators import cleaning, json_lines, staging, versioning
-from flatledger.operators.keyed import on_days
+from flatledger.operators import cleaning, json_lines
+from flatledger.plans import mart_refresh, raw_layer, warehouse
 from flatledger.plans.lake import Lake
-from flatledger.plans.mart_refresh import refresh_district_history
-from flatledger.plans.warehouse import merge_waiting_days
-from flatledger.runtime import materialize
-from flatledger.streaming.arrivals import days_after_mark, drain_whole_days
+from flatledger.runtime import in_parallel, materialize
+from flatledger.sources.files import Files
+from flatledger.sources.tables import stream_files
+from flatledger.streaming.arrivals import days_after_mark, deliver, drain, drain_whole_days, has_taken_batch
 
 
 def follow_snapshots(lake: Lake, with_district_history: bool = False) -> None:
@@ -27,35 +26,55 @@ def follow_snapshots(lake: Lake, with_district_history: bool = False) -> None:
     """
 
     def merge(snapshots: DataFrame, days: list[date]) -> None:
-        stage = staging.stageable(snapshots)
-        calendar = versioning.snapshot_calendar(stage)
+        stage, calendar = warehouse.stage_days(lake, snapshots, days)
         if not with_district_history:
             lake.history.merge(stage, calendar)
             return
         for day in days:
             lake.history.merge(stage, [snapshot for snapshot in calendar if snapshot.day == day])
             if days_after_mark(lake.district_history, [day]):
-                refresh_district_history(lake, lake.history.read(), [day], through=day)
+                mart_refresh.refresh_district_history(lake, lake.history.read(), [day], through=day)
 
     drain_whole_days(lake.snapshot_inbox, schemas.STAGE.names, lake.checkpoint_path("snapshots"), merge)
 
 
 def follow_lines(lake: Lake) -> None:
-    """Take each day of raw JSON lines in the lake's inbox through cleaning into the history. No gate applies."""
+    """Take each delivered day of raw JSON lines through cleaning into the history, and bad lines to the quarantine.
+
+    No gate applies.
+    """
+
+    def quarantine(strays: DataFrame, batch_no: int) -> None:
+        if not has_taken_batch(lake.line_quarantine, batch_no):
+            lake.line_quarantine.append(json_lines.bad_lines(json_lines.check_lines(strays)), batch=batch_no)
 
     def load(lines: DataFrame, days: list[date]) -> None:
-        checked = materialize(json_lines.check_lines(lines.withColumnRenamed("snapshot_date", "delivered_on")))
-        if unseen := days_after_mark(lake.line_quarantine, days):
-            faulty = json_lines.bad_lines(on_days(checked, unseen, "delivered_on"))
-            lake.line_quarantine.append(faulty, through=unseen[-1])
-        lake.silver.replace(cleaning.clean(json_lines.good_lines(checked)), days)
-        merge_waiting_days(lake, lake.silver.read(days))
+        checked = materialize(json_lines.check_lines(lines))
+        in_parallel(
+            lake.spark,
+            lambda: raw_layer.quarantine_lines(lake, checked),
+            lambda: lake.silver.replace(cleaning.clean(json_lines.good_lines(checked)), days),
+        )
+        warehouse.merge_waiting_days(lake, lake.silver.read(days))
 
+    strays = lake.stray_lines_path()
+    if Files(lake.spark, strays).exists(strays):
+        drain(stream_files(lake.spark, strays, schemas.RAW_LINES), lake.checkpoint_path("stray_lines"), quarantine)
     drain_whole_days(lake.line_inbox, schemas.RAW_LINES.names, lake.checkpoint_path("lines"), load)
 
 
-def by_delivery_day(lines: DataFrame) -> DataFrame:
-    """Lines in the form of the inbox: under the date in their path, or, lacking one, under the earliest date."""
-    day = json_lines.day_in_path("file_path")
-    earliest = lines.select("file_path").distinct().select(F.min(day)).first()[0]
-    return lines.withColumn("snapshot_date", F.coalesce(day, F.lit(earliest or date.today())))
+def deliver_lines(lake: Lake, lines: DataFrame) -> None:
+    """Hand whole days of raw lines to `follow_lines`, with any strays among them."""
+    deliver_stray_lines(lake, lines)
+    deliver(lake.line_inbox, dated_lines(lines))
+
+
+def dated_lines(lines: DataFrame) -> DataFrame:
+    """The lines whose path names a day, with that day as `snapshot_date`."""
+    return lines.withColumn("snapshot_date", json_lines.day_in_path("file_path")).where("snapshot_date IS NOT NULL")
+
+
+def deliver_stray_lines(lake: Lake, lines: DataFrame) -> None:
+    """Hand over the lines whose path names no day. Belonging to none, they may come at any time."""
+    strays = lines.where(json_lines.day_in_path("file_path").isNull())
+    strays.write.mode("append").parquet(lake.stray_lines_path())

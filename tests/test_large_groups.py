@@ -46,7 +46,7 @@ def rows_of(spark, groups):
 
 def test_only_the_hot_key_counts_as_large(spark):
     rows = spark.range(700_000).selectExpr("IF(id % 3 = 0, -1, id % 50) AS key")
-    assert large_groups(rows, ["key"]).collect() == [(-1,)]
+    assert large_groups(rows, ["key"]).collect() == [(-1, pytest.approx(233_000, rel=0.3))]
 
 
 def test_scans_over_segments_equal_plain_windows(splitting_spark, groups):

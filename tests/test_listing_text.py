@@ -13,6 +13,7 @@ CASES = [
     ({"title": "АПАРТАМЕНТЫ-студия, 20,005 м², 1/1 этаж"}, {"is_apartament": True, "area": Decimal("20.01")}),
     ({"title": "2-комн. квартира, 54,3\xa0м², 5/9 этаж"}, {"area": None, "rejected_for": "no_area"}),
     ({"title": None}, {"is_studio": False, "is_apartament": False, "floor": None, "rejected_for": "no_area"}),
+    ({"title": f"1{' ' * 10_000}к {'7' * 10_000} к, 54 м², 5/9 этаж"}, {"area": Decimal(54), "floor": 5}),
     ({"title": "Квартира, 54 м², 5/9 этаж"}, {"rejected_for": "no_rooms"}),
     ({"title": "1-комн. квартира, 54 м²"}, {"rejected_for": "no_floor"}),
     ({"title": "1-комн. квартира, 0 м², 1/2 этаж"}, {"rejected_for": "fake"}),

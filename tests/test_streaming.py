@@ -118,11 +118,15 @@ def test_each_alert_is_raised_exactly_once(spark, lake):
     assert sorted(raised) == [(day(1), "a", 1_000_000), (day(5), "a", 100_001)]
 
 
-def test_bad_lines_are_quarantined_once(spark, lake, awkward_folder):
+def test_bad_lines_are_quarantined_once_whenever_they_come(spark, lake, awkward_folder):
     lines = [line for line in table_rows(awkward_folder, "raw_lines") if "day=2" not in line["file_path"]]
-    arrivals.deliver(lake.line_inbox, history_feed.by_delivery_day(frame(spark, lines, schemas.RAW_LINES)))
+    *rest, early_stray, late_stray = lines
+    for delivery in ([early_stray], rest):
+        history_feed.deliver_lines(lake, frame(spark, delivery, schemas.RAW_LINES))
     with stopped_before_publishing(lake.history.table, successes=1):
         history_feed.follow_lines(lake)
+    forget_last_commit(lake, "stray_lines")
+    history_feed.deliver_lines(lake, frame(spark, [late_stray], schemas.RAW_LINES))
     history_feed.follow_lines(lake)
 
     faulty = [line | {"reason": reason} for line in lines if isinstance(reason := brute_force.read_line(line), str)]
