@@ -67,6 +67,12 @@ def status(lake: Lake):
     )
 
 
+@command
+def unused(lake: Lake, keep_versions: int = 30):
+    """List the folders that none of a table's latest versions reads. Nothing is deleted."""
+    _show([folder for table in lake.versioned_tables() for folder in table.unused_folders(keep_versions)])
+
+
 @command
 def ingest(lake: Lake, pages: str, days: list[date]):
     """Turn crawled pages into checked raw files."""
@@ -249,6 +255,7 @@ def query(spark: SparkSession, name: Literal[*QUERIES], tables: str, output: str
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run the command that the arguments name, and return the exit code."""
     options = vars(_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)

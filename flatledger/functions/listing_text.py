@@ -49,6 +49,7 @@ def digits(text: ColumnOrName) -> Column:
 
 
 def is_apartament(title: ColumnOrName) -> Column:
+    """Whether the title offers premises that are not legally a dwelling."""
     return _mentions(title, APARTMENT_WORD)
 
 
@@ -62,6 +63,7 @@ def area_text(title: ColumnOrName) -> Column:
 
 
 def area(title: ColumnOrName) -> Column:
+    """The area in square metres, rounded half up to two decimals."""
     return area_text(title).try_cast(schemas.AREA)
 
 
@@ -87,6 +89,7 @@ def minutes_text(metro: ColumnOrName) -> Column:
 
 
 def price(text: ColumnOrName) -> Column:
+    """The number that all digits of the text form together."""
     return digits(text).try_cast("bigint")
 
 
@@ -96,6 +99,7 @@ def short_link(link: ColumnOrName) -> Column:
 
 
 def ad_number(link: ColumnOrName) -> Column:
+    """The ad's id: the first run of 7 to 15 digits after a slash."""
     return _group(link, AD_NUMBER_PATTERN).cast("bigint")
 
 

@@ -23,7 +23,9 @@ _BLANK = r" \t\n\r\f"
 # How deep elements of one name may nest inside a wanted element.
 _MAX_NESTING = 64
 
+# The rest of a tag, up to the first '>' outside a quoted value.
 _TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+# A comment, a script or style with its content, a tag (group 2), or a declaration. Each may be cut off.
 _MARKUP = (
     r"(?is)<(?:!--.*?(?:-->|\z)"
     rf"|(script|style)(?=[{_BLANK}/>]){_TAG_BODY}.*?(?:</\1\s*>|\z)"
@@ -47,7 +49,7 @@ class Selector:
 def tokenized(page: Column | str) -> Column:
     """The page in the form that the other functions of this module take."""
     for mark in (_OPEN, _CLOSE):
-        page = F.replace(page, F.lit(mark), F.lit("�"))
+        page = F.replace(page, F.lit(mark), F.lit("\N{REPLACEMENT CHARACTER}"))
     return F.regexp_replace(page, _MARKUP, f"{_OPEN}$2{_CLOSE}")
 
 
@@ -113,6 +115,8 @@ def _start_tag(selector: Selector) -> str:
 
 def _element(selector: Selector) -> str:
     """Group 1 is the content up to the matching end tag. It starts with a mark, so it is never empty."""
+    # A pattern can't count, so it is nested once per level: the content is any number of texts, tags of other
+    # names, and whole elements of the same name.
     unrelated = rf"[^{_OPEN}]++|{_OPEN}(?!/?(?i:{selector.tag}){_NAME_END})"
     content = f"(?:{unrelated})*+"
     for _ in range(_MAX_NESTING):

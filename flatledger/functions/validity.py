@@ -14,6 +14,7 @@ from flatledger.schemas import OPEN_END
 
 
 def dates_between(first: date, last: date) -> list[date]:
+    """Every date from `first` to `last`, both included."""
     return [first + timedelta(offset) for offset in range((last - first).days + 1)]
 
 

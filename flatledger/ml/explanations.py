@@ -33,7 +33,7 @@ Tree = dict[str, np.ndarray]
 
 def explain(model: PriceModel, flats: DataFrame) -> DataFrame:
     """One row per flat in which `base_value` and the `from_<feature>` columns, in roubles, add up to `predicted`."""
-    # The settings bound a forest's size: 4000 trees of depth 8 have two million nodes at most.
+    # The settings, not the data, bound a forest's size: a tree of depth 8 has 511 nodes at most.
     forest = flats.sparkSession.sparkContext.broadcast(_forest(model))
 
     @F.pandas_udf("array<double>")

@@ -64,6 +64,7 @@ def first_sightings(cards: DataFrame) -> DataFrame:
 
 
 def as_raw_listings(cards: DataFrame) -> DataFrame:
+    """Cards with the raw layer's columns; the crawl's date becomes the snapshot's."""
     return cards.selectExpr("crawl_date AS snapshot_date", *schemas.RAW_RECORD.names)
 
 

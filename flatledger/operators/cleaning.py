@@ -43,6 +43,7 @@ def typed_listings(raw: DataFrame) -> DataFrame:
 
 
 def usable_listings(raw: DataFrame) -> DataFrame:
+    """The typed rows that are complete and no fakes, before one is picked per flat."""
     return keep_where(typed_listings(raw), F.isnull("rejected_for")).selectExpr(*schemas.CONTENDERS.names)
 
 

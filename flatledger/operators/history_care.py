@@ -28,8 +28,8 @@ UNTRACKED_COLUMNS = ("link", "title", "area", "address", "district", "metro_name
 
 def audit(history: DataFrame) -> DataFrame:
     """One row per version and invariant that it breaks. A sound history gives none."""
-    judged = ["effective_to", "is_active", "price", "area", "floor", "total_floors", "district"]
-    versions = timelines(history, *judged).scan(
+    checked = ["effective_to", "is_active", "price", "area", "floor", "total_floors", "district"]
+    versions = timelines(history, *checked).scan(
         active_versions=group_sum("int(is_active)"), covered_until=max_before("effective_to")
     )
     broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in FAULTS.items())

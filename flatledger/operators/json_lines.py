@@ -44,10 +44,12 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
 
 def good_lines(checked: DataFrame) -> DataFrame:
+    """Of the result of `check_lines`, the raw listings."""
     return keep_where(checked, F.isnull("reason")).select(*schemas.LOADED_LINES.names)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:
+    """Of the result of `check_lines`, the lines for the quarantine."""
     return keep_where(checked, F.isnotnull("reason")).select(*schemas.QUARANTINED_LINES.names)
 
 

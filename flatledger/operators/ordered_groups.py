@@ -118,6 +118,7 @@ class OrderedGroups:
         return self._each(lambda rows: rows.where(condition))
 
     def rows(self) -> DataFrame:
+        """All rows, with the columns added so far."""
         return self.whole if self.segmented is None else self.whole.unionByName(self.segmented.drop(_SEGMENT))
 
     def _each(self, change: Callable[[DataFrame], DataFrame]) -> "OrderedGroups":

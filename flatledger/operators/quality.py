@@ -32,6 +32,7 @@ class Rule:
 
     @property
     def holds(self) -> str:
+        """SQL for whether a profile keeps to the rule. A missing value or limit doesn't break it."""
         return f"coalesce({self.metric} {self.comparison} {self.limit}, true)"
 
 
@@ -120,8 +121,8 @@ def gate(profile: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         for rule in rules
         if rule.severity == "warn"
     ]
-    judged = profile.selectExpr("*", f"get({_broken(rules)}, 0) AS failed_rule")
-    return judged.selectExpr("*", "failed_rule IS NULL AS passed", *warnings)
+    gated = profile.selectExpr("*", f"get({_broken(rules)}, 0) AS failed_rule")
+    return gated.selectExpr("*", "failed_rule IS NULL AS passed", *warnings)
 
 
 def rule_results(profile: DataFrame, layer: str, rules: Sequence[Rule]) -> DataFrame:
@@ -141,9 +142,9 @@ def verdicts(profile: DataFrame, rules: Sequence[Rule], days: Iterable[date]) ->
     days = sorted(set(days))
     size = rules[0].metric
     metrics = f"struct({', '.join(profile.drop('snapshot_date').columns)})"
-    judged = on_days(profile, days).selectExpr("snapshot_date", size, _broken(rules), _broken(rules, "warn"), metrics)
+    gated = on_days(profile, days).selectExpr("snapshot_date", size, _broken(rules), _broken(rules, "warn"), metrics)
     decisions = {day: Verdict(day, 0, [size], [], {size: 0}) for day in days}
-    decisions |= {row[0]: Verdict(*row[:-1], row[-1].asDict()) for row in judged.collect()}
+    decisions |= {row[0]: Verdict(*row[:-1], row[-1].asDict()) for row in gated.collect()}
     for verdict in decisions.values():
         level = logging.WARNING if verdict.failed_rules or verdict.warnings else logging.INFO
         _LOG.log(level, "%s: failed rules %s, warnings %s", verdict.day, verdict.failed_rules, verdict.warnings)

@@ -7,7 +7,7 @@ from flatledger import schemas
 
 MAX_SHRINK_PERCENT = 25
 
-# When a row breaks each rule. A rule is named after the column that it judges; a null breaks none.
+# When a row breaks each rule. A rule is named after the column that it checks; a null breaks none.
 BREACHES = {
     "okrug": f"okrug NOT IN {schemas.OKRUGS}",
     "metro_type": f"metro_type NOT IN {schemas.METRO_TYPES}",

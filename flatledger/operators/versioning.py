@@ -28,6 +28,8 @@ _ID_LANES = 16_384
 
 
 class Snapshot(NamedTuple):
+    """A day to merge: its number of rows and the time of its last sighting."""
+
     day: date
     rows: int
     last_seen: datetime

@@ -63,6 +63,10 @@ class Lake:
     def history(self) -> PriceHistory:
         return PriceHistory(self.spark, self.path("gold/history_flats"))
 
+    def versioned_tables(self) -> list[VersionedTable]:
+        layers = (getattr(self, name) for name, member in vars(Lake).items() if isinstance(member, cached_property))
+        return [self.history.table, *(layer for layer in layers if isinstance(layer, VersionedTable))]
+
     def path(self, folder: str) -> str:
         top, slash, rest = folder.partition("/")
         return f"{self._elsewhere.get(top, f'{self.root}/{top}').rstrip('/')}{slash}{rest}"

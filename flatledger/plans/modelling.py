@@ -62,8 +62,8 @@ def train_model(
         errors = model.predict(dataset.where(f"NOT {features.IS_TRAINING}")).select(
             F.round(evaluation.mae()).try_cast("bigint").alias("mae"), F.round(evaluation.mape(), 2).alias("mape")
         )
-        judged = errors.withColumn("passed", F.expr(evaluation.PASSES_GATE))
-        (mae, mape, passed), _ = in_parallel(spark, judged.first, lambda: model.save(f"{model_path}/{attempt}"))
+        gated = errors.withColumn("passed", F.expr(evaluation.PASSES_GATE))
+        (mae, mape, passed), _ = in_parallel(spark, gated.first, lambda: model.save(f"{model_path}/{attempt}"))
     report = TrainingReport(mae, mape, dataset.count(), passed)
     record = {"attempt": attempt, "ready": passed, "metrics": asdict(report), "settings": asdict(settings)}
     _training_log(spark, model_path).append(record)

@@ -57,6 +57,7 @@ class PriceHistory:
         return active.unionByName(closed)
 
     def merged_days(self, version: Version | None = None) -> dict[date, MergeReport]:
+        """The days that the history holds, ascending, with what merging each did."""
         reports = self._notes(version).merged
         return {date.fromisoformat(day): MergeReport(**report) for day, report in sorted(reports.items())}
 
@@ -147,6 +148,7 @@ class PriceHistory:
         return history_care.corrections(*(self.table.scan(only, schemas.HISTORY) for only in (then - now, now - then)))
 
     def record_skipped(self, failed_rules: dict[date, list[str]]) -> None:
+        """Note that these days were left out, and why."""
         current = self.table.version()
         before = self._notes(current).skipped
         skipped = before | {str(day): rules for day, rules in failed_rules.items()}

@@ -27,10 +27,12 @@ def archive_listings(lake: Lake, raw: DataFrame, days: Sequence[date]) -> list[V
 
 
 def check_raw_days(lake: Lake, days: Sequence[date]) -> list[Verdict]:
+    """Run the raw gate on the stored files of these days."""
     return quality.verdicts(quality.raw_profile(lake.raw.read(days)), quality.RAW_RULES, days)
 
 
 def mark_passing(layer: DayFolders, verdicts: list[Verdict]) -> list[Verdict]:
+    """Mark the freshly written days that passed as ready, and hand the verdicts on."""
     for verdict in verdicts:
         if verdict.passed:
             layer.mark_ready(verdict.day, verdict.rows)

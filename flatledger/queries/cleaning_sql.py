@@ -42,7 +42,7 @@ SELECT *,
        md5(concat(norm_address, '|' || floor, '|' || total_floors, '|' || rooms_count)) AS flat_hash
 FROM ({_NUMBER_TEXTS})"""
 
-_JUDGED_LISTINGS = f"""
+_CHECKED_LISTINGS = f"""
 SELECT *,
        CASE WHEN area IS NULL THEN 'no_area' WHEN price IS NULL THEN 'no_price' WHEN okrug IS NULL THEN 'no_okrug'
             WHEN rooms_count IS NULL THEN 'no_rooms' WHEN floor IS NULL OR total_floors IS NULL THEN 'no_floor'
@@ -51,7 +51,7 @@ FROM ({TYPED_LISTINGS})"""
 
 _OUTCOMES = f"""
 SELECT *, coalesce(fault, IF(row_number() OVER rivals = 1, 'kept', 'duplicate')) AS outcome
-FROM ({_JUDGED_LISTINGS})
+FROM ({_CHECKED_LISTINGS})
 WINDOW rivals AS (PARTITION BY snapshot_date, flat_hash, fault
                   ORDER BY parsed_at DESC, id DESC NULLS LAST, price, raw_link, title, address, metro, description)"""
 
@@ -100,7 +100,7 @@ FROM typed, LATERAL (VALUES
 ) AS checks (field, source_text, failed)
 WHERE failed"""
 
-_USABLE = f"SELECT * FROM ({_JUDGED_LISTINGS}) WHERE fault IS NULL"
+_USABLE = f"SELECT * FROM ({_CHECKED_LISTINGS}) WHERE fault IS NULL"
 _PLAIN_SPACES = ", ".join(rf"regexp_replace({name}, '\p{{Zs}}', ' ', 'g') AS {name}" for name in ("title", "address"))
 
 FLATS_LOST_TO_ODD_SPACES = f"""

@@ -63,6 +63,7 @@ class VersionedTable:
         return Version(number, entry.get("folders", {}), entry.get("notes", {}))
 
     def read(self, slices: Iterable | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of these slices, or of all. Later writes don't change what the frame reads."""
         folders = (version or self.version()).folders
         names = folders if slices is None else sorted({_slice_name(value) for value in slices})
         return self.scan([folder for name in names for folder in folders.get(name, [])], self.schema)
@@ -93,6 +94,7 @@ class VersionedTable:
             self.publish(Version(1))
 
     def replace(self, rows: DataFrame, **notes) -> None:
+        """Make `rows` the whole content. `notes` are published in the same step."""
         current = self.version()
         self.publish(current.followed_by(self.write(self.conform(rows)), current.folders, **notes))
 

@@ -31,7 +31,7 @@ def monitor_crawl(lake: Lake, raw: DataFrame, window: str = "5 minutes") -> Data
         written = tallies.write(_tallies(batch, window))
         with_batch = current.followed_by(written, batch=batch_no)
         # The tallies are published last: until then a repeated batch does everything again.
-        windows.replace_slices(_judged_windows(tallies.read(written, with_batch)), list(written))
+        windows.replace_slices(_rated_windows(tallies.read(written, with_batch)), list(written))
         tallies.publish(with_batch)
 
     watched = raw.select("snapshot_date", "parsed_at", "id", *(FILLED_COUNTS[name] for name in _WATCHED_FIELDS))
@@ -70,7 +70,7 @@ def _tallies(raw: DataFrame, window: str) -> DataFrame:
     return windowed.groupBy(*_WINDOW, "id").agg(F.expr("count(*) AS total_rows"), *filled)
 
 
-def _judged_windows(tallies: DataFrame) -> DataFrame:
+def _rated_windows(tallies: DataFrame) -> DataFrame:
     counts = tallies.groupBy(*_WINDOW).agg(
         F.expr("count(DISTINCT id) AS unique_ids"),
         *(F.expr(f"sum({name}) AS {name}") for name in ("total_rows", *_WATCHED_FIELDS)),

@@ -73,6 +73,9 @@ def test_a_history_is_taken_over_and_looked_after(spark, run, lake, tables):
     assert_same_rows(Lake(spark, f"{tables}/copy").history.read(), lake.history.read())
     run("roll-back", "--day", str(day(-4)))
     assert lake.history.read().select("id", "is_active").collect() == [(1, True)]
+    assert run("unused") == []
+    seeded = [f"{lake.history.table.path}/{folder}" for folder in lake.history.table.version(1).all_folders]
+    assert run("unused", "--keep-versions", "1") == seeded
 
 
 def test_arrivals_are_followed(run, lake, tables):
