@@ -57,6 +57,15 @@ def clean(raw: DataFrame) -> DataFrame:
     return winners(usable_listings(raw)).selectExpr(*schemas.SILVER.names)
 
 
+def cleaned_figures(raw: DataFrame) -> DataFrame:
+    """Only what the silver gate looks at of `clean`'s rows.
+
+    Metro texts and descriptions decide only between rows that agree in these columns, so they aren't even read.
+    """
+    unread = {name: F.lit(None).cast("string") for name in ("metro", "description")}
+    return clean(raw.withColumns(unread)).select("snapshot_date", "okrug", "district", "area", "price")
+
+
 def removed_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that `clean` doesn't keep, unchanged, with the rule that removed each as `outcome`."""
     best_first = _best_first()

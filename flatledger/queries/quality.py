@@ -18,13 +18,13 @@ def raw_quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
 def silver_quality_gate(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each cleaned day's profile against its raw day, and whether it may be merged."""
     raw = read_table(spark, sf_dir, "raw_listings")
-    return quality.gate(quality.silver_profile(cleaning.clean(raw), raw), quality.SILVER_RULES)
+    return quality.gate(quality.silver_profile(cleaning.cleaned_figures(raw), raw), quality.SILVER_RULES)
 
 
 def quality_results_log(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Log both gates' metrics for all days and for the latest once more, as a rerun does, and return the stored log."""
     lake, raw = new_lake(spark), read_table(spark, sf_dir, "raw_listings")
-    silver = materialize(cleaning.clean(raw).select("snapshot_date", "okrug", "district", "area", "price"))
+    silver = materialize(cleaning.cleaned_figures(raw))
     days = distinct_days(raw)
     silver_layer.log_quality(lake, days, raw, silver)
     silver_layer.log_quality(lake, days[-1:], raw, silver)

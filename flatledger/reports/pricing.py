@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from flatledger.functions import listing_text, money
 from flatledger.operators.keyed import broadcast_if_small, join_on_keys, keep_where, top_per_key
 from flatledger.operators.marts import DISTRICT
-from flatledger.operators.ordered_groups import OrderedGroups, group_sum, sum_before
+from flatledger.operators.ordered_groups import OrderedGroups, group_sum, max_before, previous, sum_before
 from flatledger.operators.quantiles import aggregate_with_quantiles, quantile_share
 from flatledger.runtime import materialize, spread
 
@@ -22,10 +22,11 @@ def mispriced_flats(history: DataFrame, min_peers: int = 10, fence: float = 1.5)
     offers = _offers(history).where("district IS NOT NULL")
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     groups = aggregate_with_quantiles(offers, PEERS, [F.count("*").alias("peers")], {"rate": quartiles})
+    fences = broadcast_if_small(materialize(groups.where(f"peers >= {min_peers:d}")))
     margin = f"{float(fence)}D * (q3 - q1)"
     side = f"CASE WHEN rate < q1 - {margin} THEN 'low' WHEN rate > q3 + {margin} THEN 'high' END AS side"
     return (
-        join_on_keys(offers, groups.where(f"peers >= {min_peers:d}"), PEERS)
+        join_on_keys(offers, fences, PEERS)
         .selectExpr("id", "flat_hash", *PEERS, "rate AS price_per_meter", "peers", *quartiles, side)
         .where("side IS NOT NULL")
     )
@@ -67,29 +68,28 @@ def comparable_flats(history: DataFrame, count: int = 5) -> DataFrame:
 
 
 def price_against_address(raw: DataFrame) -> DataFrame:
-    """Every real ad's rate against all ads at exactly its address that day: its rank and the ratio to their median.
-
-    Ranks are worked out over distinct rates, in segments where an estate floods the crawl, and then
-    joined back to the ads.
-    """
+    """Every real ad's rate against all ads at exactly its address that day: its rank and the ratio to their median."""
     address = ["snapshot_date", "address"]
     parsed = spread(raw.where("address != ''").select(*address, "id", "title", "price")).withColumns(
         {"price": listing_text.price("price"), "area": listing_text.area("title")}
     )
-    ads = materialize(keep_where(parsed, ~money.is_fake()).select(*address, "id", money.rate().alias("value")))
-    rates = ads.groupBy(*address, "value").agg(F.count("*").alias("weight"))
+    real = keep_where(parsed, ~money.is_fake()).select(*address, "id", money.rate().alias("value"))
+    # A stored row number orders even exact copies, so an estate that floods the crawl can be cut anywhere.
+    ads = materialize(real.withColumn("row_no", F.monotonically_increasing_id()))
     ranked = (
-        OrderedGroups.of(rates, address, ["value"])
-        .scan(below=sum_before("weight"), total=group_sum("weight"))
-        .scan(address_median=group_sum(quantile_share(0.5)))
+        OrderedGroups.of(ads, address, ["value", "row_no"])
+        .scan(below=sum_before("1"), total=group_sum("1"), before=previous("value"))
+        .with_column("weight", F.lit(1))
+        .with_column("first_of_its_rate", F.expr("IF(value <=> before.value, NULL, below)"))
+        .scan(earlier_first=max_before("first_of_its_rate"), address_median=group_sum(quantile_share(0.5)))
     )
-    return join_on_keys(ads, ranked.rows(), [*address, "value"]).selectExpr(
+    return ranked.rows().selectExpr(
         "snapshot_date",
         "id",
         "address",
         "value AS price_per_meter",
         "total AS ads",
-        "below AS cheaper_ads",
+        "coalesce(first_of_its_rate, earlier_first) AS cheaper_ads",
         "address_median",
         "value / address_median AS ratio",
     )

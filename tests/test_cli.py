@@ -1,9 +1,11 @@
 import json
+from pathlib import Path
 
 import pytest
 
 from flatledger import cli
 from flatledger.plans.lake import Lake
+from flatledger.queries.catalogue import QUERIES
 from flatledger.sources.jdbc import Database
 from tests.builders import crawl, day, listing, sighting, version, write_tables
 from tests.comparison import assert_same_rows
@@ -96,3 +98,8 @@ def test_arrivals_are_followed(run, lake, tables):
 def test_a_query_writes_its_result(spark, tables):
     assert cli.main(["query", "--name", "crawl_coverage", "--tables", tables, "--output", f"{tables}/coverage"]) == 0
     assert spark.read.parquet(f"{tables}/coverage").count() == 4
+
+
+def test_every_query_is_documented():
+    documented = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in documented] == []
