@@ -20,6 +20,9 @@ from flatledger.operators.keyed import join_on_keys
 from flatledger.operators.quality import QualityError
 from flatledger.runtime import small_frame
 
+# The columns whose change opens a new version, unless others are named.
+TRACKED = ("price",)
+
 # Columns that tell which snapshot opened and closed a version, and whether its flat was 'missing' or 'changed'.
 MERGE_MARKS = {"opened_on": schemas.DATE, "closed_on": schemas.DATE, "closed_as": schemas.TEXT}
 
@@ -59,9 +62,7 @@ def snapshot_calendar(snapshots: DataFrame) -> list[Snapshot]:
     return calendar
 
 
-def build_versions(
-    snapshots: DataFrame, calendar: Sequence[Snapshot], tracked: Sequence[str] = ("price",)
-) -> DataFrame:
+def build_versions(snapshots: DataFrame, calendar: Sequence[Snapshot], tracked: Sequence[str] = TRACKED) -> DataFrame:
     """The history of the calendar's snapshots alone, which hold one row per flat and day.
 
     A version has the attributes of the row that opened it. `cause` is 'new', 'returned' or the names
@@ -70,31 +71,41 @@ def build_versions(
     return _with_validity(_open_versions(snapshots, calendar, tracked))
 
 
-def merge_snapshots(active: DataFrame, stage: DataFrame, calendar: Sequence[Snapshot], last_id: int = 0) -> DataFrame:
+def merge_snapshots(
+    active: DataFrame,
+    stage: DataFrame,
+    calendar: Sequence[Snapshot],
+    last_id: int = 0,
+    tracked: Sequence[str] = TRACKED,
+) -> DataFrame:
     """The `active` versions after the calendar's days of `stage`, closed or not, and all versions opened since.
 
     Closed history is not involved, so the cost follows the size of the market and not its age.
-    A version whose price stands is left untouched, whatever else changed. New ids lie above `last_id`.
+    A version whose `tracked` columns stand is left untouched, whatever else changed. New ids lie
+    above `last_id`.
     """
     if not calendar:
         return active.withColumns({name: F.lit(None).cast(kind) for name, kind in MERGE_MARKS.items()})
     first_day = f"DATE '{calendar[0].day}'"
-    observed = _open_versions(stage, calendar, ["price"])
+    observed = _open_versions(stage, calendar, tracked)
 
+    # An active version that the first snapshot confirms ends when the observed one does.
+    values = f"struct({', '.join(tracked)})"
     at_start = observed.where(f"opened_on = {first_day}").selectExpr(
-        "flat_hash", "struct(price, effective_from, ending) AS seen"
+        "flat_hash", f"struct({values} AS tracked, effective_from, ending) AS seen"
     )
     ending = F.expr(
         f"""CASE WHEN seen IS NULL THEN {_ending(f"TIMESTAMP_NTZ '{calendar[0].last_seen}'", first_day, "missing")}
-                 WHEN seen.price != price THEN {_ending("seen.effective_from", first_day, "changed")}
+                 WHEN seen.tracked != {values} THEN {_ending("seen.effective_from", first_day, "changed")}
                  ELSE seen.ending END"""
     )
     former = join_on_keys(active, at_start, ["flat_hash"], "left").withColumn("ending", ending).drop("seen")
 
-    continued = active.selectExpr("flat_hash", "price", f"{first_day} AS opened_on").distinct()
+    # All other observed versions are new.
+    continued = active.selectExpr("flat_hash", *tracked, f"{first_day} AS opened_on").distinct()
     lane = f"pmod(xxhash64(flat_hash), {_ID_LANES})"
     turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY flat_hash, opened_on) - 1L"
-    opened = observed.join(continued, continued.columns, "left_anti").withColumn(
+    opened = join_on_keys(observed, continued, continued.columns, "left_anti").withColumn(
         "id", F.expr(f"{last_id:d}L + 1 + {lane} + ({turn}) * {_ID_LANES}")
     )
     merged = former.unionByName(opened, allowMissingColumns=True)

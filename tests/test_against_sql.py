@@ -148,7 +148,16 @@ def test_empty_tables(on_empty, empty_folder, name):
     assert_same_rows(result_of(on_empty, name), run_sql(empty_folder, STATEMENTS[name]) if name in STATEMENTS else [])
 
 
-def test_no_result_depends_on_blocks_that_only_an_executor_holds(spark, on_awkward):
+@pytest.mark.parametrize("name", ["listing_spells", "market_overview", "flat_identity_groups"])
+def test_a_result_outlives_everything_that_executors_hold(splitting_spark, awkward_folder, name):
+    result = QUERIES[name](splitting_spark, awkward_folder)
+    assert splitting_spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    executor = splitting_spark._jvm.org.apache.spark.SparkEnv.get()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    assert_same_rows(result, run_sql(awkward_folder, STATEMENTS[name]))
+
+
+def test_no_query_leaves_cached_blocks_behind(spark, on_awkward):
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
