@@ -49,11 +49,11 @@ class DayFolders:
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of these days, or of all. Only their folders are listed; a missing day has no rows."""
-        present = self.days() if days is None else sorted(set(days) & set(self.days()))
-        if not present:
+        wanted = map(self.folder, self.days() if days is None else sorted(set(days)))
+        if not (present := [folder for folder in wanted if self._files.exists(folder)]):
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self._stored).options(basePath=self.path, **_READ_OPTIONS[self._format])
-        return self._dated(reader.load([self.folder(day) for day in present], format=self._format))
+        return self._dated(reader.load(present, format=self._format))
 
     def read_stream(self) -> DataFrame:
         """The rows of all files, each once, as they arrive."""
@@ -65,7 +65,7 @@ class DayFolders:
         days = sorted(set(days))
         if not days:
             return
-        former = {day: self._data_files(day) for day in set(days) & set(self.days())}
+        former = {day: self._last_file(day) for day in days}
         foldered = rows.where(rows.snapshot_date.isin(days)).selectExpr(
             *self._in_files,
             "lpad(year(snapshot_date), 4, '0') AS year",
@@ -77,9 +77,10 @@ class DayFolders:
         writer = self._writer(foldered).option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("year", "month", "day").save(self.path)
 
-        # A dynamic overwrite leaves the days alone for which it has no rows.
-        for day, files in former.items():
-            if files and self._data_files(day) == files:
+        # A dynamic overwrite leaves the days alone for which it has no rows. File names are unique to a write,
+        # so these are the days that still have a former file.
+        for day, file in former.items():
+            if file and self._last_file(day) == file:
                 self._writer(small_frame(self.spark, [], schemas.schema(**self._in_files))).save(self.folder(day))
 
     def mark_ready(self, day: date, rows: int) -> None:
@@ -97,8 +98,8 @@ class DayFolders:
     def _dated(self, stored: DataFrame) -> DataFrame:
         return stored.selectExpr("make_date(year, month, day) AS snapshot_date", *self._in_files)
 
-    def _data_files(self, day: date) -> list[str]:
-        return self._files.glob(self.folder(day), "[^_.]*")
+    def _last_file(self, day: date) -> str | None:
+        return self._files.last_name(self.folder(day), "[^_.]*")
 
     def _days_with(self, pattern: str) -> list[date]:
         return [date(*map(int, re.findall(r"=(\d+)", path))) for path in self._files.glob(self.path, pattern)]

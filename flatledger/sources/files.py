@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
@@ -18,10 +19,13 @@ class Files:
 
     def glob(self, folder: str, pattern: str) -> list[str]:
         """Paths below `folder` that match `pattern`, relative to it and sorted."""
-        literal = "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in folder)
         depth = pattern.count("/") + 1
-        found = self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
-        return sorted("/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found)
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in self._matches(folder, pattern)]
+
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The last in sort order of the folder's matching names. It stays cheap when there are thousands."""
+        found = self._matches(folder, pattern)
+        return found[-1].getPath().getName() if found else None
 
     def read_note(self, path: str) -> dict:
         stream = self._system.open(self._path(path))
@@ -41,6 +45,10 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} has been written by another run")
 
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        literal = "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in folder)
+        return self._system.globStatus(self._path(f"{literal}/{pattern}")) or []
+
 
 class Journal:
     """Numbered JSON notes in a folder, never changed once written. The highest number is the current one."""
@@ -50,8 +58,8 @@ class Journal:
         self._folder = folder
 
     def last_number(self) -> int:
-        names = self._files.glob(self._folder, "[0-9]*.json")
-        return int(names[-1].removesuffix(".json")) if names else 0
+        name = self._files.last_name(self._folder, "[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def read(self, number: int | None = None) -> dict:
         """The note with this number, or the current one; empty if nothing has been written."""

@@ -81,6 +81,13 @@ def test_a_writer_that_was_overtaken_cannot_publish(spark, table):
     assert_same_rows(table.read(), [listing(2)])
 
 
+def test_a_long_journal_knows_its_last_note(spark, tmp_path):
+    journal = Lake(spark, f"file://{tmp_path}/with space and [brackets]").journal("notes")
+    for number in range(1, 31):
+        journal.append({"number": number})
+        assert journal.read() == {"number": number}
+
+
 def test_layers_can_lie_elsewhere(spark, tmp_path):
     lake = Lake(spark, str(tmp_path), raw=f"file://{tmp_path}/other/")
     assert lake.raw.folder(day(17)) == f"file://{tmp_path}/other/sales/year=2026/month=01/day=02"
