@@ -67,3 +67,15 @@ def test_plain_spaces_save_titles_with_no_break_spaces(spark):
     raw = frame(spark, [listing(title="2-комн. квартира, 54,3\xa0м², 5/9\xa0этаж")], schemas.RAW)
     assert cleaning.clean(raw).isEmpty()
     assert cleaning.clean(cleaning.with_plain_spaces(raw)).first().area == Decimal("54.3")
+
+
+def test_remaining_ties_go_by_the_raw_texts_in_a_fixed_order(spark):
+    texts = ["link", "title", "address", "metro", "description"]
+    rows = []
+    for on, deciding in enumerate(texts):
+        plain = listing(on=on)
+        # The loser is worse in one text only, and better in all that come after it.
+        rows.append(plain | {deciding: plain[deciding] + "!"})
+        rows.append(plain | {name: plain[name] + "!" for name in texts[on + 1 :]})
+    expected = [row | {"outcome": "duplicate"} for row in rows[::2]]
+    assert_same_rows(cleaning.removed_rows(frame(spark, rows, schemas.RAW)), expected)

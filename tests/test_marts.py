@@ -83,3 +83,19 @@ def test_trimming_goes_on_as_long_as_it_takes_and_spares_a_rate_on_the_limit(spa
     rows = [version(0, "a", price, area=Decimal(3), district=name) for name in prices for price in prices[name]]
     trimmed = pricing.trimmed_district_rates(history_of(spark, rows)).select("district", "kept_flats", "rounds")
     assert sorted(trimmed.collect()) == [("ladder", 30, 6), ("on the limit", 10, 0)]
+
+
+def test_ten_peers_are_enough_to_call_a_flat_mispriced_and_equal_rates_never_are(spark):
+    prices = {"nine": [100] * 8 + [900], "ten": [100] * 9 + [900]}
+    rows = [version(0, "a", price, district=name) for name in prices for price in prices[name]]
+    # 5,030,000 / 50.3 and its like are all exactly 100,000, though not in a division of doubles.
+    rows += [version(0, "a", tenths * 10_000, area=Decimal(tenths) / 10) for tenths in range(300, 700)]
+    found = pricing.mispriced_flats(history_of(spark, rows)).select("district", "peers", "side")
+    assert found.collect() == [("ten", 10, "high")]
+
+
+def test_flats_of_one_area_are_compared_with_the_five_lowest_other_ids(spark):
+    rows = [version(0, "a", 1000 * 2**number, area=Decimal(1)) for number in range(8)]
+    valued = pricing.comparable_flats(history_of(spark, rows)).orderBy("id").collect()
+    assert [row.estimated_price for row in valued] == [8000] * 3 + [4000] * 5
+    assert {(row.comparables, row.max_area_gap) for row in valued} == {(5, 0)}
