@@ -77,7 +77,7 @@ def keep_where(rows: DataFrame, condition: Column) -> DataFrame:
 
 def distinct_days(rows: DataFrame, column: str = "snapshot_date") -> list[date]:
     """The dates in a column, ascending. The calendar bounds their number."""
-    return sorted(row[0] for row in rows.select(column).distinct().collect())
+    return sorted(day for (day,) in rows.select(column).distinct().collect() if day is not None)
 
 
 def on_days(rows: DataFrame, days: Iterable[date], column: str = "snapshot_date") -> DataFrame:

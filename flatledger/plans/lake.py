@@ -34,7 +34,7 @@ class Lake:
     silver = _day_folders("silver", schemas.SILVER)
 
     rejects = _day_folders("quality/rejects", schemas.REJECTS)
-    line_quarantine = _table("quality/line_quarantine", schemas.QUARANTINED_LINES)
+    line_quarantine = _table("quality/line_quarantine", schemas.QUARANTINED_LINES, "snapshot_date")
     stage_quarantine = _table("quality/stage_quarantine", schemas.STAGE_QUARANTINE, "snapshot_date")
     quality_results = _table("quality/dq_results", schemas.QUALITY_RESULTS, "run_date")
     ad_sketches = _table("quality/ad_sketches", schemas.AD_SKETCHES, "snapshot_date")
@@ -50,7 +50,7 @@ class Lake:
     split_dataset = _table("ml/split", schemas.SPLIT_DATASET, "split")
     valuations = _day_folders("ml/valuations", schemas.VALUATIONS)
 
-    line_inbox = _day_folders("inbox/lines", schemas.DELIVERED_LINES)
+    line_inbox = _day_folders("inbox/lines", schemas.DATED_LINES)
     snapshot_inbox = _day_folders("inbox/snapshots", schemas.SILVER)
     live_cards = _table("live/raw_listings", schemas.CARDS, "crawl_date")
     live_silver = _table("live/silver_flats", schemas.CONTENDERS, "snapshot_date")

@@ -55,18 +55,22 @@ def repair_doubled_days(lake: Lake, verdicts: Sequence[Verdict] | None = None) -
 def load_lines(lake: Lake, lines: DataFrame) -> None:
     """Write the good lines as a typed table by day, and the others to the quarantine."""
     checked = materialize(json_lines.check_lines(lines))
-    days = distinct_days(checked.where("snapshot_date IS NOT NULL"))
+    days = distinct_days(checked)
     in_parallel(
         lake.spark,
         lambda: lake.loaded_lines.replace(json_lines.good_lines(checked), days),
-        lambda: quarantine_lines(lake, checked),
+        lambda: quarantine_lines(lake, checked, days),
     )
 
 
-def quarantine_lines(lake: Lake, checked: DataFrame) -> None:
-    """Replace what the quarantine holds of the checked files, so that a rerun adds nothing."""
-    of_other_files = lake.line_quarantine.read().join(checked.select("file_path").distinct(), "file_path", "left_anti")
-    lake.line_quarantine.replace(of_other_files.unionByName(json_lines.bad_lines(checked)))
+def quarantine_lines(lake: Lake, checked: DataFrame, days: Sequence[date]) -> None:
+    """Replace what the quarantine holds of the checked files, so that a rerun adds nothing.
+
+    Only the slices of the files' `days`, and that of the files without a day, are rewritten.
+    """
+    quarantine, slices = lake.line_quarantine, [None, *days]
+    of_other_files = quarantine.read(slices).join(checked.select("file_path").distinct(), "file_path", "left_anti")
+    quarantine.replace_slices(of_other_files.unionByName(json_lines.bad_lines(checked)), slices)
 
 
 def summarise_ads(lake: Lake, days: Sequence[date], raw: DataFrame | None = None) -> None:

@@ -48,9 +48,9 @@ def json_lines_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def json_lines_quarantine(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Store and return every raw line that can't be loaded, with its first fault."""
-    lake = new_lake(spark)
-    raw_layer.quarantine_lines(lake, json_lines.check_lines(read_table(spark, sf_dir, "raw_lines")))
-    return lake.line_quarantine.read()
+    lake, checked = new_lake(spark), json_lines.check_lines(read_table(spark, sf_dir, "raw_lines"))
+    raw_layer.quarantine_lines(lake, checked, distinct_days(checked))
+    return lake.line_quarantine.read().drop("snapshot_date")
 
 
 def json_schema_drift(spark: SparkSession, sf_dir: str) -> DataFrame:

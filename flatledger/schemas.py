@@ -50,8 +50,8 @@ def columns_of(table: StructType, without: tuple[str, ...] = ()) -> dict[str, Da
 SEARCH_PAGES = schema(page_id=LONG, crawl_date=DATE, search_url=TEXT, page_no=INT, fetched_at=TIME, html=TEXT)
 
 RAW_LINES = schema(line_id=LONG, file_path=TEXT, line_text=TEXT)
-DELIVERED_LINES = schema(snapshot_date=DATE, **columns_of(RAW_LINES))
-QUARANTINED_LINES = schema(**columns_of(RAW_LINES), reason=TEXT)
+DATED_LINES = schema(snapshot_date=DATE, **columns_of(RAW_LINES))
+QUARANTINED_LINES = schema(**columns_of(DATED_LINES), reason=TEXT)
 
 RAW_RECORD = schema(
     id=LONG, link=TEXT, title=TEXT, price=TEXT, address=TEXT, metro=TEXT, parsed_at=TIME, description=TEXT

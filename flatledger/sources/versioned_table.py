@@ -80,7 +80,8 @@ class VersionedTable:
         if self.slice_by is None:
             rows.write.parquet(target)
             return {_WHOLE: folder}
-        rows.selectExpr("*", f"string({self.slice_by}) AS slice").write.partitionBy("slice").parquet(target)
+        sliced = rows.selectExpr("*", f"coalesce(string({self.slice_by}), '{_slice_name(None)}') AS slice")
+        sliced.write.partitionBy("slice").parquet(target)
         return {name.removeprefix("slice="): f"{folder}/{name}" for name in self._files.glob(target, "slice=*")}
 
     def publish(self, version: Version) -> None:

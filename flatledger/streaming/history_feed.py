@@ -52,7 +52,7 @@ def follow_lines(lake: Lake) -> None:
         checked = materialize(json_lines.check_lines(lines))
         in_parallel(
             lake.spark,
-            lambda: raw_layer.quarantine_lines(lake, checked),
+            lambda: raw_layer.quarantine_lines(lake, checked, days),
             lambda: lake.silver.replace(cleaning.clean(json_lines.good_lines(checked)), days),
         )
         warehouse.merge_waiting_days(lake, lake.silver.read(days))

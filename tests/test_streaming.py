@@ -130,5 +130,5 @@ def test_bad_lines_are_quarantined_once_whenever_they_come(spark, lake, awkward_
     history_feed.follow_lines(lake)
 
     faulty = [line | {"reason": reason} for line in lines if isinstance(reason := brute_force.read_line(line), str)]
-    assert_same_rows(lake.line_quarantine.read(), faulty)
+    assert_same_rows(lake.line_quarantine.read().drop("snapshot_date"), faulty)
     assert list(lake.history.merged_days()) == lake.silver.days() == [day(1), day(2)]
