@@ -23,7 +23,7 @@ PAGINATION = Selector("nav", "data-name", "Pagination")
 BLOCK_NOTICE = "Кажется, у вас включён VPN"
 NEXT_PAGE = "Дальше"
 
-_AD_OF_THE_DAY = ["crawl_date", "id"]
+_AD_OF_THE_DAY = ["id", "crawl_date"]
 _READING_ORDER = ["page_id", "position"]
 
 
@@ -70,9 +70,9 @@ def as_raw_listings(cards: DataFrame) -> DataFrame:
 
 def skipped_cards(cards: DataFrame) -> DataFrame:
     """The cards that `first_sightings` leaves out, with the reason and the card that was kept instead."""
-    cards = materialize(cards.select(*_READING_ORDER, *_AD_OF_THE_DAY, "link", "price"))
+    described = [*_READING_ORDER, "crawl_date", "id", "link"]
+    cards = materialize(cards.select(*described, "price"))
     kept = first_sightings(cards).selectExpr(*_AD_OF_THE_DAY, "struct(page_id, position, price) AS kept")
-    described = [*_READING_ORDER, *_AD_OF_THE_DAY, "link"]
     repeats = (
         join_on_keys(cards.where("link IS NOT NULL"), kept, _AD_OF_THE_DAY)
         .where("page_id != kept.page_id OR position != kept.position")

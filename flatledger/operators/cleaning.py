@@ -9,6 +9,8 @@ from flatledger.operators.keyed import first_per_key, keep_where
 from flatledger.runtime import spread
 
 FLAT_OF_THE_DAY = ["snapshot_date", "flat_hash"]
+# Spark sorts on a prefix of the first column, and most of a task's rows share their day.
+_SORT_KEY = ["flat_hash", "snapshot_date"]
 
 
 def with_plain_spaces(raw: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def usable_listings(raw: DataFrame) -> DataFrame:
 
 def winners(contenders: DataFrame) -> DataFrame:
     """The best row of each flat and day. The winners of parts of a day can compete again for the whole."""
-    return first_per_key(contenders, FLAT_OF_THE_DAY, _best_first())
+    return first_per_key(contenders, _SORT_KEY, _best_first())
 
 
 def clean(raw: DataFrame) -> DataFrame:
@@ -69,7 +71,7 @@ def cleaned_figures(raw: DataFrame) -> DataFrame:
 def removed_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that `clean` doesn't keep, unchanged, with the rule that removed each as `outcome`."""
     best_first = _best_first()
-    rivals = [*FLAT_OF_THE_DAY, "rejected_for", "heat"]
+    rivals = [*_SORT_KEY, "rejected_for", "heat"]
     place = F.row_number().over(Window.partitionBy(*rivals).orderBy(*best_first))
     # All losers are wanted, so a flat's rows can't be thinned out before a shuffle. Instead they compete in
     # one heat per input split, and only the heats' winners meet in a final.
