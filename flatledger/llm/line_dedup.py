@@ -42,7 +42,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 <<
         raise ValueError("the threshold must be above 0 and at most 1")
     limit = Fraction(str(threshold))
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    lines = stored(_sketches(texts, _frequency_classes(texts, counters), limit))
+    lines = stored(_sketches(texts, counters, limit))
 
     same_set = ["digest", *_SUMMARY]
     firsts = lines.groupBy(*same_set).agg(F.min(F.struct("line", "id")).alias("first"), F.count("*").alias("lines"))
@@ -102,15 +102,16 @@ def _frequency_classes(texts: DataFrame, counters: int) -> DataFrame:
     return stored(ordered).selectExpr("flatten(sort_array(collect_list(struct(chunk, classes))).classes)")
 
 
-def _sketches(texts: DataFrame, classes: DataFrame, limit: Fraction) -> DataFrame:
+def _sketches(texts: DataFrame, counters: int, limit: Fraction) -> DataFrame:
     """Per line with words: an `id`, its set's `digest`, `size` and parity bitmaps, and its rarest tokens."""
     lines = texts.select("key", F.posexplode_outer(F.split(_spaced("text"), "\n")).alias("line_no", "text"))
     hashes = "array_distinct(transform(array_remove(split(text, ' '), ''), word -> xxhash64(word)))"
-    rarity = f"shiftleft(bigint(coalesce(classes[int(pmod(hash, size(classes)))], 0Y)), {_CLASS_SHIFT})"
+    # Mentioned only once, the table is read in place. A second mention would make Spark copy it into every row.
+    rarity = f"shiftleft(bigint(coalesce(classes[int(pmod(hash, {counters}))], 0Y)), {_CLASS_SHIFT})"
     tokens = f"sort_array(transform({hashes}, hash -> {rarity} | shiftrightunsigned(hash, {64 - _CLASS_SHIFT})))"
     parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
     return (
-        lines.withColumn("classes", classes.scalar())
+        lines.withColumn("classes", _frequency_classes(texts, counters).scalar())
         .selectExpr("struct(key, line_no) AS line", f"{tokens} AS tokens")
         .selectExpr(
             "monotonically_increasing_id() AS id",
