@@ -6,10 +6,11 @@ enough words left after the first shared one (positional filter). A parity bitma
 (Sandes et al., 2020) discards nearly all pairs that pass these by chance, and the rest are verified.
 No filter loses a match. Everything runs in Spark's own functions.
 
-One match is enough to remove a line, which keeps large families of similar lines cheap: equal sets
-are merged first, and every line is tried against one likely relative before it searches all others.
+One match is enough to remove a line, which keeps large families of similar lines cheap: every line
+is tried against one likely relative before it searches all others, and equal sets search only once.
 """
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -17,48 +18,58 @@ from pyspark.sql import functions as F
 
 from flatledger.llm.frames import fresh_name, let, row_key, stored, whole_text, with_findings
 from flatledger.operators.keyed import broadcast_if_small, join_on_keys
+from flatledger.runtime import estimated_bytes
+
+# The number of frequency counters follows the stored size of the corpus, so that their mean load stays the same.
+_BYTES_PER_COUNTER = 8192
+_MIN_COUNTERS, _MAX_COUNTERS = 1 << 12, 1 << 23
 
 # A token is a word's hash below its frequency class, so that plain sorting puts rare words first.
 _CLASS_SHIFT = 56
 _CLASSES_PER_DOUBLING = 3
-_CROWDED_CLASS = 10 * _CLASSES_PER_DOUBLING
+_FIRST_CROWDED_TOKEN = 10 * _CLASSES_PER_DOUBLING << _CLASS_SHIFT
 
-_COUNTERS_PER_CHUNK = 1024
+# Sets above this size saturate 64 parity bits, and get a second bitmap for half of their words.
+_SMALL_SET = 80
+_COUNTERS_PER_CHUNK = 4096
 _HAS_WORD = r"[^\x20\x09-\x0D]"
-_SUMMARY = ["size", "low_bits", "high_bits"]
+_SUMMARY = ["size", "bits", "half_bits"]
+_SET = ["digest", "size", "bits"]
 
 
-def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20) -> DataFrame:
+def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int | None = None) -> DataFrame:
     """Every line whose Jaccard similarity to some earlier line, itself removed or not, is `threshold` or more.
 
     Lines are split at line feeds and words at ASCII white space; case counts. A line without words
     matches nothing. `line` and `earlier`, one of its matches, are each a row `key` and a `line_no` from 0,
     and lines are ordered by these.
 
-    Word frequencies are counted over all texts, in `counters` counters that words share by their hash. That
-    bounds the table which every task needs; sharing can make the search slower but never changes its answer.
+    Word frequencies are counted over all texts, in `counters` counters that words share by their hash; by default
+    as many as suit the corpus, up to a table of 8 MB. Sharing can slow the search but never changes its answer.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     limit = Fraction(str(threshold))
+    counters = counters or min(max(estimated_bytes(docs) // _BYTES_PER_COUNTER, _MIN_COUNTERS), _MAX_COUNTERS)
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     lines = stored(_sketches(texts, counters, limit))
 
-    same_set = ["digest", *_SUMMARY]
-    firsts = lines.groupBy(*same_set).agg(F.min(F.struct("line", "id")).alias("first"), F.count("*").alias("lines"))
-    copies = join_on_keys(lines, firsts.where("lines > 1"), same_set).where("id != first.id")
-    copies = stored(copies.selectExpr("id", "line", "first.line AS earlier"))
-    distinct = lines.join(copies, "id", "left_anti")
-
-    followers = stored(_verified(_likely_pairs(distinct, limit), lines, texts, limit))
-    searching = distinct.join(followers.selectExpr("id", "false AS open"), "id", "left").fillna({"open": True})
-    others = stored(_verified(_candidate_pairs(searching, limit), lines, texts, limit))
+    relatives = stored(_with_first(lines.drop("prefix"), ["family"], "eldest"))
+    like_eldest = " AND ".join(f"{name} = eldest.{name}" for name in _SET)
+    variants = relatives.where(f"NOT ({like_eldest})")
+    twins = stored(_with_first(variants.drop("eldest"), _SET, "twin").selectExpr("id", "line", "twin.line AS earlier"))
+    copies = twins.union(relatives.where(like_eldest).select("id", "line", "eldest.line"))
+
+    likely = variants.join(twins, "id", "left_anti").selectExpr("struct(*) AS a", "eldest AS b")
+    followers = _verified(likely.where(_may_match(limit)), lines, texts, limit)
+    settled = copies.selectExpr("id", "true AS is_copy").union(followers.selectExpr("id", "false"))
+    searching = lines.join(settled, "id", "left").where("is_copy IS NOT TRUE").withColumn("open", F.isnull("is_copy"))
+    others = _verified(_candidates(searching, limit), lines, texts, limit).join(followers, "id", "left_anti")
     # The lines of a repeated row match themselves, which doesn't count.
-    matches = copies.union(followers).union(others).where("line != earlier")
-    return matches.groupBy("line").agg(F.min("earlier").alias("earlier"))
+    return copies.where("line != earlier").union(followers).union(others).drop("id")
 
 
-def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int | None = None) -> DataFrame:
     """Every row with its `text` less the repeated lines, and those in `removed_lines`.
 
     A removed line is given as its `line_no` with the `earlier_doc_id` and `earlier_line_no` of a match.
@@ -67,7 +78,7 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int
     return _without_repeats(docs, threshold, counters, "removed_lines")
 
 
-def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int = 1 << 20) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int | None = None) -> DataFrame:
     """The documents in their own columns, less the repeated lines and less those that consisted of nothing else."""
     removed = fresh_name(docs, "_removed")
     cleaned = _without_repeats(docs, threshold, counters, removed)
@@ -77,57 +88,72 @@ def drop_repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int =
 def _without_repeats(docs: DataFrame, threshold: float, counters: int, removed: str) -> DataFrame:
     removal = "struct(line.line_no, earlier.key.doc_id AS earlier_doc_id, earlier.line_no AS earlier_line_no)"
     by_row = repeated_lines(docs, threshold, counters).groupBy(F.col("line.key").alias("key"))
-    marked = with_findings(docs, by_row.agg(F.expr(f"sort_array(collect_list({removal}))").alias(removed)))
+    marked = with_findings(docs, by_row.agg(F.expr(f"sort_array(collect_set({removal}))").alias(removed)))
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(removed)["line_no"])
         return F.concat_ws("\n", F.transform(numbers, lambda number: lines[number]))
 
-    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(let(F.split("text", r"\n"), remaining))
+    text = F.when(F.col(removed).isNull(), F.col("text")).otherwise(let(F.split("text", "\n"), remaining))
     return marked.withColumns({"text": text, removed: F.coalesce(removed, F.array())})
 
 
-def _spaced(text: str, blanks: str = r"[\x09\x0B-\x0D]") -> Column:
-    """The text with plain spaces between words, since splitting at one character needs no pattern matching."""
-    return F.regexp_replace(text, blanks, " ")
+def _words(blanks: str = "\t\v\f\r") -> Column:
+    """The words of `text` and some empty strings. Replacing and splitting at one character needs no pattern."""
+    spaced = whole_text()
+    for blank in blanks:
+        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
+    return F.split(spaced, " ")
 
 
 def _frequency_classes(texts: DataFrame, counters: int) -> DataFrame:
-    """One row with an array that gives each counter's total on a logarithmic scale."""
-    words = texts.select(F.explode_outer(F.split(_spaced("text", r"[\x09-\x0D]"), " ")).alias("word"))
-    hits = words.selectExpr(f"pmod(xxhash64(word), {counters}) AS id").union(texts.sparkSession.range(counters))
+    """One row with an array of each counter's total on a logarithmic scale."""
+    words = texts.select(F.explode_outer(_words("\n")).alias("word"))
+    hits = words.selectExpr(f"pmod(xxhash64(word), {counters}L) AS id").union(texts.sparkSession.range(counters))
     rank = f"tinyint(least({_CLASSES_PER_DOUBLING} * log2(count(*)), 127)) AS class"
     chunks = hits.groupBy("id").agg(F.expr(rank)).groupBy(F.expr(f"id div {_COUNTERS_PER_CHUNK}").alias("chunk"))
     ordered = chunks.agg(F.expr("sort_array(collect_list(struct(id, class))).class AS classes"))
-    return stored(ordered).selectExpr("flatten(sort_array(collect_list(struct(chunk, classes))).classes)")
+    return ordered.selectExpr("flatten(sort_array(collect_list(struct(chunk, classes))).classes)")
 
 
 def _sketches(texts: DataFrame, counters: int, limit: Fraction) -> DataFrame:
-    """Per line with words: an `id`, its set's `digest`, `size` and parity bitmaps, and its rarest tokens."""
-    lines = texts.select("key", F.posexplode_outer(F.split(_spaced("text"), "\n")).alias("line_no", "text"))
-    hashes = "array_distinct(transform(array_remove(split(text, ' '), ''), word -> xxhash64(word)))"
+    """Per line with words: an `id`, its set's `digest`, `size` and parity bitmaps, its `prefix` and its `family`.
+
+    The prefix has the numbers of the lists of the rarest tokens; odd ones are those of frequent words. Edits
+    bring in rare words, so similar lines tend to agree on the prefix's end, which names their family.
+    """
+    lines = texts.select("key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
+    hashes = "array_distinct(transform(array_remove(words, ''), word -> xxhash64(word)))"
     # Mentioned only once, the table is read in place. A second mention would make Spark copy it into every row.
-    rarity = f"shiftleft(bigint(coalesce(classes[int(pmod(hash, {counters}))], 0Y)), {_CLASS_SHIFT})"
-    tokens = f"sort_array(transform({hashes}, hash -> {rarity} | shiftrightunsigned(hash, {64 - _CLASS_SHIFT})))"
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63)))"
+    rarity = f"shiftleft(bigint(coalesce(classes[int(pmod(hash, {counters}L))], 0Y)), {_CLASS_SHIFT})"
+    token = f"{rarity} | shiftrightunsigned(hash, {64 - _CLASS_SHIFT})"
+    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63L)))"
+    length = _prefix_length("size(tokens)", limit)
+    list_number = f"int(token & {2**31 - 2}L) + int(token >= {_FIRST_CROWDED_TOKEN}L)"
     return (
-        lines.withColumn("classes", _frequency_classes(texts, counters).scalar())
-        .selectExpr("struct(key, line_no) AS line", f"{tokens} AS tokens")
+        lines.withColumns({"words": _words(), "classes": _frequency_classes(texts, counters).scalar()})
+        .selectExpr("struct(key, line_no) AS line", f"sort_array(transform({hashes}, hash -> {token})) AS tokens")
         .selectExpr(
             "monotonically_increasing_id() AS id",
             "line",
             "xxhash64(tokens) AS digest",
             "size(tokens) AS size",
-            f"{parity.format('1L')} AS all_bits",
-            f"{parity.format('shiftright(token, 6) & 1')} AS high_bits",
-            f"slice(tokens, 1, {_prefix_length('size(tokens)', limit)}) AS prefix",
+            f"{parity.format('1L')} AS bits",
+            f"IF(size(tokens) > {_SMALL_SET}, {parity.format('shiftright(token, 6) & 1L')}, NULL) AS half_bits",
+            f"transform(slice(tokens, 1, {length}), token -> {list_number}) AS prefix",
+            f"xxhash64(get(tokens, {length} - 1), get(tokens, {length} - 2)) AS family",
         )
         .where("size > 0")
-        .withColumn("low_bits", F.expr("all_bits ^ high_bits"))
-        .drop("all_bits")
     )
 
 
+def _with_first(lines: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """The lines that are not the first with their keys, each with that first one in a struct."""
+    first = F.min(F.struct("line", "id", "digest", *_SUMMARY)).alias(name)
+    firsts = lines.groupBy(*keys).agg(first, F.count("*").alias("lines")).where("lines > 1").drop("lines")
+    return join_on_keys(lines, firsts, keys).where(f"id != {name}.id")
+
+
 def _prefix_length(size: str, share: Fraction) -> str:
     """How many of a set's first tokens must include one of any subset that holds this share of them."""
     return f"int({size} * {share.denominator - share.numerator}L div {share.denominator}) + 1"
@@ -140,70 +166,57 @@ def _enough(shared: str, limit: Fraction) -> str:
 
 def _may_match(limit: Fraction) -> str:
     """The length filter, and the bitmap filter: each differing bit stands for a word that only one set has."""
-    unshared = "bit_count(a.low_bits ^ b.low_bits) + bit_count(a.high_bits ^ b.high_bits)"
+    in_half = "coalesce(a.half_bits ^ b.half_bits, 0L)"
+    unshared = f"bit_count({in_half}) + bit_count(a.bits ^ b.bits ^ {in_half})"
     bounds = ["least(a.size, b.size)", f"shiftright(a.size + b.size - ({unshared}), 1)"]
     return " AND ".join(_enough(bound, limit) for bound in bounds)
 
 
-def _likely_pairs(lines: DataFrame, limit: Fraction) -> DataFrame:
-    """Each line with the first line whose prefix ends in the same two tokens. Edits tend to sit at its start."""
-    family = "xxhash64(element_at(prefix, -1), try_element_at(prefix, -2)) AS family"
-    members = lines.selectExpr(family, f"struct(line, id, {', '.join(_SUMMARY)}) AS a")
-    eldest = members.groupBy("family").agg(F.min("a").alias("b"), F.count("*").alias("members")).where("members > 1")
-    pairs = join_on_keys(members, eldest, ["family"]).where(f"a.id != b.id AND {_may_match(limit)}")
-    return pairs.selectExpr("a.id AS one", "b.id AS other")
-
-
-def _candidate_pairs(lines: DataFrame, limit: Fraction) -> DataFrame:
-    """The pairs that pass all filters and include an `open` line, one that has found no earlier match yet.
+def _candidates(lines: DataFrame, limit: Fraction) -> DataFrame:
+    """The pairs `a`, `b` that pass all filters and whose later line may be `open`, without an earlier match so far.
 
     The larger set `a` probes with its whole prefix; of the smaller, `b`, a shorter one is enough. At a
-    frequent token, lines that are no longer open probe a second list without their like, so they never meet.
+    frequent word, lines that are no longer open probe a second list without their like, so they never meet.
     """
 
     def postings(prefix: str, lists: str) -> DataFrame:
-        entries = lines.selectExpr("id", "open", *_SUMMARY, f"posexplode({prefix}) AS (position, token)")
-        entries = entries.withColumn("crowded", F.expr(f"shiftright(token, {_CLASS_SHIFT}) >= {_CROWDED_CLASS}"))
-        return entries.selectExpr("id", "open", *_SUMMARY, "size - position AS rest", f"{lists} AS list")
+        line = ["id", "line.key.doc_id", "open", *_SUMMARY]
+        entries = lines.selectExpr(*line, f"posexplode_outer({prefix}) AS (position, number)")
+        return entries.selectExpr("*", "size - position AS rest", f"{lists} AS list")
 
-    probes = postings("prefix", "IF(crowded AND NOT open, ~token, token)")
+    probes = postings("prefix", "IF(number & 1 = 1 AND NOT open, ~number, number)")
     index = postings(
         f"slice(prefix, 1, {_prefix_length('size', 2 * limit / (1 + limit))})",
-        "explode(IF(crowded AND open, array(token, ~token), array(token)))",
+        "explode(IF(number & 1 = 1 AND open, array(number, ~number), array(number)))",
     )
     conditions = [
         "a.list = b.list",
         "(a.size > b.size OR a.size = b.size AND a.id > b.id)",
         _enough("least(a.rest, b.rest)", limit),
         _may_match(limit),
-        "(a.open OR b.open)",
+        "CASE WHEN a.doc_id > b.doc_id THEN a.open WHEN a.doc_id < b.doc_id THEN b.open ELSE a.open OR b.open END",
     ]
-    pairs = probes.alias("a").join(index.alias("b"), F.expr(" AND ".join(conditions)))
-    return pairs.selectExpr("a.id AS one", "b.id AS other").distinct()
+    return probes.alias("a").join(index.alias("b"), F.expr(" AND ".join(conditions)))
 
 
-def _verified(pairs: DataFrame, lines: DataFrame, texts: DataFrame, limit: Fraction) -> DataFrame:
-    """The later line of every pair that reaches the limit. Only the lines in pairs are cut out of their texts."""
-    pairs = stored(pairs)
+def _verified(candidates: DataFrame, lines: DataFrame, texts: DataFrame, limit: Fraction) -> DataFrame:
+    """The later lines of the pairs that reach the limit. Only the lines in pairs are cut out of their texts."""
+    pairs = stored(candidates.selectExpr("a.id AS one", "b.id AS other").distinct())
     involved = lines.join(pairs.selectExpr("explode(array(one, other)) AS id").distinct(), "id")
-    wanted = stored(involved.select("line.key", "line.line_no", "id"))
-    by_row = wanted.groupBy("key").agg(F.collect_list(F.struct("line_no", "id")).alias("wanted"))
+    wanted = stored(involved.groupBy("line.key").agg(F.collect_list(F.struct("line.line_no", "id")).alias("wanted")))
 
     def cut_out(all_lines: Column) -> Column:
         return F.transform("wanted", lambda line: line.withField("text", all_lines[line["line_no"]]))
 
-    found = texts.join(broadcast_if_small(by_row, wanted.count()), "key")
+    found = texts.join(broadcast_if_small(wanted), "key")
     found = found.select("key", F.inline_outer(let(F.split("text", "\n"), cut_out)))
-    words = F.array_distinct(F.array_remove(F.split(_spaced("text"), " "), ""))
-    sets = stored(found.select(F.struct("key", "line_no").alias("line"), "id", words.alias("words")))
+    words = F.array_distinct(F.transform(F.array_remove(_words(), ""), lambda word: F.xxhash64(word)))
+    sets = stored(found).select(F.struct("key", "line_no").alias("line"), "id", words.alias("words"))
     sets = sets.withColumn("size", F.size("words"))
-    return (
+    return stored(
         pairs.join(sets.alias("a"), F.expr("one = a.id"))
         .join(sets.alias("b"), F.expr("other = b.id"))
-        .where(_enough("size(array_intersect(a.words, b.words))", limit))
-        .selectExpr(
-            "IF(a.line > b.line, one, other) AS id",
-            "greatest(a.line, b.line) AS line",
-            "least(a.line, b.line) AS earlier",
-        )
+        .where(f"a.line != b.line AND {_enough('size(array_intersect(a.words, b.words))', limit)}")
+        .groupBy(F.expr("IF(a.line > b.line, one, other) AS id"), F.expr("greatest(a.line, b.line) AS line"))
+        .agg(F.expr("min(least(a.line, b.line)) AS earlier"))
     )
