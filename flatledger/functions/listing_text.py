@@ -23,7 +23,7 @@ MINUTES_PATTERN = r"(\d+)\s+минут"
 WALK_WORD = "пешком"
 TRANSPORT_WORD = "транс"
 AD_NUMBER_PATTERN = r"/([0-9]{7,15})"
-# Everything but а-я, А-Я and 0-9. The letters adjoin in Unicode, and as one range they match 20 times faster.
+# Everything but а-я, А-Я and 0-9. The letters adjoin in Unicode, so they form one range.
 ADDRESS_NOISE = r"[^А-я0-9]+"
 
 _CAPITALS = "".join(chr(letter) for letter in range(ord("А"), ord("Я") + 1))

@@ -1,124 +1,99 @@
-"""Elements and their text out of HTML, as Spark expressions.
-
-`tokenized` reads a page once. It drops comments, scripts and styles, and puts every tag between two
-marks that cannot occur in text. After that a '<' in a script or a '>' in an attribute can't be taken
-for markup, and plain patterns find elements. Only the decoding of entities runs in Python, on the
-few texts that hold an ampersand.
-"""
+"""Wanted elements and their text out of HTML, in one pass over the tags and at any depth of nesting."""
 
 import html
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
-import pandas as pd
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from flatledger import schemas
+from flatledger.runtime import ship_with_tasks
 
-# Two control characters that HTML forbids. Java matches a class of spelled-out ASCII characters by
-# table lookup, about twice as fast as one with `\s` or a higher code point in it.
-_OPEN, _CLOSE = "\x0e", "\x0f"
-_BLANK = r" \t\n\r\f"
-# How deep elements of one name may nest inside a wanted element.
-_MAX_NESTING = 64
+ship_with_tasks(__name__)
 
 # The rest of a tag, up to the first '>' outside a quoted value.
 _TAG_BODY = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
-# A comment, a script or style with its content, a tag (group 2), or a declaration. Each may be cut off.
-_MARKUP = (
-    r"(?is)<(?:!--.*?(?:-->|\z)"
-    rf"|(script|style)(?=[{_BLANK}/>]){_TAG_BODY}.*?(?:</\1\s*>|\z)"
-    rf"|(/?[a-z]{_TAG_BODY})(?:>|\z)"
-    r"|[!?][^>]*+>?)"
+# A comment, a script or style with its content, a tag (groups 2 to 4), or a declaration. Each may be cut off.
+_MARKUP = re.compile(
+    r"<(?:!--.*?(?:-->|\Z)"
+    rf"|(script|style)(?=[\s/>]){_TAG_BODY}.*?(?:</\1\s*>|\Z)"
+    rf"|(/?)([a-z][^\s/>=]*+)({_TAG_BODY})(?:>|\Z)"
+    r"|[!?][^>]*+>?)",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
 )
-_NAME_END = rf"(?=[{_BLANK}/={_CLOSE}])"
-_VALUE = rf"""(?>"[^"{_CLOSE}]*+"|'[^'{_CLOSE}]*+'|[^{_BLANK}{_CLOSE}]*+)"""
-_SPACE = r"[\p{IsWhite_Space}\x1c-\x1f]"
+_ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
+# In an attribute '&copy=1' is a query parameter, not a copyright sign.
+_BARE_AMPERSAND = re.compile(r"&(?!#|[A-Za-z0-9]++;)")
 
 
-@dataclass(frozen=True)
-class Selector:
-    """Elements with this tag name and, if given, this whole attribute value."""
+class Selector(NamedTuple):
+    """Elements with this tag name and, as far as given, this attribute with this whole value."""
 
     tag: str
     attribute: str | None = None
-    value: str = ""
-
-
-def tokenized(page: Column | str) -> Column:
-    """The page in the form that the other functions of this module take."""
-    for mark in (_OPEN, _CLOSE):
-        page = F.replace(page, F.lit(mark), F.lit("\N{REPLACEMENT CHARACTER}"))
-    return F.regexp_replace(page, _MARKUP, f"{_OPEN}$2{_CLOSE}")
-
-
-def count_elements(markup: Column | str, selector: Selector) -> Column:
-    return F.regexp_count(markup, F.lit(_start_tag(selector)))
-
-
-def elements(markup: Column | str, selector: Selector) -> Column:
-    """The contents of all matching elements, in document order."""
-    return F.regexp_extract_all(markup, F.lit(_element(selector)), 1)
-
-
-def first_element(markup: Column | str, selector: Selector) -> Column:
-    """The content of the first matching element; null if there is none."""
-    return F.nullif(F.regexp_extract(markup, _element(selector), 1), F.lit(""))
-
-
-def first_attribute(markup: Column | str, tag: str, attribute: str) -> Column:
-    """The value of the first such tag that has the attribute, ready for `decoded`; null if none has."""
-    pattern = rf"{_up_to_attribute(tag, attribute)}((?i:{attribute})(?:\s*+=\s*+{_VALUE})?)"
-    assignment = F.nullif(F.regexp_extract(markup, pattern, 1), F.lit(""))
-    value = F.regexp_replace(assignment, r"""(?s)\A[^=]*+=?\s*+(["']?)(.*)\1\z""", "$2")
-    # In an attribute '&copy=1' is a query parameter, not a copyright sign.
-    return F.regexp_replace(value, r"&(?!#|\p{Alnum}++;)", "&amp;")
-
-
-def pieces(content: Column | str) -> Column:
-    """An element's content without its tags: pieces of text, still encoded and still told apart."""
-    return F.regexp_replace(content, f"{_OPEN}[^{_CLOSE}]*+", "")
-
-
-def decoded(column: str, strip_pieces: bool = False) -> Column:
-    """The text of a column of `pieces`, optionally without the white space around each piece."""
-
-    def unescape(text: str) -> str:
-        try:
-            return html.unescape(text)
-        except ValueError:
-            return text
-
-    @F.pandas_udf(schemas.TEXT)
-    def decode_entities(texts: pd.Series) -> pd.Series:
-        return texts.map(unescape, na_action="ignore")
-
-    text = F.coalesce(decode_entities(F.expr(f"CASE WHEN contains({column}, '&') THEN {column} END")), column)
-    if strip_pieces:
-        text = F.regexp_replace(text, rf"(?<={_CLOSE}){_SPACE}++|(?<!{_SPACE}){_SPACE}++(?={_CLOSE}|\z)", "")
-    return F.replace(text, F.lit(_CLOSE))
-
-
-def _up_to_attribute(tag: str, attribute: str) -> str:
-    other = rf"(?!(?i:{attribute}){_NAME_END})[^{_BLANK}/={_CLOSE}]++(?:\s*+=\s*+{_VALUE})?+"
-    return rf"{_OPEN}(?i:{tag}){_NAME_END}(?:[{_BLANK}/]++|{other})*+"
-
-
-def _start_tag(selector: Selector) -> str:
-    if selector.attribute is None:
-        return rf"{_OPEN}(?i:{selector.tag}){_NAME_END}"
-    value = re.escape(selector.value)
-    assignment = rf"""(?i:{selector.attribute})\s*+=\s*+(?:"{value}"|'{value}'|{value}(?=[{_BLANK}{_CLOSE}]))"""
-    return _up_to_attribute(selector.tag, selector.attribute) + assignment
-
-
-def _element(selector: Selector) -> str:
-    """Group 1 is the content up to the matching end tag. It starts with a mark, so it is never empty."""
-    # A pattern can't count, so it is nested once per level: the content is any number of texts, tags of other
-    # names, and whole elements of the same name.
-    unrelated = rf"[^{_OPEN}]++|{_OPEN}(?!/?(?i:{selector.tag}){_NAME_END})"
-    content = f"(?:{unrelated})*+"
-    for _ in range(_MAX_NESTING):
-        content = f"(?:{unrelated}|{_OPEN}(?!/){content}{_OPEN}?)*+"
-    return f"{_start_tag(selector)}[^{_CLOSE}]*+(?=({content}))"
+    value: str | None = None
+
+
+@dataclass(slots=True)
+class Element:
+    """It spans the page's `pieces` of text from `start` to `end`, and is the `number`-th of the `found` elements."""
+
+    selector: Selector | None
+    attributes: dict[str, str]
+    pieces: list[str]
+    start: int
+    end: int
+    found: list["Element"]
+    number: int
+
+    def all(self, selector: Selector) -> Iterator["Element"]:
+        """The matching elements inside this one, in document order. One that is never closed ends with this one."""
+        for number in range(self.number + 1, len(self.found)):
+            if (inner := self.found[number]).start >= self.end:
+                return
+            if inner.selector == selector:
+                inner.end = min(inner.end, self.end)
+                yield inner
+
+    def text(self, strip_pieces: bool = False) -> str:
+        """All text inside, decoded, optionally without the white space around each piece."""
+        pieces = map(_decoded, self.pieces[self.start : self.end])
+        return "".join(map(str.strip, pieces) if strip_pieces else pieces)
+
+    def first_text(self, selector: Selector, strip_pieces: bool = False) -> str | None:
+        return next((inner.text(strip_pieces) for inner in self.all(selector)), None)
+
+    def first_value(self, selector: Selector) -> str | None:
+        """The decoded value of the selector's attribute in the first match."""
+        values = (inner.attributes[selector.attribute] for inner in self.all(selector))
+        return next((_decoded(_BARE_AMPERSAND.sub("&amp;", value)) for value in values), None)
+
+
+def parse(page: str, selectors: Iterable[Selector]) -> Element:
+    """The page as an element in which these selectors can be looked up. Comments, scripts and styles are no text."""
+    parts, wanted = _MARKUP.split(page), defaultdict(list)
+    for selector in selectors:
+        wanted[selector.tag].append(selector)
+    pieces, found, unclosed = parts[::5], [], {tag: [] for tag in wanted}
+    for piece, (closes, name, body) in enumerate(zip(parts[2::5], parts[3::5], parts[4::5], strict=True), 1):
+        if name is None or (name := name.lower()) not in wanted:
+            continue
+        if closes:
+            for element in unclosed[name].pop() if unclosed[name] else ():
+                element.end = piece
+            continue
+        given = {key.lower(): "".join(value) for key, *value in reversed(_ATTRIBUTE.findall(body))}
+        before = len(found)
+        for selector in wanted[name]:
+            value = given.get(selector.attribute)
+            if selector.attribute is None or (value is not None and selector.value in (None, value)):
+                found.append(Element(selector, given, pieces, piece, len(pieces), found, len(found)))
+        unclosed[name].append(found[before:])
+    return Element(None, {}, pieces, 0, len(pieces), found, -1)
+
+
+def _decoded(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        return text

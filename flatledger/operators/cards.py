@@ -1,17 +1,24 @@
 """Listing cards out of crawled result pages, and what the pages tell about the crawl itself."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from flatledger import schemas
-from flatledger.functions import listing_text, markup
-from flatledger.functions.markup import Selector
+from flatledger.functions import listing_text
+from flatledger.functions.markup import Selector, parse
 from flatledger.functions.validity import date_array
 from flatledger.operators.keyed import distinct_days, first_per_key, join_on_keys, keep_where
-from flatledger.runtime import materialize, spread
+from flatledger.runtime import materialize, ship_with_tasks, spread
+
+ship_with_tasks(__name__)
 
 # How the site marks the parts of a result page, and its wording for a block and for the next page.
 CARD = Selector("article", "data-name", "CardComponent")
+LINK = Selector("a", "href")
 TITLE = Selector("span", "data-mark", "OfferTitle")
 SUBTITLE = Selector("span", "data-mark", "OfferSubtitle")
 PRICE = Selector("span", "data-mark", "MainPrice")
@@ -19,12 +26,16 @@ ADDRESS_PART = Selector("a", "data-name", "GeoLabel")
 METRO = Selector("div", "data-name", "SpecialGeo")
 DESCRIPTION = Selector("div", "data-name", "Description")
 SUMMARY = Selector("div", "data-name", "SummaryHeader")
+RESULT_COUNT = Selector("h5")
 PAGINATION = Selector("nav", "data-name", "Pagination")
+PAGE_LINK = Selector("a")
 BLOCK_NOTICE = "Кажется, у вас включён VPN"
 NEXT_PAGE = "Дальше"
 
 _AD_OF_THE_DAY = ["id", "crawl_date"]
 _READING_ORDER = ["page_id", "position"]
+_CARDS = pa.list_(pa.struct(dict.fromkeys(["link", "title", "price", "address", "metro", "description"], pa.string())))
+_PAGE_FACTS = pa.struct({"heading": pa.string(), "has_next": pa.bool_(), "cards": pa.int32()})
 
 
 def extract_cards(pages: DataFrame) -> DataFrame:
@@ -33,26 +44,19 @@ def extract_cards(pages: DataFrame) -> DataFrame:
     `parsed_at` is the crawl's date with the clock time of the fetch, so that a crawl that runs past
     midnight still belongs to one day.
     """
+
+    @F.arrow_udf(from_arrow_type(_CARDS))
+    def read_cards(htmls: pa.Array) -> pa.Array:
+        return pa.array([list(_cards_of(html.as_py() or "")) for html in htmls], _CARDS)
+
     cards = spread(pages.select("page_id", "crawl_date", "fetched_at", "html")).select(
         "page_id",
         "crawl_date",
         F.expr("timestampadd(DAY, datediff(crawl_date, date(fetched_at)), fetched_at) AS parsed_at"),
-        F.posexplode(markup.elements(markup.tokenized("html"), CARD)).alias("index", "card"),
+        F.posexplode(read_cards("html")).alias("index", "card"),
     )
-    contents = {
-        # Where the title is a slogan, the facts stand in the subtitle.
-        "title": F.coalesce(markup.first_element("card", SUBTITLE), markup.first_element("card", TITLE)),
-        "price": markup.first_element("card", PRICE),
-        "address": F.array_join(markup.elements("card", ADDRESS_PART), ", "),
-        "metro": markup.first_element("card", METRO),
-        "description": markup.first_element("card", DESCRIPTION),
-    }
-    encoded = {name: markup.pieces(content) for name, content in contents.items()}
-    encoded["link"] = markup.first_attribute("card", "a", "href")
-    texts = {name: markup.decoded(name, strip_pieces=name == "description") for name in encoded}
     return (
-        cards.withColumns(encoded)
-        .withColumns(texts)
+        cards.select("*", "card.*")
         .withColumn("id", listing_text.ad_number("link"))
         .selectExpr("page_id", "index + 1 AS position", "crawl_date", *schemas.RAW_RECORD.names)
     )
@@ -110,21 +114,38 @@ def crawl_coverage(pages: DataFrame) -> DataFrame:
     return expected.join(crawled, search, "left").fillna({"page_count": 0, "card_count": 0, "status": "missing"})
 
 
+def _cards_of(html: str) -> Iterator[dict]:
+    for card in parse(html, [CARD, LINK, TITLE, SUBTITLE, PRICE, ADDRESS_PART, METRO, DESCRIPTION]).all(CARD):
+        # Where the title is a slogan, the facts stand in the subtitle.
+        subtitle = card.first_text(SUBTITLE)
+        yield {
+            "link": card.first_value(LINK),
+            "title": card.first_text(TITLE) if subtitle is None else subtitle,
+            "price": card.first_text(PRICE),
+            "address": ", ".join(part.text() for part in card.all(ADDRESS_PART)),
+            "metro": card.first_text(METRO),
+            "description": card.first_text(DESCRIPTION, strip_pieces=True),
+        }
+
+
 def _page_facts(pages: DataFrame) -> DataFrame:
-    def inside(selector: Selector) -> Column:
-        return F.array_join(markup.elements("page", selector), "")
+    def facts_of(html: str) -> dict:
+        page = parse(html, [CARD, SUMMARY, RESULT_COUNT, PAGINATION, PAGE_LINK])
+        headings = (heading.text() for summary in page.all(SUMMARY) for heading in summary.all(RESULT_COUNT))
+        return {
+            "heading": next(headings, None),
+            "has_next": any(NEXT_PAGE in link.text() for bar in page.all(PAGINATION) for link in bar.all(PAGE_LINK)),
+            "cards": len(list(page.all(CARD))),
+        }
+
+    @F.arrow_udf(from_arrow_type(_PAGE_FACTS))
+    def read_facts(htmls: pa.Array) -> pa.Array:
+        return pa.array([facts_of(html.as_py() or "") for html in htmls], _PAGE_FACTS)
 
-    parts = {
-        "heading": markup.pieces(markup.first_element(inside(SUMMARY), Selector("h5"))),
-        "pager": markup.pieces(F.array_join(markup.elements(inside(PAGINATION), Selector("a")), "\n")),
-        "cards": markup.count_elements("page", CARD),
+    answers = {
+        "announced": listing_text.digits("heading").try_cast("bigint"),
         "blocked": F.contains("html", F.lit(BLOCK_NOTICE)),
         "failed": F.isnull("html"),
     }
-    answers = {
-        "announced": listing_text.digits(markup.decoded("heading")).try_cast("bigint"),
-        "has_next": markup.decoded("pager").contains(NEXT_PAGE),
-        "cards": F.expr("IF(failed, 0, cards)"),
-    }
-    read = spread(pages).withColumn("page", markup.tokenized("html")).withColumns(parts)
-    return read.withColumns(answers).drop("html", "page", "heading", "pager")
+    read = spread(pages).withColumn("facts", read_facts("html")).select("*", "facts.*")
+    return read.withColumns(answers).drop("html", "facts", "heading")

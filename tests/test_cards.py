@@ -107,3 +107,12 @@ def test_query_parameters_that_look_like_entities_stay(spark):
     link = '<a href="/?a&copy=1&region=2&amp;b&#61;"></a>'
     [found] = extracted(spark, f'<article data-name="CardComponent">{link}</article>')
     assert found["link"] == "/?a&copy=1&region=2&b="
+
+
+def test_text_comes_through_whole_at_any_depth_and_with_any_character(spark):
+    def described(content: str) -> str:
+        return f'<article data-name="CardComponent"><div data-name="Description">{content}</div>after</article>'
+
+    nested = [f"A{'<div>' * depth}B{'</div>' * depth}C" for depth in (65, 1000, 50_000)]
+    found = extracted(spark, *map(described, [*nested, "a\x0eb\x0fc"]))
+    assert [row["description"] for row in found] == ["ABC", "ABC", "ABC", "a\x0eb\x0fc"]
