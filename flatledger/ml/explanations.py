@@ -5,18 +5,19 @@ credited to the feature that the split looks at. The steps from the overall leve
 on to the district's, where boosting starts, are credited to those two features.
 """
 
-from collections.abc import Iterator
+from collections.abc import Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.functions import vector_to_array
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger import schemas
+from flatledger.ml.boosting import points_of
 from flatledger.ml.features import FEATURES
 from flatledger.ml.model import PriceModel
-from flatledger.runtime import scratch_folder, ship_with_tasks
+from flatledger.ml.trees import Tree, leaves
+from flatledger.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
@@ -28,18 +29,15 @@ EXPLANATIONS = schemas.schema(
     strongest_feature=schemas.TEXT,
 )
 
-Tree = dict[str, np.ndarray]
-
 
 def explain(model: PriceModel, flats: DataFrame) -> DataFrame:
     """One row per flat in which `base_value` and the `from_<feature>` columns, in roubles, add up to `predicted`."""
-    # The settings, not the data, bound a forest's size: a tree of depth 8 has 511 nodes at most.
-    forest = flats.sparkSession.sparkContext.broadcast(_forest(model))
+    forest = model.forest
 
-    @F.pandas_udf("array<double>")
-    def credit(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for points in batches:
-            yield pd.Series(list(_path_credits(forest.value, np.stack(points.to_numpy()))))
+    @F.arrow_udf("array<double>")
+    def credit(features: pa.Array) -> pa.Array:
+        credits = _path_credits(forest, points_of(pa.Table.from_struct_array(features), FEATURES))
+        return pa.array(credits.T.tolist(), pa.list_(pa.float64()))
 
     roubles = {name: f"percent * credits[{index}]" for index, name in enumerate(FEATURES)}
     roubles["okrug"] += " + okrug_level - base_value"
@@ -47,42 +45,21 @@ def explain(model: PriceModel, flats: DataFrame) -> DataFrame:
     sizes = ", ".join(f"struct(abs(from_{name}) AS size, '{name}' AS name)" for name in FEATURES)
     return (
         model.predict_from_inputs(model.levels.inputs(flats))
-        .withColumns({"credits": credit(vector_to_array(F.col("features"))), "base_value": F.lit(model.levels.overall)})
+        .withColumns({"credits": credit("features"), "base_value": F.lit(model.levels.overall)})
         .selectExpr("flat_hash", "predicted", "base_value", *(f"{sql} AS from_{name}" for name, sql in roubles.items()))
         .withColumn("strongest_feature", F.expr(f"greatest({sizes}).name"))
     )
 
 
-def _forest(model: PriceModel) -> list[Tree]:
-    """The trees as arrays indexed by node. MLlib shows Python its nodes only in a saved model."""
-    spark = model.levels.table.sparkSession
-    folder = scratch_folder(spark)
-    model.trees.save(folder)
-    nodes = spark.read.parquet(f"{folder}/data").selectExpr(
-        "treeID AS tree",
-        "nodeData.id",
-        "nodeData.prediction AS value",
-        "nodeData.leftChild AS left",
-        "nodeData.rightChild AS right",
-        "nodeData.split.featureIndex AS feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-    )
-    table = nodes.toArrow().to_pandas().sort_values(["tree", "id"])
-    table["value"] *= np.asarray(model.trees.treeWeights)[table.tree]
-    return [{name: tree[name].to_numpy() for name in table.columns} for _, tree in table.groupby("tree")]
-
-
-def _path_credits(forest: list[Tree], points: np.ndarray) -> np.ndarray:
-    """Per point, each feature's credit and, in a last column, the value of the trees' roots."""
-    credits = np.zeros((len(points), points.shape[1] + 1))
+def _path_credits(forest: Sequence[Tree], points: np.ndarray) -> np.ndarray:
+    """Each feature's credit per point and, in a last line, the value of the trees' roots."""
+    credits = np.zeros((len(points) + 1, points.shape[1]))
     for tree in forest:
-        credits[:, -1] += tree["value"][0]
-        rows, nodes = np.arange(len(points)), np.zeros(len(points), np.int64)
-        while (splitting := tree["left"][nodes] >= 0).any():
-            rows, nodes = rows[splitting], nodes[splitting]
-            asked = tree["feature"][nodes]
-            goes_left = points[rows, asked] <= tree["threshold"][nodes]
-            children = np.where(goes_left, tree["left"][nodes], tree["right"][nodes])
-            credits[rows, asked] += tree["value"][children] - tree["value"][nodes]
-            nodes = children
+        # A node's value is the mean of its leaves. The small extra weight defines it where no flat was learned from.
+        nodes, values, weights = leaves(points, tree.splits), tree.values, tree.weights + 1e-9
+        for feature, _ in reversed(tree.splits):
+            means = np.average(values.reshape(-1, 2), axis=1, weights=weights.reshape(-1, 2))
+            credits[feature] += (values - means.repeat(2))[nodes]
+            nodes, values, weights = nodes >> 1, means, weights[::2] + weights[1::2]
+        credits[-1] += values[0]
     return credits

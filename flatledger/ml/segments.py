@@ -1,11 +1,16 @@
 """Market segments: k-means over the flats on offer by price level, size and building height."""
 
+import logging
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatledger.ml.model import for_iteration
+from flatledger.runtime import materialize
+
+_LOG = logging.getLogger(__name__)
 
 COORDINATES = {
     "z_rate": "ln(double(price) / double(area))",
@@ -28,7 +33,21 @@ def market_segments(history: DataFrame, segments: int = 8, seed: int = 42) -> Da
         name: (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
         for name, (mean, deviation) in zip(COORDINATES, scales, strict=True)
     }
-    points = for_iteration(offers.withColumns(standardised), count, "id")
+    points = _for_iteration(offers.withColumns(standardised), count, "id")
     points = points.withColumn("point", array_to_vector(F.array(*COORDINATES)))
     clustering = KMeans(featuresCol="point", predictionCol="segment", k=segments, seed=seed, maxIter=100, tol=0.01)
-    return clustering.fit(points).transform(points).drop("point")
+    centres = clustering.fit(points)
+    if centres.summary.numIter >= clustering.getMaxIter():
+        _LOG.warning("the segments were still moving after %d passes", centres.summary.numIter)
+    return centres.transform(points).drop("point")
+
+
+def _for_iteration(rows: DataFrame, count: int, key: str) -> DataFrame:
+    """Store `count` rows for a learner that passes over them many times.
+
+    The layout depends on the rows alone, which makes a seeded run repeatable. Few rows get few
+    partitions, because each pass pays for every task.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    partitions = max(min(math.ceil(count / 5_000), cores), math.ceil(count / 1_000_000))
+    return materialize(rows.repartition(partitions, key).sortWithinPartitions(key))

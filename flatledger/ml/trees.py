@@ -52,25 +52,36 @@ class Bins:
         self.feature = np.repeat(np.arange(len(self._tops)), [len(tops) for tops in self._tops])
 
     def of(self, points: np.ndarray) -> np.ndarray:
-        """The bin of every value."""
+        """The bin of every value, with one line per row."""
         firsts = np.searchsorted(self.feature, np.arange(len(self._tops)))
-        return np.stack(list(map(np.searchsorted, self._tops, points))) + firsts[:, None]
+        return np.stack(list(map(np.searchsorted, self._tops, points)), axis=1) + firsts
 
     def histogram(
-        self, points: np.ndarray, binned: np.ndarray, pulls: np.ndarray, weights: np.ndarray, splits: Sequence[Split]
+        self,
+        points: np.ndarray,
+        binned: np.ndarray,
+        pulls: np.ndarray,
+        weights: np.ndarray,
+        splits: Sequence[Split],
+        side: int,
     ) -> np.ndarray:
-        """The sums of `pulls` (negative gradients) and of `weights` (curvatures) per leaf of `splits` and bin."""
-        shape = (1 << len(splits), len(self.top))
-        cells = (binned + leaves(points, splits) * shape[1]).ravel()
-        sums = [np.bincount(cells, np.tile(values, len(binned)), shape[0] * shape[1]) for values in (pulls, weights)]
-        return np.reshape(sums, (2, *shape))
+        """The sums of `pulls` (negative gradients) and of `weights` (curvatures) per leaf of `splits` and bin.
 
+        Of every two sibling leaves, only the left one (`side` 0) or the right one (1) is summed.
+        """
+        numbers, shape = leaves(points, splits), (1 << max(len(splits) - 1, 0), len(self.top))
+        rows = np.flatnonzero((numbers & 1 == side) & (weights > 0))
+        cells = binned.take(rows, axis=0)
+        cells += (numbers[rows, None] >> 1) * shape[1]
+        spread = (values[rows].repeat(len(points)) for values in (pulls, weights))
+        sums = [np.bincount(cells.ravel(), values, shape[0] * shape[1]) for values in spread]
+        return np.array(sums, float).reshape(2, *shape)
 
-def grow(bins: Bins, histogram: Callable[[Sequence[Split]], np.ndarray], depth: int, rate: float, l2: float) -> Tree:
+
+def grow(bins: Bins, histogram: Callable[[list[Split], int], np.ndarray], depth: int, rate: float, l2: float) -> Tree:
     """Choose level by level the split that lowers the loss most, and give each leaf a damped Newton step."""
-    splits, usable = [], np.isfinite(bins.top)
-    for _ in range(depth):
-        running = histogram(splits).cumsum(axis=2)
+    splits, usable, running = [], np.isfinite(bins.top), histogram([], 0).cumsum(axis=2)
+    while True:
         # Every feature's bins hold all rows once, so the running sums gain one leaf total per feature.
         totals = running[:, :, -1:] / (bins.feature[-1] + 1)
         left = running - totals * bins.feature
@@ -79,5 +90,11 @@ def grow(bins: Bins, histogram: Callable[[Sequence[Split]], np.ndarray], depth:
         best = np.where(usable, gains, -1).argmax()
         usable[best] = False
         splits.append((int(bins.feature[best]), float(bins.top[best])))
-    pulls, weights = np.stack([left[:, :, best], right[:, :, best]], axis=2).reshape(2, -1)
-    return Tree(splits, rate * pulls / (np.abs(weights) + l2), np.abs(weights))
+        pulls, weights = np.stack([left[:, :, best], right[:, :, best]], axis=2)
+        if len(splits) >= depth:
+            return Tree(splits, (rate * pulls / (np.abs(weights) + l2)).ravel(), np.abs(weights).ravel())
+        # Only the lighter side is summed anew. The other is what it leaves of its parents.
+        side = int(weights.sum(axis=0).argmin())
+        lighter = histogram(splits, side).cumsum(axis=2)
+        children = (running - lighter, lighter) if side else (lighter, running - lighter)
+        running = np.stack(children, axis=2).reshape(2, -1, len(bins.top))

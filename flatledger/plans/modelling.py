@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas
 from flatledger.ml import evaluation, features
-from flatledger.ml.model import PriceModel, Settings
+from flatledger.ml.boosting import Settings
+from flatledger.ml.model import PriceModel
 from flatledger.operators.keyed import on_days
 from flatledger.operators.quality import QualityError
 from flatledger.plans.lake import Lake
-from flatledger.runtime import in_parallel
+from flatledger.runtime import in_parallel, materialize
 from flatledger.sources.files import Files, Journal
 
 _CHOSEN_SETTINGS = "ml/settings"
@@ -66,10 +67,25 @@ def train_model(
         (mae, mape, passed), _ = in_parallel(spark, gated.first, lambda: model.save(f"{model_path}/{attempt}"))
     report = TrainingReport(mae, mape, dataset.count(), passed)
     record = {"attempt": attempt, "ready": passed, "metrics": asdict(report), "settings": asdict(settings)}
-    _training_log(spark, model_path).append(record)
+    _training_log(spark, model_path).append(record | _outcome(model))
     return model, report
 
 
+def find_best_round(dataset: DataFrame, model_path: str, settings: Settings | None = None) -> DataFrame:
+    """Follow the validation flats' error round by round, and return it. The model of the best round is stored.
+
+    It has not met the test flats, so it is not marked ready.
+    """
+    settings, attempt = settings or Settings(), None
+    training = materialize(dataset.where(features.IS_TRAINING))
+    if (model := PriceModel.fit(training, settings, features.IS_VALIDATION)) is not None:
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        model.save(f"{model_path}/{attempt}")
+    record = {"attempt": attempt, "ready": False, "metrics": None, "settings": asdict(settings)}
+    _training_log(dataset.sparkSession, model_path).append(record | _outcome(model))
+    return evaluation.learning_curve(training, model)
+
+
 def load_model(spark: SparkSession, model_path: str, only_if_ready: bool = True) -> PriceModel | None:
     """The model last trained into this path; None if that training had no flats to learn from."""
     record = _training_log(spark, model_path).read()
@@ -117,5 +133,12 @@ def chosen_settings(lake: Lake) -> Settings:
     return Settings(**lake.journal(_CHOSEN_SETTINGS).read())
 
 
+def _outcome(model: PriceModel | None) -> dict:
+    if model is None:
+        return {}
+    course = model.course
+    return {"rounds": len(course.errors), "best_round": course.best_round, "stop_reason": course.stop_reason}
+
+
 def _training_log(spark: SparkSession, model_path: str) -> Journal:
     return Journal(Files(spark, model_path), f"{model_path}/_trainings")
