@@ -8,9 +8,9 @@ FAKE_RATE = 50_000
 # A price cut must exceed this to be reported.
 MIN_DROP = 100_000
 
-# Rates are cut to this many decimals before they are rounded to roubles, so that an exact half
-# is not tipped either way by the last bits of the arithmetic.
-_TRUSTED_DECIMALS = 7
+# A decimal rate has eleven decimals, so a mean of such rates is right to ten. It is cut there before it is
+# rounded to roubles, or an exact half could be tipped either way.
+_TRUSTED_DECIMALS = 10
 
 
 def is_fake() -> Column:
@@ -38,9 +38,15 @@ def whole_mean_rate(total: Column, count: Column) -> Column:
     return F.round(F.round(F.try_divide(total, count), _TRUSTED_DECIMALS)).try_cast("bigint")
 
 
-def whole_median_rate(median: Column | str) -> Column:
-    """A median rate, rounded half to even."""
-    return F.rint(F.round(median, _TRUSTED_DECIMALS)).try_cast("bigint")
+def whole_median_rate() -> Column:
+    """The mean rate of the middle rows `low` and `high`, rounded half to even in whole-number arithmetic."""
+    low, high = (f"CAST({row}.area * 100 AS DECIMAL(10, 0))" for row in ("low", "high"))
+    dividend = f"CAST(50 * (low.price * {high} + high.price * {low}) AS DECIMAL(32, 0))"
+    divisor = f"({low} * {high})"
+    rest = f"pmod({dividend}, {divisor})"
+    whole = f"CAST(({dividend} - {rest}) / {divisor} AS DECIMAL(32, 0))"
+    goes_up = f"2 * {rest} > {divisor} OR 2 * {rest} = {divisor} AND pmod({whole}, 2) = 1"
+    return F.expr(f"try_cast({whole} + int({goes_up}) AS BIGINT)")
 
 
 def percent_change(new: str, old: str) -> Column:

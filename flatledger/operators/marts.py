@@ -14,14 +14,20 @@ from flatledger.functions import money
 from flatledger.functions.validity import alive_during, alive_span, date_array
 from flatledger.operators.keyed import broadcast_if_small, join_on_keys
 from flatledger.operators.ordered_groups import previous, timelines
-from flatledger.operators.quantiles import aggregate_with_quantiles, quantiles_from_bins, value_bin, wanted_bins
+from flatledger.operators.quantiles import (
+    MIDDLE,
+    aggregate_with_middle_rows,
+    middle_rows_from_bins,
+    value_bin,
+    wanted_bins,
+)
 from flatledger.runtime import materialize
 
 DISTRICT = ["okrug", "district"]
 # A station needs more flats than this for its figures to mean something.
 MIN_STATION_FLATS = 20
 
-_MEDIAN = {"median_rate": 0.5}
+_RATE_PARTS = ["price", "area"]
 _RATES = ["avg_price_per_meter", "median_price_per_meter"]
 _MEAN_PRICE = "bigint(round(sum(CAST(price AS DECIMAL(19, 0))) / count(*))) AS avg_price"
 
@@ -72,14 +78,14 @@ def district_history(history: DataFrame, report_dates: Iterable[date]) -> DataFr
 
 
 def _price_levels(versions: DataFrame, keys: Sequence[str], measures: Sequence[str] = ()) -> DataFrame:
-    rated = versions.withColumns({"rate": money.rate(), "decimal_rate": money.decimal_rate()})
-    totals = ["count(*) AS total_flats", "count(rate) AS rated_flats", "sum(decimal_rate) AS rate_sum", *measures]
-    return _with_rounded_rates(aggregate_with_quantiles(rated, keys, [*map(F.expr, totals)], {"rate": _MEDIAN}))
+    rated = versions.withColumns({"value": money.nearest_rate(), "decimal_rate": money.decimal_rate()})
+    totals = ["count(*) AS total_flats", "count(value) AS rated_flats", "sum(decimal_rate) AS rate_sum", *measures]
+    return _with_rounded_rates(aggregate_with_middle_rows(rated, keys, [*map(F.expr, totals)], _RATE_PARTS))
 
 
 def _with_rounded_rates(groups: DataFrame) -> DataFrame:
     mean = money.whole_mean_rate(F.col("rate_sum"), F.col("rated_flats"))
-    return groups.withColumns(dict(zip(_RATES, (mean, money.whole_median_rate("median_rate")), strict=True)))
+    return groups.withColumns(dict(zip(_RATES, (mean, money.whole_median_rate()), strict=True)))
 
 
 def _sweep(versions: DataFrame, dates: Sequence[date]) -> DataFrame:
@@ -89,8 +95,8 @@ def _sweep(versions: DataFrame, dates: Sequence[date]) -> DataFrame:
     last. Running sums of these changes give every day's totals and histogram, and so the bin of the
     day's median. Only the few versions in that bin are then matched with the day.
     """
-    rates = {"value": money.rate(), "decimal_rate": money.decimal_rate(), "bin": value_bin(money.rate())}
-    spans = versions.withColumns(alive_span(dates) | rates)
+    rates = {"value": money.nearest_rate(), "decimal_rate": money.decimal_rate()}
+    spans = versions.withColumns(alive_span(dates) | rates).withColumn("bin", value_bin("value"))
     changes = materialize(
         spans.selectExpr(
             *DISTRICT, "bin", "stack(2, start, 1, decimal_rate, stop, -1, -decimal_rate) AS (day, flats, rate)"
@@ -108,9 +114,10 @@ def _sweep(versions: DataFrame, dates: Sequence[date]) -> DataFrame:
 
     district_day = [*DISTRICT, "day"]
     histograms = _daily_levels(changes, [*DISTRICT, "bin"], ["weight"])
-    wanted = broadcast_if_small(materialize(wanted_bins(histograms, district_day, _MEDIAN)))
+    wanted = broadcast_if_small(materialize(wanted_bins(histograms, district_day, MIDDLE)))
     members = join_on_keys(spans, wanted, [*DISTRICT, "bin"]).where("start <= day AND day < stop")
-    return _with_rounded_rates(days.join(quantiles_from_bins(members, district_day, _MEDIAN), district_day, "left"))
+    middles = middle_rows_from_bins(members, district_day, _RATE_PARTS)
+    return _with_rounded_rates(days.join(middles, district_day, "left"))
 
 
 def _daily_levels(changes: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:

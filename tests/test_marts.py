@@ -1,4 +1,7 @@
 from decimal import Decimal
+from fractions import Fraction
+
+import pytest
 
 from flatledger import schemas
 from flatledger.operators import marts
@@ -99,3 +102,25 @@ def test_flats_of_one_area_are_compared_with_the_five_lowest_other_ids(spark):
     valued = pricing.comparable_flats(history_of(spark, rows)).orderBy("id").collect()
     assert [row.estimated_price for row in valued] == [8000] * 3 + [4000] * 5
     assert {(row.comparables, row.max_area_gap) for row in valued} == {(5, 0)}
+
+
+@pytest.mark.parametrize("session", ["spark", "splitting_spark"])
+def test_a_median_next_to_a_half_is_rounded_once(request, session):
+    middles = {
+        "just above": [(19_940_025, "99.73"), (20_020_896, "100.07")],
+        "just below, negative": [(-19_940_025, "99.73"), (-20_020_896, "100.07")],
+        "half to even, down": [(600_001, "3"), (600_002, "3")],
+        "half to even, up": [(1_400_010, "7"), (1_400_011, "7")],
+        "beyond doubles": [(2**62 + 1, "2"), (2**62 + 5, "2")],
+    }
+    ends = [(-(10**9), "1"), (2**62, "1")] * 4
+    rows = [
+        version(0, name, price, area=Decimal(area), district=name)
+        for name, flats in middles.items()
+        for price, area in flats + ends
+    ]
+    history = history_of(request.getfixturevalue(session), rows)
+    exact = {(name, round(sum(price / Fraction(area) for price, area in flats) / 2)) for name, flats in middles.items()}
+    assert ("just above", 200_005) in exact
+    for mart in (marts.district_current(history), marts.district_history(history, [day(1), day(2)])):
+        assert set(mart.select("district", "median_price_per_meter").collect()) == exact
