@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas
 from flatledger.functions import listing_text, money
-from flatledger.operators.keyed import first_per_key, keep_where
-from flatledger.runtime import spread
+from flatledger.operators.keyed import first_per_key, keep_where, large_groups
+from flatledger.runtime import materialize, spread
 
 FLAT_OF_THE_DAY = ["snapshot_date", "flat_hash"]
 # Spark sorts on a prefix of the first column, and most of a task's rows share their day.
@@ -70,16 +70,19 @@ def cleaned_figures(raw: DataFrame) -> DataFrame:
 
 def removed_rows(raw: DataFrame) -> DataFrame:
     """The raw rows that `clean` doesn't keep, unchanged, with the rule that removed each as `outcome`."""
-    best_first = _best_first()
-    rivals = [*_SORT_KEY, "rejected_for", "heat"]
-    place = F.row_number().over(Window.partitionBy(*rivals).orderBy(*best_first))
-    # All losers are wanted, so a flat's rows can't be thinned out before a shuffle. Instead they compete in
-    # one heat per input split, and only the heats' winners meet in a final.
-    heats = typed_listings(raw).withColumn("heat", F.spark_partition_id()).withColumn("place", place)
-    finals = heats.withColumn("heat", F.expr("IF(place = 1, NULL, heat)")).withColumn("place", place)
-    outcome = F.expr("coalesce(rejected_for, IF(heat IS NULL AND place = 1, NULL, 'duplicate'))")
-    restored = {"outcome": outcome, "link": F.col("raw_link"), "price": F.col("price_text")}
-    return finals.withColumns(restored).where("outcome IS NOT NULL").select(*schemas.REJECTS.names)
+    texts = [name for name in schemas.RAW.names if name not in ("link", "price")]
+    needed = [*texts, "raw_link", "price_text", "price", "flat_hash", "rejected_for"]
+    typed = materialize(typed_listings(raw).select(*needed))
+    removed, contenders = typed.where("rejected_for IS NOT NULL"), typed.where("rejected_for IS NULL")
+    # All losers are wanted, so a flat's rows can't be thinned out before a shuffle. If a flat has too many for
+    # one task, they first compete in one heat per input split, and only the heats' winners meet in the final.
+    heats = [] if large_groups(contenders, _SORT_KEY).isEmpty() else [[*_SORT_KEY, "heat"]]
+    contenders = contenders.withColumn("heat", F.spark_partition_id())
+    for rivals in [*heats, _SORT_KEY]:
+        placed = contenders.withColumn("place", F.row_number().over(Window.partitionBy(rivals).orderBy(_best_first())))
+        removed, contenders = removed.union(placed.where("place > 1").select(*typed.columns)), placed.where("place = 1")
+    restored = ["coalesce(rejected_for, 'duplicate') AS outcome", "raw_link AS link", "price_text AS price"]
+    return removed.selectExpr(*texts, *restored).select(*schemas.REJECTS.names)
 
 
 def reject_summary(raw: DataFrame, removed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from flatledger import schemas
 from flatledger.functions.validity import open_end
-from flatledger.operators.keyed import join_on_keys
+from flatledger.operators.keyed import join_on_keys, large_groups
 from flatledger.operators.quality import QualityError
 from flatledger.runtime import small_frame
 
@@ -28,6 +28,8 @@ MERGE_MARKS = {"opened_on": schemas.DATE, "closed_on": schemas.DATE, "closed_as"
 
 # New ids are handed out in this many independent sequences, so no task numbers them all.
 _ID_LANES = 16_384
+_LANE = f"pmod(xxhash64(flat_hash), {_ID_LANES})"
+MAX_ID = 2**63 - 1
 
 
 class Snapshot(NamedTuple):
@@ -82,36 +84,40 @@ def merge_snapshots(
 
     Closed history is not involved, so the cost follows the size of the market and not its age.
     A version whose `tracked` columns stand is left untouched, whatever else changed. New ids lie
-    above `last_id`.
+    above `last_id`; see `free_ids`.
     """
     if not calendar:
         return active.withColumns({name: F.lit(None).cast(kind) for name, kind in MERGE_MARKS.items()})
-    first_day = f"DATE '{calendar[0].day}'"
-    observed = _open_versions(stage, calendar, tracked)
+    first_day, values = f"DATE '{calendar[0].day}'", f"struct({', '.join(tracked)})"
+    sighting = f"IF(opened_on = {first_day}, struct({values} AS tracked, effective_from, ending), NULL) AS seen"
+    observed = _open_versions(stage, calendar, tracked).selectExpr("*", sighting)
+    compare = _compare_in_groups if large_groups(active, ["flat_hash"]).isEmpty() else _compare_by_joins
 
     # An active version that the first snapshot confirms ends when the observed one does.
-    values = f"struct({', '.join(tracked)})"
-    at_start = observed.where(f"opened_on = {first_day}").selectExpr(
-        "flat_hash", f"struct({values} AS tracked, effective_from, ending) AS seen"
-    )
-    ending = F.expr(
-        f"""CASE WHEN seen IS NULL THEN {_ending(f"TIMESTAMP_NTZ '{calendar[0].last_seen}'", first_day, "missing")}
-                 WHEN seen.tracked != {values} THEN {_ending("seen.effective_from", first_day, "changed")}
-                 ELSE seen.ending END"""
+    ending = f"""CASE WHEN opened_on IS NOT NULL THEN ending
+                      WHEN seen IS NULL THEN {_ending(f"TIMESTAMP_NTZ '{calendar[0].last_seen}'", first_day, "missing")}
+                      WHEN seen.tracked != {values} THEN {_ending("seen.effective_from", first_day, "changed")}
+                      ELSE seen.ending END"""
+    merged = compare(active, observed, values).withColumns(
+        {"ending": F.expr(ending), "id": F.expr(f"coalesce(id, {last_id:d}L + 1 + {_LANE} + (turn - 1) * {_ID_LANES})")}
     )
-    former = join_on_keys(active, at_start, ["flat_hash"], "left").withColumn("ending", ending).drop("seen")
-
-    # All other observed versions are new.
-    continued = active.selectExpr("flat_hash", *tracked, f"{first_day} AS opened_on").distinct()
-    lane = f"pmod(xxhash64(flat_hash), {_ID_LANES})"
-    turn = f"row_number() OVER (PARTITION BY {lane} ORDER BY flat_hash, opened_on) - 1L"
-    opened = join_on_keys(observed, continued, continued.columns, "left_anti").withColumn(
-        "id", F.expr(f"{last_id:d}L + 1 + {lane} + ({turn}) * {_ID_LANES}")
-    )
-    merged = former.unionByName(opened, allowMissingColumns=True)
     return _with_validity(merged).selectExpr(*schemas.HISTORY.names, *MERGE_MARKS)
 
 
+def free_ids(history: DataFrame) -> tuple[int, int]:
+    """A wide range of ids that no version has: above the first number and up to the second.
+
+    It begins at the highest id, unless that leaves little room. Then it is the widest gap between 65,536 stretches.
+    """
+    (highest,) = history.selectExpr("coalesce(max(id), 0)").first()
+    if highest < MAX_ID // 2:
+        return highest, MAX_ID
+    stretches = history.groupBy(F.shiftright("id", 48)).agg(F.min("id"), F.max("id"))
+    _, lows, highs = zip(*sorted(stretches.collect()), strict=True)
+    gaps = zip([-MAX_ID, *highs], [*(low - 1 for low in lows), MAX_ID], strict=True)
+    return max(gaps, key=lambda gap: gap[1] - gap[0])
+
+
 def reconcile(merged: DataFrame, stage_counts: Mapping[date, int], untouched: int = 0) -> dict[date, MergeReport]:
     """Count what each day's merge closed and opened, and hold the active versions against its stage rows.
 
@@ -164,6 +170,33 @@ def change_set(history: DataFrame, stage: DataFrame) -> DataFrame:
     return closings.unionByName(openings, allowMissingColumns=True)
 
 
+def _compare_in_groups(active: DataFrame, observed: DataFrame, values: str) -> DataFrame:
+    """The active versions with what was first `seen` of their flats, and the observed ones that continue none.
+
+    Those are numbered by `turn` within their lanes. A flat lies in one lane, so one shuffle serves all of this.
+    """
+    by_flat = "OVER (PARTITION BY lane, flat_hash)"
+    return (
+        active.unionByName(observed.drop("id"), allowMissingColumns=True)
+        .withColumn("lane", F.expr(_LANE))
+        .repartition("lane")
+        .sortWithinPartitions("lane", "flat_hash", "opened_on")
+        .withColumns({"is_first": F.expr("seen IS NOT NULL"), "seen": F.expr(f"first(seen, true) {by_flat}")})
+        .withColumn("confirmed", F.expr(f"bool_or(opened_on IS NULL AND seen.tracked <=> {values}) {by_flat}"))
+        .where("NOT (is_first AND confirmed)")
+        .withColumn("turn", F.expr("count(opened_on) OVER (PARTITION BY lane ORDER BY flat_hash, opened_on)"))
+    )
+
+
+def _compare_by_joins(active: DataFrame, observed: DataFrame, values: str) -> DataFrame:
+    """The same where a flat has too many active versions for one task. Adaptive execution can split these joins."""
+    former = join_on_keys(active, observed.where("seen IS NOT NULL").select("flat_hash", "seen"), ["flat_hash"], "left")
+    continued = active.selectExpr("flat_hash", f"{values} AS shown").distinct()
+    opened = join_on_keys(observed.selectExpr("*", "seen.tracked AS shown"), continued, continued.columns, "left_anti")
+    turn = f"bigint(row_number() OVER (PARTITION BY {_LANE} ORDER BY flat_hash, opened_on)) AS turn"
+    return former.unionByName(opened.drop("id").selectExpr("*", turn), allowMissingColumns=True)
+
+
 def _open_versions(snapshots: DataFrame, calendar: Sequence[Snapshot], tracked: Sequence[str]) -> DataFrame:
     """The rows that open a version, each with its `ending`, which is null while it lasts."""
     if len(calendar) == 1:

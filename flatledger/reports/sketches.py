@@ -18,6 +18,8 @@ _PERCENTILE_ACCURACY = 2_000
 _KLL_SIZE = 800
 # A distinct count is exact up to 2^14 ids and off by about 0.8% beyond.
 _THETA_LOG_SIZE = 14
+# The summaries of the input splits are first merged in this many groups, so that no task gets them all.
+_MERGE_GROUPS = 512
 
 
 def price_quantiles(history: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
@@ -92,11 +94,19 @@ def distinct_ads(sketches: DataFrame) -> DataFrame:
 def frequent_addresses(raw: DataFrame, share: float = 0.002) -> DataFrame:
     """Every address in at least this share of the rows, and none in less than half of it, in one pass."""
     reported, counters = round(2 / share), round(20 / share)
-    summary = raw.where("address != ''").selectExpr(
-        f"approx_top_k(address, {reported}, {counters}) AS top", "count(*) AS total_rows"
+    addresses = raw.where("address != ''").selectExpr("address", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
+    # Spark can't merge no summaries at all. One empty address makes sure of one, and counts for nothing.
+    addresses = addresses.union(raw.sparkSession.sql("SELECT '', 0"))
+    parts = addresses.groupBy("part").agg(
+        F.expr(f"approx_top_k_accumulate(address, {counters}) AS summary"),
+        F.expr("count_if(address != '') AS part_rows"),
+    )
+    summary = parts.selectExpr(
+        f"approx_top_k_estimate(approx_top_k_combine(summary, {counters}), {reported}) AS top",
+        "sum(part_rows) AS total_rows",
     )
     return (
         summary.selectExpr("inline(top) AS (address, approx_rows)", "total_rows")
         # The counters are off by less than a fifth of the share, so a cut halfway keeps both promises.
-        .where(f"approx_rows >= {0.75 * share}D * total_rows")
+        .where(f"address != '' AND approx_rows >= {0.75 * share}D * total_rows")
     )
