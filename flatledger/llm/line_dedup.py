@@ -7,7 +7,7 @@ enough words left after the first shared one (positional filter). A parity bitma
 No filter loses a match. Everything runs in Spark's own functions.
 
 One match is enough to remove a line, which keeps large families of similar lines cheap: every line
-is tried against one likely relative before it searches all others, and equal sets search only once.
+is tried against a few likely relatives before it searches all others, and equal sets search only once.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ from flatledger.runtime import estimated_bytes
 
 # The number of frequency counters follows the stored size of the corpus, so that their mean load stays the same.
 _BYTES_PER_COUNTER = 8192
-_MIN_COUNTERS, _MAX_COUNTERS = 1 << 12, 1 << 23
+_MIN_COUNTERS, _MAX_COUNTERS = 1 << 14, 1 << 21
 
 # A token is a word's hash below its frequency class, so that plain sorting puts rare words first.
 _CLASS_SHIFT = 56
@@ -30,11 +30,15 @@ _CLASSES_PER_DOUBLING = 3
 _FIRST_CROWDED_TOKEN = 10 * _CLASSES_PER_DOUBLING << _CLASS_SHIFT
 
 # Sets above this size saturate 64 parity bits, and get a second bitmap for half of their words.
-_SMALL_SET = 80
+_SMALL_SET = 56
+_LONG_LIST = 256
+_ELDERS_PER_LIST = 16
 _COUNTERS_PER_CHUNK = 4096
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 _SUMMARY = ["size", "bits", "half_bits"]
 _SET = ["digest", "size", "bits"]
+_SIZES = ("a.size", "b.size")
+_DIFFERING_BITS = "bit_count({0}) + bit_count(a.bits ^ b.bits ^ {0})".format("coalesce(a.half_bits ^ b.half_bits, 0L)")
 
 
 def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int | None = None) -> DataFrame:
@@ -45,14 +49,14 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int | None
     and lines are ordered by these.
 
     Word frequencies are counted over all texts, in `counters` counters that words share by their hash; by default
-    as many as suit the corpus, up to a table of 8 MB. Sharing can slow the search but never changes its answer.
+    as many as suit the corpus, up to a table of 16 MB. Sharing can slow the search but never changes its answer.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
     limit = Fraction(str(threshold))
     counters = counters or min(max(estimated_bytes(docs) // _BYTES_PER_COUNTER, _MIN_COUNTERS), _MAX_COUNTERS)
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
-    lines = stored(_sketches(texts, counters, limit))
+    lines = stored(_sketches(texts, max(counters - 1, 1).bit_length(), limit))
 
     relatives = stored(_with_first(lines.drop("prefix"), ["family"], "eldest"))
     like_eldest = " AND ".join(f"{name} = eldest.{name}" for name in _SET)
@@ -61,7 +65,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int | None
     copies = twins.union(relatives.where(like_eldest).select("id", "line", "eldest.line"))
 
     likely = variants.join(twins, "id", "left_anti").selectExpr("struct(*) AS a", "eldest AS b")
-    followers = _verified(likely.where(_may_match(limit)), lines, texts, limit)
+    likely = likely.where(_may_match(limit)).select("a.id", "b.id").union(_nearest_elders(lines, copies, limit))
+    followers = _verified(likely, lines, texts, limit)
     settled = copies.selectExpr("id", "true AS is_copy").union(followers.selectExpr("id", "false"))
     searching = lines.join(settled, "id", "left").where("is_copy IS NOT TRUE").withColumn("open", F.isnull("is_copy"))
     others = _verified(_candidates(searching, limit), lines, texts, limit).join(followers, "id", "left_anti")
@@ -106,44 +111,49 @@ def _words(blanks: str = "\t\v\f\r") -> Column:
     return F.split(spaced, " ")
 
 
-def _frequency_classes(texts: DataFrame, counters: int) -> DataFrame:
-    """One row with an array of each counter's total on a logarithmic scale."""
+def _counter(counter_bits: int) -> str:
+    return f"shiftrightunsigned(hash(word), {32 - counter_bits})"
+
+
+def _frequency_classes(texts: DataFrame, counter_bits: int) -> DataFrame:
+    """One row with an array of each counter's total on a logarithmic scale, shifted to its place in a token."""
     words = texts.select(F.explode_outer(_words("\n")).alias("word"))
-    hits = words.selectExpr(f"pmod(xxhash64(word), {counters}L) AS id").union(texts.sparkSession.range(counters))
-    rank = f"tinyint(least({_CLASSES_PER_DOUBLING} * log2(count(*)), 127)) AS class"
-    chunks = hits.groupBy("id").agg(F.expr(rank)).groupBy(F.expr(f"id div {_COUNTERS_PER_CHUNK}").alias("chunk"))
+    counters = texts.sparkSession.range(1 << counter_bits).selectExpr("int(id)")
+    rank = f"shiftleft(bigint(least({_CLASSES_PER_DOUBLING} * log2(count(*)), 127)), {_CLASS_SHIFT}) AS class"
+    classes = words.selectExpr(f"{_counter(counter_bits)} AS id").union(counters).groupBy("id").agg(F.expr(rank))
+    chunks = classes.groupBy(F.expr(f"id div {_COUNTERS_PER_CHUNK} AS chunk"))
     ordered = chunks.agg(F.expr("sort_array(collect_list(struct(id, class))).class AS classes"))
     return ordered.selectExpr("flatten(sort_array(collect_list(struct(chunk, classes))).classes)")
 
 
-def _sketches(texts: DataFrame, counters: int, limit: Fraction) -> DataFrame:
+def _sketches(texts: DataFrame, counter_bits: int, limit: Fraction) -> DataFrame:
     """Per line with words: an `id`, its set's `digest`, `size` and parity bitmaps, its `prefix` and its `family`.
 
     The prefix has the numbers of the lists of the rarest tokens; odd ones are those of frequent words. Edits
     bring in rare words, so similar lines tend to agree on the prefix's end, which names their family.
     """
     lines = texts.select("key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
-    hashes = "array_distinct(transform(array_remove(words, ''), word -> xxhash64(word)))"
     # Mentioned only once, the table is read in place. A second mention would make Spark copy it into every row.
-    rarity = f"shiftleft(bigint(coalesce(classes[int(pmod(hash, {counters}L))], 0Y)), {_CLASS_SHIFT})"
-    token = f"{rarity} | shiftrightunsigned(hash, {64 - _CLASS_SHIFT})"
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63L)))"
-    length = _prefix_length("size(tokens)", limit)
+    rarity = f"coalesce(get(classes, {_counter(counter_bits)}), 0L)"
+    token = f"{rarity} | shiftrightunsigned(xxhash64(word), {64 - _CLASS_SHIFT})"
+    tokens = f"sort_array(array_distinct(transform(array_remove(words, ''), word -> {token})))"
+    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))"
     list_number = f"int(token & {2**31 - 2}L) + int(token >= {_FIRST_CROWDED_TOKEN}L)"
+    prefix = f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', limit)}), token -> {list_number})"
     return (
-        lines.withColumns({"words": _words(), "classes": _frequency_classes(texts, counters).scalar()})
-        .selectExpr("struct(key, line_no) AS line", f"sort_array(transform({hashes}, hash -> {token})) AS tokens")
+        lines.withColumns({"words": _words(), "classes": _frequency_classes(texts, counter_bits).scalar()})
+        .selectExpr("struct(key, line_no) AS line", f"{tokens} AS tokens")
         .selectExpr(
             "monotonically_increasing_id() AS id",
             "line",
             "xxhash64(tokens) AS digest",
             "size(tokens) AS size",
             f"{parity.format('1L')} AS bits",
-            f"IF(size(tokens) > {_SMALL_SET}, {parity.format('shiftright(token, 6) & 1L')}, NULL) AS half_bits",
-            f"transform(slice(tokens, 1, {length}), token -> {list_number}) AS prefix",
-            f"xxhash64(get(tokens, {length} - 1), get(tokens, {length} - 2)) AS family",
+            f"IF(size(tokens) > {_SMALL_SET}, {parity.format('token & 1L')}, NULL) AS half_bits",
+            f"{prefix} AS prefix",
         )
         .where("size > 0")
+        .withColumn("family", F.expr("xxhash64(element_at(prefix, -1), try_element_at(prefix, -2))"))
     )
 
 
@@ -159,49 +169,67 @@ def _prefix_length(size: str, share: Fraction) -> str:
     return f"int({size} * {share.denominator - share.numerator}L div {share.denominator}) + 1"
 
 
-def _enough(shared: str, limit: Fraction) -> str:
+def _enough(shared: str, limit: Fraction, sizes: Sequence[str] = _SIZES) -> str:
     """Whether sets `a` and `b` with so many shared words reach the limit, in whole numbers."""
-    return f"{shared} * {limit.numerator + limit.denominator}L >= (a.size + b.size) * {limit.numerator}L"
+    return f"{shared} * {limit.numerator + limit.denominator}L >= ({' + '.join(sizes)}) * {limit.numerator}L"
+
+
+def _may_match(limit: Fraction, sizes: Sequence[str] = _SIZES) -> str:
+    """The bitmap filter, in which each differing bit stands for a word of only one set, and the length filter."""
+    bounds = [f"shiftright({' + '.join(sizes)} - ({_DIFFERING_BITS}), 1)", f"least({', '.join(sizes)})"]
+    return " AND ".join(_enough(bound, limit, sizes) for bound in bounds)
 
 
-def _may_match(limit: Fraction) -> str:
-    """The length filter, and the bitmap filter: each differing bit stands for a word that only one set has."""
-    in_half = "coalesce(a.half_bits ^ b.half_bits, 0L)"
-    unshared = f"bit_count({in_half}) + bit_count(a.bits ^ b.bits ^ {in_half})"
-    bounds = ["least(a.size, b.size)", f"shiftright(a.size + b.size - ({unshared}), 1)"]
-    return " AND ".join(_enough(bound, limit) for bound in bounds)
+def _nearest_elders(lines: DataFrame, copies: DataFrame, limit: Fraction) -> DataFrame:
+    """Pairs of ids: each line in a long list with the most similar of that list's elders before it.
+
+    An elder is the first line to have the list's token at some position, so the elders are early and varied.
+    """
+    entries = lines.where("element_at(prefix, -1) & 1 = 1").selectExpr(
+        "id", f"struct(line, id, {', '.join(_SUMMARY)}) AS a", "posexplode_outer(prefix) AS (position, list)"
+    )
+    long_lists = stored(entries.where("list & 1 = 1").groupBy("list").count().where(f"count > {_LONG_LIST}"))
+    crowd = stored(entries.join(broadcast_if_small(long_lists), "list", "left_semi").join(copies, "id", "left_anti"))
+    firsts = crowd.groupBy("list", F.expr(f"position % {_ELDERS_PER_LIST}")).agg(F.min("a").alias("elder"))
+    earlier = f"filter(elders, b -> b.line < a.line AND {_may_match(limit)})"
+    nearest = f"slice(sort_array(transform({earlier}, b -> struct({_DIFFERING_BITS} AS bits, b.id AS id))), 1, 1).id"
+    elders = firsts.groupBy("list").agg(F.collect_list("elder").alias("elders"))
+    return join_on_keys(crowd, elders, ["list"]).selectExpr("id", f"explode({nearest})")
 
 
 def _candidates(lines: DataFrame, limit: Fraction) -> DataFrame:
-    """The pairs `a`, `b` that pass all filters and whose later line may be `open`, without an earlier match so far.
+    """The pairs of ids that pass all filters and whose later line may be `open`, without an earlier match so far.
 
     The larger set `a` probes with its whole prefix; of the smaller, `b`, a shorter one is enough. At a
     frequent word, lines that are no longer open probe a second list without their like, so they never meet.
     """
 
     def postings(prefix: str, lists: str) -> DataFrame:
-        line = ["id", "line.key.doc_id", "open", *_SUMMARY]
-        entries = lines.selectExpr(*line, f"posexplode_outer({prefix}) AS (position, number)")
-        return entries.selectExpr("*", "size - position AS rest", f"{lists} AS list")
+        entries = lines.selectExpr("*", f"posexplode_outer({prefix}) AS (position, number)")
+        # Postings are the largest shuffle, so the size, the tokens left and the flag share one field.
+        shape = "shiftleft(bigint(size), 32) + 2L * (size - position) + int(open) AS shape"
+        return entries.selectExpr("id", "line.key.doc_id", "bits", "half_bits", shape, f"{lists} AS list")
 
     probes = postings("prefix", "IF(number & 1 = 1 AND NOT open, ~number, number)")
     index = postings(
         f"slice(prefix, 1, {_prefix_length('size', 2 * limit / (1 + limit))})",
         "explode(IF(number & 1 = 1 AND open, array(number, ~number), array(number)))",
     )
+    sizes = ("shiftright(a.shape, 32)", "shiftright(b.shape, 32)")
+    later = "IF(a.doc_id > b.doc_id, a.shape, IF(a.doc_id < b.doc_id, b.shape, a.shape | b.shape))"
     conditions = [
         "a.list = b.list",
-        "(a.size > b.size OR a.size = b.size AND a.id > b.id)",
-        _enough("least(a.rest, b.rest)", limit),
-        _may_match(limit),
-        "CASE WHEN a.doc_id > b.doc_id THEN a.open WHEN a.doc_id < b.doc_id THEN b.open ELSE a.open OR b.open END",
+        _may_match(limit, sizes),
+        _enough(f"least(shiftright(a.shape, 1) & {2**31 - 1}L, shiftright(b.shape, 1) & {2**31 - 1}L)", limit, sizes),
+        f"({' > '.join(sizes)} OR {' = '.join(sizes)} AND a.id > b.id)",
+        f"{later} & 1 = 1",
     ]
-    return probes.alias("a").join(index.alias("b"), F.expr(" AND ".join(conditions)))
+    return probes.alias("a").join(index.alias("b"), F.expr(" AND ".join(conditions))).select("a.id", "b.id")
 
 
 def _verified(candidates: DataFrame, lines: DataFrame, texts: DataFrame, limit: Fraction) -> DataFrame:
     """The later lines of the pairs that reach the limit. Only the lines in pairs are cut out of their texts."""
-    pairs = stored(candidates.selectExpr("a.id AS one", "b.id AS other").distinct())
+    pairs = stored(candidates.toDF("one", "other").distinct())
     involved = lines.join(pairs.selectExpr("explode(array(one, other)) AS id").distinct(), "id")
     wanted = stored(involved.groupBy("line.key").agg(F.collect_list(F.struct("line.line_no", "id")).alias("wanted")))
 
