@@ -1,8 +1,8 @@
 """Remove the lines that nearly repeat an earlier one, by an exact set-similarity join (Xiao et al., WWW 2008).
 
-A line is the set of its words. With the words ordered from rare to frequent, two similar lines must
-share one of their first few (prefix filter), be of about the same size (length filter), and have
-enough words left after the first shared one (positional filter). A parity bitmap of the words
+A line is the set of its words' 64-bit hashes. With the words ordered from rare to frequent, two similar
+lines must share one of their first few (prefix filter), be of about the same size (length filter), and
+have enough words left after the first shared one (positional filter). A parity bitmap of the words
 (Sandes et al., 2020) discards nearly all pairs that pass these by chance, and the rest are verified.
 No filter loses a match. Everything runs in Spark's own functions.
 
@@ -30,8 +30,8 @@ _CLASSES_PER_DOUBLING = 3
 _FIRST_CROWDED_TOKEN = 10 * _CLASSES_PER_DOUBLING << _CLASS_SHIFT
 
 # Sets above this size saturate 64 parity bits, and get a second bitmap for half of their words.
-_SMALL_SET = 56
-_LONG_LIST = 256
+_SMALL_SET = 64
+_MANY_REPEATS = 32
 _ELDERS_PER_LIST = 16
 _COUNTERS_PER_CHUNK = 4096
 _HAS_WORD = r"[^\x20\x09-\x0D]"
@@ -58,15 +58,17 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int | None
     texts = docs.select(row_key().alias("key"), whole_text().alias("text"))
     lines = stored(_sketches(texts, max(counters - 1, 1).bit_length(), limit))
 
-    relatives = stored(_with_first(lines.drop("prefix"), ["family"], "eldest"))
+    # Edits bring in rare words, which come first, so similar lines tend to agree on the end of their prefix.
+    family = F.expr("xxhash64(element_at(prefix, -1), try_element_at(prefix, -2))")
+    relatives = stored(_with_first(lines.withColumn("family", family).drop("prefix"), ["family"], "eldest"))
     like_eldest = " AND ".join(f"{name} = eldest.{name}" for name in _SET)
     variants = relatives.where(f"NOT ({like_eldest})")
     twins = stored(_with_first(variants.drop("eldest"), _SET, "twin").selectExpr("id", "line", "twin.line AS earlier"))
     copies = twins.union(relatives.where(like_eldest).select("id", "line", "eldest.line"))
 
     likely = variants.join(twins, "id", "left_anti").selectExpr("struct(*) AS a", "eldest AS b")
-    likely = likely.where(_may_match(limit)).select("a.id", "b.id").union(_nearest_elders(lines, copies, limit))
-    followers = _verified(likely, lines, texts, limit)
+    likely = stored(likely.where(_may_match(limit)).selectExpr("a.id", "b.id AS relative"))
+    followers = _verified(likely.union(_nearest_elders(lines, likely, copies, limit)), lines, texts, limit)
     settled = copies.selectExpr("id", "true AS is_copy").union(followers.selectExpr("id", "false"))
     searching = lines.join(settled, "id", "left").where("is_copy IS NOT TRUE").withColumn("open", F.isnull("is_copy"))
     others = _verified(_candidates(searching, limit), lines, texts, limit).join(followers, "id", "left_anti")
@@ -111,8 +113,8 @@ def _words(blanks: str = "\t\v\f\r") -> Column:
     return F.split(spaced, " ")
 
 
-def _counter(counter_bits: int) -> str:
-    return f"shiftrightunsigned(hash(word), {32 - counter_bits})"
+def _counter(word_hash: str, counter_bits: int) -> str:
+    return f"int(shiftrightunsigned({word_hash}, {64 - counter_bits}))"
 
 
 def _frequency_classes(texts: DataFrame, counter_bits: int) -> DataFrame:
@@ -120,24 +122,23 @@ def _frequency_classes(texts: DataFrame, counter_bits: int) -> DataFrame:
     words = texts.select(F.explode_outer(_words("\n")).alias("word"))
     counters = texts.sparkSession.range(1 << counter_bits).selectExpr("int(id)")
     rank = f"shiftleft(bigint(least({_CLASSES_PER_DOUBLING} * log2(count(*)), 127)), {_CLASS_SHIFT}) AS class"
-    classes = words.selectExpr(f"{_counter(counter_bits)} AS id").union(counters).groupBy("id").agg(F.expr(rank))
+    classes = counters.union(words.selectExpr(_counter("xxhash64(word)", counter_bits))).groupBy("id").agg(F.expr(rank))
     chunks = classes.groupBy(F.expr(f"id div {_COUNTERS_PER_CHUNK} AS chunk"))
     ordered = chunks.agg(F.expr("sort_array(collect_list(struct(id, class))).class AS classes"))
     return ordered.selectExpr("flatten(sort_array(collect_list(struct(chunk, classes))).classes)")
 
 
 def _sketches(texts: DataFrame, counter_bits: int, limit: Fraction) -> DataFrame:
-    """Per line with words: an `id`, its set's `digest`, `size` and parity bitmaps, its `prefix` and its `family`.
+    """Per line with words: an `id`, its set's `digest`, `size` and parity bitmaps, and its `prefix`.
 
-    The prefix has the numbers of the lists of the rarest tokens; odd ones are those of frequent words. Edits
-    bring in rare words, so similar lines tend to agree on the prefix's end, which names their family.
+    The prefix has the numbers of the lists of the rarest tokens; odd ones are those of frequent words.
     """
     lines = texts.select("key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
     # Mentioned only once, the table is read in place. A second mention would make Spark copy it into every row.
-    rarity = f"coalesce(get(classes, {_counter(counter_bits)}), 0L)"
-    token = f"{rarity} | shiftrightunsigned(xxhash64(word), {64 - _CLASS_SHIFT})"
-    tokens = f"sort_array(array_distinct(transform(array_remove(words, ''), word -> {token})))"
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, hash(token)))"
+    token = f"coalesce(get(classes, {_counter('hash', counter_bits)}), 0L) | hash & {(1 << _CLASS_SHIFT) - 1}L"
+    hashes = "array_distinct(transform(array_remove(words, ''), word -> xxhash64(word)))"
+    tokens = f"sort_array(transform({hashes}, hash -> {token}))"
+    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63L)))"
     list_number = f"int(token & {2**31 - 2}L) + int(token >= {_FIRST_CROWDED_TOKEN}L)"
     prefix = f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', limit)}), token -> {list_number})"
     return (
@@ -149,11 +150,10 @@ def _sketches(texts: DataFrame, counter_bits: int, limit: Fraction) -> DataFrame
             "xxhash64(tokens) AS digest",
             "size(tokens) AS size",
             f"{parity.format('1L')} AS bits",
-            f"IF(size(tokens) > {_SMALL_SET}, {parity.format('token & 1L')}, NULL) AS half_bits",
+            f"IF(size(tokens) > {_SMALL_SET}, {parity.format('shiftright(token, 6) & 1L')}, NULL) AS half_bits",
             f"{prefix} AS prefix",
         )
         .where("size > 0")
-        .withColumn("family", F.expr("xxhash64(element_at(prefix, -1), try_element_at(prefix, -2))"))
     )
 
 
@@ -180,15 +180,16 @@ def _may_match(limit: Fraction, sizes: Sequence[str] = _SIZES) -> str:
     return " AND ".join(_enough(bound, limit, sizes) for bound in bounds)
 
 
-def _nearest_elders(lines: DataFrame, copies: DataFrame, limit: Fraction) -> DataFrame:
-    """Pairs of ids: each line in a long list with the most similar of that list's elders before it.
+def _nearest_elders(lines: DataFrame, likely: DataFrame, copies: DataFrame, limit: Fraction) -> DataFrame:
+    """Pairs of ids: each line in a list with many `likely` repeats, and the most similar of its elders before it.
 
     An elder is the first line to have the list's token at some position, so the elders are early and varied.
     """
     entries = lines.where("element_at(prefix, -1) & 1 = 1").selectExpr(
         "id", f"struct(line, id, {', '.join(_SUMMARY)}) AS a", "posexplode_outer(prefix) AS (position, list)"
     )
-    long_lists = stored(entries.where("list & 1 = 1").groupBy("list").count().where(f"count > {_LONG_LIST}"))
+    repeats = entries.where("list & 1 = 1").join(broadcast_if_small(likely), "id").groupBy("list").count()
+    long_lists = stored(repeats.where(f"count > {_MANY_REPEATS}"))
     crowd = stored(entries.join(broadcast_if_small(long_lists), "list", "left_semi").join(copies, "id", "left_anti"))
     firsts = crowd.groupBy("list", F.expr(f"position % {_ELDERS_PER_LIST}")).agg(F.min("a").alias("elder"))
     earlier = f"filter(elders, b -> b.line < a.line AND {_may_match(limit)})"
@@ -206,9 +207,11 @@ def _candidates(lines: DataFrame, limit: Fraction) -> DataFrame:
 
     def postings(prefix: str, lists: str) -> DataFrame:
         entries = lines.selectExpr("*", f"posexplode_outer({prefix}) AS (position, number)")
-        # Postings are the largest shuffle, so the size, the tokens left and the flag share one field.
-        shape = "shiftleft(bigint(size), 32) + 2L * (size - position) + int(open) AS shape"
-        return entries.selectExpr("id", "line.key.doc_id", "bits", "half_bits", shape, f"{lists} AS list")
+        # Postings are the largest shuffle, so size, position and flag share one field; understating a position
+        # only weakens the filter. And only at frequent words do they tell which line is the later.
+        shape = "shiftleft(bigint(size), 12) + 2 * least(position, 2047) + int(open) AS shape"
+        place = "IF(number & 1 = 1, line.key.doc_id, 0) AS doc_id"
+        return entries.selectExpr("id", place, "bits", "half_bits", shape, f"{lists} AS list")
 
     probes = postings("prefix", "IF(number & 1 = 1 AND NOT open, ~number, number)")
     index = postings(
@@ -216,11 +219,12 @@ def _candidates(lines: DataFrame, limit: Fraction) -> DataFrame:
         "explode(IF(number & 1 = 1 AND open, array(number, ~number), array(number)))",
     )
     sizes = ("shiftright(a.shape, 32)", "shiftright(b.shape, 32)")
+    tokens_left = [f"shiftright({side}.shape, 12) - shiftright({side}.shape & 4095, 1)" for side in "ab"]
     later = "IF(a.doc_id > b.doc_id, a.shape, IF(a.doc_id < b.doc_id, b.shape, a.shape | b.shape))"
     conditions = [
         "a.list = b.list",
         _may_match(limit, sizes),
-        _enough(f"least(shiftright(a.shape, 1) & {2**31 - 1}L, shiftright(b.shape, 1) & {2**31 - 1}L)", limit, sizes),
+        _enough(f"least({', '.join(tokens_left)})", limit, sizes),
         f"({' > '.join(sizes)} OR {' = '.join(sizes)} AND a.id > b.id)",
         f"{later} & 1 = 1",
     ]
