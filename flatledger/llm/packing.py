@@ -86,10 +86,10 @@ def assemble_sequences(pieces: DataFrame, bits: int, pad_id: int, sequence_lengt
 
 def _cut(docs: DataFrame, vocabulary: Vocabulary, end_id: int, sequence_length: int) -> DataFrame:
     """Each document as full sequences and one shorter rest."""
-    bits = vocabulary.bits(end_id)
+    bits, encode = vocabulary.bits(end_id), vocabulary.encoder(docs.sparkSession, end_id)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for doc_ids, doc_tokens, ids in vocabulary.encode(batches, end_id):
+        for doc_ids, doc_tokens, ids in encode(batches):
             counts = -(-doc_tokens // sequence_length)
             owners = np.repeat(np.arange(len(counts)), counts)
             starts = ranges(np.zeros_like(counts), counts) * sequence_length

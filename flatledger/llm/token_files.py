@@ -39,11 +39,11 @@ def write_token_files(
     spark = docs.sparkSession
     if Files(spark, folder).exists(f"{folder}/manifest/_SUCCESS"):
         raise FileExistsError(f"{folder} holds token files already")
-    address, bits = _shard_folder(spark, folder), vocabulary.bits(end_id)
+    address, bits, encode = _shard_folder(spark, folder), vocabulary.bits(end_id), vocabulary.encoder(spark, end_id)
 
     def write_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         store, path = FileSystem.from_uri(address)
-        encoded = vocabulary.encode(batches, end_id)
+        encoded = encode(batches)
         for number, first_portion in enumerate(encoded):
             name = f"{TaskContext.get().partitionId():07d}-{number:05d}-{uuid.uuid4().hex}.tokens"
             store.create_dir(path)

@@ -2,7 +2,7 @@
 
 import os
 import string
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, chain
 from pathlib import Path
@@ -10,6 +10,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from flatledger.llm.batches import starts_of, text_portions
@@ -23,6 +24,9 @@ _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # A tokenizer is given single words only if it drops white space and encodes these texts just like their words.
 _PROBES = [" It's  in the\tNew York,\n\n1 000.5 ... ( é \x0b中 文\x0cof a\r\n", "e.g., U.S.'s end.) a,b.\u0301 Z."]
 
+# Some documents' ids, their token counts, and all their token ids in a row.
+Encoded = tuple[pa.Array, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -46,20 +50,27 @@ class Vocabulary:
         """The fewest bits that hold every id."""
         return max(self.size - 1, end_id, 1).bit_length()
 
-    def encode(self, docs: Iterable[pa.RecordBatch], end_id: int) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
-        """For batches of `doc_id` and `text`: portions of doc ids, their token counts, and their ids in a row.
+    def encoder(self, spark: SparkSession, end_id: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[Encoded]]:
+        """A function for tasks that encodes batches of `doc_id` and `text`, a portion at a time.
 
         Every document ends in `end_id`. Nothing else is added, and nothing is cut off.
         """
-        tokenizer = _tokenizer(self.definition)
-        words = _KnownWords(tokenizer)
-        for batch in docs:
-            for some in text_portions(batch["text"], _PORTION_BYTES):
-                texts = batch["text"][some]
-                encoded = words.encode(texts) if self.word_by_word else _encode(tokenizer, texts.to_pylist())
-                offsets = encoded.offsets.to_numpy()
-                ids = np.insert(encoded.flatten().to_numpy(), offsets[1:], end_id)
-                yield batch["doc_id"][some], np.diff(offsets) + 1, ids
+        # A Python worker keeps a broadcast value from one task to the next, and with it the words that it has met.
+        memory = spark.sparkContext.broadcast([])
+
+        def encode(docs: Iterable[pa.RecordBatch]) -> Iterator[Encoded]:
+            if not memory.value:
+                memory.value.extend([tokenizer := _tokenizer(self.definition), _KnownWords(tokenizer)])
+            tokenizer, words = memory.value
+            for batch in docs:
+                for some in text_portions(batch["text"], _PORTION_BYTES):
+                    texts = batch["text"][some]
+                    encoded = words.encode(texts) if self.word_by_word else _encode(tokenizer, texts.to_pylist())
+                    offsets = encoded.offsets.to_numpy()
+                    ids = np.insert(encoded.flatten().to_numpy(), offsets[1:], end_id)
+                    yield batch["doc_id"][some], np.diff(offsets) + 1, ids
+
+        return encode
 
 
 class _KnownWords:
@@ -78,8 +89,8 @@ class _KnownWords:
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
         (words, first_words), known = _cut_into_words(texts), len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode_new(self._words[known:])])
+        new_ids = self._encode_new(numbered.dictionary[known:])
+        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
         by_word = self._ids.take(numbered.indices[known:])
         return pa.LargeListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 

@@ -45,13 +45,13 @@ def test_a_shard_gives_any_range_and_notices_damage():
 
 
 @pytest.mark.parametrize(("name", "word_by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
-def test_encoding_equals_that_of_whole_texts(name, word_by_word, monkeypatch):
+def test_encoding_equals_that_of_whole_texts(spark, name, word_by_word, monkeypatch):
     monkeypatch.setattr(tokenizing, "_PORTION_BYTES", 2000)
     monkeypatch.setattr(tokenizing, "_MAX_KNOWN_BYTES", 3000)
     random, vocabulary = Random(1), Vocabulary.load(name)
     signs = [*"abstJZΣİé中1 .,.,'!  \n\t\x0b\x1c\x85 ́̌　😀", "'ll", "<|endoftext|>", "<|ENDOFTEXT|>"]
     texts = ["".join(random.choices(signs, k=random.randrange(40))) for _ in range(3000)]
-    portions = list(vocabulary.encode([pa.record_batch({"doc_id": range(len(texts)), "text": texts})], 1))
+    portions = list(vocabulary.encoder(spark, 1)([pa.record_batch({"doc_id": range(len(texts)), "text": texts})]))
     tokenizer = Tokenizer.from_str(vocabulary.definition)
     expected = [[*tokenizer.encode(text, add_special_tokens=False).ids, 1] for text in texts]
     assert vocabulary.word_by_word == word_by_word
