@@ -5,7 +5,8 @@ import inspect
 import json
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, is_dataclass
 from datetime import date
 from typing import Literal, get_args, get_origin
@@ -15,13 +16,14 @@ from pyspark.sql.types import StructType
 
 from flatledger import schemas
 from flatledger.functions.validity import dates_between
-from flatledger.operators import cleaning, history_care, quality, staging
+from flatledger.operators import cleaning, history_care, quality
 from flatledger.operators.quality import QualityError
-from flatledger.plans import mart_refresh, modelling, nightly, raw_layer, silver_layer, warehouse
+from flatledger.plans import mart_refresh, modelling, nightly, publishing, raw_layer, repairs, silver_layer, warehouse
 from flatledger.plans.lake import Lake
 from flatledger.plans.price_history import LateSnapshotError
 from flatledger.queries.catalogue import QUERIES
 from flatledger.session import build_session
+from flatledger.sources.day_folders import UnfinishedSwapError
 from flatledger.sources.jdbc import Database
 from flatledger.sources.line_files import read_lines
 from flatledger.sources.tables import stream_files
@@ -49,8 +51,19 @@ def night(lake: Lake, pages: str, day: date | None = None, from_start: bool = Fa
 @command
 def backfill(lake: Lake, first: date, last: date):
     """Clean and merge a range of raw days, skipping those that fail a gate."""
-    nightly.backfill(lake, first, last)
-    status(lake)
+    with _checked_merges(lake):
+        nightly.backfill(lake, first, last)
+        status(lake)
+
+
+@command
+def layers(lake: Lake, listings: str, enforce: bool = False):
+    """Store scraped records and take each day as far as its gates allow; with --enforce, a failed gate is an error."""
+    nightly.run_layers(lake, _parquet(lake, listings, schemas.RAW))
+    outcomes = nightly.day_outcomes(lake).orderBy("snapshot_date")
+    _show([outcome.asDict() for outcome in outcomes.collect()])
+    if enforce:
+        quality.refuse_any(outcomes.where("failed_gate IS NOT NULL"), "some days failed a gate")
 
 
 @command
@@ -69,8 +82,16 @@ def status(lake: Lake):
 
 @command
 def unused(lake: Lake, keep_versions: int = 30):
-    """List the folders that none of a table's latest versions reads. Nothing is deleted."""
-    _show([folder for table in lake.versioned_tables() for folder in table.unused_folders(keep_versions)])
+    """List replaced day folders and those that none of a table's latest versions reads. Nothing is deleted."""
+    of_tables = [folder for table in lake.versioned_tables() for folder in table.unused_folders(keep_versions)]
+    _show(of_tables + [folder for layer in lake.day_layers() for folder in layer.unused_folders()])
+
+
+@command
+def recover(lake: Lake):
+    """Finish replacing the day folders whose writer stopped halfway. Run it while no job writes."""
+    for layer in lake.day_layers():
+        layer.recover()
 
 
 @command
@@ -93,10 +114,10 @@ def repair_raw(lake: Lake):
 
 @command
 def clean(lake: Lake, days: list[date], strict: bool = False, plain_spaces: bool = False, keep_rejects: bool = False):
-    """Turn raw days into checked snapshots with one row per flat, and log both layers' quality."""
-    raw = cleaning.with_plain_spaces(lake.raw.read(days)) if plain_spaces else lake.raw.read(days)
+    """Turn ready raw days into checked snapshots with one row per flat."""
+    raw = raw_layer.raw_days(lake, days)
+    raw = cleaning.with_plain_spaces(raw) if plain_spaces else raw
     verdicts = _show(silver_layer.clean_days(lake, days, raw, strict))
-    silver_layer.log_quality(lake, days, raw, lake.silver.read(days))
     if keep_rejects:
         silver_layer.keep_rejects(lake, days, raw)
     quality.enforce(verdicts)
@@ -120,31 +141,31 @@ def stage(lake: Lake, day: date, strict: bool = False):
 @command
 def merge(lake: Lake, day: date | None = None, max_shrink_percent: float | None = None):
     """Merge one ready snapshot into the history, or without a day all that are waiting."""
-    if day is None:
-        reports = warehouse.merge_waiting_days(lake, max_shrink_percent=max_shrink_percent)
-    else:
-        reports = {day: warehouse.merge_day(lake, day, max_shrink_percent=max_shrink_percent)}
-    _show({str(merged): report for merged, report in reports.items()})
-    if not all(report.passed for report in reports.values()):
-        raise QualityError("the active versions differ in number from the stage rows")
+    with _checked_merges(lake):
+        if day is None:
+            reports = warehouse.merge_waiting_days(lake, max_shrink_percent=max_shrink_percent)
+        else:
+            reports = {day: warehouse.merge_day(lake, day, max_shrink_percent=max_shrink_percent)}
+        _show({str(merged): report for merged, report in reports.items()})
 
 
 @command
 def merge_late(lake: Lake, day: date):
-    """Take in a snapshot that arrived after later ones were merged."""
-    lake.history.take_in_late(_ready_stage(lake), day)
+    """Take in a snapshot that arrived after later ones were merged, and correct the marts."""
+    with _checked_merges(lake):
+        repairs.take_in_late(lake, day)
 
 
 @command
 def rebuild(lake: Lake):
     """Replace the history by the one that the ready snapshots give alone."""
-    lake.history.rebuild(_ready_stage(lake))
+    repairs.rebuild(lake)
 
 
 @command
 def roll_back(lake: Lake, day: date):
-    """Undo all merges after this day."""
-    lake.history.roll_back(day)
+    """Undo all merges after this day, also in the marts."""
+    repairs.roll_back(lake, day)
 
 
 @command
@@ -162,13 +183,13 @@ def upsert_flats(lake: Lake):
 
 
 @command
-def export(lake: Lake, what: Literal["history", "marts"]):
-    """Copy the history or the four marts to the configured relational database."""
+def export(lake: Lake, what: Literal["history", "marts"], dates: list[date] = ()):
+    """Copy the history or the four marts to the relational database; of the time series only --dates, if given."""
     database = Database.from_settings(lake.spark)
     if what == "history":
-        warehouse.export_table(lake.history.read(), database, "history_flats")
+        database.replace_rows(publishing.HISTORY, lake.history.read())
     else:
-        warehouse.export_marts(lake, database)
+        publishing.publish_marts(lake, database, dates or None)
 
 
 @command
@@ -224,13 +245,18 @@ def deliver(lake: Lake, kind: Literal["snapshots", "lines"], source: str):
 @command
 def follow(lake: Lake, kind: Literal["snapshots", "lines", "price-drops"]):
     """Process the days that have been delivered since the last run, then stop."""
-    if kind == "snapshots":
-        history_feed.follow_snapshots(lake, with_district_history=True)
-    elif kind == "lines":
-        history_feed.follow_lines(lake)
-    else:
+    if kind == "price-drops":
+        known = alerts.late_alert_days(lake)
         alerts.seed_last_prices(lake, lake.history.read())
         alerts.alert_on_price_drops(lake)
+        if late := [day for day in alerts.late_alert_days(lake) if day not in known]:
+            raise LateSnapshotError(f"{late[0]} came after later days and raised no alerts")
+        return
+    with _checked_merges(lake):
+        if kind == "snapshots":
+            history_feed.follow_snapshots(lake, with_district_history=True)
+        else:
+            history_feed.follow_lines(lake)
 
 
 @command
@@ -263,7 +289,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session()
     try:
         job(Lake(spark, options.pop("root"), **dict(options.pop("layer"))) if "root" in options else spark, **options)
-    except (QualityError, LateSnapshotError) as refusal:
+    except (QualityError, LateSnapshotError, UnfinishedSwapError) as refusal:
         print(f"refused: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -307,8 +333,18 @@ def _parquet(lake: Lake, path: str, schema: StructType) -> DataFrame:
     return lake.spark.read.schema(schema).parquet(path)
 
 
-def _ready_stage(lake: Lake) -> DataFrame:
-    return staging.stageable(lake.silver.read(lake.silver.ready_days()))
+@contextmanager
+def _checked_merges(lake: Lake) -> Iterator[None]:
+    """Let a job run to its end. Then fail if one of its merges, or the last of all, didn't add up or was refused."""
+    merged, skipped = lake.history.merged_days(), lake.history.skipped_days()
+    yield
+    reports = lake.history.merged_days()
+    for day, report in reports.items():
+        if not report.passed and (report != merged.get(day) or day == max(reports)):
+            raise QualityError(f"after {day}, the active versions differ in number from the stage rows")
+    for day, (reason, *_) in lake.history.skipped_days().items():
+        if reason in (warehouse.LATE, warehouse.SHRUNK) and [reason] != skipped.get(day):
+            raise QualityError(f"the snapshot of {day} was left out: {reason}")
 
 
 def _show(report):

@@ -43,9 +43,9 @@ def check_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def good_lines(checked: DataFrame) -> DataFrame:
-    """Of the result of `check_lines`, the raw listings."""
-    return keep_where(checked, F.isnull("reason")).select(*schemas.LOADED_LINES.names)
+def good_lines(checked: DataFrame, *also: str) -> DataFrame:
+    """Of the result of `check_lines`, the raw listings, with any further columns that are named."""
+    return keep_where(checked, F.isnull("reason")).select(*schemas.LOADED_LINES.names, *also)
 
 
 def bad_lines(checked: DataFrame) -> DataFrame:

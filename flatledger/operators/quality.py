@@ -54,6 +54,7 @@ SILVER_RULES = (
     Rule("districts", "<=", 127, "warn"),
     Rule("max_area", "<=", 1500, "warn"),
 )
+GATES = {"raw": RAW_RULES, "silver": SILVER_RULES}
 
 # The raw profile's counts of filled fields, and the column that each counts.
 FILLED_COUNTS = {

@@ -30,17 +30,19 @@ class Lake:
         self._elsewhere = elsewhere
 
     raw = _day_folders("raw", schemas.RAW, "json")
-    loaded_lines = _day_folders("loaded", schemas.LOADED_LINES)
+    loaded_lines = _day_folders("loaded", schemas.STORED_LINES)
     silver = _day_folders("silver", schemas.SILVER)
 
     rejects = _day_folders("quality/rejects", schemas.REJECTS)
     line_quarantine = _table("quality/line_quarantine", schemas.QUARANTINED_LINES, "snapshot_date")
     stage_quarantine = _table("quality/stage_quarantine", schemas.STAGE_QUARANTINE, "snapshot_date")
+    mart_quarantine = _table("quality/mart_quarantine", schemas.MART_QUARANTINE)
     quality_results = _table("quality/dq_results", schemas.QUALITY_RESULTS, "run_date")
     ad_sketches = _table("quality/ad_sketches", schemas.AD_SKETCHES, "snapshot_date")
 
     stage = _table("gold/stage_flats", schemas.STAGE)
     current_flats = _table("gold/current_flats", schemas.CURRENT_FLATS)
+    last_closed = _table("gold/last_closed_versions", schemas.LAST_CLOSED)
     compacted_history = _table("gold/history_flats_compacted", schemas.COMPACTED_HISTORY)
     district_current = _table("gold/dm_district_current", schemas.DISTRICT_CURRENT)
     metro_current = _table("gold/dm_metro_current", schemas.METRO_CURRENT)
@@ -64,8 +66,10 @@ class Lake:
         return PriceHistory(self.spark, self.path("gold/history_flats"))
 
     def versioned_tables(self) -> list[VersionedTable]:
-        layers = (getattr(self, name) for name, member in vars(Lake).items() if isinstance(member, cached_property))
-        return [self.history.table, *(layer for layer in layers if isinstance(layer, VersionedTable))]
+        return [self.history.table, *self._layers(VersionedTable)]
+
+    def day_layers(self) -> list[DayFolders]:
+        return self._layers(DayFolders)
 
     def path(self, folder: str) -> str:
         top, slash, rest = folder.partition("/")
@@ -85,3 +89,7 @@ class Lake:
 
     def checkpoint_path(self, stream: str) -> str:
         return self.path(f"checkpoints/{stream}")
+
+    def _layers(self, kind: type) -> list:
+        layers = (getattr(self, name) for name, member in vars(Lake).items() if isinstance(member, cached_property))
+        return [layer for layer in layers if isinstance(layer, kind)]

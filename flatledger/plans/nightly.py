@@ -6,12 +6,13 @@ from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame
 
+from flatledger import schemas
 from flatledger.operators import quality
 from flatledger.operators.keyed import distinct_days
 from flatledger.operators.quality import Verdict
 from flatledger.plans import mart_refresh, modelling, raw_layer, silver_layer, warehouse
 from flatledger.plans.lake import Lake
-from flatledger.runtime import in_parallel
+from flatledger.runtime import in_parallel, small_frame
 
 # The stages of a night in their order. Those named together don't depend on each other and run side by side.
 STAGES = (("raw",), ("silver",), ("stage",), ("merge",), ("marts", "model"))
@@ -35,6 +36,10 @@ def run_night(lake: Lake, pages: DataFrame, run_date: date, from_start: bool = F
     """
     log = lake.journal(f"runs/{run_date}")
     records = {} if from_start else log.read()
+    report = lake.history.merged_days().get(run_date)
+    if "merge" in records and (report is None or asdict(report) != records["merge"]):
+        # The history has been repaired since, so the records of what was built on it no longer hold.
+        records = {name: records[name] for name in ("raw", "silver")}
     night = _Night(lake, pages, run_date)
     for stages in STAGES:
         if due := [name for name in stages if not records.get(name, {}).get("passed")]:
@@ -73,7 +78,7 @@ class _Night:
         history = mart_refresh.ready_history(self.lake)
         totals, _ = in_parallel(
             self.lake.spark,
-            lambda: mart_refresh.refresh_current_marts(self.lake, history).collect(),
+            lambda: mart_refresh.refresh_current_marts(self.lake, mart_refresh.recent_history(self.lake)).collect(),
             lambda: mart_refresh.refresh_district_history(self.lake, history, [self.day]),
         )
         return {**{total.mart: total.row_count for total in totals}, "passed": True}
@@ -97,22 +102,55 @@ def backfill(lake: Lake, first: date, last: date, raw: DataFrame | None = None)
     together, so the number of Spark jobs doesn't grow with the backlog; the history is the same as
     if they had run one by one. It records every day as merged or skipped, and no recorded day runs again.
     """
-    history = lake.history
     crawled = lake.raw.days() if raw is None else distinct_days(raw)
-    recorded = history.merged_days().keys() | history.skipped_days().keys()
-    waiting = [day for day in crawled if first <= day <= last and day not in recorded]
-    raw = raw_layer.raw_days(lake, waiting, raw)
-
+    waiting = [day for day in _unrecorded(lake, crawled) if first <= day <= last]
+    raw = lake.raw.read(waiting) if raw is None else raw
     raw_verdicts = quality.verdicts(quality.raw_profile(raw), quality.RAW_RULES, waiting)
-    silver_verdicts = silver_layer.clean_days(lake, _passing(raw_verdicts), raw)
-    sound = _passing(silver_verdicts)
-    merged = history.merge(*warehouse.stage_days(lake, lake.silver.read(sound), sound))
-
-    failed = {verdict.day: verdict.failed_rules for verdict in (*raw_verdicts, *silver_verdicts)}
-    history.record_skipped({day: failed[day] or ["total_in_stage"] for day in waiting if day not in merged})
+    raw_layer.log_verdicts(lake, "raw", raw_verdicts)
+    _clean_and_merge(lake, raw_verdicts, raw)
     # Days merged by an earlier attempt count too: it may have stopped before it reached the mart.
-    charted = [day for day in history.merged_days() if first <= day <= last]
-    mart_refresh.refresh_district_history(lake, history.read(), charted)
+    charted = [day for day in lake.history.merged_days() if first <= day <= last]
+    mart_refresh.refresh_district_history(lake, lake.history.read(), charted)
+
+
+def run_layers(lake: Lake, raw: DataFrame) -> None:
+    """Store each day of scraped records, and move it on to the cleaned layer and the history as its gates allow.
+
+    Each step reads what the one before has stored. A day that is recorded as merged or skipped doesn't run again.
+    """
+    _clean_and_merge(lake, raw_layer.archive_listings(lake, raw, _unrecorded(lake, distinct_days(raw))))
+
+
+def day_outcomes(lake: Lake) -> DataFrame:
+    """How far each stored raw day has come, with its rows in every layer. Counts of steps not reached are null."""
+    layers = lake.raw.read(), lake.silver.read(), lake.quality_results.read().selectExpr("run_date AS snapshot_date")
+    counted = in_parallel(lake.spark, *(rows.groupBy("snapshot_date").count().collect for rows in layers))
+    raw_rows, silver_rows, logged = map(dict, counted)
+    merged, skipped = lake.history.merged_days(), lake.history.skipped_days()
+    gate_of = {rule.metric: gate for gate, rules in quality.GATES.items() for rule in rules}
+    outcomes = []
+    for day, rows in raw_rows.items():
+        rule, report, merge = skipped.get(day, [None])[0], merged.get(day), (None, None, None)
+        failed = rule is not None or (report is not None and not report.passed)
+        gate = gate_of.get(rule, "merge") if failed else None
+        if report is not None or rule == warehouse.EMPTY_STAGE:
+            merge = report.total_in_stage if report else 0, *lake.history.counts_after(day)
+        cleaned = silver_rows.get(day, 0 if gate == "silver" else None)
+        outcomes.append((day, gate, rule if rule in gate_of else None, rows, cleaned, *merge, logged.get(day, 0)))
+    return small_frame(lake.spark, outcomes, schemas.DAY_OUTCOMES)
+
+
+def _unrecorded(lake: Lake, days: list[date]) -> list[date]:
+    recorded = lake.history.merged_days().keys() | lake.history.skipped_days().keys()
+    return [day for day in days if day not in recorded]
+
+
+def _clean_and_merge(lake: Lake, raw_verdicts: list[Verdict], raw: DataFrame | None = None) -> None:
+    silver_verdicts = silver_layer.clean_days(lake, _passing(raw_verdicts), raw)
+    sound = warehouse.without_late_days(lake, _passing(silver_verdicts))
+    merged = lake.history.merge(*warehouse.stage_days(lake, lake.silver.read(sound), sound))
+    failed = {verdict.day: verdict.failed_rules for verdict in (*raw_verdicts, *silver_verdicts) if not verdict.passed}
+    lake.history.record_skipped(failed | {day: [warehouse.EMPTY_STAGE] for day in sound if day not in merged})
 
 
 def _passing(verdicts: list[Verdict]) -> list[date]:

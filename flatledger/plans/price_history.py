@@ -7,7 +7,7 @@ the record of their days are published in one step, so no stop can lose a day or
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,11 +32,15 @@ class LateSnapshotError(Exception):
 
 @dataclass(frozen=True)
 class _Notes:
-    """What is published with each state. Days are ISO texts; `built_on` numbers the state before the last merge."""
+    """What is published with each state. Days are ISO texts; `built_on` numbers the state before the last merge.
+
+    The ids above `last_id` and up to `id_limit` are free.
+    """
 
     merged: dict[str, dict] = field(default_factory=dict)
     skipped: dict[str, list[str]] = field(default_factory=dict)
     last_id: int = 0
+    id_limit: int = versioning.MAX_ID
     closed_versions: int = 0
     built_on: int | None = None
     ready: bool = False
@@ -67,6 +71,17 @@ class PriceHistory:
         still_out = sorted(notes.skipped.keys() - notes.merged.keys())
         return {date.fromisoformat(day): notes.skipped[day] for day in still_out}
 
+    def counts_after(self, day: date) -> tuple[int, int]:
+        """The numbers of active and of all versions after the merges up to this day, whether it had one or not."""
+        merged = self.merged_days()
+        if earlier := [report for other, report in merged.items() if other <= day]:
+            return earlier[-1].active_after_merge, earlier[-1].total_in_history
+        if not merged:
+            return tuple(self.read().selectExpr("count_if(is_active)", "count(*)").first())
+        first = merged[min(merged)]
+        closed = first.closed_missing + first.closed_changed
+        return first.active_after_merge + closed - first.inserted, first.total_in_history - first.inserted
+
     def is_ready(self) -> bool:
         """Whether marts may be built: the history exists and its last merge, if any, passed."""
         return self._notes().ready
@@ -74,7 +89,7 @@ class PriceHistory:
     def seed(self, history: DataFrame) -> None:
         """Take over a history that was kept elsewhere, in place of whatever is stored."""
         required = [name for name in schemas.HISTORY.names if name not in schemas.OPTIONAL_COLUMNS]
-        self._replace(with_required(self.table.conform(history), required), merged={}, skipped={})
+        self._replace(with_required(self.table.conform(history), required), _Notes(ready=True), keep_ids=False)
 
     def merge(self, stage: DataFrame, calendar: Sequence[Snapshot] | None = None) -> dict[date, MergeReport]:
         """Merge the days of `stage`, or only those of `calendar`, and publish them together.
@@ -135,11 +150,11 @@ class PriceHistory:
         """
         current = self.table.version()
         notes = self._notes(current)
-        self._replace(
-            history_care.rolled_back(self.read(current), cut_date),
-            merged={day: report for day, report in notes.merged.items() if day <= str(cut_date)},
-            skipped={day: rules for day, rules in notes.skipped.items() if day <= str(cut_date)},
-        )
+        merged = {day: report for day, report in notes.merged.items() if day <= str(cut_date)}
+        skipped = {day: rules for day, rules in notes.skipped.items() if day <= str(cut_date)}
+        ready = not merged or merged[max(merged)]["passed"]
+        kept = replace(notes, merged=merged, skipped=skipped, built_on=None, ready=ready)
+        self._replace(history_care.rolled_back(self.read(current), cut_date), kept, keep_ids=True)
         return self.table.scan(self.table.version().all_folders, schemas.schema(**_COLUMNS, reopened=schemas.FLAG))
 
     def corrections_since(self, earlier: Version) -> DataFrame:
@@ -158,12 +173,16 @@ class PriceHistory:
     def _notes(self, version: Version | None = None) -> _Notes:
         return _Notes(**(version or self.table.version()).notes)
 
-    def _replace(self, history: DataFrame, merged: dict, skipped: dict) -> None:
+    def _replace(self, history: DataFrame, notes: _Notes, keep_ids: bool) -> None:
         current = self.table.version()
         written = self.table.write(history)
         stored = self.table.scan(written.values(), schemas.HISTORY)
-        highest_id, closed = stored.selectExpr("coalesce(max(id), 0)", "count_if(NOT is_active)").first()
-        notes = _Notes(merged, skipped, max(highest_id, self._notes(current).last_id), closed, ready=True)
+        closed, (last_id, id_limit) = in_parallel(
+            self.spark,
+            stored.where("NOT is_active").count,
+            lambda: (notes.last_id, notes.id_limit) if keep_ids else versioning.free_ids(stored),
+        )
+        notes = replace(notes, last_id=last_id, id_limit=id_limit, closed_versions=closed)
         self.table.publish(current.followed_by(written, current.folders, **asdict(notes)))
 
     def _merge_onto(self, base: Version, stage: DataFrame, calendar: Sequence[Snapshot]) -> Version:
@@ -176,8 +195,10 @@ class PriceHistory:
         reports, (highest_id,) = in_parallel(
             self.spark,
             lambda: versioning.reconcile(stored, staged, before.closed_versions),
-            stored.selectExpr("coalesce(max(id), 0)").first,
+            stored.where("opened_on IS NOT NULL").selectExpr(f"coalesce(max(id), {before.last_id:d}L)").first,
         )
+        if highest_id > before.id_limit:
+            raise QualityError("the range of free ids is used up; seed the history anew to find another")
         for day, report in reports.items():
             _LOG.log(logging.INFO if report.passed else logging.WARNING, "%s: %s", day, report)
         closed = sum(report.closed_missing + report.closed_changed for report in reports.values())
@@ -185,7 +206,7 @@ class PriceHistory:
             written,
             replaced=[True],
             merged=before.merged | {str(day): asdict(report) for day, report in reports.items()},
-            last_id=max(before.last_id, highest_id),
+            last_id=highest_id,
             closed_versions=before.closed_versions + closed,
             built_on=base.number,
             ready=not reports or reports[max(reports)].passed,

@@ -5,13 +5,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from flatledger import schemas
 from flatledger.operators import cards, json_lines, quality
 from flatledger.operators.keyed import distinct_days, on_days
-from flatledger.operators.quality import Verdict
+from flatledger.operators.quality import QualityError, Verdict
 from flatledger.plans.lake import Lake
 from flatledger.reports import sketches
-from flatledger.runtime import in_parallel, materialize
-from flatledger.sources.day_folders import DayFolders
+from flatledger.runtime import in_parallel, materialize, small_frame
 
 
 def ingest_pages(lake: Lake, pages: DataFrame, days: Sequence[date]) -> list[Verdict]:
@@ -23,7 +23,7 @@ def ingest_pages(lake: Lake, pages: DataFrame, days: Sequence[date]) -> list[Ver
 def archive_listings(lake: Lake, raw: DataFrame, days: Sequence[date]) -> list[Verdict]:
     """Write these days of scraped records as they are, and mark the days that pass the raw gate."""
     lake.raw.replace(raw, days)
-    return mark_passing(lake.raw, check_raw_days(lake, days))
+    return record_gate(lake, "raw", check_raw_days(lake, days))
 
 
 def check_raw_days(lake: Lake, days: Sequence[date]) -> list[Verdict]:
@@ -31,34 +31,59 @@ def check_raw_days(lake: Lake, days: Sequence[date]) -> list[Verdict]:
     return quality.verdicts(quality.raw_profile(lake.raw.read(days)), quality.RAW_RULES, days)
 
 
-def mark_passing(layer: DayFolders, verdicts: list[Verdict]) -> list[Verdict]:
-    """Mark the freshly written days that passed as ready, and hand the verdicts on."""
+def record_gate(lake: Lake, layer: str, verdicts: list[Verdict]) -> list[Verdict]:
+    """Log a gate's figures, mark the layer's freshly written days that passed as ready, and hand the verdicts on."""
+    log_verdicts(lake, layer, verdicts)
     for verdict in verdicts:
         if verdict.passed:
-            layer.mark_ready(verdict.day, verdict.rows)
+            getattr(lake, layer).mark_ready(verdict.day, verdict.rows)
     return verdicts
 
 
+def log_verdicts(lake: Lake, layer: str, verdicts: Sequence[Verdict]) -> None:
+    """Upsert the figures that these verdicts rest on into the quality log, without profiling anything again."""
+    if not (days := [verdict.day for verdict in verdicts]):
+        return
+    figures = {rule.metric: schemas.DOUBLE for rule in quality.GATES[layer]}
+    rows = [
+        (verdict.day, *(None if value is None else float(value) for value in map(verdict.metrics.get, figures)))
+        for verdict in verdicts
+    ]
+    profile = small_frame(lake.spark, rows, schemas.schema(snapshot_date=schemas.DATE, **figures))
+    of_other_gates = lake.quality_results.read(days).where(f"layer != '{layer}'")
+    results = quality.rule_results(profile, layer, quality.GATES[layer]).unionByName(of_other_gates)
+    lake.quality_results.replace_slices(results, days)
+
+
 def repair_doubled_days(lake: Lake, verdicts: Sequence[Verdict] | None = None) -> list[date]:
     """Rewrite the days whose ids repeat too often with each distinct row once, and return them.
 
     That is what a retried crawl leaves behind. Other days' files are not touched. Fresh `verdicts`
     save checking the whole archive.
     """
+    lake.raw.recover()
     verdicts = check_raw_days(lake, lake.raw.days()) if verdicts is None else verdicts
     doubled = [verdict.day for verdict in verdicts if "unique_ids_rate" in verdict.failed_rules]
+    # A repair that stopped after its swap has left sound days without their mark.
+    ready = lake.raw.ready_days()
+    record_gate(lake, "raw", [verdict for verdict in verdicts if verdict.passed and verdict.day not in ready])
     if doubled:
-        archive_listings(lake, materialize(lake.raw.read(doubled).distinct()), doubled)
+        archive_listings(lake, lake.raw.read(doubled).distinct(), doubled)
     return doubled
 
 
 def load_lines(lake: Lake, lines: DataFrame) -> None:
-    """Write the good lines as a typed table by day, and the others to the quarantine."""
+    """Write the good lines as a typed table by day, and the others to the quarantine.
+
+    In both, the lines replace those of the same files. Other files of their days stay.
+    """
     checked = materialize(json_lines.check_lines(lines))
     days = distinct_days(checked)
+    lake.loaded_lines.recover()
+    kept = _of_other_files(lake.loaded_lines.read(days), checked)
     in_parallel(
         lake.spark,
-        lambda: lake.loaded_lines.replace(json_lines.good_lines(checked), days),
+        lambda: lake.loaded_lines.replace(kept.unionByName(json_lines.good_lines(checked, "file_path")), days),
         lambda: quarantine_lines(lake, checked, days),
     )
 
@@ -69,8 +94,8 @@ def quarantine_lines(lake: Lake, checked: DataFrame, days: Sequence[date]) -> No
     Only the slices of the files' `days`, and that of the files without a day, are rewritten.
     """
     quarantine, slices = lake.line_quarantine, [None, *days]
-    of_other_files = quarantine.read(slices).join(checked.select("file_path").distinct(), "file_path", "left_anti")
-    quarantine.replace_slices(of_other_files.unionByName(json_lines.bad_lines(checked)), slices)
+    kept = _of_other_files(quarantine.read(slices), checked)
+    quarantine.replace_slices(kept.unionByName(json_lines.bad_lines(checked)), slices)
 
 
 def summarise_ads(lake: Lake, days: Sequence[date], raw: DataFrame | None = None) -> None:
@@ -79,5 +104,13 @@ def summarise_ads(lake: Lake, days: Sequence[date], raw: DataFrame | None = None
 
 
 def raw_days(lake: Lake, days: Sequence[date], raw: DataFrame | None = None) -> DataFrame:
-    """These days' rows of `raw`, or, without it, of the lake's raw layer."""
-    return lake.raw.read(days) if raw is None else on_days(raw, days)
+    """These days' rows of `raw`, or, without it, of the lake's raw layer, where they must be marked ready."""
+    if raw is not None:
+        return on_days(raw, days)
+    if unready := [day for day in days if lake.raw.ready_rows(day) is None]:
+        raise QualityError(f"the raw day {unready[0]} is not marked ready")
+    return lake.raw.read(days)
+
+
+def _of_other_files(stored: DataFrame, checked: DataFrame) -> DataFrame:
+    return stored.join(checked.select("file_path").distinct(), "file_path", "left_anti")

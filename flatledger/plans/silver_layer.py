@@ -9,13 +9,13 @@ from flatledger.operators import cleaning, quality
 from flatledger.operators.keyed import first_per_key, on_days
 from flatledger.operators.quality import Verdict
 from flatledger.plans.lake import Lake
-from flatledger.plans.raw_layer import mark_passing, raw_days
+from flatledger.plans.raw_layer import raw_days, record_gate
 
 
 def clean_days(lake: Lake, days: Sequence[date], raw: DataFrame | None = None, strict: bool = False) -> list[Verdict]:
     """Write these days' cleaned snapshots and mark those that pass the silver gate.
 
-    The rows come from the lake's raw layer unless `raw` is given. Each verdict reports the day's raw,
+    The rows come from the lake's ready raw days unless `raw` is given. Each verdict reports the day's raw,
     kept and removed counts. With `strict`, a number that doesn't fit its type stops the job before
     anything is written instead of counting as missing.
     """
@@ -24,7 +24,7 @@ def clean_days(lake: Lake, days: Sequence[date], raw: DataFrame | None = None, s
         quality.refuse_any(cleaning.cast_failures(raw), "some raw values can't be read as numbers")
     lake.silver.replace(cleaning.clean(raw), days)
     profile = quality.silver_profile(lake.silver.read(days), raw)
-    return mark_passing(lake.silver, quality.verdicts(profile, quality.SILVER_RULES, days))
+    return record_gate(lake, "silver", quality.verdicts(profile, quality.SILVER_RULES, days))
 
 
 def keep_rejects(lake: Lake, days: Sequence[date], raw: DataFrame | None = None) -> DataFrame:

@@ -1,7 +1,15 @@
 """The results of the mart queries, stated in DuckDB SQL."""
 
+from flatledger import schemas
 from flatledger.queries.cleaning_sql import CLEANED_SNAPSHOTS
-from flatledger.queries.history_sql import HISTORY_AFTER_ALL_MERGES, TIMELINE
+from flatledger.queries.history_sql import (
+    CHANGE_SET,
+    HISTORY_AFTER_ALL_MERGES,
+    MERGE_COUNTS,
+    NEXT_STAGE,
+    OPEN_END,
+    TIMELINE,
+)
 from flatledger.queries.quality_sql import RAW_GATE, SILVER_GATE
 
 RATE = "IF(area > 0, 100 * price::HUGEINT / (100 * area)::BIGINT, NULL)"
@@ -75,3 +83,54 @@ WITH silver_flats AS MATERIALIZED (
       AND snapshot_date IN (SELECT snapshot_date FROM ({SILVER_GATE}) WHERE passed)
 )
 SELECT * FROM ({HISTORY_AFTER_ALL_MERGES})"""
+
+DAY_OUTCOMES = f"""
+WITH gates AS MATERIALIZED (
+    SELECT snapshot_date, r.total_rows, s.silver_count, r.failed_rule AS raw_rule, s.failed_rule AS silver_rule
+    FROM ({RAW_GATE}) r JOIN ({SILVER_GATE}) s USING (snapshot_date)
+), silver_flats AS MATERIALIZED (
+    SELECT * FROM ({CLEANED_SNAPSHOTS})
+    WHERE snapshot_date IN (SELECT snapshot_date FROM gates WHERE coalesce(raw_rule, silver_rule) IS NULL)
+)
+SELECT snapshot_date,
+       CASE WHEN raw_rule IS NOT NULL THEN 'raw' WHEN silver_rule IS NOT NULL THEN 'silver'
+            WHEN NOT passed THEN 'merge' END AS failed_gate,
+       coalesce(raw_rule, silver_rule) AS failed_rule, total_rows AS raw_rows,
+       IF(raw_rule IS NULL, silver_count, NULL) AS silver_rows, total_in_stage, active_after_merge, total_in_history,
+       IF(raw_rule IS NULL, 13, 6)::BIGINT AS logged_metrics
+FROM gates LEFT JOIN ({MERGE_COUNTS}) USING (snapshot_date)"""
+
+_FITTING_DISTRICT = "coalesce(length(district), 0) <= 100"
+_FITTING_PLACE = f"okrug IN {schemas.OKRUGS} AND {_FITTING_DISTRICT}"
+_LEVEL_TOTALS = """count(*) AS row_count, coalesce(sum(total_flats), 0)::BIGINT AS flats,
+           coalesce(sum(median_price_per_meter), 0)::DECIMAL(38, 0) AS control_sum"""
+PUBLISHED_MART_TOTALS = f"""
+WITH night AS MATERIALIZED (
+    SELECT snapshot_date AS report_date FROM ({MERGE_COUNTS})
+    WHERE passed AND snapshot_date = (SELECT min(snapshot_date) FROM silver_flats)
+), changes AS MATERIALIZED (
+    SELECT * FROM ({CHANGE_SET}) WHERE EXISTS (FROM night)
+), merged AS MATERIALIZED (
+    SELECT h.* REPLACE (is_active AND changed_at IS NULL AS is_active,
+                        coalesce(changed_at, effective_to) AS effective_to)
+    FROM history_flats h LEFT JOIN changes ON id = version_id
+    UNION ALL BY NAME
+    SELECT *, 1::HUGEINT << 63 AS id, parsed_at AS effective_from, {OPEN_END} AS effective_to, true AS is_active
+    FROM ({NEXT_STAGE}) ANTI JOIN (FROM history_flats WHERE is_active) USING (flat_hash, price)
+    WHERE EXISTS (FROM night)
+), series AS MATERIALIZED (
+    SELECT * FROM ({DISTRICTS_ON_ALL_DATES}) ANTI JOIN night USING (report_date)
+    UNION ALL ({district_days("merged, night")})
+)
+SELECT 'dm_district_history' AS mart, report_date, {_LEVEL_TOTALS}
+FROM series WHERE {_FITTING_PLACE} GROUP BY report_date
+UNION ALL (
+    WITH history_flats AS (FROM merged)
+    SELECT 'dm_district_current', NULL, {_LEVEL_TOTALS} FROM ({DISTRICT_CURRENT}) WHERE {_FITTING_PLACE}
+    UNION ALL
+    SELECT 'dm_metro_current', NULL, {_LEVEL_TOTALS}
+    FROM ({METRO_CURRENT}) WHERE length(metro_name) <= 100 AND abs(avg_walking_min) < 100
+    UNION ALL
+    SELECT 'dm_price_drops', NULL, count(*), count(DISTINCT flat_hash), coalesce(sum(drop_abs), 0)::DECIMAL(38, 0)
+    FROM ({PRICE_DROPS}) WHERE length(flat_hash) <= 32 AND {_FITTING_DISTRICT}
+)"""

@@ -58,6 +58,7 @@ RAW_RECORD = schema(
 )
 RAW = schema(snapshot_date=DATE, **columns_of(RAW_RECORD))
 LOADED_LINES = schema(line_id=LONG, **columns_of(RAW))
+STORED_LINES = schema(**columns_of(LOADED_LINES), file_path=TEXT)
 CARDS = schema(page_id=LONG, position=INT, crawl_date=DATE, **columns_of(RAW_RECORD))
 REJECTS = schema(**columns_of(RAW), outcome=TEXT)
 
@@ -122,6 +123,18 @@ MERGE_REPORTS = schema(
     total_in_history=LONG,
     passed=FLAG,
 )
+DAY_OUTCOMES = schema(
+    snapshot_date=DATE,
+    failed_gate=TEXT,
+    failed_rule=TEXT,
+    raw_rows=LONG,
+    silver_rows=LONG,
+    total_in_stage=LONG,
+    active_after_merge=LONG,
+    total_in_history=LONG,
+    logged_metrics=LONG,
+)
+LAST_CLOSED = schema(id=LONG, flat_hash=TEXT, price=LONG, effective_from=TIME)
 CURRENT_FLATS = schema(
     flat_hash=TEXT,
     link=TEXT,
@@ -186,6 +199,7 @@ PRICE_DROPS = schema(
     drop_abs=LONG,
     updated_at=TIME,
 )
+MART_QUARANTINE = schema(mart=TEXT, report_date=DATE, rule=TEXT, content=TEXT)
 
 LAST_PRICES = schema(flat_hash=TEXT, price=LONG)
 PRICE_DROP_ALERTS = schema(

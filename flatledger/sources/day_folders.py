@@ -1,15 +1,16 @@
 """Layers kept as one folder per day, `sales/year=YYYY/month=MM/day=DD`, which any tool can read."""
 
 import re
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flatledger import schemas
 from flatledger.runtime import small_frame
-from flatledger.sources.files import Files
+from flatledger.sources.files import Files, Journal
 
 READY = "_READY"
 _ANY_DAY = "year=*/month=*/day=*"
@@ -22,11 +23,16 @@ _WRITE_OPTIONS = {
 _READ_OPTIONS = {"parquet": {}, "json": {"mode": "FAILFAST"}}
 
 
+class UnfinishedSwapError(Exception):
+    """A day is being replaced, or its writer stopped halfway. The layer's next write, or `recover`, finishes that."""
+
+
 class DayFolders:
     """A layer in Parquet or JSON lines whose `snapshot_date` column is the folder name.
 
-    A day is written aside and moved into place by Spark's committer. Replacing it drops its ready
-    mark with its files, so a mark always speaks for the files that lie beside it.
+    Days are written aside, the intent to swap them in is noted, and only then are folders moved. Until
+    the swap is noted as done, those days can't be read, so no reader gets a part of one. Former files are
+    kept aside with their ready mark, so a mark always speaks for the files that lie beside it.
     """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType, file_format: str = "parquet"):
@@ -35,6 +41,8 @@ class DayFolders:
         self.schema = schema
         self._format = file_format
         self._files = Files(spark, root)
+        self._aside = f"{root.rstrip('/')}/_swaps"
+        self._swaps = Journal(self._files, f"{self._aside}/log")
         self._in_files = schemas.columns_of(schema, without=("snapshot_date",))
         self._stored = schemas.schema(**self._in_files, year=schemas.INT, month=schemas.INT, day=schemas.INT)
 
@@ -42,15 +50,17 @@ class DayFolders:
         return f"{self.path}/year={day.year:04d}/month={day.month:02d}/day={day.day:02d}"
 
     def days(self) -> list[date]:
-        return self._days_with(_ANY_DAY)
+        return sorted({*self._days_with(_ANY_DAY), *self._swapping()})
 
     def ready_days(self) -> list[date]:
-        return self._days_with(f"{_ANY_DAY}/{READY}")
+        return sorted(set(self._days_with(f"{_ANY_DAY}/{READY}")) - self._swapping())
 
     def read(self, days: Iterable[date] | None = None) -> DataFrame:
         """The rows of these days, or of all. Only their folders are listed; a missing day has no rows."""
-        wanted = map(self.folder, self.days() if days is None else sorted(set(days)))
-        if not (present := [folder for folder in wanted if self._files.exists(folder)]):
+        days = set(self.days() if days is None else days)
+        if unsettled := days & self._swapping():
+            raise UnfinishedSwapError(f"the replacement of {min(unsettled)} in {self.path} is not finished")
+        if not (present := [folder for folder in map(self.folder, sorted(days)) if self._files.exists(folder)]):
             return small_frame(self.spark, [], self.schema)
         reader = self.spark.read.schema(self._stored).options(basePath=self.path, **_READ_OPTIONS[self._format])
         return self._dated(reader.load(present, format=self._format))
@@ -65,7 +75,7 @@ class DayFolders:
         days = sorted(set(days))
         if not days:
             return
-        former = {day: self._last_file(day) for day in days}
+        self.recover()
         foldered = rows.where(rows.snapshot_date.isin(days)).selectExpr(
             *self._in_files,
             "lpad(year(snapshot_date), 4, '0') AS year",
@@ -74,14 +84,25 @@ class DayFolders:
         )
         if len(days) > _MAX_DAYS_PER_TASK:
             foldered = foldered.hint("rebalance", "year", "month", "day")
-        writer = self._writer(foldered).option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("year", "month", "day").save(self.path)
-
-        # A dynamic overwrite leaves the days alone for which it has no rows. File names are unique to a write,
-        # so these are the days that still have a former file.
-        for day, file in former.items():
-            if file and self._last_file(day) == file:
-                self._writer(small_frame(self.spark, [], schemas.schema(**self._in_files))).save(self.folder(day))
+        name = uuid.uuid4().hex
+        writer = foldered.write.format(self._format).options(**_WRITE_OPTIONS[self._format])
+        writer.partitionBy("year", "month", "day").save(f"{self._aside}/new/{name}")
+        self._swaps.append({"name": name, "days": days, "next": "move_out"})
+        self.recover()
+
+    def recover(self) -> None:
+        """Finish the swap that was last begun, if it isn't done. Only the layer's one writer may call this."""
+        while (swap := self._swaps.read()).get("next"):
+            outwards = swap["next"] == "move_out"
+            for folder in map(self.folder, sorted(self._swapping())):
+                aside = f"{self._aside}/{'old' if outwards else 'new'}/{swap['name']}{folder.removeprefix(self.path)}"
+                self._files.move(*((folder, aside) if outwards else (aside, folder)))
+            self._swaps.append(swap | {"next": "move_in" if outwards else None})
+
+    def unused_folders(self) -> list[str]:
+        """What swaps have left aside, for the storage's own clean-up to expire. Ask while no job writes."""
+        left = [] if self._swapping() else self._files.glob(self._aside, "{new,old}/*")
+        return [f"{self._aside}/{folder}" for folder in left]
 
     def mark_ready(self, day: date, rows: int) -> None:
         """Tell later jobs that the day is complete, has passed its checks and holds this many rows."""
@@ -90,16 +111,14 @@ class DayFolders:
     def ready_rows(self, day: date) -> int | None:
         """The row count in the day's ready mark, or None if it has no mark."""
         mark = f"{self.folder(day)}/{READY}"
-        return self._files.read_note(mark)["rows"] if self._files.exists(mark) else None
+        return self._files.read_note(mark)["rows"] if self._files.exists(mark) and day not in self._swapping() else None
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self._format).mode("overwrite").options(**_WRITE_OPTIONS[self._format])
+    def _swapping(self) -> set[date]:
+        swap = self._swaps.read()
+        return set(map(date.fromisoformat, swap["days"])) if swap.get("next") else set()
 
     def _dated(self, stored: DataFrame) -> DataFrame:
         return stored.selectExpr("make_date(year, month, day) AS snapshot_date", *self._in_files)
 
-    def _last_file(self, day: date) -> str | None:
-        return self._files.last_name(self.folder(day), "[^_.]*")
-
     def _days_with(self, pattern: str) -> list[date]:
         return [date(*map(int, re.findall(r"=(\d+)", path))) for path in self._files.glob(self.path, pattern)]

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The file system that holds `root`. It lists folders and keeps notes; it never deletes."""
+    """The file system that holds `root`. It lists and moves folders and keeps notes; it never deletes."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
@@ -45,6 +45,16 @@ class Files:
         if self.exists(path) or not self._system.rename(draft, self._path(path)):
             raise FileExistsError(f"{path} has been written by another run")
 
+    def move(self, folder: str, target: str) -> None:
+        """Move a folder, if it exists. An object store does that file by file; a second call finishes the move."""
+        if not self.exists(folder):
+            return
+        self._system.mkdirs(self._path(target).getParent())
+        for name in [f"/{name}" for name in self.glob(folder, "*")] if self.exists(target) else [""]:
+            source, place = self._path(folder + name), self._path(target + name)
+            if not self._system.exists(place) and not self._system.rename(source, place):
+                raise OSError(f"{folder}{name} could not be moved to {target}")
+
     def _matches(self, folder: str, pattern: str) -> Sequence:
         literal = "".join(f"\\{letter}" if letter in "\\*?[]{}" else letter for letter in folder)
         return self._system.globStatus(self._path(f"{literal}/{pattern}")) or []

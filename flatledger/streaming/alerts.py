@@ -1,5 +1,6 @@
 """Alerts while data is arriving: on a crawl that is going wrong, and on prices that have been cut."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from flatledger.operators.quality import FILLED_COUNTS, RAW_RULES
 from flatledger.plans.lake import Lake
 from flatledger.streaming.arrivals import days_after_mark, drain, drain_whole_days, has_taken_batch
 
+_LOG = logging.getLogger(__name__)
 _WINDOW = ["snapshot_date", "window_start"]
 _WATCHED_FIELDS = ("valid_prices", "valid_addresses")
 
@@ -19,8 +21,8 @@ _WATCHED_FIELDS = ("valid_prices", "valid_addresses")
 def monitor_crawl(lake: Lake, raw: DataFrame, window: str = "5 minutes") -> DataFrame:
     """Hold each window of `parsed_at` to the raw gate's rates as rows arrive, and return the stored windows.
 
-    Each batch adds one tally per window and id to a table, from which the windows of the touched days
-    are counted anew. Distinct ids are thus exact however late a row comes, and finished days cost nothing.
+    Each batch adds one tally per window and id to a table, from which the windows that it touched are
+    counted anew. Distinct ids are thus exact however late a row comes, and finished windows cost nothing.
     """
     tallies, windows = lake.crawl_tallies, lake.crawl_windows
 
@@ -30,8 +32,11 @@ def monitor_crawl(lake: Lake, raw: DataFrame, window: str = "5 minutes") -> Data
         current = tallies.version()
         written = tallies.write(_tallies(batch, window))
         with_batch = current.followed_by(written, batch=batch_no)
+        starts = tallies.scan(written.values(), tallies.schema).select("window_start").distinct().collect()
+        touched = F.col("window_start").isin([F.expr(f"TIMESTAMP_NTZ '{start}'") for (start,) in starts])
+        counted = windows.conform(_rated_windows(tallies.read(written, with_batch).where(touched)))
         # The tallies are published last: until then a repeated batch does everything again.
-        windows.replace_slices(_rated_windows(tallies.read(written, with_batch)), list(written))
+        windows.replace_slices(windows.read(written).where(~touched).union(counted), list(written))
         tallies.publish(with_batch)
 
     watched = raw.select("snapshot_date", "parsed_at", "id", *(FILLED_COUNTS[name] for name in _WATCHED_FIELDS))
@@ -46,10 +51,19 @@ def seed_last_prices(lake: Lake, history: DataFrame) -> None:
 
 
 def alert_on_price_drops(lake: Lake, min_drop: int = money.MIN_DROP) -> None:
-    """Append an alert for each row of a newly delivered snapshot that lies well below its flat's last known price."""
+    """Append an alert for each row of a newly delivered snapshot that lies well below its flat's last known price.
 
-    def compare(snapshots: DataFrame, days: list[date]) -> None:
-        if not (days := days_after_mark(lake.last_prices, days)):
+    A day that comes after a later one can't be compared any more. It is noted for `late_alert_days`.
+    """
+
+    def compare(snapshots: DataFrame, arrived: list[date]) -> None:
+        state, days = lake.last_prices.version(), days_after_mark(lake.last_prices, arrived)
+        seen = state.notes.get("seen", [])
+        if late := [str(day) for day in arrived if day not in days and str(day) not in seen]:
+            _LOG.warning("no price alerts for %s, which came after later days", late)
+            seen = seen + late
+            lake.last_prices.publish(state.followed_by({}, seen=seen, late=state.notes.get("late", []) + late))
+        if not days:
             return
         # The known price has no date and so comes first. A flat has one more row per day at most.
         prices = on_days(snapshots, days).unionByName(lake.last_prices.read(), allowMissingColumns=True)
@@ -58,12 +72,17 @@ def alert_on_price_drops(lake: Lake, min_drop: int = money.MIN_DROP) -> None:
             drops = prices.selectExpr("*", old_price, "price AS new_price").where(money.is_price_drop(min_drop))
             lake.price_drop_alerts.append(drops.withColumns(money.drop_sizes()), through=days[-1])
         latest = F.expr(f"max_by(price, coalesce(snapshot_date, DATE '{date.min}')) AS price")
-        lake.last_prices.replace(prices.groupBy("flat_hash").agg(latest), through=days[-1])
+        lake.last_prices.replace(prices.groupBy("flat_hash").agg(latest), through=days[-1], seen=seen + days)
 
     columns = ["flat_hash", "price", "link", "district"]
     drain_whole_days(lake.snapshot_inbox, columns, lake.checkpoint_path("price_drops"), compare)
 
 
+def late_alert_days(lake: Lake) -> list[date]:
+    """The days that were delivered too late to raise price alerts."""
+    return sorted(map(date.fromisoformat, lake.last_prices.version().notes.get("late", [])))
+
+
 def _tallies(raw: DataFrame, window: str) -> DataFrame:
     filled = [F.expr(f"count_if({FILLED_COUNTS[name]} != '') AS {name}") for name in _WATCHED_FIELDS]
     windowed = raw.withColumn("window_start", F.window("parsed_at", window).start)

@@ -2,13 +2,16 @@
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from itertools import batched
 
 from pyspark.sql import DataFrame
 
-from flatledger.operators.keyed import on_days
+from flatledger.runtime import scratch_folder
 from flatledger.sources.day_folders import DayFolders
 from flatledger.sources.versioned_table import VersionedTable
 
+_MAX_DAYS_PER_STEP = 7
+
 
 class DayNotReadyError(Exception):
     """Files of a day were seen before its ready mark. The next run takes the same batch again."""
@@ -29,23 +32,18 @@ def drain_whole_days(
     """Like `drain`, but `handle` gets these columns of complete days only, and the days in ascending order.
 
     Each day's rows are counted against its ready mark. Where storage showed only some of a day's files,
-    the day is read anew from its folder; it then comes once more with the remaining files.
+    the days are read from their folders; that day then comes once more with the remaining files. So is
+    a long backlog, which `handle` gets a week at a time.
     """
 
     def complete(batch: DataFrame, _: int) -> None:
-        batch.persist()
-        try:
-            arrived = _rows_per_day(batch)
-            announced = {day: inbox.ready_rows(day) for day in arrived}
-            if unmarked := [day for day, rows in announced.items() if rows is None]:
-                raise DayNotReadyError(f"{unmarked[0]} is still being delivered")
-            rows = batch
-            if partial := {day for day in arrived if arrived[day] != announced[day]}:
-                rows = on_days(batch, arrived.keys() - partial).unionByName(inbox.read(partial).select(batch.columns))
-            if arrived:
-                handle(rows, list(arrived))
-        finally:
-            batch.unpersist()
+        arrived = _rows_per_day(batch)
+        announced = {day: inbox.ready_rows(day) for day in arrived}
+        if unmarked := [day for day, rows in announced.items() if rows is None]:
+            raise DayNotReadyError(f"{unmarked[0]} is still being delivered")
+        is_one_step = arrived == announced and len(arrived) <= _MAX_DAYS_PER_STEP
+        for days in batched(arrived, _MAX_DAYS_PER_STEP):
+            handle(batch if is_one_step else inbox.read(days).select(batch.columns), list(days))
 
     if inbox.days():
         drain(inbox.read_stream().select("snapshot_date", *columns), checkpoint, complete)
@@ -69,9 +67,11 @@ def deliver(inbox: DayFolders, rows: DataFrame) -> None:
 
 def replay(inbox: DayFolders, rows: DataFrame, consume: Callable[[], None], days_at_once: int = 3) -> None:
     """Feed a stored table to a streaming job in date order: deliver a few days, let it `consume` them, and repeat."""
-    days = list(_rows_per_day(rows).items())
-    for start in range(0, len(days), days_at_once):
-        _deliver(inbox, rows, dict(days[start : start + days_at_once]))
+    # Laid out by day once, the table isn't scanned again for every delivery.
+    by_day, counts = DayFolders(inbox.spark, scratch_folder(inbox.spark), inbox.schema), _rows_per_day(rows)
+    by_day.replace(rows, counts)
+    for days in batched(counts, days_at_once):
+        _deliver(inbox, by_day.read(days), {day: counts[day] for day in days})
         consume()
 
 

@@ -23,9 +23,11 @@ def follow_snapshots(lake: Lake, with_district_history: bool = False) -> None:
 
     With `with_district_history`, each day's slice of the time-series mart is written right after its
     merge. The mart keeps its own mark of how far it has come, so a stop between the two loses no slice.
+    A day that is older than the last merged one is recorded as skipped, and holds up no other.
     """
 
     def merge(snapshots: DataFrame, days: list[date]) -> None:
+        days = warehouse.without_late_days(lake, days)
         stage, calendar = warehouse.stage_days(lake, snapshots, days)
         if not with_district_history:
             lake.history.merge(stage, calendar)

@@ -1,9 +1,11 @@
 """The raw and the cleaned layer, kept current while a crawl is still running.
 
-The tables themselves are the state. There is no watermark, so a row counts however late it comes,
-and a batch rewrites only the days that it touches.
+The tables themselves are the state. There is no watermark, so a row counts however late it comes.
+A batch only adds its own best rows to their days, and readers let a day's additions compete. A day is
+rewritten when its additions are as many as all that went into it before, so writing stays linear.
 """
 
+from collections import Counter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -14,15 +16,17 @@ from flatledger.plans.lake import Lake
 from flatledger.sources.versioned_table import VersionedTable
 from flatledger.streaming.arrivals import drain
 
+Contest = Callable[[DataFrame], DataFrame]
+
 
 def follow_pages(lake: Lake, pages: DataFrame) -> DataFrame:
     """Extract the cards of newly fetched pages, keep each ad's first sighting of the day, and return the raw table."""
     drain(
         pages,
         lake.checkpoint_path("pages"),
-        lambda batch, _: _keep_best(lake.live_cards, cards.extract_cards(batch), cards.first_sightings),
+        lambda batch, _: _upsert(lake.live_cards, cards.extract_cards(batch), cards.first_sightings),
     )
-    return cards.as_raw_listings(lake.live_cards.read())
+    return live_raw(lake)
 
 
 def follow_listings(lake: Lake, raw: DataFrame) -> DataFrame:
@@ -30,16 +34,32 @@ def follow_listings(lake: Lake, raw: DataFrame) -> DataFrame:
     drain(
         raw,
         lake.checkpoint_path("listings"),
-        lambda batch, _: _keep_best(lake.live_silver, cleaning.usable_listings(batch), cleaning.winners),
+        lambda batch, _: _upsert(lake.live_silver, cleaning.usable_listings(batch), cleaning.winners),
     )
-    return lake.live_silver.read().selectExpr(*schemas.SILVER.names)
+    return live_silver(lake)
+
+
+def live_raw(lake: Lake) -> DataFrame:
+    """The raw table as of the last finished batch."""
+    return cards.as_raw_listings(_best_rows(lake.live_cards, cards.first_sightings))
+
 
+def live_silver(lake: Lake) -> DataFrame:
+    """The cleaned table as of the last finished batch."""
+    return _best_rows(lake.live_silver, cleaning.winners).selectExpr(*schemas.SILVER.names)
 
-def _keep_best(table: VersionedTable, arrived: DataFrame, best: Callable[[DataFrame], DataFrame]) -> None:
-    """Upsert by letting new rows compete with the stored ones. A repeated batch wins nothing."""
+
+def _upsert(table: VersionedTable, arrived: DataFrame, best: Contest) -> None:
+    """Let new rows compete with the stored ones. A repeated batch wins nothing."""
     current = table.version()
     written = table.write(best(arrived))
-    if contested := written.keys() & current.folders.keys():
-        rivals = table.read(contested, current.followed_by(written))
-        written |= table.write(best(rivals))
-    table.publish(current.followed_by(written, contested))
+    batches = Counter(current.notes.get("batches", {})) + Counter(written.keys())
+    if due := {day for day in written if 2 * len(current.folders.get(day, [])) >= batches[day]}:
+        written |= table.write(best(table.read(due, current.followed_by(written))))
+    table.publish(current.followed_by(written, due, batches=batches))
+
+
+def _best_rows(table: VersionedTable, best: Contest) -> DataFrame:
+    current = table.version()
+    contested = {day for day, folders in current.folders.items() if len(folders) > 1}
+    return table.read(current.folders.keys() - contested, current).unionByName(best(table.read(contested, current)))

@@ -59,6 +59,8 @@ STATEMENTS = {
     "district_history_mart": marts_sql.DISTRICTS_ON_LAST_DATE,
     "district_history_backfill": marts_sql.DISTRICTS_ON_ALL_DATES,
     "backfill_run": marts_sql.HISTORY_AFTER_BACKFILL,
+    "gated_layers_run": marts_sql.DAY_OUTCOMES,
+    "warehouse_marts_publish": marts_sql.PUBLISHED_MART_TOTALS,
     "market_overview": market_sql.OVERVIEW,
     "daily_market_flow": market_sql.DAILY_FLOW,
     "district_price_trend": market_sql.DISTRICT_TREND,

@@ -57,7 +57,9 @@ def test_the_stages_run_one_by_one(run, lake, tables):
     assert [total["flats"] for total in run("marts")] == [30, 30, 30]
     run("district-history", "--first", FIRST, "--last", THIRD)
     run("export", "--what", "marts")
-    assert_same_rows(Database.from_settings(lake.spark).read("dm_district_history"), lake.district_history.read())
+    published, built = Database.from_settings(lake.spark).read("dm_district_history"), lake.district_history.read()
+    assert_same_rows(published.drop("updated_at"), built.drop("updated_at"))
+    assert published.first().updated_at > built.first().updated_at
     assert run("dataset", "--day", THIRD) == {"flats": 30}
     assert run("train", "--day", THIRD)["mae"] == 0
     assert run("score", "--model", lake.model_path(day(3)), "--day", SECOND) == {"flats": 30}

@@ -49,5 +49,5 @@ def test_a_folder_of_files_loads_and_a_rerun_adds_nothing(spark, lake, tmp_path)
     (tmp_path / "lake/raw/temp.jsonl").write_text("{}\n")
     for source in (lake.path("raw"), lake.path("raw"), lake.raw.folder(day(1))):
         raw_layer.load_lines(lake, read_lines(spark, source))
-    assert_same_rows(lake.loaded_lines.read().drop("line_id"), rows)
+    assert_same_rows(lake.loaded_lines.read().drop("line_id", "file_path"), rows)
     assert sorted(row["reason"] for row in records(lake.line_quarantine.read())) == ["bad_path", "not_object"]

@@ -78,10 +78,12 @@ def test_failing_days_are_written_but_not_marked_ready(spark, lake):
     raw_layer.archive_listings(lake, frame(spark, rows, schemas.RAW), days)
     assert (lake.raw.days(), lake.raw.ready_days()) == (days, [day(1), day(3)])
 
+    with pytest.raises(QualityError, match="2025-12-18 is not marked ready"):
+        silver_layer.clean_days(lake, days)
     with pytest.raises(QualityError, match="по запросу"):
-        silver_layer.clean_days(lake, days, strict=True)
+        silver_layer.clean_days(lake, lake.raw.ready_days(), strict=True)
     assert lake.silver.days() == []
-    counts = [verdict.metrics for verdict in silver_layer.clean_days(lake, days)]
+    counts = [verdict.metrics for verdict in silver_layer.clean_days(lake, days, lake.raw.read())]
     reported = [(one["raw_count"], one["silver_count"], one["removed"]) for one in counts]
     assert reported == [(1, 1, 0), (2, 1, 1), (1, 0, 1)]
     assert lake.silver.ready_days() == [day(1)]

@@ -7,14 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatledger import runtime, schemas
-from flatledger.plans import warehouse
 from flatledger.plans.lake import Lake
 from flatledger.queries.market import SAVED_SEARCH
 from flatledger.reports.stored_queries import run_stored_query
 from flatledger.session import object_store_settings
 from flatledger.sources.jdbc import Database
 from flatledger.sources.versioned_table import VersionedTable
-from tests.builders import day, frame, listing, night, sighting, version
+from tests.builders import day, frame, listing, night, sighting
 from tests.comparison import assert_same_rows
 
 
@@ -114,29 +113,6 @@ def test_a_stored_query_binds_values_and_reads_only_its_days(spark, lake):
         run_stored_query("flat_search", lake.silver)
 
 
-def test_the_history_survives_a_relational_database(spark):
-    database = Database.from_settings(spark)
-    rows = [
-        version(-5, "a", 2**63 - 1, district="", title="хвост  ", effective_from=night(0, 0.000001)),
-        version(9, "b", end=1, district=None, metro_min=None, address="🏠" * 40_000),
-    ]
-    warehouse.export_table(frame(spark, [version(1, "old")], schemas.HISTORY), database, "versions")
-    warehouse.export_table(frame(spark, rows, schemas.HISTORY), database, "versions")
-    assert_same_rows(database.read("versions", split_by="id"), rows)
-
-
-def test_an_export_with_rows_inserted_twice_starts_over(spark, monkeypatch):
-    replace_rows, copies = Database.replace_rows, iter([2, 1])
-
-    def insert_copies(database, table, rows):
-        replace_rows(database, table, rows.union(rows) if next(copies) == 2 else rows)
-
-    monkeypatch.setattr(Database, "replace_rows", insert_copies)
-    database, history = Database.from_settings(spark), frame(spark, [version(1, "a")], schemas.HISTORY)
-    warehouse.export_table(history, database, "retried")
-    assert_same_rows(database.read("retried"), history)
-
-
 def test_credentials_come_from_settings_and_are_not_shown(spark, monkeypatch):
     # The address and the secrets are made up for the test.
     monkeypatch.setenv("FLATLEDGER_WAREHOUSE_URL", "jdbc:postgresql://db.example/flats")

@@ -12,7 +12,7 @@ from flatledger.queries import cleaning_sql, streams_sql
 from flatledger.sources.tables import stream_files
 from flatledger.streaming import alerts, arrivals, history_feed, live_layers
 from tests import brute_force
-from tests.builders import arrow_table, day, frame, night, sighting, version
+from tests.builders import arrow_table, day, frame, listing, night, sighting, version
 from tests.comparison import assert_same_rows, run_sql, table_rows
 
 
@@ -132,3 +132,11 @@ def test_bad_lines_are_quarantined_once_whenever_they_come(spark, lake, awkward_
     faulty = [line | {"reason": reason} for line in lines if isinstance(reason := brute_force.read_line(line), str)]
     assert_same_rows(lake.line_quarantine.read().drop("snapshot_date"), faulty)
     assert list(lake.history.merged_days()) == lake.silver.days() == [day(1), day(2)]
+
+
+def test_the_rows_written_for_a_day_grow_linearly_with_its_batches(spark, lake, tmp_path):
+    for number in range(20):
+        pq.write_table(arrow_table([listing(number)], schemas.RAW), tmp_path / f"{number}.parquet")
+    raw = stream_files(spark, f"{tmp_path}/*.parquet", schemas.RAW, files_per_batch=1)
+    assert live_layers.follow_listings(lake, raw).count() == 20
+    assert sum(pq.read_metadata(file).num_rows for file in Path(lake.live_silver.path).rglob("*.parquet")) <= 3 * 20
