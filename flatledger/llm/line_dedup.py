@@ -31,6 +31,11 @@ _FIRST_CROWDED_TOKEN = 10 * _CLASSES_PER_DOUBLING << _CLASS_SHIFT
 
 # Sets above this size saturate 64 parity bits, and get a second bitmap for half of their words.
 _SMALL_SET = 64
+
+# A posting's shape is the set's size, above the token's position, above one flag.
+_SIZE_SHIFT = 12
+_MAX_POSITION = (1 << _SIZE_SHIFT - 1) - 1
+
 _MANY_REPEATS = 32
 _ELDERS_PER_LIST = 16
 _COUNTERS_PER_CHUNK = 4096
@@ -181,15 +186,14 @@ def _may_match(limit: Fraction, sizes: Sequence[str] = _SIZES) -> str:
 
 
 def _nearest_elders(lines: DataFrame, likely: DataFrame, copies: DataFrame, limit: Fraction) -> DataFrame:
-    """Pairs of ids: each line in a list with many `likely` repeats, and the most similar of its elders before it.
+    """Pairs of ids: each line in a list with many `likely` repeats, and the list's most similar elder before it.
 
     An elder is the first line to have the list's token at some position, so the elders are early and varied.
     """
-    entries = lines.where("element_at(prefix, -1) & 1 = 1").selectExpr(
-        "id", f"struct(line, id, {', '.join(_SUMMARY)}) AS a", "posexplode_outer(prefix) AS (position, list)"
-    )
-    repeats = entries.where("list & 1 = 1").join(broadcast_if_small(likely), "id").groupBy("list").count()
-    long_lists = stored(repeats.where(f"count > {_MANY_REPEATS}"))
+    repeats = lines.join(broadcast_if_small(likely), "id").select(F.explode("prefix").alias("list"))
+    long_lists = stored(repeats.groupBy("list").count().where(f"count > {_MANY_REPEATS}"))
+    line = f"struct(line, id, {', '.join(_SUMMARY)}) AS a"
+    entries = lines.selectExpr("id", line, "posexplode_outer(prefix) AS (position, list)")
     crowd = stored(entries.join(broadcast_if_small(long_lists), "list", "left_semi").join(copies, "id", "left_anti"))
     firsts = crowd.groupBy("list", F.expr(f"position % {_ELDERS_PER_LIST}")).agg(F.min("a").alias("elder"))
     earlier = f"filter(elders, b -> b.line < a.line AND {_may_match(limit)})"
@@ -209,7 +213,7 @@ def _candidates(lines: DataFrame, limit: Fraction) -> DataFrame:
         entries = lines.selectExpr("*", f"posexplode_outer({prefix}) AS (position, number)")
         # Postings are the largest shuffle, so size, position and flag share one field; understating a position
         # only weakens the filter. And only at frequent words do they tell which line is the later.
-        shape = "shiftleft(bigint(size), 12) + 2 * least(position, 2047) + int(open) AS shape"
+        shape = f"shiftleft(bigint(size), {_SIZE_SHIFT}) + 2 * least(position, {_MAX_POSITION}) + int(open) AS shape"
         place = "IF(number & 1 = 1, line.key.doc_id, 0) AS doc_id"
         return entries.selectExpr("id", place, "bits", "half_bits", shape, f"{lists} AS list")
 
@@ -218,8 +222,9 @@ def _candidates(lines: DataFrame, limit: Fraction) -> DataFrame:
         f"slice(prefix, 1, {_prefix_length('size', 2 * limit / (1 + limit))})",
         "explode(IF(number & 1 = 1 AND open, array(number, ~number), array(number)))",
     )
-    sizes = ("shiftright(a.shape, 32)", "shiftright(b.shape, 32)")
-    tokens_left = [f"shiftright({side}.shape, 12) - shiftright({side}.shape & 4095, 1)" for side in "ab"]
+    sizes = [f"shiftright({side}.shape, {_SIZE_SHIFT})" for side in "ab"]
+    positions = [f"(shiftright({side}.shape, 1) & {_MAX_POSITION})" for side in "ab"]
+    tokens_left = [f"{size} - {position}" for size, position in zip(sizes, positions, strict=True)]
     later = "IF(a.doc_id > b.doc_id, a.shape, IF(a.doc_id < b.doc_id, b.shape, a.shape | b.shape))"
     conditions = [
         "a.list = b.list",
