@@ -35,7 +35,7 @@ class GatedAttention:
         """Minimise the bags' log loss with AdamW. Without any bag, the network scores everything 0.5."""
         random, sizes = np.random.default_rng(training.seed), np.diff(starts)
         weights = initial_weights(instances.shape[1], training, random)
-        center = instances.sum(axis=0) / max(len(instances), 1)
+        center = instances.sum(axis=0, dtype=np.float32) / max(len(instances), 1)
         means, squares = ({name: np.zeros_like(values) for name, values in weights.items()} for _ in range(2))
         for step in range(1, training.steps + 1 if len(labels) else 0):
             bags = random.integers(len(labels), size=training.bags_per_step)

@@ -50,7 +50,7 @@ def fit_quality_model(
     bags = sorted(sample.collect())
     instances = np.frombuffer(b"".join(bag.bag for bag in bags), "<f2").reshape(-1, passages.FEATURES)
     starts, targets = starts_of([bag.n_passages for bag in bags]), np.array([bag.label for bag in bags])
-    return GatedAttention.fit(instances.astype(np.float32), starts, targets, training or Training())
+    return GatedAttention.fit(instances, starts, targets, training or Training())
 
 
 def score_quality(docs: DataFrame, model: GatedAttention) -> DataFrame:
