@@ -87,16 +87,22 @@ class _KnownWords:
         while self._words.nbytes > _MAX_KNOWN_BYTES:
             # Frequent words are met early, so the older half is the one worth keeping.
             self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._words) // 2]
-        (words, first_words), known = _cut_into_words(texts), len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._encode_new(numbered.dictionary[known:])
-        self._words, self._ids = numbered.dictionary, pa.concat_arrays([self._ids, new_ids])
-        by_word = self._ids.take(numbered.indices[known:])
+        words, first_words = _cut_into_words(texts)
+        numbered = words.dictionary_encode()
+        # The known words are looked up among these, not the reverse, so that the hash table stays small.
+        found = pc.index_in(self._words, numbered.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(numbered.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = numbered.dictionary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, self._encode_new(new)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        by_word = ids.take(places).take(numbered.indices)
         return pa.LargeListArray.from_arrays(by_word.offsets.take(first_words), by_word.values)
 
     def _encode_new(self, words: pa.Array) -> pa.LargeListArray:
-        plain = pc.utf8_is_alpha(pc.ascii_ltrim_whitespace(words)).to_numpy(zero_copy_only=False)
-        plain &= self._ends_word.any()
+        words = pc.ascii_ltrim_whitespace(words)
+        plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False) & self._ends_word.any()
         encoded = [self._encode_together(some) for some in batched(words.filter(plain).to_pylist(), _TEXTS_PER_CALL)]
         encoded.append(_encode(self._tokenizer, words.filter(~plain).to_pylist()))
         return pa.concat_arrays(encoded).take(np.where(plain, plain.cumsum(), plain.sum() + (~plain).cumsum()) - 1)
