@@ -7,11 +7,13 @@ have enough words left after the first shared one (positional filter). A parity
 No filter loses a match. Everything runs in Spark's own functions.
 
 One match is enough to remove a line, which keeps large families of similar lines cheap: every line
-is tried against a few likely relatives before it searches all others, and equal sets search only once.
+is tried against a few likely relatives before it searches all others, and copies search only once.
 """
 
 from collections.abc import Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +26,8 @@ from flatledger.runtime import estimated_bytes
 _BYTES_PER_COUNTER = 8192
 _MIN_COUNTERS, _MAX_COUNTERS = 1 << 14, 1 << 21
 
-# A token is a word's hash below its frequency class, so that plain sorting puts rare words first.
-_CLASS_SHIFT = 56
-_CLASSES_PER_DOUBLING = 3
-_FIRST_CROWDED_TOKEN = 10 * _CLASSES_PER_DOUBLING << _CLASS_SHIFT
+# A word whose counter reaches this total is frequent: its list may hold a large family of similar lines.
+_FREQUENT_COUNT = 1024
 
 # Sets above this size saturate 64 parity bits, and get a second bitmap for half of their words.
 _SMALL_SET = 64
@@ -39,6 +39,7 @@ _MAX_POSITION = (1 << _SIZE_SHIFT - 1) - 1
 _MANY_REPEATS = 32
 _ELDERS_PER_LIST = 16
 _COUNTERS_PER_CHUNK = 4096
+_RARE_BLANKS = "\t\v\f\r"
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 _SUMMARY = ["size", "bits", "half_bits"]
 _SET = ["digest", "size", "bits"]
@@ -74,8 +75,8 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int | None
     likely = variants.join(twins, "id", "left_anti").selectExpr("struct(*) AS a", "eldest AS b")
     likely = stored(likely.where(_may_match(limit)).selectExpr("a.id", "b.id AS relative"))
     followers = _verified(likely.union(_nearest_elders(lines, likely, copies, limit)), lines, texts, limit)
-    settled = copies.selectExpr("id", "true AS is_copy").union(followers.selectExpr("id", "false"))
-    searching = lines.join(settled, "id", "left").where("is_copy IS NOT TRUE").withColumn("open", F.isnull("is_copy"))
+    searching = _marked(lines, is_copy=copies, follows=followers).where("NOT is_copy")
+    searching = searching.withColumn("open", ~F.col("follows"))
     others = _verified(_candidates(searching, limit), lines, texts, limit).join(followers, "id", "left_anti")
     # The lines of a repeated row match themselves, which doesn't count.
     return copies.where("line != earlier").union(followers).union(others).drop("id")
@@ -110,58 +111,80 @@ def _without_repeats(docs: DataFrame, threshold: float, counters: int, removed:
     return marked.withColumns({"text": text, removed: F.coalesce(removed, F.array())})
 
 
-def _words(blanks: str = "\t\v\f\r") -> Column:
-    """The words of `text` and some empty strings. Replacing and splitting at one character needs no pattern."""
-    spaced = whole_text()
-    for blank in blanks:
-        spaced = F.replace(spaced, F.lit(blank), F.lit(" "))
-    return F.split(spaced, " ")
+def _spaced(text: Column) -> Column:
+    """The text with no white space but spaces and line feeds. Few texts need the slow pattern for that."""
+    has_others = reduce(or_, map(text.contains, _RARE_BLANKS))
+    return F.when(has_others, F.regexp_replace(text, f"[{_RARE_BLANKS}]", " ")).otherwise(text)
+
+
+def _word_hashes(spaced_line: Column) -> Column:
+    """The hashes of a line's distinct words, in the order in which these first occur."""
+    hashes = F.transform(F.split(spaced_line, " "), lambda word: F.xxhash64(word))
+    return F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
 
 
 def _counter(word_hash: str, counter_bits: int) -> str:
     return f"int(shiftrightunsigned({word_hash}, {64 - counter_bits}))"
 
 
-def _frequency_classes(texts: DataFrame, counter_bits: int) -> DataFrame:
-    """One row with an array of each counter's total on a logarithmic scale, shifted to its place in a token."""
-    words = texts.select(F.explode_outer(_words("\n")).alias("word"))
-    counters = texts.sparkSession.range(1 << counter_bits).selectExpr("int(id)")
-    rank = f"shiftleft(bigint(least({_CLASSES_PER_DOUBLING} * log2(count(*)), 127)), {_CLASS_SHIFT}) AS class"
-    classes = counters.union(words.selectExpr(_counter("xxhash64(word)", counter_bits))).groupBy("id").agg(F.expr(rank))
-    chunks = classes.groupBy(F.expr(f"id div {_COUNTERS_PER_CHUNK} AS chunk"))
-    ordered = chunks.agg(F.expr("sort_array(collect_list(struct(id, class))).class AS classes"))
-    return ordered.selectExpr("flatten(sort_array(collect_list(struct(chunk, classes))).classes)")
+def _token_stems(texts: DataFrame, counter_bits: int) -> DataFrame:
+    """One row with an array of the high bits that each counter gives to its words' tokens.
+
+    They are the counter's rank from rare to frequent, below a sign that is negative unless it is frequent.
+    """
+    words = F.split(F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" ")), " ")
+    counter = F.expr(f"{_counter('xxhash64(word)', counter_bits)} AS id")
+    totals = texts.select(F.explode_outer(words).alias("word")).groupBy(counter).count()
+    # The window holds one row per counter.
+    rank = "row_number() OVER (ORDER BY count, id) - 1"
+    stem = f"shiftleft({rank}, {31 - counter_bits}) + IF(count >= {_FREQUENT_COUNT}, 0, {-(2**31)}) AS stem"
+    stems = texts.sparkSession.range(1 << counter_bits).join(totals, "id", "left").selectExpr("id", stem)
+    chunks = stems.groupBy(F.expr(f"id div {_COUNTERS_PER_CHUNK} AS chunk"))
+    ordered = chunks.agg(F.expr("sort_array(collect_list(struct(id, stem))).stem AS stems"))
+    return ordered.selectExpr("flatten(sort_array(collect_list(struct(chunk, stems))).stems)")
 
 
 def _sketches(texts: DataFrame, counter_bits: int, limit: Fraction) -> DataFrame:
-    """Per line with words: an `id`, its set's `digest`, `size` and parity bitmaps, and its `prefix`.
+    """Per line with words: an `id`, a `digest` of its words, its set's `size` and parity bitmaps, and its `prefix`.
 
-    The prefix has the numbers of the lists of the rarest tokens; odd ones are those of frequent words.
+    A token is 32 bits that sort rare words first. Words that share one still count apart, so no filter is misled.
     """
-    lines = texts.select("key", F.posexplode_outer(F.split("text", "\n")).alias("line_no", "text"))
+    lines = texts.select("key", F.posexplode_outer(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "text"))
     # Mentioned only once, the table is read in place. A second mention would make Spark copy it into every row.
-    token = f"coalesce(get(classes, {_counter('hash', counter_bits)}), 0L) | hash & {(1 << _CLASS_SHIFT) - 1}L"
-    hashes = "array_distinct(transform(array_remove(words, ''), word -> xxhash64(word)))"
-    tokens = f"sort_array(transform({hashes}, hash -> {token}))"
-    parity = "aggregate(tokens, 0L, (bits, token) -> bits ^ shiftleft({}, int(token & 63L)))"
-    list_number = f"int(token & {2**31 - 2}L) + int(token >= {_FIRST_CROWDED_TOKEN}L)"
-    prefix = f"transform(slice(tokens, 1, {_prefix_length('size(tokens)', limit)}), token -> {list_number})"
+    token = f"coalesce(get(stems, {_counter('hash', counter_bits)}), 0) | int(hash & {(1 << 31 - counter_bits) - 1}L)"
+    tokens = f"sort_array(transform(hashes, hash -> {token}))"
+    parity, flipped = "aggregate(tokens, 0L, (bits, token) -> {})", "bits ^ shiftleft(1L, token)"
+    half_parity = parity.format(f"IF(token & 64 = 0, bits, {flipped})")
     return (
-        lines.withColumns({"words": _words(), "classes": _frequency_classes(texts, counter_bits).scalar()})
-        .selectExpr("struct(key, line_no) AS line", f"{tokens} AS tokens")
+        lines.select("key", "line_no", F.explode_outer(F.array(_word_hashes(F.col("text")))).alias("hashes"))
+        .withColumn("stems", _token_stems(texts, counter_bits).scalar())
+        .selectExpr("struct(key, line_no) AS line", "xxhash64(hashes) AS digest", f"{tokens} AS tokens")
         .selectExpr(
             "monotonically_increasing_id() AS id",
             "line",
-            "xxhash64(tokens) AS digest",
+            "digest",
             "size(tokens) AS size",
-            f"{parity.format('1L')} AS bits",
-            f"IF(size(tokens) > {_SMALL_SET}, {parity.format('shiftright(token, 6) & 1L')}, NULL) AS half_bits",
-            f"{prefix} AS prefix",
+            f"{parity.format(flipped)} AS bits",
+            f"IF(size(tokens) > {_SMALL_SET}, {half_parity}, NULL) AS half_bits",
+            f"slice(tokens, 1, {_prefix_length('size(tokens)', limit)}) AS prefix",
         )
         .where("size > 0")
     )
 
 
+def _marked(lines: DataFrame, **subsets: DataFrame) -> DataFrame:
+    """The lines with a flag for each named table of ids.
+
+    Ids come in runs, so they are joined as bitmaps of 64, which spares the lines a shuffle for far longer.
+    """
+    members = reduce(DataFrame.union, (ids.select("id", F.lit(name).alias("subset")) for name, ids in subsets.items()))
+    block, bit = F.expr("shiftright(id, 6)"), "shiftleft(1L, int(id & 63L))"
+    bitmaps = [F.expr(f"bit_or(IF(subset = '{name}', {bit}, 0L)) AS {name}") for name in subsets]
+    blocks = stored(members.groupBy(block.alias("block")).agg(*bitmaps))
+    joined = lines.withColumn("block", block).join(broadcast_if_small(blocks), "block", "left")
+    return joined.withColumns({name: F.expr(f"coalesce({name}, 0L) & {bit} != 0") for name in subsets}).drop("block")
+
+
 def _with_first(lines: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The lines that are not the first with their keys, each with that first one in a struct."""
     first = F.min(F.struct("line", "id", "digest", *_SUMMARY)).alias(name)
@@ -205,22 +228,27 @@ def _nearest_elders(lines: DataFrame, likely: DataFrame, copies: DataFrame, limi
 def _candidates(lines: DataFrame, limit: Fraction) -> DataFrame:
     """The pairs of ids that pass all filters and whose later line may be `open`, without an earlier match so far.
 
-    The larger set `a` probes with its whole prefix; of the smaller, `b`, a shorter one is enough. At a
+    The larger set `a` probes with its whole prefix; of the smaller, `b`, a shorter one is enough. A token has
+    a list for each doubling of the size, and `b` enters those of the sizes that its position leaves possible. At a
     frequent word, lines that are no longer open probe a second list without their like, so they never meet.
     """
 
-    def postings(prefix: str, lists: str) -> DataFrame:
-        entries = lines.selectExpr("*", f"posexplode_outer({prefix}) AS (position, number)")
+    def postings(prefix: str, bands: str, lists: str) -> DataFrame:
+        entries = lines.selectExpr("*", f"posexplode_outer({prefix}) AS (position, token)")
+        entries = entries.withColumn("band", F.expr(bands)).withColumn("number", F.hash("token", "band"))
         # Postings are the largest shuffle, so size, position and flag share one field; understating a position
         # only weakens the filter. And only at frequent words do they tell which line is the later.
         shape = f"shiftleft(bigint(size), {_SIZE_SHIFT}) + 2 * least(position, {_MAX_POSITION}) + int(open) AS shape"
-        place = "IF(number & 1 = 1, line.key.doc_id, 0) AS doc_id"
+        place = "IF(token >= 0, line.key.doc_id, 0) AS doc_id"
         return entries.selectExpr("id", place, "bits", "half_bits", shape, f"{lists} AS list")
 
-    probes = postings("prefix", "IF(number & 1 = 1 AND NOT open, ~number, number)")
+    band = "int(log2({}))"
+    largest_match = f"(size - position) * {limit.numerator + limit.denominator}L div {limit.numerator} - size"
+    probes = postings("prefix", band.format("size"), "IF(token >= 0 AND NOT open, ~number, number)")
     index = postings(
         f"slice(prefix, 1, {_prefix_length('size', 2 * limit / (1 + limit))})",
-        "explode(IF(number & 1 = 1 AND open, array(number, ~number), array(number)))",
+        f"explode_outer(sequence({band.format('size')}, {band.format(largest_match)}))",
+        "explode(IF(token >= 0 AND open, array(number, ~number), array(number)))",
     )
     sizes = [f"shiftright({side}.shape, {_SIZE_SHIFT})" for side in "ab"]
     positions = [f"(shiftright({side}.shape, 1) & {_MAX_POSITION})" for side in "ab"]
@@ -239,7 +267,7 @@ def _candidates(lines: DataFrame, limit: Fraction) -> DataFrame:
 def _verified(candidates: DataFrame, lines: DataFrame, texts: DataFrame, limit: Fraction) -> DataFrame:
     """The later lines of the pairs that reach the limit. Only the lines in pairs are cut out of their texts."""
     pairs = stored(candidates.toDF("one", "other").distinct())
-    involved = lines.join(pairs.selectExpr("explode(array(one, other)) AS id").distinct(), "id")
+    involved = _marked(lines, paired=pairs.selectExpr("explode(array(one, other)) AS id")).where("paired")
     wanted = stored(involved.groupBy("line.key").agg(F.collect_list(F.struct("line.line_no", "id")).alias("wanted")))
 
     def cut_out(all_lines: Column) -> Column:
@@ -247,7 +275,7 @@ def _verified(candidates: DataFrame, lines: DataFrame, texts: DataFrame, limit:
 
     found = texts.join(broadcast_if_small(wanted), "key")
     found = found.select("key", F.inline_outer(let(F.split("text", "\n"), cut_out)))
-    words = F.array_distinct(F.transform(F.array_remove(_words(), ""), lambda word: F.xxhash64(word)))
+    words = _word_hashes(_spaced(whole_text()))
     sets = stored(found).select(F.struct("key", "line_no").alias("line"), "id", words.alias("words"))
     sets = sets.withColumn("size", F.size("words"))
     return stored(
