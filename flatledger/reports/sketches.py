@@ -12,25 +12,26 @@ from flatledger.operators.marts import DISTRICT
 
 PERCENTILES = (5, 25, 50, 75, 95)
 
-# A percentile's rank is off by at most 0.05%.
-_PERCENTILE_ACCURACY = 2_000
+# A percentile's rank is off by about 0.03% (one standard deviation).
+_PERCENTILE_KLL_SIZE = 4_000
 # A median's rank is off by about 0.14% (one standard deviation).
 _KLL_SIZE = 800
 # A distinct count is exact up to 2^14 ids and off by about 0.8% beyond.
 _THETA_LOG_SIZE = 14
-# The summaries of the input splits are first merged in this many groups, so that no task gets them all.
-_MERGE_GROUPS = 512
+# The summaries of the input splits are first merged in groups, so that no task gets them all.
+_MERGE_GROUP = "spark_partition_id() % 512 AS part"
 
 
 def price_quantiles(history: DataFrame, percentiles: tuple[int, ...] = PERCENTILES) -> DataFrame:
     """Percentiles of the current prices per square metre, for each okrug and for the whole city."""
-    rates = history.where("is_active AND area > 0").select("okrug", money.rate().alias("rate"))
-    estimates = F.percentile_approx("rate", [percentile / 100 for percentile in percentiles], _PERCENTILE_ACCURACY)
-    groups = rates.rollup("okrug").agg(
+    rates = history.where("is_active AND area > 0").select("okrug", money.rate().alias("rate"), F.expr(_MERGE_GROUP))
+    parts = rates.groupBy("okrug", "part").agg(F.kll_sketch_agg_double("rate", _PERCENTILE_KLL_SIZE).alias("sketch"))
+    merged = parts.rollup("okrug").agg(
         F.expr("IF(grouping(okrug) = 1, 'all', 'okrug') AS level"),
-        F.expr("count(*) AS total_flats"),
-        estimates.alias("estimates"),
+        F.kll_merge_agg_double("sketch", _PERCENTILE_KLL_SIZE).alias("sketch"),
     )
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit([percentile / 100 for percentile in percentiles]))
+    groups = merged.withColumns({"total_flats": F.kll_sketch_get_n_double("sketch"), "estimates": estimates})
     each = F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias("percentile", "price_per_meter")
     return groups.select("*", each).select("level", "okrug", "percentile", "total_flats", "price_per_meter")
 
@@ -94,7 +95,7 @@ def distinct_ads(sketches: DataFrame) -> DataFrame:
 def frequent_addresses(raw: DataFrame, share: float = 0.002) -> DataFrame:
     """Every address in at least this share of the rows, and none in less than half of it, in one pass."""
     reported, counters = round(2 / share), round(20 / share)
-    addresses = raw.where("address != ''").selectExpr("address", f"spark_partition_id() % {_MERGE_GROUPS} AS part")
+    addresses = raw.where("address != ''").selectExpr("address", _MERGE_GROUP)
     # Spark can't merge no summaries at all. One empty address makes sure of one, and counts for nothing.
     addresses = addresses.union(raw.sparkSession.sql("SELECT '', 0"))
     parts = addresses.groupBy("part").agg(
