@@ -1,7 +1,16 @@
 """The results of the cleaning queries, stated in DuckDB SQL."""
 
 from flatledger import schemas
-from flatledger.functions import listing_text as text
+
+# The wording of the site's cards. It is not imported, so that a wrong pattern in the parser shows as a difference.
+_AREA = r"([\d\s]+[.,]?\d*)\s*м²"
+_ROOMS = r"^(\d+)"
+_FLOORS = r"(\d+)/(\d+)\s*(?:этаж|эт\.)"
+_OKRUG = r"([А-Яа-я]+АО)"
+_DISTRICT = r"(р-н\s?[^,]+)"
+_STATION = r"^(.*?)\d+\s+минут"
+_MINUTES = r"(\d+)\s+минут"
+_AD_NUMBER = r"/([0-9]{7,15})"
 
 
 def _found(column: str, pattern: str, group: int = 1) -> str:
@@ -10,14 +19,14 @@ def _found(column: str, pattern: str, group: int = 1) -> str:
 
 _NUMBER_TEXTS = rf"""
 SELECT * RENAME (link AS raw_link, price AS price_text),
-       coalesce(contains(lower(title), '{text.APARTMENT_WORD}'), false) AS is_apartament,
-       coalesce(contains(lower(title), '{text.STUDIO_WORD}'), false) AS is_studio,
+       coalesce(contains(lower(title), 'апартаменты'), false) AS is_apartament,
+       coalesce(contains(lower(title), 'студия'), false) AS is_studio,
        array_to_string(regexp_extract_all(price, '\d'), '') AS price_digits,
-       translate({_found("title", text.AREA_PATTERN)}, E', \t\n\r\f', '.') AS area_digits,
-       IF(is_studio, '0', {_found("title", text.ROOMS_PATTERN)}) AS rooms_digits,
-       {_found("title", text.FLOORS_PATTERN, 1)} AS floor_digits,
-       {_found("title", text.FLOORS_PATTERN, 2)} AS top_digits,
-       {_found("metro", text.MINUTES_PATTERN)} AS minute_digits
+       translate({_found("title", _AREA)}, E', \t\n\r\f', '.') AS area_digits,
+       IF(is_studio, '0', {_found("title", _ROOMS)}) AS rooms_digits,
+       {_found("title", _FLOORS, 1)} AS floor_digits,
+       {_found("title", _FLOORS, 2)} AS top_digits,
+       {_found("metro", _MINUTES)} AS minute_digits
 FROM raw_listings"""
 
 TYPED_LISTINGS = rf"""
@@ -32,13 +41,13 @@ SELECT *,
        IF(area > 0, price::DOUBLE / area::DOUBLE, NULL) AS price_per_meter,
        IF(area > 0, price <= 500 * (area * 100)::HUGEINT, NULL) AS is_fake,
        string_split(address, ',')[1] AS city,
-       {_found("address", text.OKRUG_PATTERN)} AS okrug,
+       {_found("address", _OKRUG)} AS okrug,
        coalesce(okrug IN {schemas.OUTER_OKRUGS}, false) AS is_new_moscow,
-       IF(is_new_moscow, okrug, ltrim(({_found("address", text.DISTRICT_PATTERN)})[4:], E' \t\n\r\f')) AS district,
-       nullif({_found("metro", text.STATION_PATTERN)}, '') AS metro_name,
-       IF(contains(metro, '{text.WALK_WORD}'), 'walk', IF(contains(metro, '{text.TRANSPORT_WORD}'), 'transport', NULL))
+       IF(is_new_moscow, okrug, ltrim(({_found("address", _DISTRICT)})[4:], E' \t\n\r\f')) AS district,
+       nullif({_found("metro", _STATION)}, '') AS metro_name,
+       IF(contains(metro, 'пешком'), 'walk', IF(contains(metro, 'транс'), 'transport', NULL))
            AS metro_type,
-       lower(array_to_string(regexp_split_to_array(address, '{text.ADDRESS_NOISE}'), '')) AS norm_address,
+       lower(array_to_string(regexp_split_to_array(address, '[^а-яА-Я0-9]+'), '')) AS norm_address,
        md5(concat(norm_address, '|' || floor, '|' || total_floors, '|' || rooms_count)) AS flat_hash
 FROM ({_NUMBER_TEXTS})"""
 
@@ -68,7 +77,7 @@ ADDRESS_FIELDS = f"SELECT snapshot_date, id, address, city, okrug, district, is_
 METRO_FIELDS = f"SELECT snapshot_date, id, metro, metro_name, metro_min, metro_type FROM ({TYPED_LISTINGS})"
 
 FLAT_KEYS = f"""
-SELECT snapshot_date, id, link, ({_found("raw_link", text.AD_NUMBER_PATTERN)})::BIGINT AS link_id,
+SELECT snapshot_date, id, link, ({_found("raw_link", _AD_NUMBER)})::BIGINT AS link_id,
        norm_address, flat_hash
 FROM ({TYPED_LISTINGS})"""
 
@@ -112,7 +121,7 @@ GROUP BY snapshot_date, flat_hash"""
 MISREAD_STATIONS = rf"""
 WITH named AS (
     SELECT *, [part[4:] FOR part IN string_split(address, ', ') IF part SIMILAR TO 'м\. [^,]*\d'][1] AS station,
-           metro[length(station) + 1:] AS rest, try_cast({_found("rest", text.MINUTES_PATTERN)} AS INT) AS true_min
+           metro[length(station) + 1:] AS rest, try_cast({_found("rest", _MINUTES)} AS INT) AS true_min
     FROM ({TYPED_LISTINGS})
 )
 SELECT station, metro_name AS read_as, count(*) AS listings, avg(metro_min) AS avg_minutes_read,

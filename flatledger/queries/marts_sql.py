@@ -23,17 +23,29 @@ def rounded_quotient(dividend: str, divisor: str) -> str:
     return f"(sign({dividend}) * ((2 * abs(({dividend})::HUGEINT) + {divisor}) // (2 * ({divisor})::HUGEINT)))"
 
 
+def _even_quotient(dividend: str, divisor: str) -> str:
+    """The quotient of two integers, rounded half to even."""
+    overshoots = f"(2 * abs({dividend}) % (4 * {divisor}) = {divisor})::INT"
+    return f"({rounded_quotient(dividend, divisor)} - sign({dividend}) * {overshoots})"
+
+
+_OFFER = f"struct_pack(rate := {RATE}, price := price::HUGEINT, hundredths := (100 * area)::HUGEINT)"
+_MIDDLE_OFFERS = f"""list_transform([list_sort(list({_OFFER}) FILTER (area > 0))],
+    lambda offers: [offers[(len(offers) + 1) // 2], offers[len(offers) // 2 + 1]])"""
+_MIDDLE_RATE = _even_quotient(
+    "50 * (m[1].price * m[2].hundredths + m[2].price * m[1].hundredths)", "m[1].hundredths * m[2].hundredths"
+)
 _DROP_IN_BASIS_POINTS = rounded_quotient("10000 * (old_price::HUGEINT - new_price)", "old_price")
 DROP_PERCENT = f"({_DROP_IN_BASIS_POINTS}::INT * 0.01)::DECIMAL(6, 2)"
 _MEAN_PRICE = f"{rounded_quotient('sum(price)', 'count(*)')}::BIGINT AS avg_price"
 _RATES = f"""round(round(favg({RATE}), 6))::BIGINT AS avg_price_per_meter,
-       round_even(round(median({RATE}), 6), 0)::BIGINT AS median_price_per_meter"""
+       list_transform({_MIDDLE_OFFERS}, lambda m: {_MIDDLE_RATE})[1]::BIGINT AS median_price_per_meter"""
 
 DISTRICT_CURRENT = f"""
 SELECT okrug, district, count(*) AS total_flats, {_MEAN_PRICE}, {_RATES},
        min(price) AS min_price, max(price) AS max_price
 FROM history_flats WHERE is_active
-GROUP BY ALL"""
+GROUP BY okrug, district"""
 
 METRO_CURRENT = f"""
 SELECT metro_name, count(*) AS total_flats, {_MEAN_PRICE}, {_RATES},
@@ -67,7 +79,7 @@ def district_days(dated_versions: str) -> str:
 SELECT report_date, okrug, district, count(*) AS total_flats, {_RATES}
 FROM {dated_versions}
 WHERE district IS NOT NULL AND {ALIVE}
-GROUP BY ALL"""
+GROUP BY report_date, okrug, district"""
 
 
 DISTRICTS_ON_LAST_DATE = district_days(

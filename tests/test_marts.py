@@ -6,7 +6,7 @@ import pytest
 from flatledger import schemas
 from flatledger.operators import marts
 from flatledger.plans import mart_refresh
-from flatledger.queries.marts_sql import DISTRICTS_ON_ALL_DATES
+from flatledger.queries.marts_sql import DISTRICT_CURRENT, DISTRICTS_ON_ALL_DATES
 from flatledger.reports import pricing
 from flatledger.sources.tables import read_table
 from tests.builders import day, frame, version
@@ -105,7 +105,7 @@ def test_flats_of_one_area_are_compared_with_the_five_lowest_other_ids(spark):
 
 
 @pytest.mark.parametrize("session", ["spark", "splitting_spark"])
-def test_a_median_next_to_a_half_is_rounded_once(request, session):
+def test_a_median_next_to_a_half_is_rounded_once(request, session, empty_folder):
     middles = {
         "just above": [(19_940_025, "99.73"), (20_020_896, "100.07")],
         "just below, negative": [(-19_940_025, "99.73"), (-20_020_896, "100.07")],
@@ -124,3 +124,6 @@ def test_a_median_next_to_a_half_is_rounded_once(request, session):
     assert ("just above", 200_005) in exact
     for mart in (marts.district_current(history), marts.district_history(history, [day(1), day(2)])):
         assert set(mart.select("district", "median_price_per_meter").collect()) == exact
+    stated = f"SELECT district, median_price_per_meter FROM ({DISTRICT_CURRENT})"
+    by_sql = run_sql(empty_folder, stated, history_flats=history.toArrow())
+    assert {tuple(row.values()) for row in records(by_sql)} == exact
