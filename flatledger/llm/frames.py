@@ -20,7 +20,8 @@ def stored(rows: DataFrame) -> DataFrame:
     path, before = scratch_folder(spark), spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     try:
-        rows.write.parquet(path)
+        # Hashes and texts hardly repeat, so dictionaries for them would be built only to be given up.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)

@@ -42,7 +42,6 @@ _COUNTERS_PER_CHUNK = 4096
 _RARE_BLANKS = "\t\v\f\r"
 _HAS_WORD = r"[^\x20\x09-\x0D]"
 _SUMMARY = ["size", "bits", "half_bits"]
-_SET = ["digest", "size", "bits"]
 _SIZES = ("a.size", "b.size")
 _DIFFERING_BITS = "bit_count({0}) + bit_count(a.bits ^ b.bits ^ {0})".format("coalesce(a.half_bits ^ b.half_bits, 0L)")
 
@@ -55,7 +54,7 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int | None
     and lines are ordered by these.
 
     Word frequencies are counted over all texts, in `counters` counters that words share by their hash; by default
-    as many as suit the corpus, up to a table of 16 MB. Sharing can slow the search but never changes its answer.
+    as many as suit the corpus, up to a table of 8 MB. Sharing can slow the search but never changes its answer.
     """
     if not 0 < threshold <= 1:
         raise ValueError("the threshold must be above 0 and at most 1")
@@ -66,11 +65,12 @@ def repeated_lines(docs: DataFrame, threshold: float = 0.8, counters: int | None
 
     # Edits bring in rare words, which come first, so similar lines tend to agree on the end of their prefix.
     family = F.expr("xxhash64(element_at(prefix, -1), try_element_at(prefix, -2))")
-    relatives = stored(_with_first(lines.withColumn("family", family).drop("prefix"), ["family"], "eldest"))
-    like_eldest = " AND ".join(f"{name} = eldest.{name}" for name in _SET)
-    variants = relatives.where(f"NOT ({like_eldest})")
-    twins = stored(_with_first(variants.drop("eldest"), _SET, "twin").selectExpr("id", "line", "twin.line AS earlier"))
-    copies = twins.union(relatives.where(like_eldest).select("id", "line", "eldest.line"))
+    members = lines.withColumn("family", family).drop("prefix")
+    relatives = stored(_with_first(members, "family", "eldest").drop("family"))
+    variants = relatives.where(~_is_copy_of("eldest"))
+    twins = _with_first(variants.drop("eldest"), "digest", "twin").where(_is_copy_of("twin"))
+    twins = stored(twins.selectExpr("id", "line", "twin.line AS earlier"))
+    copies = twins.union(relatives.where(_is_copy_of("eldest")).select("id", "line", "eldest.line"))
 
     likely = variants.join(twins, "id", "left_anti").selectExpr("struct(*) AS a", "eldest AS b")
     likely = stored(likely.where(_may_match(limit)).selectExpr("a.id", "b.id AS relative"))
@@ -185,11 +185,17 @@ def _marked(lines: DataFrame, **subsets: DataFrame) -> DataFrame:
     return joined.withColumns({name: F.expr(f"coalesce({name}, 0L) & {bit} != 0") for name in subsets}).drop("block")
 
 
-def _with_first(lines: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    """The lines that are not the first with their keys, each with that first one in a struct."""
+def _with_first(lines: DataFrame, key: str, name: str) -> DataFrame:
+    """The lines that are not the first with their hash in `key`, each with that first one in a struct."""
     first = F.min(F.struct("line", "id", "digest", *_SUMMARY)).alias(name)
-    firsts = lines.groupBy(*keys).agg(first, F.count("*").alias("lines")).where("lines > 1").drop("lines")
-    return join_on_keys(lines, firsts, keys).where(f"id != {name}.id")
+    firsts = lines.groupBy(key).agg(first, F.count("*").alias("lines")).where("lines > 1")
+    # A derived key gives both sides a shuffle of their own, which adaptive execution needs to split a hot one.
+    lookup = firsts.selectExpr(f"{key} ^ 1L AS partner", name)
+    return lines.join(lookup, F.expr(f"{key} ^ 1L = partner AND id != {name}.id")).drop("partner")
+
+
+def _is_copy_of(other: str) -> Column:
+    return F.expr(" AND ".join(f"{name} = {other}.{name}" for name in ("digest", "size", "bits")))
 
 
 def _prefix_length(size: str, share: Fraction) -> str:
@@ -218,11 +224,11 @@ def _nearest_elders(lines: DataFrame, likely: DataFrame, copies: DataFrame, limi
     line = f"struct(line, id, {', '.join(_SUMMARY)}) AS a"
     entries = lines.selectExpr("id", line, "posexplode_outer(prefix) AS (position, list)")
     crowd = stored(entries.join(broadcast_if_small(long_lists), "list", "left_semi").join(copies, "id", "left_anti"))
-    firsts = crowd.groupBy("list", F.expr(f"position % {_ELDERS_PER_LIST}")).agg(F.min("a").alias("elder"))
-    earlier = f"filter(elders, b -> b.line < a.line AND {_may_match(limit)})"
-    nearest = f"slice(sort_array(transform({earlier}, b -> struct({_DIFFERING_BITS} AS bits, b.id AS id))), 1, 1).id"
-    elders = firsts.groupBy("list").agg(F.collect_list("elder").alias("elders"))
-    return join_on_keys(crowd, elders, ["list"]).selectExpr("id", f"explode({nearest})")
+    elders = crowd.groupBy("list", F.expr(f"position % {_ELDERS_PER_LIST}")).agg(F.min("a").alias("b"))
+    met = join_on_keys(crowd, elders, ["list"]).where(f"{_may_match(limit)} AND b.line < a.line")
+    # Ties are broken alike everywhere, so that a line's lists tend to name the same elder.
+    nearest = F.expr(f"min_by(b.id, shiftleft(bigint({_DIFFERING_BITS}), 32) + hash(b.id))")
+    return met.groupBy("id", "list").agg(nearest).drop("list")
 
 
 def _candidates(lines: DataFrame, limit: Fraction) -> DataFrame:

@@ -50,6 +50,19 @@ def test_edited_lines_match_brute_force(spark, threshold, counters):
     check_against_all_pairs(result.collect(), rows, threshold)
 
 
+@pytest.mark.parametrize("threshold", [0.8, 0.2])
+def test_matches_on_the_limit_are_found_across_size_bands_and_blanks(spark, threshold):
+    random, rows = Random(3), []
+    for size in range(5, 300, 5):
+        for missing in (0, 1):
+            whole = [f"{size}-{missing}-{number}" for number in range(size)]
+            part = random.sample(whole, round(size * threshold) - missing)
+            for line in random.sample([whole, part], 2):
+                rows.append((len(rows), random.choice(" \t\v\f\r").join(line)))
+    result = remove_repeated_lines(documents(spark, rows), threshold, counters=4096)
+    check_against_all_pairs(result.collect(), rows, threshold)
+
+
 def test_sample_documents_match_brute_force(spark, sample_folder):
     smallest = sample_folder.replace("sf0.01", "sf0.001")
     result = queries.texts_without_repeated_lines(spark, smallest).collect()
