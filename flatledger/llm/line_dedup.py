@@ -224,11 +224,13 @@ def _nearest_elders(lines: DataFrame, likely: DataFrame, copies: DataFrame, limi
     line = f"struct(line, id, {', '.join(_SUMMARY)}) AS a"
     entries = lines.selectExpr("id", line, "posexplode_outer(prefix) AS (position, list)")
     crowd = stored(entries.join(broadcast_if_small(long_lists), "list", "left_semi").join(copies, "id", "left_anti"))
-    elders = crowd.groupBy("list", F.expr(f"position % {_ELDERS_PER_LIST}")).agg(F.min("a").alias("b"))
-    met = join_on_keys(crowd, elders, ["list"]).where(f"{_may_match(limit)} AND b.line < a.line")
-    # Ties are broken alike everywhere, so that a line's lists tend to name the same elder.
-    nearest = F.expr(f"min_by(b.id, shiftleft(bigint({_DIFFERING_BITS}), 32) + hash(b.id))")
-    return met.groupBy("id", "list").agg(nearest).drop("list")
+    firsts = crowd.groupBy("list", F.expr(f"position % {_ELDERS_PER_LIST}")).agg(F.min("a").alias("elder"))
+    elders = firsts.groupBy("list").agg(F.sort_array(F.collect_list("elder")).alias("elders"))
+    # An elder's distance and place make one number, so ties go to the earliest.
+    distance = f"IF(b.line < a.line, ({_DIFFERING_BITS}) * {_ELDERS_PER_LIST} + place, NULL)"
+    nearest = f"get(elders, array_min(transform(elders, (b, place) -> {distance})) % {_ELDERS_PER_LIST})"
+    met = join_on_keys(crowd, elders, ["list"]).selectExpr("a", f"explode(array({nearest})) AS b")
+    return met.where(_may_match(limit)).select("a.id", "b.id")
 
 
 def _candidates(lines: DataFrame, limit: Fraction) -> DataFrame:
