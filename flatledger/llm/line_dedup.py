@@ -124,21 +124,20 @@ def _word_hashes(spaced_line: Column) -> Column:
 
 
 def _counter(word_hash: str, counter_bits: int) -> str:
-    return f"int(shiftrightunsigned({word_hash}, {64 - counter_bits}))"
+    return f"shiftrightunsigned({word_hash}, {64 - counter_bits})"
 
 
-def _token_stems(texts: DataFrame, counter_bits: int) -> DataFrame:
+def _token_stems(lines: DataFrame, counter_bits: int) -> DataFrame:
     """One row with an array of the high bits that each counter gives to its words' tokens.
 
     They are the counter's rank from rare to frequent, below a sign that is negative unless it is frequent.
     """
-    words = F.split(F.replace(_spaced(F.col("text")), F.lit("\n"), F.lit(" ")), " ")
     counter = F.expr(f"{_counter('xxhash64(word)', counter_bits)} AS id")
-    totals = texts.select(F.explode_outer(words).alias("word")).groupBy(counter).count()
+    totals = lines.select(F.explode_outer(F.split("text", " ")).alias("word")).groupBy(counter).count()
     # The window holds one row per counter.
     rank = "row_number() OVER (ORDER BY count, id) - 1"
     stem = f"shiftleft({rank}, {31 - counter_bits}) + IF(count >= {_FREQUENT_COUNT}, 0, {-(2**31)}) AS stem"
-    stems = texts.sparkSession.range(1 << counter_bits).join(totals, "id", "left").selectExpr("id", stem)
+    stems = lines.sparkSession.range(1 << counter_bits).join(totals, "id", "left").selectExpr("id", stem)
     chunks = stems.groupBy(F.expr(f"id div {_COUNTERS_PER_CHUNK} AS chunk"))
     ordered = chunks.agg(F.expr("sort_array(collect_list(struct(id, stem))).stem AS stems"))
     return ordered.selectExpr("flatten(sort_array(collect_list(struct(chunk, stems))).stems)")
@@ -150,17 +149,19 @@ def _sketches(texts: DataFrame, counter_bits: int, limit: Fraction) -> DataFrame
     A token is 32 bits that sort rare words first. Words that share one still count apart, so no filter is misled.
     """
     lines = texts.select("key", F.posexplode_outer(F.split(_spaced(F.col("text")), "\n")).alias("line_no", "text"))
+    # Beside the id, which is not deterministic, the hashes keep a compiled projection of their own and are made once.
+    sets = lines.withColumns({"id": F.monotonically_increasing_id(), "hashes": _word_hashes(F.col("text"))})
     # Mentioned only once, the table is read in place. A second mention would make Spark copy it into every row.
-    token = f"coalesce(get(stems, {_counter('hash', counter_bits)}), 0) | int(hash & {(1 << 31 - counter_bits) - 1}L)"
+    token = f"coalesce(stems[{_counter('hash', counter_bits)}], 0) | int(hash & {(1 << 31 - counter_bits) - 1}L)"
     tokens = f"sort_array(transform(hashes, hash -> {token}))"
     parity, flipped = "aggregate(tokens, 0L, (bits, token) -> {})", "bits ^ shiftleft(1L, token)"
     half_parity = parity.format(f"IF(token & 64 = 0, bits, {flipped})")
     return (
-        lines.select("key", "line_no", F.explode_outer(F.array(_word_hashes(F.col("text")))).alias("hashes"))
-        .withColumn("stems", _token_stems(texts, counter_bits).scalar())
-        .selectExpr("struct(key, line_no) AS line", "xxhash64(hashes) AS digest", f"{tokens} AS tokens")
+        sets.where("size(hashes) > 0")
+        .withColumn("stems", _token_stems(lines, counter_bits).scalar())
+        .selectExpr("id", "struct(key, line_no) AS line", "xxhash64(hashes) AS digest", f"{tokens} AS tokens")
         .selectExpr(
-            "monotonically_increasing_id() AS id",
+            "id",
             "line",
             "digest",
             "size(tokens) AS size",
@@ -168,7 +169,6 @@ def _sketches(texts: DataFrame, counter_bits: int, limit: Fraction) -> DataFrame
             f"IF(size(tokens) > {_SMALL_SET}, {half_parity}, NULL) AS half_bits",
             f"slice(tokens, 1, {_prefix_length('size(tokens)', limit)}) AS prefix",
         )
-        .where("size > 0")
     )
 
 
