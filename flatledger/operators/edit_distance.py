@@ -3,11 +3,12 @@
 An edit destroys at most two of a text's bigrams. If bigrams are ranked from rare to common, two
 texts within `d` edits must therefore share one of their `2d + 1` rarest (Xiao et al., VLDB 2008).
 Only texts that do are compared, so the beginning that all addresses of a district share costs nothing.
+Texts that share several are compared once, under the rarest of them.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatledger.operators.keyed import join_on_keys, top_per_key
@@ -24,25 +25,26 @@ def similar_pairs(
 ) -> DataFrame:
     """Pairs of rows of one block as structs `a` and `b`, the lower `key` first, with their Levenshtein `distance`.
 
-    `provided` is a further condition on `a` and `b`, tried before the costly distance.
+    `key` is unique within a block. `provided` is a further condition on `a` and `b`, tried before the costly distance.
     """
     blocked = rows.select(F.struct(*block).alias("block"), F.struct("*").alias("row"))
     sizes = blocked.groupBy("block").agg(F.expr("count(*) AS size")).where("size > 1")
     members = materialize(join_on_keys(blocked, sizes, ["block"]))
 
-    signed = members.where(f"size <= {SMALL_BLOCK}").selectExpr("block", "row", "'' AS bigram", "1L AS tiles")
+    few = members.where(f"size <= {SMALL_BLOCK}")
+    signed = few.selectExpr("block", "row", "'' AS bigram", "CAST(array() AS ARRAY<STRING>) AS rarer", "1L AS tiles")
     crowded = members.where(f"size > {SMALL_BLOCK}")
     if not crowded.isEmpty():
         signed = signed.unionByName(materialize(_rarest_bigrams(crowded, key, text, 2 * max_distance + 1)))
 
-    left = signed.selectExpr("block", "bigram", "explode(sequence(0L, tiles - 1)) AS tile", "row AS a")
-    right = signed.selectExpr("block", "bigram", f"pmod(xxhash64(row.{key}), tiles) AS tile", "row AS b")
+    left = signed.selectExpr("block", "bigram", "explode(sequence(0L, tiles - 1)) AS tile", "row AS a", "rarer")
+    right = signed.selectExpr("block", "bigram", f"pmod(xxhash64(row.{key}), tiles) AS tile", "row AS b", "rarer")
     return (
-        left.join(right, ["block", "bigram", "tile"])
-        .where(f"a.{key} < b.{key} AND ({provided})")
+        left.alias("one")
+        .join(right.alias("other"), ["block", "bigram", "tile"])
+        .where(f"a.{key} < b.{key} AND ({provided}) AND NOT arrays_overlap(one.rarer, other.rarer)")
         .select("a", "b", F.levenshtein(f"a.{text}", f"b.{text}", max_distance).alias("distance"))
         .where("distance >= 0")
-        .distinct()
     )
 
 
@@ -55,4 +57,6 @@ def _rarest_bigrams(members: DataFrame, key: str, text: str, count: int) -> Data
     frequencies = held.groupBy("block", "bigram").agg(F.expr("count(*) AS holders"))
     ranked = join_on_keys(held, frequencies, ["block", "bigram"])
     rarest = top_per_key(ranked, ["block", "holder"], ["holders", "bigram"], count)
-    return rarest.selectExpr("block", "row", "bigram", f"ceil(holders / {_TILE_ROWS}) AS tiles")
+    before = Window.partitionBy("block", "holder").orderBy("place").rowsBetween(Window.unboundedPreceding, -1)
+    rarest = rarest.withColumn("rarer", F.collect_list("bigram").over(before))
+    return rarest.selectExpr("block", "row", "bigram", "rarer", f"ceil(holders / {_TILE_ROWS}) AS tiles")
