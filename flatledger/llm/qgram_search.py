@@ -27,10 +27,13 @@ _FOLDED = np.array([ord(char.lower()[0]) if char.isalnum() else _SPACE for char
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as an occurrence. Lengths are those of normalised text; 80 characters are about 13 words.
+    """What counts as an occurrence. Lengths are those of normalised text.
 
     An item is searched as windows of `window` characters, one every `stride` and one at its end. A shorter
     item is searched whole, unless it has fewer than `shortest` characters and would occur by chance.
+
+    Every run of `words` words whose length lies between those two is a window too, so that short excerpts
+    are found. Runs are counted in words because unrelated texts share set phrases of a few long words.
     """
 
     window: int = 80
@@ -38,15 +41,22 @@ class Matching:
     edit_percent: int = 10
     shortest: int = 20
     q: int = 8
+    words: int = 8
 
     def __post_init__(self):
         if not 0 < self.stride <= self.window or not self.q <= self.shortest <= self.window:
             raise ValueError("stride and shortest must fit in a window, and q in shortest")
+        if self.words < 1:
+            raise ValueError("a run needs at least one word")
 
     def max_edits(self, lengths: np.ndarray) -> np.ndarray:
         """The share of edits, but no more than leaves the lemma one q-gram."""
         return np.minimum(lengths * self.edit_percent // 100, lengths // self.q - 1)
 
+    def max_run_edits(self, lengths: np.ndarray) -> np.ndarray:
+        """The same share for a run of words, less one edit where it is so short that it would be met by chance."""
+        return np.clip(lengths // self.q - 2, 0, self.max_edits(lengths))
+
 
 def normalise(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The code points in lower case, with one space for each run of punctuation and space; and which were kept."""
@@ -69,16 +79,16 @@ class QGramIndex:
         self._codes = np.concatenate([*items, np.zeros(matching.window, np.uint32)])
         self._item_at = np.repeat(np.arange(len(items), dtype=np.int32), lengths)
 
-        spare = np.maximum(lengths - matching.window, 0)
-        self._window_counts = np.where(lengths > 0, -(-spare // matching.stride) + 1, 0)
-        self._item = np.repeat(np.arange(len(items)), self._window_counts)
-        steps = ranges(np.zeros_like(lengths), self._window_counts)
-        self._first = starts[self._item] + np.minimum(steps * matching.stride, spare[self._item])
-        self._length = np.minimum(lengths, matching.window)[self._item]
-        self._budget = matching.max_edits(self._length)
+        spaced, runs = _spaced_windows(starts, lengths, matching), _word_runs(items, starts, matching)
+        self._first, self._length, self._budget = np.concatenate([spaced, runs], axis=1, dtype=np.int32)
+        self._item, self._end = self._item_at[self._first], self._first + self._length
+        self._window_counts = np.bincount(self._item, minlength=len(items))
         self._needed = self._length + 1 - (self._budget + 1) * matching.q
-        self._needed_of_item = np.zeros(len(items), np.int64)
-        self._needed_of_item[self._item] = self._needed
+        # Within each kind of window, both the starts and the ends ascend.
+        self._kinds = slice(0, spaced.shape[1]), slice(spaced.shape[1], None)
+        self._needed_of_item = np.full((len(self._kinds), len(items)), np.iinfo(np.int32).max, np.int32)
+        for kind, needed in zip(self._kinds, self._needed_of_item, strict=True):
+            np.minimum.at(needed, self._item[kind], self._needed[kind])
         self._half_band = int(self._budget.max(initial=1))
 
         places = ranges(starts, np.maximum(lengths + 1 - matching.q, 0))
@@ -122,6 +132,8 @@ class QGramIndex:
         """Portions of windows, where they occur, and with how many edits. Portions overlap by the longest alignment."""
         slots = self._slots(codes)
         positions = np.flatnonzero(self._is_used.take(slots))
+        # A gap may share its slot with a real q-gram, and its bands would reach beyond the texts.
+        positions = positions[codes.take(positions) != _GAP]
         slots = slots[positions]
         firsts = self._slot_starts.take(slots)
         counts = self._slot_starts.take(slots + 1) - firsts
@@ -138,17 +150,22 @@ class QGramIndex:
 
         Hits are first counted per item, which spares most of them being counted once per window.
         """
+        hits, halves = self._passing(positions, places, self._needed_of_item.min(axis=0)), []
+        for kind, needed in zip(self._kinds, self._needed_of_item, strict=True):
+            positions, places = self._passing(*hits, needed)
+            lows = np.searchsorted(self._end[kind], places + self._matching.q)
+            counts = np.maximum(np.searchsorted(self._first[kind], places, side="right") - lows, 0)
+            windows = ranges(lows + kind.start, counts)
+            halves.append(self._half_bands(windows, np.repeat(positions - places, counts) + self._first[windows]))
+        windows, bands = np.divmod(_full_bands(np.concatenate(halves), self._needed), 1 << _DIAGONAL_BITS)
+        return windows, (bands - 1) * self._half_band
+
+    def _passing(self, positions: np.ndarray, places: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hits in those bands that hold as many as their item needs."""
         halves = self._half_bands(self._item_at.take(places), positions - places + len(self._codes))
-        full = _full_bands(halves, self._needed_of_item)
+        full = _full_bands(halves, needed)
         passing = np.flatnonzero(pc.is_in(halves, pa.array(np.append(full, full + 1))).to_numpy(zero_copy_only=False))
-        positions, places = positions[passing], places[passing]
-
-        lows = np.searchsorted(self._first + self._length, places + self._matching.q)
-        counts = np.maximum(np.searchsorted(self._first, places, side="right") - lows, 0)
-        windows = ranges(lows, counts)
-        halves = self._half_bands(windows, np.repeat(positions - places, counts) + self._first[windows])
-        windows, bands = np.divmod(_full_bands(halves, self._needed), 1 << _DIAGONAL_BITS)
-        return windows, (bands - 1) * self._half_band
+        return positions[passing], places[passing]
 
     def _half_bands(self, owners: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
         """Keys of an item or window and half a band. Halves count from 1, so that each has one before it."""
@@ -172,6 +189,27 @@ class QGramIndex:
         return np.concatenate(found, axis=1)
 
 
+def _spaced_windows(starts: np.ndarray, lengths: np.ndarray, matching: Matching) -> np.ndarray:
+    """The starts, lengths and edit budgets of the windows that are counted in characters."""
+    spare = np.maximum(lengths - matching.window, 0)
+    counts = np.where(lengths > 0, -(-spare // matching.stride) + 1, 0)
+    offsets = np.minimum(ranges(np.zeros_like(lengths), counts) * matching.stride, spare.repeat(counts))
+    sizes = np.minimum(lengths, matching.window).repeat(counts)
+    return np.stack([starts.repeat(counts) + offsets, sizes, matching.max_edits(sizes)])
+
+
+def _word_runs(items: Sequence[np.ndarray], starts: np.ndarray, matching: Matching) -> np.ndarray:
+    """The starts, lengths and edit budgets of the windows that are counted in words."""
+    runs = [np.empty((2, 0), np.int64)]
+    for codes, start in zip(items, starts, strict=True):
+        bounds = np.concatenate([[0], np.flatnonzero(codes == _SPACE) + 1, [len(codes) + 1]])
+        firsts = bounds[: -matching.words]
+        runs.append([start + firsts, bounds[matching.words :] - 1 - firsts])
+    firsts, sizes = np.concatenate(runs, axis=1)
+    searched = (matching.shortest <= sizes) & (sizes < matching.window)
+    return np.stack([firsts, sizes, matching.max_run_edits(sizes)])[:, searched]
+
+
 def _full_bands(halves: np.ndarray, needed: np.ndarray) -> np.ndarray:
     """The bands, each named by the first of its two halves, that hold as many hits as their owner needs."""
     halves, hits = np.unique(halves, return_counts=True)

@@ -7,6 +7,7 @@ import pytest
 
 from flatledger.llm import qgram_search, queries
 from flatledger.llm.decontamination import drop_contaminated, find_leaks, mark_contaminated
+from flatledger.llm.line_dedup import drop_repeated_lines
 from flatledger.llm.qgram_search import Matching, QGramIndex
 from tests.llm.corpora import documents, odd_rows, prose, sample_rows
 
@@ -25,6 +26,11 @@ def fewest_edits(window, text):
     return row.min()
 
 
+def runs_of(item):
+    words = item.split()
+    return [" ".join(words[first : first + 8]) for first in range(len(words) - 7)]
+
+
 def benchmark_of(spark, items):
     return documents(spark, items).withColumnRenamed("doc_id", "item_id")
 
@@ -48,14 +54,48 @@ def test_the_filter_loses_no_occurrence(monkeypatch, q, hits_at_once):
         expected.append([])
         for number, item in enumerate(plain(item).rstrip() for item in items):
             windows = [item[first : first + 50] for first in range(0, len(item) - 50, 20)] + [item[-50:]]
-            edits = np.array([fewest_edits(window, text) for window in windows])
-            if len(item) >= 20 and (found := edits <= matching.max_edits(len(windows[0]))).any():
-                expected[-1].append((number, edits.min(), found.mean()))
+            runs = [run for run in runs_of(item) if 20 <= len(run) < 50]
+            budgets = [matching.max_edits(len(window)) for window in windows]
+            budgets += [matching.max_run_edits(len(run)) for run in runs]
+            edits = np.array([fewest_edits(window, text) for window in windows + runs])
+            if len(item) >= 20 and (found := edits <= budgets).any():
+                expected[-1].append((number, edits[found].min(), found.mean()))
     results = QGramIndex(items, matching).search(texts)
     assert [[(item, edits, share) for item, _, _, edits, share in found] for found in results] == expected
     assert 30 < sum(map(bool, expected)) < 80
 
 
+@pytest.mark.parametrize("hits_at_once", [1 << 18, 40])
+def test_the_filter_loses_no_run_of_words(monkeypatch, hits_at_once):
+    monkeypatch.setattr(qgram_search, "_HITS_AT_ONCE", hits_at_once)
+    random, matching = Random(3), Matching()
+    # The item and the misprints in its excerpts are made up for the test.
+    item = " ".join(word[:5] for word in plain(prose(random, 30)).split())
+    runs = {run: matching.max_run_edits(len(run)) for run in runs_of(item)}
+    texts = [
+        "".join(random.choice(["", "x", f"y{char}"]) if random.random() < rate else char for char in run)
+        for rate in (0, 0.06, 0.12)
+        for run in runs
+    ]
+    expected = [any(fewest_edits(run, plain(text)) <= budget for run, budget in runs.items()) for text in texts]
+    assert list(map(bool, QGramIndex(["", item], matching).search(texts))) == expected
+    assert all(expected[: len(runs)]) and len(runs) < sum(expected) < len(texts)
+
+
+def test_an_item_without_its_middle_line_is_caught_and_clean_documents_stay(spark):
+    # The benchmark item is made up for the test.
+    head, tail = "Which of the two old mills was built first?", "Say why."
+    phrase = "internationally recognised environmental protection standards"
+    random = Random(4)
+    item = f"{head}\nBoth were rebuilt under {phrase} after the great flood took their wheels.\n{tail}"
+    passages = [item, item, phrase, "Which of the two old", ""]
+    rows = [(number, f"{prose(random, 30)} {passage} {prose(random, 30)}") for number, passage in enumerate(passages)]
+    docs = drop_repeated_lines(documents(spark, rows))
+    assert f"{head}\n{tail}" in docs.where("doc_id = 1").first().text
+    kept = drop_contaminated(docs, benchmark_of(spark, [(1, item)]))
+    assert sorted(row.doc_id for row in kept.collect()) == [2, 3, 4]
+
+
 def test_sample_documents_leak_exactly_the_items_that_they_contain(spark, sample_folder):
     items = [(n, plain(text).rstrip()) for n, text in sample_rows(sample_folder, "benchmark", "item_id", "text")]
     texts = [(doc_id, plain(text)) for doc_id, text in sample_rows(sample_folder, "documents", "doc_id", "text")]
