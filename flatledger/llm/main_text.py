@@ -6,12 +6,16 @@ in the prose around them, fused into one score, and held against the page's best
 
 What the author has marked counts as a weight on the figures: nothing for menus, adverts and comments,
 and little for whatever lies outside a marked article.
+
+The best path also tells where the article is. Its other parts share the best score, however short they are.
 """
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,6 +54,9 @@ class _Path:
         punctuation, containers = self.punctuation + self.weight, len(self.containers)
         return self.length, self.length / containers, punctuation, punctuation / containers
 
+    def is_mostly_links(self) -> bool:
+        return self.link_chars > _MAX_LINK_SHARE * self.chars
+
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     """The pages with the `text` of the article in their `html`; empty if that is null or has no article.
@@ -67,14 +74,17 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 
 
 def main_text(html: str, threshold: float = 0.4) -> str:
-    """The blocks of those paths whose fused score reaches `threshold` times the best one."""
+    """The blocks of the article around the best path, and of paths whose score reaches `threshold` times its own."""
     page = read_page(html)
     weights = _weights(page)
     blocks = [block for block in page.blocks if weights[block.element]]
-    smoothed = _smooth(_aggregate(blocks, weights), page.parent_paths)
-    scores = {number: _fuse(figures) for number, figures in smoothed.items()}
-    least = threshold * max(scores.values(), default=0)
-    return "\n".join(block.text for block in blocks if scores[block.element.path] >= least > 0)
+    if not blocks:
+        return ""
+    paths = _aggregate(blocks, weights)
+    scores = {number: _fuse(figures) for number, figures in _smooth(paths, page.parent_paths).items()}
+    article, best = _article(page, blocks, paths), max(scores.values())
+    scored = ((block, best if block.element in article else scores[block.element.path]) for block in blocks)
+    return "\n".join(block.text for block, score in scored if score >= threshold * best > 0)
 
 
 def _weights(page: Page) -> dict[Element, float]:
@@ -129,11 +139,64 @@ def _smooth(paths: dict[int, _Path], parents: list[int]) -> dict[int, Figures]:
         donor = paths[best if path.is_headline else strongest[parents[number]]]
         gap = max(donor.first - path.last, path.first - donor.last, 0)
         share = math.exp(-((gap / _REACH) ** 2) / 2) * min(path.weight / donor.weight, 1)
-        is_menu = path.link_chars > _MAX_LINK_SHARE * path.chars and not (path.is_headline and gap <= 2)
+        is_menu = path.is_mostly_links() and not (path.is_headline and gap <= 2)
         lent = _NOTHING if is_menu else donor.figures()
         smoothed[number] = tuple(max(own, share * other) for own, other in zip(path.figures(), lent, strict=True))
     return smoothed
 
 
+def _article(page: Page, blocks: list[Block], paths: dict[int, _Path]) -> set[Element]:
+    """The elements whose text belongs with the strongest path's. Paths that are mostly links never do.
+
+    In a marked article, those are all but the ones in other articles nested in it. Without a mark, they are
+    the prose with the same tags under the same headline, and what adjoins that prose in its containers.
+    """
+    best = max(paths, key=lambda number: _fuse(paths[number].figures()))
+    elements, chars = [block.element for block in blocks], Counter()
+    for block in blocks:
+        if block.element.path == best:
+            chars[block.element.parent] += len(block.text)
+    anchor = max((e for e in elements if e.path == best), key=lambda e: (chars[e.parent], e.chars))
+    lineage = [anchor]
+    while lineage[-1].parent:
+        lineage.append(lineage[-1].parent)
+    menus = {number for number, path in paths.items() if path.is_mostly_links()}
+
+    if marked := [element for element in lineage if element.is_article]:
+        top = max(marked, key=lambda element: 2 if element.has_headline else element.tag == "article")
+        inside = _within(page, {top}, set(marked))
+        return {element for element in elements if element in inside and element.path not in menus}
+
+    top = next((element for element in lineage if element.has_headline), lineage[-1])
+    inside, tags = _within(page, {top}, set()), _tag_sequences(page)
+    prose = {e for e in elements if e in inside and tags[e.path] == tags[best] and e.path not in menus}
+    if anchor.tag != "p":
+        # Bare text in a box or a cell looks like any other box or cell, so its tags prove nothing.
+        prose = {element for element in prose if element.path == best}
+    containers = {element.parent for element in prose if element.tag == "p"} - {page.elements[0]}
+    near = _within(page, prose | containers, set()) | {element for element in inside if element.tag == "h1"}
+    runs = (set(run) for adjoins, run in groupby(elements, lambda e: e in near and e.path not in menus) if adjoins)
+    return {element for run in runs if not run.isdisjoint(prose) for element in run}
+
+
+def _within(page: Page, tops: set[Element], own_articles: set[Element]) -> set[Element]:
+    """These elements and all inside them, short of other articles."""
+    inside = set(tops)
+    for element in page.elements:
+        if element.parent in inside and (element.tag != "article" or element in own_articles):
+            inside.add(element)
+    return inside
+
+
+def _tag_sequences(page: Page) -> dict[int, int]:
+    """A number per path, which is the same for paths that differ only in their names."""
+    numbers, sequences = {0: 0}, {}
+    for element in page.elements:
+        if element.path not in numbers:
+            key = numbers[element.parent.path], element.tag
+            numbers[element.path] = sequences.setdefault(key, len(sequences) + 1)
+    return numbers
+
+
 def _fuse(figures: Figures) -> float:
     return math.prod(figures) ** (1 / len(figures))

@@ -19,6 +19,8 @@ _UNREAD = frozenset(
 )
 _FURNITURE = frozenset("aside dialog footer menu nav search".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# An id may be all that tells one column of a layout from the next. On other elements it is a mere link target.
+_LAYOUT = frozenset("div table td".split())
 
 # Elements whose end tag may be left out: which open ones a start tag ends, and which enclosing ones shield them.
 _ENDS = {
@@ -108,11 +110,12 @@ class _Reader(HTMLParser):
         self._close_implied(tag)
         parent, given = self._open[-1], dict(attrs)
         element = Element(tag, parent, parent.path, parent.block)
-        names = [name for key in ("class", "id") for name in (given.get(key) or "").split()]
-        words = [w.lower() for name in names if not name.startswith(_QUALIFIERS) for w in _NAME_WORDS.findall(name)]
+        classes = _words_of(given.get("class"))
+        words = classes + _words_of(given.get("id"))
         if tag in _BLOCK:
             element.block = element
-            element.path = self._paths.setdefault((parent.path, tag, *words[:2]), len(self._paths) + 1)
+            kind = words if tag in _LAYOUT else classes
+            element.path = self._paths.setdefault((parent.path, tag, *kind[:2]), len(self._paths) + 1)
             if element.path == len(self.page.parent_paths):
                 self.page.parent_paths.append(parent.path)
         role, named = given.get("role"), tag not in _HEADINGS and not _FURNITURE_WORDS.isdisjoint(words)
@@ -176,6 +179,12 @@ class _Reader(HTMLParser):
         return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 
 
+def _words_of(names: str | None) -> list[str]:
+    if not names:
+        return []
+    return [w.lower() for name in names.split() if not name.startswith(_QUALIFIERS) for w in _NAME_WORDS.findall(name)]
+
+
 def _is_hidden(given: dict[str, str | None]) -> bool:
     by_style = _HIDING_STYLE.search(given.get("style") or "")
     return bool(by_style) or "hidden" in given or given.get("aria-hidden") == "true"
