@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 
 from flatledger.llm.batches import code_points, portions, ranges, starts_of
 
@@ -20,6 +21,7 @@ _ODD_MULTIPLIER = np.uint32(2654435761)
 _HITS_AT_ONCE = 1 << 18
 _REGIONS_AT_ONCE = 1 << 13
 _DIAGONAL_BITS = 36
+_CORES_PER_WINDOW = 5
 
 # Letters and digits in lower case, and a space for everything else. Later code points stay as they are.
 _FOLDED = np.array([ord(char.lower()[0]) if char.isalnum() else _SPACE for char in map(chr, range(1 << 16))], np.uint32)
@@ -37,7 +39,7 @@ class Matching:
     """
 
     window: int = 80
-    stride: int = 8
+    stride: int = 1
     edit_percent: int = 10
     shortest: int = 20
     q: int = 8
@@ -143,7 +145,8 @@ class QGramIndex:
             places = self._places.take(ranges(firsts[some], counts[some]))
             windows, diagonals = self._regions(np.repeat(positions[some], counts[some]), places)
             for low in range(0, len(windows), _REGIONS_AT_ONCE):
-                yield self._align(codes, windows[low : low + _REGIONS_AT_ONCE], diagonals[low : low + _REGIONS_AT_ONCE])
+                part = slice(low, low + _REGIONS_AT_ONCE)
+                yield from self._verify(codes, windows[part], diagonals[part])
 
     def _regions(self, positions: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The windows and first diagonals of the bands that share enough q-grams.
@@ -156,9 +159,9 @@ class QGramIndex:
             lows = np.searchsorted(self._end[kind], places + self._matching.q)
             counts = np.maximum(np.searchsorted(self._first[kind], places, side="right") - lows, 0)
             windows = ranges(lows + kind.start, counts)
-            halves.append(self._half_bands(windows, np.repeat(positions - places, counts) + self._first[windows]))
+            halves.append(self._half_bands(windows, np.repeat(positions - places + len(self._codes), counts)))
         windows, bands = np.divmod(_full_bands(np.concatenate(halves), self._needed), 1 << _DIAGONAL_BITS)
-        return windows, (bands - 1) * self._half_band
+        return windows, (bands - 1) * self._half_band - len(self._codes) + self._first[windows]
 
     def _passing(self, positions: np.ndarray, places: np.ndarray, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hits in those bands that hold as many as their item needs."""
@@ -171,23 +174,61 @@ class QGramIndex:
         """Keys of an item or window and half a band. Halves count from 1, so that each has one before it."""
         return (owners.astype(np.int64) << _DIAGONAL_BITS) + diagonals // self._half_band + 1
 
-    def _align(self, codes: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """Edit distances within the bands, free to start and end on any diagonal; one matrix row at a time for all."""
+    def _verify(self, codes: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> Iterator[np.ndarray]:
+        """The windows that do occur in their bands, where, and with how many edits."""
+        possible = self._has_core(codes, windows, diagonals)
+        windows, diagonals = windows[possible], diagonals[possible]
+        verbatim, positions = self._verbatim(codes, windows, diagonals)
+        yield np.stack([windows, positions, np.zeros_like(windows)])[:, verbatim]
+        windows, diagonals = windows[~verbatim], diagonals[~verbatim]
+        which, positions, edits = self._align(
+            codes, diagonals, self._first[windows], self._length[windows], self._budget[windows]
+        )
+        yield np.stack([windows[which], positions, edits])
+
+    def _has_core(self, codes: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
+        """Neighbouring windows of full length share a core. If that alone takes too many edits, they all do."""
+        step, full = -(-self._matching.window // _CORES_PER_WINDOW), self._length[windows] == self._matching.window
+        firsts, budgets = self._first[windows[full]].astype(np.int64), self._budget[windows[full]]
+        skipped = -firsts % step
+        firsts, diagonals = firsts + skipped, diagonals[full] + skipped
+        _, cores, core_of = np.unique((firsts << _DIAGONAL_BITS) + diagonals, return_index=True, return_inverse=True)
+        lengths = np.full(len(cores), self._matching.window + 1 - step)
+        found, possible = self._align(codes, diagonals[cores], firsts[cores], lengths, budgets[cores])[0], ~full
+        possible[full] = np.isin(core_of, found)
+        return possible
+
+    def _align(
+        self, codes: np.ndarray, diagonals: np.ndarray, firsts: np.ndarray, lengths: np.ndarray, budgets: np.ndarray
+    ) -> np.ndarray:
+        """Which of these stretches of items lie in their bands within their budgets, where, and with how many edits.
+
+        An alignment is free to start and end on any diagonal. One matrix row is filled at a time for all.
+        """
         band = np.arange(2 * self._half_band, dtype=np.int16)[:, None]
-        costs, found = np.zeros((len(band), len(windows)), np.int16), [np.empty((3, 0), np.int64)]
-        row = 0
-        while len(windows):
-            below = costs + (codes.take(diagonals + row + band) != self._codes[self._first[windows] + row])
+        costs, found = np.zeros((len(band), len(firsts)), np.int16), [np.empty((3, 0), np.int64)]
+        which, row = np.arange(len(firsts)), 0
+        while len(which):
+            below = costs + (codes.take(diagonals + row + band) != self._codes[firsts[which] + row])
             np.minimum(below[:-1], costs[1:] + 1, out=below[:-1])
             costs, row = np.minimum.accumulate(below - band) + band, row + 1
             edits = costs.min(axis=0)
-            alive, complete = edits <= self._budget[windows], self._length[windows] == row
+            alive, complete = edits <= budgets[which], lengths[which] == row
             if (done := alive & complete).any():
-                found.append([windows[done], diagonals[done] + costs[:, done].argmin(axis=0), edits[done]])
+                found.append([which[done], diagonals[done] + costs[:, done].argmin(axis=0), edits[done]])
             if not (going := alive & ~complete).all():
-                windows, diagonals, costs = windows[going], diagonals[going], costs[:, going]
+                which, diagonals, costs = which[going], diagonals[going], costs[:, going]
         return np.concatenate(found, axis=1)
 
+    def _verbatim(self, codes: np.ndarray, windows: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which windows stand unchanged where their band holds their first q-gram, and where. Those need no matrix."""
+        size, firsts = self._matching.window, self._first[windows]
+        band = diagonals + np.arange(2 * self._half_band)[:, None]
+        begins = np.all([codes.take(band + row) == self._codes[firsts + row] for row in range(self._matching.q)], 0)
+        positions = diagonals + begins.argmax(axis=0)
+        differs = sliding_window_view(codes, size)[positions] != sliding_window_view(self._codes, size)[firsts]
+        return ~(differs & (np.arange(size) < self._length[windows, None])).any(axis=1), positions
+
 
 def _spaced_windows(starts: np.ndarray, lengths: np.ndarray, matching: Matching) -> np.ndarray:
     """The starts, lengths and edit budgets of the windows that are counted in characters."""

@@ -82,6 +82,29 @@ def test_the_filter_loses_no_run_of_words(monkeypatch, hits_at_once):
     assert all(expected[: len(runs)]) and len(runs) < sum(expected) < len(texts)
 
 
+def test_an_edited_window_is_found_wherever_it_starts():
+    # The misprints are made up for the test. The item has no spaces, so no run of words can stand in for a window.
+    item = plain(prose(Random(6), 40)).replace(" ", "")
+    excerpts = [item[first : first + 80] for first in range(len(item) - 79)]
+    texts = ["".join("x" if place % 10 == 5 else char for place, char in enumerate(text)) for text in excerpts]
+    found = QGramIndex([item], Matching()).search(texts)
+    assert [[edits for _, _, _, edits, _ in leaks] for leaks in found] == [[8]] * len(texts)
+
+
+def test_shared_cores_lose_no_window_at_any_start():
+    # The misprints are made up for the test.
+    random = Random(7)
+    item = plain(prose(random, 20)).replace(" ", "")
+    windows = [item[first : first + 80] for first in range(len(item) - 79)]
+    texts = [
+        "".join(random.choice(["", "x", f"y{char}"]) if random.random() < rate else char for char in item)
+        for rate in (0.01, 0.08, 0.1, 0.12) * 4
+    ]
+    expected = [np.mean([fewest_edits(window, text) <= 8 for window in windows]) for text in texts]
+    assert [found[0][-1] if found else 0 for found in QGramIndex([item], Matching()).search(texts)] == expected
+    assert any(0 < share < 1 for share in expected)
+
+
 def test_an_item_without_its_middle_line_is_caught_and_clean_documents_stay(spark):
     # The benchmark item is made up for the test.
     head, tail = "Which of the two old mills was built first?", "Say why."
