@@ -19,7 +19,8 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 _DIGIT = re.compile(r"[0-9]")
-_MAIL_HINTS = ("@", "at]", "at)", " dot ")
+# Every way in which the pattern below lets the at sign be written holds one of these.
+_MAIL_HINTS = ("@", "at]", "at)", " at ")
 _LOOSE_EMAIL = re.compile(
     r"(?<![\w.%+-])[\w.%+-]++(?: ?@ ?| ?[\[(]at[\])] ?| at )[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?| dot )[\w-]++)++"
 )

@@ -8,7 +8,7 @@ from random import Random
 
 import pytest
 
-from flatledger.llm import queries
+from flatledger.llm import pii_patterns, queries
 from flatledger.llm.pii import find_personal_data, fit_span_model, redact
 from flatledger.llm.pii_examples import planted_examples, planted_text
 from flatledger.llm.pii_patterns import BASE_KINDS, base_spans, candidate_spans
@@ -108,3 +108,11 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert redact(find_personal_data(documents(spark, [(1, "a@b.cd 415-555-0132")]), untrained)).first().text == (
         "[EMAIL] 415-555-0132"
     )
+
+
+@pytest.mark.parametrize("at", ["@", " @ ", "[at]", " [at] ", "(at)", " (at) ", " at "])
+def test_the_mail_hints_hide_no_spelling_of_an_address(monkeypatch, at):
+    texts = [f"jane{at}example{dot}com" for dot in (".", "[dot]", " [dot] ", "(dot)", " (dot) ", " dot ")]
+    gated = list(map(candidate_spans, texts))
+    monkeypatch.setattr(pii_patterns, "_MAIL_HINTS", ("",))
+    assert gated == list(map(candidate_spans, texts)) == [[(0, len(text), "email")] for text in texts]
