@@ -19,6 +19,7 @@ from flatledger.llm.batches import code_points, portions, ranges, starts_of
 _SPACE, _GAP = ord(" "), 0
 _ODD_MULTIPLIER = np.uint32(2654435761)
 _HITS_AT_ONCE = 1 << 18
+_PROMISING_AT_ONCE = 1 << 13
 _REGIONS_AT_ONCE = 1 << 13
 _DIAGONAL_BITS = 36
 _CORES_PER_WINDOW = 5
@@ -143,7 +144,16 @@ class QGramIndex:
         for first, end in portions(counts, _HITS_AT_ONCE):
             some = slice(first, np.searchsorted(positions, positions[end - 1] + reach))
             places = self._places.take(ranges(firsts[some], counts[some]))
-            windows, diagonals = self._regions(np.repeat(positions[some], counts[some]), places)
+            hits = self._passing(np.repeat(positions[some], counts[some]), places, self._needed_of_item.min(axis=0))
+            yield from self._occurrences_at(codes, *hits, reach)
+
+    def _occurrences_at(
+        self, codes: np.ndarray, positions: np.ndarray, places: np.ndarray, reach: int
+    ) -> Iterator[np.ndarray]:
+        """A promising hit is repeated for each of its many windows, so those go on in smaller overlapping portions."""
+        for first in range(0, len(places), _PROMISING_AT_ONCE):
+            some = slice(first, np.searchsorted(positions, positions[first : first + _PROMISING_AT_ONCE][-1] + reach))
+            windows, diagonals = self._regions(positions[some], places[some])
             for low in range(0, len(windows), _REGIONS_AT_ONCE):
                 part = slice(low, low + _REGIONS_AT_ONCE)
                 yield from self._verify(codes, windows[part], diagonals[part])
@@ -153,7 +163,7 @@ class QGramIndex:
 
         Hits are first counted per item, which spares most of them being counted once per window.
         """
-        hits, halves = self._passing(positions, places, self._needed_of_item.min(axis=0)), []
+        hits, halves = (positions, places), []
         for kind, needed in zip(self._kinds, self._needed_of_item, strict=True):
             positions, places = self._passing(*hits, needed)
             lows = np.searchsorted(self._end[kind], places + self._matching.q)

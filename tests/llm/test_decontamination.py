@@ -38,6 +38,7 @@ def benchmark_of(spark, items):
 @pytest.mark.parametrize(("q", "hits_at_once"), [(8, 1 << 18), (3, 500), (5, 40)])
 def test_the_filter_loses_no_occurrence(monkeypatch, q, hits_at_once):
     monkeypatch.setattr(qgram_search, "_HITS_AT_ONCE", hits_at_once)
+    monkeypatch.setattr(qgram_search, "_PROMISING_AT_ONCE", hits_at_once)
     random, matching = Random(q), Matching(window=50, stride=20, q=q)
     items = [prose(random, count) for count in (1, 4, 6, 9, 14, 20)] + ["ab" * 30]
 
@@ -68,6 +69,7 @@ def test_the_filter_loses_no_occurrence(monkeypatch, q, hits_at_once):
 @pytest.mark.parametrize("hits_at_once", [1 << 18, 40])
 def test_the_filter_loses_no_run_of_words(monkeypatch, hits_at_once):
     monkeypatch.setattr(qgram_search, "_HITS_AT_ONCE", hits_at_once)
+    monkeypatch.setattr(qgram_search, "_PROMISING_AT_ONCE", hits_at_once)
     random, matching = Random(3), Matching()
     # The item and the misprints in its excerpts are made up for the test.
     item = " ".join(word[:5] for word in plain(prose(random, 30)).split())
