@@ -6,6 +6,7 @@ on to the district's, where boosting starts, are credited to those two features.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from flatledger import schemas
 from flatledger.ml.boosting import points_of
 from flatledger.ml.features import FEATURES
 from flatledger.ml.model import PriceModel
-from flatledger.ml.trees import Tree, leaves
+from flatledger.ml.trees import Split, Tree, leaves
 from flatledger.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -30,9 +31,17 @@ EXPLANATIONS = schemas.schema(
 )
 
 
+class _Moves(NamedTuple):
+    """A tree as its root's value and, per level from the last one up, each node's step from its parent's value."""
+
+    splits: Sequence[Split]
+    steps: Sequence[np.ndarray]
+    root: float
+
+
 def explain(model: PriceModel, flats: DataFrame) -> DataFrame:
     """One row per flat in which `base_value` and the `from_<feature>` columns, in roubles, add up to `predicted`."""
-    forest = model.forest
+    forest = [_moves(tree) for tree in model.forest]
 
     @F.arrow_udf("array<double>")
     def credit(features: pa.Array) -> pa.Array:
@@ -51,15 +60,23 @@ def explain(model: PriceModel, flats: DataFrame) -> DataFrame:
     )
 
 
-def _path_credits(forest: Sequence[Tree], points: np.ndarray) -> np.ndarray:
+def _moves(tree: Tree) -> _Moves:
+    # A node's value is the mean of its leaves. The small extra weight defines it where no flat was learned from.
+    steps, values, weights = [], tree.values, tree.weights + 1e-9
+    for _ in tree.splits:
+        means = np.average(values.reshape(-1, 2), axis=1, weights=weights.reshape(-1, 2))
+        steps.append(values - means.repeat(2))
+        values, weights = means, weights[::2] + weights[1::2]
+    return _Moves(tree.splits, steps, values[0])
+
+
+def _path_credits(forest: Sequence[_Moves], points: np.ndarray) -> np.ndarray:
     """Each feature's credit per point and, in a last line, the value of the trees' roots."""
     credits = np.zeros((len(points) + 1, points.shape[1]))
-    for tree in forest:
-        # A node's value is the mean of its leaves. The small extra weight defines it where no flat was learned from.
-        nodes, values, weights = leaves(points, tree.splits), tree.values, tree.weights + 1e-9
-        for feature, _ in reversed(tree.splits):
-            means = np.average(values.reshape(-1, 2), axis=1, weights=weights.reshape(-1, 2))
-            credits[feature] += (values - means.repeat(2))[nodes]
-            nodes, values, weights = nodes >> 1, means, weights[::2] + weights[1::2]
-        credits[-1] += values[0]
+    for splits, steps, root in forest:
+        nodes = leaves(points, splits).astype(np.intp)
+        for (feature, _), step in zip(reversed(splits), steps, strict=True):
+            credits[feature] += step.take(nodes)
+            nodes >>= 1
+        credits[-1] += root
     return credits
