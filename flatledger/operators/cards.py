@@ -12,7 +12,7 @@ from flatledger.functions import listing_text
 from flatledger.functions.markup import Selector, parse
 from flatledger.functions.validity import date_array
 from flatledger.operators.keyed import distinct_days, first_per_key, join_on_keys, keep_where
-from flatledger.runtime import materialize, ship_with_tasks, spread
+from flatledger.runtime import in_small_batches, materialize, ship_with_tasks, spread
 
 ship_with_tasks(__name__)
 
@@ -47,9 +47,11 @@ def extract_cards(pages: DataFrame) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_CARDS))
     def read_cards(htmls: pa.Array) -> pa.Array:
-        return pa.array([list(_cards_of(html.as_py() or "")) for html in htmls], _CARDS)
+        # Cards take far more memory as Python objects than in Arrow, so only one page's are kept that way.
+        read = [pa.array([list(_cards_of(html.as_py() or ""))], _CARDS) for html in htmls]
+        return pa.chunked_array(read, _CARDS).combine_chunks()
 
-    cards = spread(pages.select("page_id", "crawl_date", "fetched_at", "html")).select(
+    cards = spread(in_small_batches(pages).select("page_id", "crawl_date", "fetched_at", "html")).select(
         "page_id",
         "crawl_date",
         F.expr("timestampadd(DAY, datediff(crawl_date, date(fetched_at)), fetched_at) AS parsed_at"),
@@ -115,7 +117,8 @@ def crawl_coverage(pages: DataFrame) -> DataFrame:
 
 
 def _cards_of(html: str) -> Iterator[dict]:
-    for card in parse(html, [CARD, LINK, TITLE, SUBTITLE, PRICE, ADDRESS_PART, METRO, DESCRIPTION]).all(CARD):
+    page = parse(html, [CARD, LINK, TITLE, SUBTITLE, PRICE, ADDRESS_PART, METRO, DESCRIPTION])
+    for card in page.all(CARD):
         # Where the title is a slogan, the facts stand in the subtitle.
         subtitle = card.first_text(SUBTITLE)
         yield {
@@ -126,6 +129,8 @@ def _cards_of(html: str) -> Iterator[dict]:
             "metro": card.first_text(METRO),
             "description": card.first_text(DESCRIPTION, strip_pieces=True),
         }
+    # The elements refer to each other, which would keep the page in memory until the cycle collector runs.
+    page.found.clear()
 
 
 def _page_facts(pages: DataFrame) -> DataFrame:
@@ -147,5 +152,5 @@ def _page_facts(pages: DataFrame) -> DataFrame:
         "blocked": F.contains("html", F.lit(BLOCK_NOTICE)),
         "failed": F.isnull("html"),
     }
-    read = spread(pages).withColumn("facts", read_facts("html")).select("*", "facts.*")
+    read = spread(in_small_batches(pages)).withColumn("facts", read_facts("html")).select("*", "facts.*")
     return read.withColumns(answers).drop("html", "facts", "heading")

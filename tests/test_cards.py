@@ -1,11 +1,16 @@
 import random
+import tracemalloc
 from itertools import product
 
+import pyarrow as pa
+import pytest
+from pyspark.sql import functions as F
+
 from flatledger import schemas
 from flatledger.operators import cards
 from flatledger.queries import ingestion, streams
 from tests import brute_force
-from tests.builders import card, frame, listing, page
+from tests.builders import card, crawl, frame, listing, page
 from tests.comparison import assert_same_rows, records, table_rows
 
 
@@ -18,6 +23,35 @@ def test_cards_match_a_parsed_tree(spark, folder):
     assert_same_rows(ingestion.extract_cards(spark, folder), brute_force.cards_of(table_rows(folder, "search_pages")))
 
 
+def test_a_batch_of_pages_is_not_held_as_python_objects(spark, monkeypatch):
+    readers, arrow_udf = [], F.arrow_udf
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda reader: readers.append(reader) or arrow_udf(kind)(reader))
+    cards.extract_cards(frame(spark, [], schemas.SEARCH_PAGES))
+    [read_cards], htmls = readers, pa.array([crawl(1)["html"]] * 200 + [None])
+    [expected] = read_cards(htmls[:1]).to_pylist()
+    tracemalloc.start()
+    try:
+        found = read_cards(htmls)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < htmls.nbytes / 3
+    assert len(expected) == 30 and found.to_pylist() == [expected] * 200 + [[]]
+    assert read_cards(htmls[:0]).to_pylist() == []
+
+
+@pytest.mark.parametrize("read", [cards.extract_cards, cards.crawl_coverage])
+def test_pages_reach_python_a_few_megabytes_at_a_time(spark, read):
+    @F.arrow_udf("long")
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.array([texts.nbytes] * len(texts))
+
+    session = spark.newSession()
+    read(frame(session, [crawl(1)], schemas.SEARCH_PAGES))
+    sizes = session.range(0, 300, 1, 1).select(batch_bytes(F.expr("rpad(id, 100000, ' ')")).alias("size"))
+    assert sizes.selectExpr("max(size)").first()[0] < 9_000_000
+
+
 def test_batch_and_stream_keep_each_ads_first_card(spark, folder):
     expected = brute_force.raw_listings_of(table_rows(folder, "search_pages"))
     assert_same_rows(ingestion.raw_ingest_job(spark, folder), expected)
