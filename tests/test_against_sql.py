@@ -107,7 +107,8 @@ def run_all(spark, folder: str, names: list[str]) -> dict:
 
 
 def selected(request, test: str) -> list[str]:
-    return [item.callspec.params["name"] for item in request.session.items if item.originalname == test]
+    own = (item for item in request.session.items if item.module is request.module)
+    return [item.callspec.params["name"] for item in own if item.originalname == test]
 
 
 def result_of(results: dict, name: str):
