gated_layers_run: take day sizes from the ready marks

Symptom: The run went over the stored raw JSON four times, twice only to count its rows.
Evidence: On 920,690 listings the silver gate read 492 MB and the outcome report 636 MB, nearly all for counts that the gates had taken before.
Fix: Both use the count in a day's ready mark and count only unmarked days; the gate joins its one row per day by broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1173 -> 1113 s, shuffle 3.54 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 24.71 -> 14.94 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 4636 -> 4298 s, shuffle 21.24 -> 21.24 GB, spill 9.67 -> 9.67 GB, read 148.21 -> 89.59 GB, longest task 23 -> 24 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 482 -> 458 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 13.57 -> 13.59 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -1,14 +1,16 @@
 """Quality gates. A layer is profiled in one pass per day; rules over that profile give the verdict."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from flatledger import schemas
 from flatledger.operators.keyed import on_days
+from flatledger.runtime import small_frame
 
 _LOG = logging.getLogger(__name__)
 
@@ -64,6 +66,7 @@ FILLED_COUNTS = {
     "valid_description": "description",
 }
 _WARNING_FLAGS = {"districts": "warn_districts", "max_area": "warn_area"}
+_RAW_COUNTS = schemas.schema(snapshot_date=schemas.DATE, raw_count=schemas.LONG)
 
 
 @dataclass(frozen=True)
@@ -90,8 +93,15 @@ def raw_profile(raw: DataFrame) -> DataFrame:
     return counts.selectExpr("*", *(f"{name} / total_rows AS {name}_rate" for name in ("unique_ids", *FILLED_COUNTS)))
 
 
-def silver_profile(silver: DataFrame, raw: DataFrame) -> DataFrame:
-    """Per raw day, how much cleaning removed and the extremes of what it left."""
+def silver_profile(silver: DataFrame, raw: DataFrame, raw_counts: Mapping[date, int] | None = None) -> DataFrame:
+    """Per raw day, how much cleaning removed and the extremes of what it left.
+
+    With `raw_counts`, the known sizes of the days that have raw rows, `raw` is not read to count them.
+    """
+    if raw_counts is None:
+        crawled = raw.groupBy("snapshot_date").agg(F.expr("count(*) AS raw_count"))
+    else:
+        crawled = small_frame(raw.sparkSession, raw_counts.items(), _RAW_COUNTS)
     cleaned = silver.groupBy("snapshot_date").agg(
         F.expr("count(*) AS silver_count"),
         F.expr("count(DISTINCT district) AS districts"),
@@ -100,7 +110,7 @@ def silver_profile(silver: DataFrame, raw: DataFrame) -> DataFrame:
         F.expr("max(area) AS max_area"),
         F.expr("min(price) AS min_price"),
     )
-    days = raw.groupBy("snapshot_date").agg(F.expr("count(*) AS raw_count")).join(cleaned, "snapshot_date", "left")
+    days = crawled.join(F.broadcast(cleaned), "snapshot_date", "left")
     return days.fillna(0, ["silver_count", "districts", "okrugs"]).selectExpr(
         "snapshot_date",
         "raw_count",

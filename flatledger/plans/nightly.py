@@ -123,8 +123,8 @@ def run_layers(lake: Lake, raw: DataFrame) -> None:
 
 def day_outcomes(lake: Lake) -> DataFrame:
     """How far each stored raw day has come, with its rows in every layer. Counts of steps not reached are null."""
-    layers = lake.raw.read(), lake.silver.read(), lake.quality_results.read().selectExpr("run_date AS snapshot_date")
-    counted = in_parallel(lake.spark, *(rows.groupBy("snapshot_date").count().collect for rows in layers))
+    metrics = lake.quality_results.read().groupBy("run_date").count()
+    counted = in_parallel(lake.spark, lake.raw.row_counts, lake.silver.row_counts, metrics.collect)
     raw_rows, silver_rows, logged = map(dict, counted)
     merged, skipped = lake.history.merged_days(), lake.history.skipped_days()
     gate_of = {rule.metric: gate for gate, rules in quality.GATES.items() for rule in rules}

@@ -19,11 +19,12 @@ def clean_days(lake: Lake, days: Sequence[date], raw: DataFrame | None = None, s
     kept and removed counts. With `strict`, a number that doesn't fit its type stops the job before
     anything is written instead of counting as missing.
     """
-    raw = raw_days(lake, days, raw)
+    listings = raw_days(lake, days, raw)
+    raw_counts = lake.raw.row_counts(days) if raw is None else None
     if strict:
-        quality.refuse_any(cleaning.cast_failures(raw), "some raw values can't be read as numbers")
-    lake.silver.replace(cleaning.clean(raw), days)
-    profile = quality.silver_profile(lake.silver.read(days), raw)
+        quality.refuse_any(cleaning.cast_failures(listings), "some raw values can't be read as numbers")
+    lake.silver.replace(cleaning.clean(listings), days)
+    profile = quality.silver_profile(lake.silver.read(days), listings, raw_counts)
     return record_gate(lake, "silver", quality.verdicts(profile, quality.SILVER_RULES, days))
 
 

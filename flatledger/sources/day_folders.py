@@ -113,6 +113,13 @@ class DayFolders:
         mark = f"{self.folder(day)}/{READY}"
         return self._files.read_note(mark)["rows"] if self._files.exists(mark) and day not in self._swapping() else None
 
+    def row_counts(self, days: Iterable[date] | None = None) -> dict[date, int]:
+        """The size of each of these days, or of all, that has rows. Only days without a ready mark are read."""
+        counts = {day: self.ready_rows(day) for day in (self.days() if days is None else days)}
+        if unmarked := [day for day, rows in counts.items() if rows is None]:
+            counts |= dict(self.read(unmarked).groupBy("snapshot_date").count().collect())
+        return {day: rows for day, rows in counts.items() if rows}
+
     def _swapping(self) -> set[date]:
         swap = self._swaps.read()
         return set(map(date.fromisoformat, swap["days"])) if swap.get("next") else set()
