@@ -75,11 +75,11 @@ class _Night:
         return asdict(warehouse.merge_stage(self.lake))
 
     def marts(self) -> dict:
-        history = mart_refresh.ready_history(self.lake)
+        lake, day = self.lake, self.day
         totals, _ = in_parallel(
-            self.lake.spark,
-            lambda: mart_refresh.refresh_current_marts(self.lake, mart_refresh.recent_history(self.lake)).collect(),
-            lambda: mart_refresh.refresh_district_history(self.lake, history, [self.day]),
+            lake.spark,
+            lambda: mart_refresh.refresh_current_marts(lake, mart_refresh.recent_history(lake)).collect(),
+            lambda: mart_refresh.refresh_district_history(lake, mart_refresh.ready_history(lake, since=day), [day]),
         )
         return {**{total.mart: total.row_count for total in totals}, "passed": True}
 

@@ -1,13 +1,18 @@
 """How often whole runs go over their rows. All listings and versions here are made up, the faulty ones too."""
 
+import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatledger import schemas
-from flatledger.plans import nightly, raw_layer, silver_layer
+from flatledger.operators import marts, staging
+from flatledger.operators.quality import QualityError
+from flatledger.plans import mart_refresh, nightly, raw_layer, silver_layer
+from flatledger.plans.lake import Lake
 from flatledger.sources.day_folders import DayFolders
-from tests.builders import day, frame, listing
+from tests.builders import day, frame, listing, night, sighting, version
+from tests.comparison import assert_same_rows
 
 
 def tallied(rows: DataFrame, tally: Accumulator) -> DataFrame:
@@ -22,6 +27,17 @@ def watch(layer: DayFolders, monkeypatch) -> Accumulator:
     return tally
 
 
+def watch_closed_versions(lake: Lake, monkeypatch) -> Accumulator:
+    tally, scan = lake.spark.sparkContext.accumulator(0), lake.history.table.scan
+
+    def watched(folders, schema) -> DataFrame:
+        rows = scan(folders, schema)
+        return tallied(rows, tally) if any("slice=false" in folder for folder in folders) else rows
+
+    monkeypatch.setattr(lake.history.table, "scan", watched)
+    return tally
+
+
 def odd_listings() -> list[dict]:
     """Day 1 passes despite nulls and a repeat, day 2 is doubled, day 3 can't be cleaned, and one row has no day."""
     return [
@@ -56,3 +72,40 @@ def test_outcomes_read_only_the_days_without_a_ready_mark(spark, lake, monkeypat
     # Replaced days lose their marks, so their former sizes are not reported.
     lake.raw.replace(frame(spark, [listing()], schemas.RAW), [day(1), day(3)])
     assert outcomes() == [(day(1), 1, 31), (day(2), 4, None)]
+
+
+def test_a_nights_marts_read_closed_versions_only_to_find_predecessors(spark, lake, monkeypatch):
+    tonight = nightly._Night(lake, frame(spark, [], schemas.SEARCH_PAGES), day(1))
+    with pytest.raises(QualityError, match="not marked ready"):
+        tonight.marts()
+    assert lake.district_history.version().number == 0
+
+    # The active version begins amid the closed ones, so its predecessor has to be looked up.
+    start = [version(1, "a", 30_000_000, -9, -7), version(2, "a", 20_000_000, -7, -5), version(3, "a", start=-8)]
+    read = watch_closed_versions(lake, monkeypatch)
+    lake.history.seed(frame(spark, [*start, version(4, "b", district=None)], schemas.HISTORY))
+    assert read.value == 4
+    tonight.marts()
+    assert read.value == 4 + 3 * 2
+    assert lake.price_drops.read().select("flat_hash", "old_price").collect() == [("a", 30_000_000)]
+    assert lake.district_history.read().select("report_date", "total_flats").collect() == [(day(1), 1)]
+
+
+def test_only_folders_whose_versions_have_all_ended_are_left_out(spark, lake):
+    history = lake.history
+
+    def closed_since(*days: int) -> list[set[int]]:
+        return [{row.id for row in history.read(since=day(on)).where("NOT is_active").collect()} for on in days]
+
+    assert closed_since(1) == [set()]
+    history.seed(frame(spark, [version(1, "a", start=-3, end=0)] * 2 + [version(2, "b")], schemas.HISTORY))
+    # The sighting's time lies after its snapshot's date, and the version that it closes lasts until then.
+    history.merge(staging.stageable(frame(spark, [sighting("b", 1, 9_000_000, parsed_at=night(3))], schemas.SILVER)))
+    assert closed_since(-1, 0, 2, 3) == [{1, 2}, {2}, {2}, set()]
+    assert_same_rows(*(marts.district_history(history.read(since=since), [day(2)]) for since in (day(2), None)))
+
+    history.roll_back(day(0))
+    assert closed_since(-1, 0) == [{1}, set()]
+    # A folder whose end was never noted is always read.
+    history.table.publish(history.table.version().followed_by({}, last_ends={}))
+    assert closed_since(9) == [{1}]
