@@ -102,15 +102,19 @@ def backfill(lake: Lake, first: date, last: date, raw: DataFrame | None = None)
     together, so the number of Spark jobs doesn't grow with the backlog; the history is the same as
     if they had run one by one. It records every day as merged or skipped, and no recorded day runs again.
     """
-    crawled = lake.raw.days() if raw is None else distinct_days(raw)
+    # Stored days are known by their folders. Given rows are profiled first, which finds their days in the same pass.
+    profile = None if raw is None else _backlog_profile(lake, raw, first, last)
+    crawled = lake.raw.days() if raw is None else distinct_days(profile)
     waiting = [day for day in _unrecorded(lake, crawled) if first <= day <= last]
-    raw = lake.raw.read(waiting) if raw is None else raw
-    raw_verdicts = quality.verdicts(quality.raw_profile(raw), quality.RAW_RULES, waiting)
+    if raw is None:
+        raw = lake.raw.read(waiting)
+        profile = quality.raw_profile(raw)
+    raw_verdicts = quality.verdicts(profile, quality.RAW_RULES, waiting)
     raw_layer.log_verdicts(lake, "raw", raw_verdicts)
     _clean_and_merge(lake, raw_verdicts, raw)
     # Days merged by an earlier attempt count too: it may have stopped before it reached the mart.
     charted = [day for day in lake.history.merged_days() if first <= day <= last]
-    mart_refresh.refresh_district_history(lake, lake.history.read(), charted)
+    mart_refresh.refresh_district_history(lake, lake.history.read(since=min(charted, default=last)), charted)
 
 
 def run_layers(lake: Lake, raw: DataFrame) -> None:
@@ -140,13 +144,25 @@ def day_outcomes(lake: Lake) -> DataFrame:
     return small_frame(lake.spark, outcomes, schemas.DAY_OUTCOMES)
 
 
+def _backlog_profile(lake: Lake, raw: DataFrame, first: date, last: date) -> DataFrame:
+    """The raw profile of the unrecorded days in the range, computed once. It has one row per day."""
+    in_range = raw.where(f"snapshot_date BETWEEN DATE '{first}' AND DATE '{last}'")
+    profile = quality.raw_profile(in_range.where(~raw.snapshot_date.isin(sorted(_recorded(lake)))))
+    return small_frame(lake.spark, profile.collect(), profile.schema)
+
+
+def _recorded(lake: Lake) -> set[date]:
+    return lake.history.merged_days().keys() | lake.history.skipped_days().keys()
+
+
 def _unrecorded(lake: Lake, days: list[date]) -> list[date]:
-    recorded = lake.history.merged_days().keys() | lake.history.skipped_days().keys()
+    recorded = _recorded(lake)
     return [day for day in days if day not in recorded]
 
 
 def _clean_and_merge(lake: Lake, raw_verdicts: list[Verdict], raw: DataFrame | None = None) -> None:
-    silver_verdicts = silver_layer.clean_days(lake, _passing(raw_verdicts), raw)
+    raw_counts = {verdict.day: verdict.rows for verdict in raw_verdicts if verdict.passed}
+    silver_verdicts = silver_layer.clean_days(lake, _passing(raw_verdicts), raw, raw_counts=raw_counts)
     sound = warehouse.without_late_days(lake, _passing(silver_verdicts))
     merged = lake.history.merge(*warehouse.stage_days(lake, lake.silver.read(sound), sound))
     failed = {verdict.day: verdict.failed_rules for verdict in (*raw_verdicts, *silver_verdicts) if not verdict.passed}

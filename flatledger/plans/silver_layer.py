@@ -1,6 +1,6 @@
 """Jobs that clean raw days and account for what cleaning did."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,15 +12,22 @@ from flatledger.plans.lake import Lake
 from flatledger.plans.raw_layer import raw_days, record_gate
 
 
-def clean_days(lake: Lake, days: Sequence[date], raw: DataFrame | None = None, strict: bool = False) -> list[Verdict]:
+def clean_days(
+    lake: Lake,
+    days: Sequence[date],
+    raw: DataFrame | None = None,
+    strict: bool = False,
+    raw_counts: Mapping[date, int] | None = None,
+) -> list[Verdict]:
     """Write these days' cleaned snapshots and mark those that pass the silver gate.
 
     The rows come from the lake's ready raw days unless `raw` is given. Each verdict reports the day's raw,
     kept and removed counts. With `strict`, a number that doesn't fit its type stops the job before
-    anything is written instead of counting as missing.
+    anything is written instead of counting as missing. `raw_counts`, the known sizes of those of the
+    days that have rows in `raw`, saves counting them again.
     """
     listings = raw_days(lake, days, raw)
-    raw_counts = lake.raw.row_counts(days) if raw is None else None
+    raw_counts = lake.raw.row_counts(days) if raw is None else raw_counts
     if strict:
         quality.refuse_any(cleaning.cast_failures(listings), "some raw values can't be read as numbers")
     lake.silver.replace(cleaning.clean(listings), days)

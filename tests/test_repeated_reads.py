@@ -1,5 +1,7 @@
 """How often whole runs go over their rows. All listings and versions here are made up, the faulty ones too."""
 
+from datetime import date
+
 import pytest
 from pyspark import Accumulator
 from pyspark.sql import DataFrame
@@ -109,3 +111,22 @@ def test_only_folders_whose_versions_have_all_ended_are_left_out(spark, lake):
     # A folder whose end was never noted is always read.
     history.table.publish(history.table.version().followed_by({}, last_ends={}))
     assert closed_since(9) == [{1}]
+
+
+def test_a_backfill_reads_its_listings_twice_and_no_version_that_ended_before(spark, lake, monkeypatch):
+    lake.history.seed(frame(spark, [version(1, "gone", start=-3, end=0)], schemas.HISTORY))
+    listings, listings_read = odd_listings(), spark.sparkContext.accumulator(0)
+    closed_read = watch_closed_versions(lake, monkeypatch)
+    nightly.backfill(lake, date.min, date.max, tallied(frame(spark, listings, schemas.RAW), listings_read))
+    assert lake.history.skipped_days() == {day(2): ["unique_ids_rate"], day(3): ["silver_count", "percent_removed"]}
+    assert lake.district_history.read().select("report_date", "total_flats").collect() == [(day(1), 31)]
+    removed = lake.quality_results.read().where("metric = 'percent_removed'").select("run_date", "value")
+    assert dict(removed.collect()) == {day(1): 100 * 2 / 33, day(3): 100}
+    assert (listings_read.value, closed_read.value) == (2 * len(listings), 0)
+
+
+def test_a_backfill_gates_no_day_that_is_recorded_or_out_of_range(spark, lake):
+    lake.history.record_skipped({day(2): ["unique_ids_rate"]})
+    for listings in ([], odd_listings()):
+        nightly.backfill(lake, day(2), day(2), frame(spark, listings, schemas.RAW))
+    assert lake.quality_results.version().number == 0 and lake.silver.days() == []
